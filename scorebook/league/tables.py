@@ -1,0 +1,75 @@
+"""The five league tables as one value, wherever they come from."""
+
+from __future__ import annotations
+
+import functools
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scorebook.schemas import (
+    BALL_BY_BALL,
+    LEAGUE_TABLES,
+    MATCH_INFO,
+    PLAYER,
+    PLAYER_MATCH,
+    TEAM,
+    TableSpec,
+)
+
+DEFAULT_SEASON = 2008
+
+
+def parse_season(season: int | str) -> int:
+    """A season given as a whole number, or as the digits of one."""
+    if not re.fullmatch(r"[0-9]{1,9}", str(season)):
+        raise ValueError(f"a season must be a whole number, not {season!r}")
+    return int(season)
+
+
+class League:
+    """The league's tables, each obtained from ``read`` when it is first needed."""
+
+    def __init__(self, read: Callable[[TableSpec], DataFrame]) -> None:
+        self._read = functools.cache(read)
+
+    def table(self, spec: TableSpec) -> DataFrame:
+        return self._read(spec)
+
+    def named(self, *specs: TableSpec) -> dict[str, DataFrame]:
+        """The given tables, or all five, by name."""
+        return {spec.name: self.table(spec) for spec in specs or LEAGUE_TABLES}
+
+    def season(self, season: int) -> League:
+        """The same league with only one season's matches, appearances and deliveries."""
+
+        def read(spec: TableSpec) -> DataFrame:
+            rows = self.table(spec)
+            return rows.where(F.col(spec.season_column) == season) if spec.season_column else rows
+
+        return League(read)
+
+    def with_table(self, replaced: TableSpec, rows: DataFrame) -> League:
+        return League(lambda spec: rows if spec == replaced else self.table(spec))
+
+    @property
+    def teams(self) -> DataFrame:
+        return self.table(TEAM)
+
+    @property
+    def players(self) -> DataFrame:
+        return self.table(PLAYER)
+
+    @property
+    def matches(self) -> DataFrame:
+        return self.table(MATCH_INFO)
+
+    @property
+    def appearances(self) -> DataFrame:
+        return self.table(PLAYER_MATCH)
+
+    @property
+    def deliveries(self) -> DataFrame:
+        return self.table(BALL_BY_BALL)

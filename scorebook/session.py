@@ -1,0 +1,62 @@
+"""The Spark session the jobs are tuned for, and the library's own settings."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+BROADCAST_BYTES = "spark.scorebook.broadcastBytes"
+ROWS_PER_TASK = "spark.scorebook.rowsPerTask"
+
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2,000 reducers Spark averages block sizes, which would hide skew from adaptive joins.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Seasons are few, so a task can keep one file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("scorebook")
+    if master is not None:
+        builder = builder.master(master)
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest measured size at which a lookup table is still broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows above which one key is too much for a single task."""
+    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run independent Spark actions side by side, so that small ones fill the gaps of large ones.
+
+    Every action gets to finish before the first failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in futures]

@@ -1,0 +1,65 @@
+"""Marker files and folder listings on any storage that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    storage, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in storage.globStatus(location) or [])
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    storage, location = _locate(spark, path)
+    return storage.getFileStatus(location).getLen()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file. Having no content, it cannot be half written."""
+    storage, location = _locate(spark, path)
+    storage.create(location, True).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    storage, location = _locate(spark, source)
+    if not storage.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def unique_path(parent: str, label: str) -> str:
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def owned_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new, uniquely named folder, and remove that same folder once the block succeeds.
+
+    After a failure the folder stays, for recovery or inspection.
+    """
+    folder = unique_path(parent, label)
+    storage, location = _locate(spark, folder)
+    storage.mkdirs(location)
+    yield folder
+    storage.delete(location, True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path behind a URI, with the session's storage credentials."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -1,0 +1,47 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scorebook.sources import filesystem
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Where that is unset, a local session gets a temporary folder. A cluster does not, since its
+    executors could not read each other's files.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="scorebook-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return filesystem.unique_path(shared_folder(spark), label)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: later plans can prune it and know its real size."""
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
