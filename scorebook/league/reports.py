@@ -48,6 +48,30 @@ def match_totals(deliveries: DataFrame) -> DataFrame:
     return per_match.agg(F.expr("sum(runs_scored) AS runs"))
 
 
+def match_scores(league: League) -> DataFrame:
+    """The ``runs`` of each match at each venue it is listed at."""
+    totals = match_totals(league.deliveries)
+    return weighted_join(totals, league.matches, MATCH, ["runs"], carry=["venue_name"])
+
+
+def powerplay(deliveries: DataFrame, last_over: int = POWERPLAY_OVERS) -> DataFrame:
+    return deliveries.where(F.col("over_id") <= last_over)
+
+
+def with_toss(matches: DataFrame) -> DataFrame:
+    return matches.where("toss_name IS NOT NULL")
+
+
+def winning_sides(matches: DataFrame) -> DataFrame:
+    """Each match row's winner, named so that it joins to an appearance's team."""
+    return matches.select(*MATCH, "match_winner").withColumnRenamed("match_winner", "player_team")
+
+
+def toss_outcome() -> Column:
+    """Won if the toss winner is also the match winner; Lost otherwise, or if either is null."""
+    return F.when(F.expr("toss_winner = match_winner"), "Won").otherwise("Lost")
+
+
 def top_scorers(league: League, *, by_id: bool = False) -> DataFrame:
     """Total runs off the bat per batter name. ``by_id`` keeps namesakes apart."""
     runs = striker_totals(league.deliveries).select(*APPEARANCE, "runs")
@@ -72,7 +96,7 @@ def powerplay_economy(
     ``with_wickets_taken`` adds the count of those where it is true.
     """
     amounts = [*AMOUNTS, "total_wickets", "wickets_taken"]
-    totals = bowler_totals(league.deliveries.where(F.col("over_id") <= last_over))
+    totals = bowler_totals(powerplay(league.deliveries, last_over))
     totals = weighted_join(totals, real_appearances(league.appearances), APPEARANCE, amounts)
     return (
         _per_player(totals, league.players, amounts, by_id)
@@ -87,14 +111,9 @@ def powerplay_economy(
     )
 
 
-def toss_outcome() -> Column:
-    """Won if the toss winner is also the match winner; Lost otherwise, or if either is null."""
-    return F.expr("if(toss_winner = match_winner, 'Won', 'Lost')")
-
-
 def toss_impact(league: League) -> DataFrame:
     """For each match row with a recorded toss choice, whether the toss winner won."""
-    return league.matches.where("toss_name IS NOT NULL").select(
+    return with_toss(league.matches).select(
         "match_id",
         "toss_winner",
         "toss_name",
@@ -110,10 +129,9 @@ def runs_in_wins(league: League, *, by_id: bool = False) -> DataFrame:
     ``innings_played`` counts deliveries. For true innings see ``batting.batting_by_result``.
     """
     appearances = real_appearances(league.appearances)
-    winners = league.matches.selectExpr(*MATCH, "match_winner AS player_team")
     totals = striker_totals(league.deliveries)
     totals = weighted_join(totals, appearances, APPEARANCE, AMOUNTS, carry=["player_team"])
-    totals = weighted_join(totals, winners, [*MATCH, "player_team"], AMOUNTS)
+    totals = weighted_join(totals, winning_sides(league.matches), [*MATCH, "player_team"], AMOUNTS)
     return _per_player(totals, league.players, AMOUNTS, by_id).selectExpr(
         *_identity(by_id),
         "try_divide(runs, scored) AS avg_runs_in_wins",
@@ -124,10 +142,7 @@ def runs_in_wins(league: League, *, by_id: bool = False) -> DataFrame:
 
 def venue_scores(league: League) -> DataFrame:
     """Mean and highest match score per venue: runs off the bat, all innings together."""
-    totals = match_totals(league.deliveries)
-    return summarise_venues(
-        weighted_join(totals, league.matches, MATCH, ["runs"], carry=["venue_name"])
-    )
+    return summarise_venues(match_scores(league))
 
 
 def summarise_venues(scores: DataFrame) -> DataFrame:

@@ -52,6 +52,20 @@ def null_like(value: str) -> str:
     return f"({value} IS NULL OR lower({value}::VARCHAR) IN ('', 'null', 'n/a'))"
 
 
+def numeral(text: str) -> str:
+    pattern = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
+    return f"if(regexp_full_match({text}, '{pattern}'), {text}, NULL)"
+
+
+def whole_number(text: str) -> str:
+    return f"if(regexp_full_match({text}, ' *[+-]?[0-9]+ *'), try_cast({text} AS BIGINT), NULL)"
+
+
+def two_places(amount: str, count: str) -> str:
+    """The ratio of two integers, half up to two places."""
+    return f"(sign({amount}) * ((200 * abs({amount}) + {count}) // (2 * {count})))::DOUBLE / 100"
+
+
 def curated(spec: TableSpec, source: str | None = None, season: int = 2008) -> str:
     """One table of ``source`` (by default the table itself) after curation."""
     rules = {

@@ -1,7 +1,7 @@
 """Curation and the optional cleaning steps in DuckDB SQL."""
 
 from scorebook.league.cleaning import UNUSED_COLUMNS
-from scorebook.queries.common_sql import DELIVERY_KEY, curated, stripped, union_all
+from scorebook.queries.common_sql import DELIVERY_KEY, curated, stripped, union_all, whole_number
 from scorebook.schemas import BALL_BY_BALL, MATCH_INFO, PLAYER, PLAYER_MATCH, TEAM
 
 CURATE_TEAM_SQL = curated(TEAM)
@@ -33,10 +33,8 @@ DROP_UNUSED_COLUMNS_SQL = union_all(
 
 
 def _team_id(side: str) -> str:
-    return f"""coalesce(
-        (SELECT min(team_id) FROM team WHERE team_name = b.{side}),
-        if(regexp_full_match(b.{side}, ' *[+-]?[0-9]+ *'), try_cast(b.{side} AS BIGINT), NULL)
-    ) AS {side}"""
+    by_name = f"(SELECT min(team_id) FROM team WHERE team_name = b.{side})"
+    return f"coalesce({by_name}, {whole_number(f'b.{side}')}) AS {side}"
 
 
 RESOLVE_TEAM_IDS_SQL = f"""

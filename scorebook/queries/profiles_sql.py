@@ -1,21 +1,21 @@
 """Profiles and generic quality checks in DuckDB SQL."""
 
-from scorebook.queries.common_sql import cells_as_text, count_where, null_like, union_all
+from scorebook.queries.common_sql import (
+    cells_as_text,
+    count_where,
+    null_like,
+    numeral,
+    two_places,
+    union_all,
+)
 from scorebook.queries.profiles import DETERMINANTS, DRIFT_COLUMNS
 from scorebook.schemas import BALL_BY_BALL, LEAGUE_TABLES, PLAYER, PLAYER_MATCH
 
-_NUMERAL = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
-
-
-def _two_places(amount: str, count: str) -> str:
-    """The ratio of two integers, half up to two places."""
-    return f"(sign({amount}) * ((200 * abs({amount}) + {count}) // (2 * {count})))::DOUBLE / 100"
-
 
 def column_profile(cells: str) -> str:
     return f"""
         WITH cells AS (
-            SELECT *, if(regexp_full_match(cell_value, '{_NUMERAL}'), cell_value, NULL) AS numeral,
+            SELECT *, {numeral("cell_value")} AS numeral,
                    count(*) OVER (PARTITION BY table_name, column_name, cell_value) AS frequency
             FROM ({cells})),
         totals AS (
@@ -29,13 +29,13 @@ def column_profile(cells: str) -> str:
                    max(frequency) AS top_frequency
             FROM cells GROUP BY ALL)
         SELECT table_name, attribute, row_count, unique_count,
-               {_two_places("100 * unique_count", "row_count")} AS unique_pct, missing_count,
-               {_two_places("100 * missing_count", "row_count")} AS missing_pct,
+               {two_places("100 * unique_count", "row_count")} AS unique_pct, missing_count,
+               {two_places("100 * missing_count", "row_count")} AS missing_pct,
                min_value, max_value,
-               {_two_places("ten_thousandths", "10000 * numerals")} AS avg_value,
+               {two_places("ten_thousandths", "10000 * numerals")} AS avg_value,
                ten_thousandths / 10000 AS sum_value,
-               {_two_places("characters", "row_count")} AS avg_len, top_value, top_frequency,
-               {_two_places("100 * top_frequency", "row_count")} AS top_pct
+               {two_places("characters", "row_count")} AS avg_len, top_value, top_frequency,
+               {two_places("100 * top_frequency", "row_count")} AS top_pct
         FROM totals"""
 
 
