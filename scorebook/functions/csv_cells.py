@@ -18,6 +18,11 @@ def strip_byte_order_mark(line: Column | str) -> Column:
     return F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")
 
 
+def is_blank(line: Column | str) -> Column:
+    """Whether Spark's CSV reader skips the line: it has only spaces and control characters."""
+    return ~F.rlike(line, F.lit(r"[^\x00-\x20]"))
+
+
 def is_well_quoted(line: Column | str) -> Column:
     return ~_has_quotes(line) | F.rlike(line, F.lit(_WELL_QUOTED_LINE))
 

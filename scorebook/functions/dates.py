@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How dates are written in the raw exports and in the curated tables.
-RAW_DATE_FORMAT = "M/d/yyyy"
+# The raw exports write dates as M/d/yyyy, and the curated tables as dd-MM-yyyy.
+_WELL_FORMED = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 CURATED_DATE_FORMAT = "dd-MM-yyyy"
 
-_WELL_FORMED = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 _NOT_YEAR_ZERO = "(?<!0000)"
 
 
@@ -21,10 +20,13 @@ def is_well_formed_date(text: Column | str) -> Column:
 def parse_date(text: Column | str) -> Column:
     """The day a raw date names, or null.
 
-    The shape is checked first, because Spark alone also accepts 001/1/2011 and signed years.
+    This goes by way of an ISO date. Spark's pattern parser would also accept 001/1/2011 and signed
+    years, and its result depends on the session's time zone.
     """
-    has_shape = F.rlike(text, F.lit(_WELL_FORMED + _NOT_YEAR_ZERO))
-    return F.when(has_shape, F.try_to_date(text, RAW_DATE_FORMAT))
+    slash, dash = F.lit("/"), F.lit("-")
+    year, month_and_day = F.substring_index(text, "/", -1), F.substring_index(text, "/", 2)
+    iso_date = F.concat(year, dash, F.replace(month_and_day, slash, dash))
+    return F.when(F.rlike(text, F.lit(_WELL_FORMED + _NOT_YEAR_ZERO)), iso_date.try_cast("date"))
 
 
 def format_date(day: Column | str) -> Column:

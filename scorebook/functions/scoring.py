@@ -64,7 +64,7 @@ def ball_order() -> Column:
 
     Spark finds the extremes of a number by hashing, but has to sort to find those of a struct.
     """
-    return F.expr(f"over_id * {_INT_RANGE} + (ball_id + {_INT_RANGE // 2})")
+    return F.expr(f"shiftleft(bigint(over_id), 32) | (ball_id + {_INT_RANGE // 2})")
 
 
 def over_and_ball(order: Column | str) -> tuple[Column, Column]:

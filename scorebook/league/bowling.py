@@ -18,6 +18,7 @@ from scorebook.league.dimensions import player_styles
 from scorebook.league.tables import League
 from scorebook.operators.frames import sums
 from scorebook.operators.joins import lookup, tally
+from scorebook.sources import scratch
 
 _FIGURES = ["legal_balls", "runs_conceded", "wickets_taken"]
 
@@ -39,7 +40,7 @@ def bowling_scorecards(deliveries: DataFrame) -> DataFrame:
 def bowling_by_phase(deliveries: DataFrame) -> DataFrame:
     """Each bowler's figures in each phase of a season, beside the economy of all bowlers there."""
     season_phase = ["season", "phase"]
-    figures = (
+    figures = scratch.checkpoint(
         deliveries.where(all_present("season", "bowler", "over_id"))
         .groupBy("season", phase().alias("phase"), "bowler")
         .agg(*_figures())

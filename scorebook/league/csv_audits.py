@@ -9,13 +9,14 @@ from scorebook.functions.csv_cells import (
     header_names,
     is_given_sql,
     is_well_quoted,
+    split_cells,
     typed_cell_sql,
 )
 from scorebook.functions.text import fold
 from scorebook.operators.frames import literal_rows, union_all
 from scorebook.operators.joins import tally
 from scorebook.schemas import LEAGUE_TABLES, TableSpec
-from scorebook.sources.line_archive import is_data_line, with_cells, with_typed_cells
+from scorebook.sources.line_archive import is_data_line, with_typed_cells
 
 REJECTION = ["file_id", "line_no", "file_kind", "reason", "column_name", "line_text"]
 
@@ -119,23 +120,29 @@ def cast_loss_audit(lines: DataFrame) -> DataFrame:
     wide = {sql_type: _is_lost_sql(sql_type) for *_, sql_type in typed_columns}
     narrow = {sql_type: _is_lost_sql(_NARROW_TYPES.get(sql_type, sql_type)) for sql_type in wide}
     narrow["boolean"] = "lower(cell) NOT IN ('true', 'false')"
+    # Cells repeat endlessly, so each distinct one is parsed just once.
     given = (
-        with_cells(lines)
-        .selectExpr("file_kind", "posexplode(cells) AS (place, cell)")
+        lines.where(is_data_line())
+        .select("file_kind", F.posexplode(split_cells("line_text")).alias("place", "cell"))
+        .groupBy("file_kind", "place", "cell")
+        .count()
         .where(is_given_sql("cell"))
         .join(F.broadcast(columns), ["file_kind", "place"])
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.count("*").alias("given_cells"),
-            F.expr(f"count_if({_by_type_sql(narrow)}) AS lost_narrow"),
-            F.expr(f"count_if({_by_type_sql(wide)}) AS lost_wide"),
-        )
     )
-    figures = ("given_cells", "lost_narrow", "lost_wide")
+    figures = {
+        "given_cells": "true",
+        "lost_narrow": _by_type_sql(narrow),
+        "lost_wide": _by_type_sql(wide),
+    }
     return (
         union_all([given, columns])
         .groupBy("table_name", "column_name")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
+        .agg(
+            *(
+                F.expr(f"coalesce(sum(count) FILTER (WHERE {counted}), 0) AS {name}")
+                for name, counted in figures.items()
+            )
+        )
     )
 
 

@@ -30,8 +30,9 @@ APPEARANCE = [*MATCH, "player_id"]
 AMOUNTS = ["runs", "scored", "deliveries"]
 
 
-def striker_totals(deliveries: DataFrame) -> DataFrame:
-    return _player_totals(deliveries, "striker")
+def striker_totals(deliveries: DataFrame, *, with_innings_batted: bool = False) -> DataFrame:
+    extra = [F.expr("count(DISTINCT innings_no) AS innings_batted")] if with_innings_batted else []
+    return _player_totals(deliveries, "striker", *extra)
 
 
 def bowler_totals(deliveries: DataFrame) -> DataFrame:
@@ -123,20 +124,25 @@ def toss_impact(league: League) -> DataFrame:
     )
 
 
-def runs_in_wins(league: League, *, by_id: bool = False) -> DataFrame:
+def runs_in_wins(
+    league: League, *, by_id: bool = False, with_innings_batted: bool = False
+) -> DataFrame:
     """Mean runs per delivery in matches that the batter's team won, per batter name.
 
-    ``innings_played`` counts deliveries. For true innings see ``batting.batting_by_result``.
+    ``innings_played`` counts deliveries. ``with_innings_batted`` adds the count of innings.
     """
+    extra = ["innings_batted"] if with_innings_batted else []
+    amounts = [*AMOUNTS, *extra]
     appearances = real_appearances(league.appearances)
-    totals = striker_totals(league.deliveries)
-    totals = weighted_join(totals, appearances, APPEARANCE, AMOUNTS, carry=["player_team"])
-    totals = weighted_join(totals, winning_sides(league.matches), [*MATCH, "player_team"], AMOUNTS)
-    return _per_player(totals, league.players, AMOUNTS, by_id).selectExpr(
+    totals = striker_totals(league.deliveries, with_innings_batted=with_innings_batted)
+    totals = weighted_join(totals, appearances, APPEARANCE, amounts, carry=["player_team"])
+    totals = weighted_join(totals, winning_sides(league.matches), [*MATCH, "player_team"], amounts)
+    return _per_player(totals, league.players, amounts, by_id).selectExpr(
         *_identity(by_id),
         "try_divide(runs, scored) AS avg_runs_in_wins",
         "deliveries AS innings_played",
         SEASON,
+        *extra,
     )
 
 

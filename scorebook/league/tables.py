@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +42,13 @@ class League:
         """The given tables, or all five, by name."""
         return {spec.name: self.table(spec) for spec in specs or LEAGUE_TABLES}
 
-    def season(self, season: int) -> League:
-        """The same league with only one season's matches, appearances and deliveries."""
+    def seasons(self, seasons: Collection[int]) -> League:
+        """The same league with only these seasons' matches, appearances and deliveries."""
 
         def read(spec: TableSpec) -> DataFrame:
-            rows = self.table(spec)
-            return rows.where(F.col(spec.season_column) == season) if spec.season_column else rows
+            if spec.season_column is None:
+                return self.table(spec)
+            return self.table(spec).where(F.col(spec.season_column).isin(list(seasons)))
 
         return League(read)
 

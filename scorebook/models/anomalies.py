@@ -5,7 +5,8 @@ from __future__ import annotations
 import functools
 import operator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import bat_runs, is_boundary, is_dot_ball
@@ -18,39 +19,42 @@ from scorebook.sources import scratch
 
 _COUNTS = ("runs", "extras", "dismissals", "boundaries", "dot_balls", "rule_breaks")
 
-# A recorded result that the deliveries contradict weighs as much as this many standard deviations.
-_CONTRADICTION_SCORE = 4.0
+# Added to every variance, so that counts which move in step cannot make the distance blow up.
+_RIDGE = 0.02
 
 
 def unusual_matches(league: League) -> DataFrame:
     """Every match with deliveries, ranked from the most unusual, with its strongest signal.
 
-    Each count is compared with what the season's rate gives for a match of that length, in standard
-    deviations. ``anomaly_score`` is the length of the vector of those scores.
+    Each count is first compared with what the season's rate gives for a match of that length.
+    ``anomaly_score`` is the Mahalanobis distance of those deviations. So many runs from many
+    boundaries are less suspect than many runs from few. If the deliveries give the match to the
+    wrong side, the runs by which they do so are added to the squared distance.
+
+    ``signal_score`` is how many standard deviations ``main_signal`` lies from what the match's other
+    counts lead one to expect.
     """
-    results = tally(
-        league.matches,
-        ["match_id"],
-        F.min("venue_name").alias("venue_name"),
-        F.expr("bool_or(lower(win_type) IN ('run', 'runs')) AS defended"),
-        F.expr("bool_or(lower(win_type) = 'wickets') AS chased"),
+    matches = scratch.checkpoint(_with_results(_match_counts(league.deliveries), league.matches))
+    deviations = matches.join(_season_norms(matches), F.expr("season <=> norm_season")).selectExpr(
+        *matches.columns, *(f"{_deviation_sql(name)} AS {name}_z" for name in _COUNTS)
     )
-    matches = scratch.checkpoint(_match_counts(league.deliveries).join(results, "match_id", "left"))
-    contradicted = "(defended AND second_total > first_total) OR (chased AND second_total < first_total)"
-    signals = {name: _standard_score_sql(name) for name in _COUNTS}
-    signals["result_contradicted"] = f"if({contradicted}, {_CONTRADICTION_SCORE}D, 0D)"
-    squares = " + ".join(f"pow({score}, 2)" for score in signals.values())
+    precision = _precision(deviations)
+    signals, squares = {"result_contradicted": "sqrt(wrong_way_runs)"}, ["wrong_way_runs"]
+    for name, weights, own in zip(_COUNTS, precision, precision.diagonal(), strict=True):
+        pull = " + ".join(f"{weight}D * {other}_z" for other, weight in zip(_COUNTS, weights))
+        signals[name] = f"({pull}) / sqrt({own}D)"
+        squares.append(f"{name}_z * ({pull})")
     candidates = ", ".join(
         f"struct(abs({score}) AS size, '{name}' AS name, {score} AS score)"
         for name, score in signals.items()
     )
-    scored = matches.join(_season_norms(matches), F.expr("season <=> norm_season")).selectExpr(
+    scored = deviations.withColumn("strongest", F.expr(f"greatest({candidates})")).selectExpr(
         "match_id",
         "season",
         "venue_name",
-        f"round(sqrt({squares}), 6) AS anomaly_score",
-        f"greatest({candidates}).name AS main_signal",
-        f"round(greatest({candidates}).score, 6) AS signal_score",
+        f"round(sqrt({' + '.join(squares)}), 6) AS anomaly_score",
+        "strongest.name AS main_signal",
+        "round(strongest.score, 6) AS signal_score",
         "deliveries",
         *_COUNTS,
     )
@@ -59,7 +63,7 @@ def unusual_matches(league: League) -> DataFrame:
 
 
 def _match_counts(deliveries: DataFrame) -> DataFrame:
-    breaks_a_rule: Column = functools.reduce(operator.or_, delivery_violations().values())
+    breaks_a_rule = functools.reduce(operator.or_, delivery_violations().values())
     return (
         deliveries.where("match_id IS NOT NULL")
         .groupBy("match_id")
@@ -78,6 +82,20 @@ def _match_counts(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _with_results(counts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add the venue, and by how many runs the recorded loser outscored the recorded winner."""
+    results = tally(
+        matches,
+        ["match_id"],
+        F.min("venue_name").alias("venue_name"),
+        F.expr("bool_or(lower(win_type) IN ('run', 'runs')) AS defended"),
+        F.expr("bool_or(lower(win_type) = 'wickets') AS chased"),
+    )
+    wrong_way = """greatest(0, if(defended, second_total - first_total, 0),
+                               if(chased, first_total - second_total, 0))"""
+    return counts.join(results, "match_id", "left").withColumn("wrong_way_runs", F.expr(wrong_way))
+
+
 def _season_norms(matches: DataFrame) -> DataFrame:
     """Each count's rate per delivery, and the variance per delivery of matches around that rate."""
     measures = []
@@ -88,8 +106,15 @@ def _season_norms(matches: DataFrame) -> DataFrame:
     return tally(matches, ["season"], *measures).withColumnRenamed("season", "norm_season")
 
 
-def _standard_score_sql(name: str) -> str:
+def _deviation_sql(name: str) -> str:
     # Counts vary at least as much as chance makes them, however alike a season's few matches are.
     variance = f"greatest({name}_variance, abs({name}_rate))"
     deviation = f"{name} - deliveries * {name}_rate"
     return f"coalesce(try_divide({deviation}, sqrt(deliveries * {variance})), 0D)"
+
+
+def _precision(deviations: DataFrame) -> np.ndarray:
+    """The inverse of the deviations' covariance matrix, from one aggregation."""
+    products = (f"coalesce(avg({one}_z * {other}_z), 0)" for one in _COUNTS for other in _COUNTS)
+    covariance = np.reshape(deviations.selectExpr(*products).first(), (len(_COUNTS), -1))
+    return np.linalg.inv(covariance + _RIDGE * np.eye(len(_COUNTS)))

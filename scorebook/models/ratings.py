@@ -11,7 +11,7 @@ from scorebook.operators.joins import lookup
 from scorebook.operators.linear import SparseMatrix, solve
 from scorebook.sources import scratch
 
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-7
 
 
 def opponent_adjusted_ratings(deliveries: DataFrame, penalty: float = 120.0) -> DataFrame:

@@ -18,34 +18,28 @@ from scorebook.operators.frames import (
 
 COLUMN = ["table_name", "column_name"]
 
-_WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint", "boolean")
+WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint", "boolean")
 
 
 def value_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``frequency`` of each ``cell_value`` (as text, null included) of each ``column_name``.
 
-    Columns in ``by`` are not counted but split the counts. Whole numbers and flags are counted as
-    numbers and only then turned to text, which saves a conversion for every cell.
+    Columns in ``by`` are not counted but split the counts.
     """
-    types = [kind for _, kind in rows.dtypes]
-    groups = [f"c{rows.columns.index(name)}" for name in by]
-    counted = [place for place, name in enumerate(rows.columns) if name not in by]
-    numbers, texts, flags = [], ["WHEN -1 THEN string(NULL)"], ["-1"]
-    for slot, place in enumerate(counted):
-        is_whole = types[place] in _WHOLE_TYPES
-        numbers.append(f"bigint(c{place})" if is_whole else "bigint(NULL)")
-        if not is_whole:
-            texts.append(f"WHEN {slot} THEN string(c{place})")
-        if types[place] == "boolean":
-            flags.append(str(slot))
-    number_as_text = f"if(slot IN ({', '.join(flags)}), string(boolean(number)), string(number))"
-    names = literal_array([rows.columns[place] for place in counted])
+    cells = by_position(rows)
+    groups = [cells.columns[rows.columns.index(name)] for name in by]
+    counted = [(name, kind) for name, kind in cells.dtypes if name not in groups]
+    names = literal_array([name for name in rows.columns if name not in by])
+    cell_value = f"""CASE WHEN is_missing THEN NULL
+                          WHEN kind = 'boolean' THEN string(boolean(number))
+                          WHEN kind IN {WHOLE_TYPES} THEN string(number)
+                          ELSE text END"""
     return (
-        by_position(rows)
-        .selectExpr("*", f"posexplode(array({', '.join(numbers)})) AS (slot, number)")
-        .groupBy(*groups, "slot", "number", F.expr(f"CASE slot {' '.join(texts)} END AS text"))
+        _unpivot(cells, counted)
+        .groupBy(*groups, "slot", "is_missing", "number", "text")
         .count()
-        .select(*groups, F.get(names, "slot"), F.expr(f"nvl(text, {number_as_text})"), "count")
+        .withColumn("kind", F.get(literal_array([kind for _, kind in counted]), "slot"))
+        .select(*groups, F.get(names, "slot"), F.expr(cell_value), "count")
         .toDF(*by, "column_name", "cell_value", "frequency")
     )
 
@@ -70,3 +64,25 @@ def schema_summary(tables: Tables) -> DataFrame:
         data_type="string",
         is_nullable="boolean",
     )
+
+
+def _unpivot(rows: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """One row per cell: its column's ``slot``, and its value as either a ``number`` or a ``text``.
+
+    This runs for every cell, so it is shaped for speed. Whole numbers and flags are not turned to
+    text, and nulls become ``is_missing`` because Spark's fastest hash map takes no null keys.
+    """
+    numbers, texts = [], []
+    for slot, (name, kind) in enumerate(columns):
+        if kind in WHOLE_TYPES:
+            numbers.append(f"bigint({name})")
+        else:
+            numbers.append("bigint(NULL)")
+            texts.append(f"WHEN {slot} THEN string({name})")
+    text = f"CASE slot {' '.join(texts)} END" if texts else "string(NULL)"
+    return (
+        rows.selectExpr("*", f"posexplode(array({', '.join(numbers)})) AS (slot, number)")
+        .withColumn("text", F.expr(text))
+        .withColumn("is_missing", F.expr("number IS NULL AND text IS NULL"))
+        .fillna({"number": 0, "text": ""})
+    )

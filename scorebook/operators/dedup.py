@@ -1,15 +1,28 @@
-"""Removing repeats. These are aggregations, so copies collapse before they are shuffled."""
+"""Removing repeats. In all of these, copies collapse before they are shuffled."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """One copy of each whole row; null equals null."""
+    """One copy of each whole row of a flat table or stream; null equals null.
+
+    On a stream Spark would send every single copy to the one task that holds the row's state. So
+    there each task first drops the copies within its own Arrow batches.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(drop_nearby_copies, rows.schema.toNullable())
     return rows.dropDuplicates()
 
 

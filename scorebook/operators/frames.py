@@ -52,6 +52,11 @@ def literal_array(texts: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def by_position(rows: DataFrame) -> DataFrame:
     """The rows with columns named c0, c1, ..., which are safe in SQL whatever they were called."""
     return rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))

@@ -6,6 +6,7 @@ the data. A vector is a DataFrame of ``node`` and ``value``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -62,7 +63,7 @@ def solve(
     state = equations.toDF("node", "diagonal", "residual").selectExpr(
         "*", "0D AS solution", "0D AS direction", "0D AS direction_image"
     )
-    step = previous_norm = None
+    step, previous_norm = 1.0, math.inf
     for _ in range(_MOST_ITERATIONS):
         state = scratch.checkpoint(_with_image(state, coupling))
         norm, curvature, error = state.selectExpr(
@@ -70,15 +71,12 @@ def solve(
             "sum(image * residual / diagonal)",
             "coalesce(max(abs(residual / diagonal)), 0)",
         ).first()
+        if error > 0:
+            memory = norm / previous_norm
+            step, previous_norm = norm / (curvature - memory * norm / step), norm
+            state = _advance(state, memory, step)
         if error <= tolerance:
             return state.selectExpr("node", "solution AS value")
-        if step is None:
-            memory, step = 0.0, norm / curvature
-        else:
-            memory = norm / previous_norm
-            step = norm / (curvature - memory * norm / step)
-        previous_norm = norm
-        state = _advance(state, memory, step)
     raise ArithmeticError(f"no solution within {_MOST_ITERATIONS} iterations")
 
 

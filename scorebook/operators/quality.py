@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.text import NULL_TOKENS, is_null_like, starts_with_replacement_character
 from scorebook.operators.cells import COLUMN
-from scorebook.operators.frames import Tables, by_position, literal_array, stack_named
+from scorebook.operators.frames import Tables, by_position, literal_array, quoted, stack_named
 
 DUPLICATES_FOUND = "Duplicates Found"
 NO_DUPLICATES_FOUND = "No Duplicates Found"
@@ -67,8 +67,8 @@ def duplicate_check(tables: Tables) -> DataFrame:
 
 def duplicate_key_check(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per table, whether any value of its ``keys`` columns occurs twice."""
-    checked = duplicate_check({name: rows.select(*keys[name]) for name, rows in tables.items()})
-    return checked.withColumnRenamed("distinct_rows", "distinct_keys")
+    key_columns = {name: rows.select(*map(quoted, keys[name])) for name, rows in tables.items()}
+    return duplicate_check(key_columns).withColumnRenamed("distinct_rows", "distinct_keys")
 
 
 def corrupt_text_scan(tables: Tables) -> DataFrame:

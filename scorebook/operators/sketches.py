@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.cells import WHOLE_TYPES
 from scorebook.operators.frames import by_position, literal_array
 
 # 2**14 registers take 16 KiB and give a standard error of 0.8%.
@@ -19,11 +20,10 @@ _LANES = 256
 def cardinality_summaries(rows: DataFrame, period: str) -> DataFrame:
     """Per ``period`` and column, the exact ``filled_count`` and a HyperLogLog ``sketch``."""
     cells = by_position(rows)
-    # Hashing first lets the sketch take every type, and empty text, which it would otherwise skip.
     summaries = ", ".join(
         f"struct(count({name}) AS filled_count, "
-        f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_LOG_REGISTERS}) AS sketch)"
-        for name in cells.columns
+        f"hll_sketch_agg({_sketchable(name, sql_type)}, {_LOG_REGISTERS}) AS sketch)"
+        for name, sql_type in cells.dtypes
     )
     return (
         cells.groupBy(F.col(f"c{rows.columns.index(period)}").alias("period"))
@@ -87,3 +87,8 @@ def heavy_values(rows: DataFrame, share: float = 0.02) -> DataFrame:
             F.col("heavy.found").alias("approx_counts"),
         )
     )
+
+
+def _sketchable(name: str, sql_type: str) -> str:
+    """A column as the sketch takes it: a number, or text with a prefix, since it skips empty text."""
+    return f"bigint({name})" if sql_type in WHOLE_TYPES else f"concat('.', string({name}))"

@@ -129,7 +129,7 @@ def backfill(lake: Lake, source: League | None = None) -> list[int]:
 def store_curated(lake: Lake, source: League, spec: TableSpec, season: int) -> StoredTable:
     """Clean and store one table: just ``season`` if the table has seasons, else all of it."""
     table = lake.table(PROCESSED, spec)
-    rows = curate(source.season(season).table(spec), spec)
+    rows = curate(source.seasons([season]).table(spec), spec)
     if spec.season_column:
         table.replace_seasons(rows, [season])
     else:

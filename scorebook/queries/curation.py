@@ -91,5 +91,5 @@ def _curate(
     season: int | str = DEFAULT_SEASON,
 ) -> DataFrame:
     season = parse_season(season)
-    table = store_curated(Lake.open(spark, root), read_league(spark, data_dir), spec, season)
-    return table.read([season])
+    source = read_league(spark, data_dir, spread=True)
+    return store_curated(Lake.open(spark, root), source, spec, season).read([season])

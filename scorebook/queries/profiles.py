@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import cells, distributions, profiling, quality, sketches
-from scorebook.operators.profile_report import profile_report as full_profile
+from scorebook.plans.inspection import store_profile_report, store_profiles
 from scorebook.schemas import BALL_BY_BALL, LEAGUE_TABLES, PLAYER, PLAYER_MATCH, TableSpec
 from scorebook.sources.dataset import read_deliveries, read_league, table_path
 from scorebook.sources.lake import QUALITY, Lake
@@ -28,16 +28,12 @@ DETERMINANTS = ("match_id", "player_id", "player_name", "player_team")
 
 def profile_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Profile every column of the five tables, and store the profiles in a section per table."""
-    counts = cells.cell_counts(read_league(spark, data_dir).named())
-    profiles = profiling.column_profile(counts, labels=True)
-    return Lake.open(spark, root).store_sections(QUALITY, "profiles", profiles, "table_name")
+    return store_profiles(Lake.open(spark, root), read_league(spark, data_dir).named())
 
 
 def profile_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a full profile of each table: overview, columns, warnings, samples and duplicates."""
-    findings = full_profile(read_league(spark, data_dir).named())
-    stored = Lake.open(spark, root).store(QUALITY, "profile_report", findings.hint("rebalance"))
-    return stored.orderBy("table_name", "section", "column_name", "item_no", "metric")
+    return store_profile_report(Lake.open(spark, root), read_league(spark, data_dir).named())
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +111,8 @@ def approx_column_cardinality(
 
     Sketches of other seasons that ``root`` already holds stay, and count towards the overall figure.
     """
-    summaries = sketches.cardinality_summaries(read_deliveries(spark, data_dir), "season")
+    deliveries = read_deliveries(spark, data_dir, spread=True)
+    summaries = sketches.cardinality_summaries(deliveries, "season")
     spec = TableSpec.like("cardinality_sketches", summaries, "season")
     table = Lake.open(spark, root).table(QUALITY, spec)
     table.replace_seasons(summaries)
@@ -124,4 +121,4 @@ def approx_column_cardinality(
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in over 2% of the rows of each delivery column, hot join keys among them."""
-    return sketches.heavy_values(read_deliveries(spark, data_dir))
+    return sketches.heavy_values(read_deliveries(spark, data_dir, spread=True))

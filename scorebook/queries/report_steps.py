@@ -19,7 +19,7 @@ def season_appearances(
     spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON
 ) -> DataFrame:
     """The raw appearances that a season's run starts from."""
-    return read_league(spark, data_dir).season(season).appearances
+    return read_league(spark, data_dir).seasons([season]).appearances
 
 
 def usable_appearances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,6 @@ def _publish(
     report: reports.Report, spark: SparkSession, data_dir: str, season: int | str, root: str | None
 ) -> DataFrame:
     season = parse_season(season)
-    league = read_league(spark, data_dir).season(season)
+    league = read_league(spark, data_dir).seasons([season])
     table = store_report(Lake.open(spark, root), league, report, [season])
     return report.in_order(table.read([season]))

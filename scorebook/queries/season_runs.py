@@ -71,7 +71,7 @@ def resume_season_run(
             raise RunStopped(output)
 
     lake = Lake.open(spark, root)
-    source = read_league(spark, data_dir)
+    source = read_league(spark, data_dir, spread=True)
     with suppress(RunStopped):
         jobs.run_season(lake, season, source=source, before_step=stop_at_reporting)
     return jobs.run_summary(jobs.run_season(Lake(spark, lake.root), season, resume=True))
@@ -84,7 +84,7 @@ def reload_season(
     first = parse_season(season)
     second, last = first + 1, first + 2
     lake = Lake.open(spark, root)
-    source = read_league(spark, data_dir)
+    source = read_league(spark, data_dir, spread=True)
     for loaded in (first, second, last, first):
         jobs.store_curated(lake, source, BALL_BY_BALL, loaded)
     withdrawn = source.with_table(BALL_BY_BALL, source.deliveries.where(F.lit(False)))

@@ -36,7 +36,7 @@ def replace_season_of_matches(
 ) -> DataFrame:
     """All stored matches after one season, and only that, has been replaced by its curated rows."""
     table = _store(spark, data_dir, MATCH_INFO)
-    matches = read_league(spark, data_dir).season(season).matches
+    matches = read_league(spark, data_dir).seasons([season]).matches
     table.replace_seasons(curate(matches, MATCH_INFO), [season])
     return table.read()
 

@@ -24,6 +24,8 @@ _SESSION_DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Seasons are few, so a task can keep one file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The JVM never compiles longer methods, and typing a wide CSV row generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,7 +1,7 @@
 """Three ways to read CSV files: by a fixed schema, by their own headers, or by position alone.
 
-All of them skip blank lines, ignore surplus cells and read missing or empty cells as null. No
-damaged line stops a read. A path may name a file, a folder or a pattern, on any storage.
+All of them skip blank lines, ignore surplus cells and read missing or empty cells as null, so
+damaged lines do not stop a read. A path may name a file, a folder or a pattern, on any storage.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.csv_cells import header_names, typed_cell_sql
+from scorebook.functions.csv_cells import header_names, is_blank, typed_cell_sql
 from scorebook.operators.frames import literal_array
 from scorebook.operators.joins import lookup
 from scorebook.schemas import TableSpec
 from scorebook.sources import scratch
 
-_RFC_4180 = {"escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
+# Quotes are escaped by doubling. The reader needs some limit on cells per line and fails beyond it.
+_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": 2**20, "recursiveFileLookup": True}
 
 
 def read_typed(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -68,7 +69,7 @@ def _read_text(
     spark: SparkSession, path: str, names: Sequence[str] | None, *, header: bool
 ) -> DataFrame:
     schema = None if names is None else ", ".join(f"`{name}` string" for name in names)
-    return spark.read.csv(path, schema, header=header, **_RFC_4180)
+    return spark.read.csv(path, schema, header=header, **_OPTIONS)
 
 
 def _read_headers(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +77,7 @@ def _read_headers(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.text(path, recursiveFileLookup=True)
         .where("_metadata.file_block_start = 0")
-        .where(F.col("value").rlike(r"[^\x00-\x20]"))
+        .where(~is_blank("value"))
         .selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS seen")
         .groupBy("file")
         .agg(F.min_by("value", "seen").alias("header"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.csv_cells import split_cells, strip_byte_order_mark, typed_cell_sql
+from scorebook.functions.csv_cells import (
+    is_blank,
+    split_cells,
+    strip_byte_order_mark,
+    typed_cell_sql,
+)
 from scorebook.operators.joins import lookup
 from scorebook.schemas import CSV_LINES, LEAGUE_TABLES, TableSpec
 from scorebook.session import map_concurrently, rows_per_task
@@ -23,21 +28,22 @@ def is_data_line() -> Column:
     return F.expr("line_no > 1 AND trim(line_text) != ''")
 
 
-def with_cells(lines: DataFrame) -> DataFrame:
-    """The data lines, each with its array of ``cells``."""
-    # Behind a generator a line is split once, and not again in every filter on one of its cells.
-    cells = F.explode(F.array(split_cells("line_text")))
-    return lines.where(is_data_line()).select("*", cells.alias("cells"))
-
-
-def with_typed_cells(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """The data lines of one kind, with their ``cells`` and the typed columns of ``spec``."""
-    return with_cells(of_kind(lines, spec)).selectExpr(
-        "*",
-        *(
-            f"{typed_cell_sql(f'get(cells, {place})', sql_type)} AS {name}"
-            for place, (name, sql_type) in enumerate(spec.columns.items())
-        ),
+def with_typed_cells(
+    lines: DataFrame, spec: TableSpec, columns: Collection[str] | None = None
+) -> DataFrame:
+    """The data lines of one kind, with their ``cells`` and all or some typed ``columns``."""
+    typed = ", ".join(
+        f"{typed_cell_sql(f'get(cells, {place})', sql_type)} AS {name}"
+        for place, (name, sql_type) in enumerate(spec.columns.items())
+        if columns is None or name in columns
+    )
+    # Inside a generator a line is split once, and not again in every filter on one of its cells.
+    parsed = f"inline(transform(array(split), cells -> struct(cells AS cells, {typed})))"
+    return (
+        of_kind(lines, spec)
+        .where(is_data_line())
+        .withColumn("split", split_cells("line_text"))
+        .selectExpr("* EXCEPT (split)", parsed)
     )
 
 
@@ -71,8 +77,8 @@ def land_with_own_headers(lines: DataFrame, spec: TableSpec, path: str) -> None:
     """
     piece = F.expr(f"line_no div {rows_per_task(lines.sparkSession)}").alias("piece")
     data = of_kind(lines, spec).where(is_data_line())
-    data = data.select("file_id", piece, "line_no", "line_text")
-    has_names = strip_byte_order_mark("line_text").rlike(r"[^\x00-\x20]")
+    data = data.select("file_id", piece, "line_no", _written_line())
+    has_names = ~is_blank(strip_byte_order_mark("line_text"))
     headers = lines.where("line_no = 1").where(has_names).select("file_id", "line_text")
     piece_headers = (
         data.select("file_id", "piece")
@@ -125,5 +131,11 @@ def _write_text(lines: DataFrame, path: str, first_line: str) -> None:
     """Write ``line_text`` as one file per task, each starting with ``first_line``."""
     # The low 33 bits of the increasing id count the rows of a partition.
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
-    text = F.concat(F.when(opens_file, first_line + "\n").otherwise(""), "line_text")
+    text = F.concat(F.when(opens_file, first_line + "\n").otherwise(""), _written_line())
     lines.select(text).write.option("maxRecordsPerFile", 0).mode("overwrite").text(path)
+
+
+def _written_line() -> Column:
+    """``line_text``, plus an empty cell if readers would skip it, as they do a line of tabs."""
+    looks_blank = F.expr("trim(line_text) != ''") & is_blank("line_text")
+    return F.concat("line_text", F.when(looks_blank, ",").otherwise("")).alias("line_text")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def watch(
@@ -32,15 +35,16 @@ def watch(
 
 def start(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
     """Start writers, with state in RocksDB unless the session has been set up otherwise."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
-        return [writer.start() for writer in writers]
-    finally:
-        # A query keeps the settings it started with, so the caller's session can be put back.
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_DEFAULTS[key])
+            return [writer.start() for writer in writers]
+        finally:
+            # A query keeps the settings it started with, so the caller's session can be put back.
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scorebook.league.cleaning import curate
 from scorebook.league.corrections import RECENCY, addressed
+from scorebook.operators.dedup import distinct_rows
 from scorebook.schemas import BALL_BY_BALL, CSV_LINES, DELIVERY_KEY, TableSpec
 from scorebook.sources.lake import LIVE, Lake
 from scorebook.sources.line_archive import with_typed_cells
@@ -42,11 +43,11 @@ def ingest_deliveries(lake: Lake, lines: DataFrame) -> list[DataStreamWriter]:
 
     Both are file sinks, whose commit logs let each line in exactly once across restarts.
     """
-    parsed = with_typed_cells(lines, BALL_BY_BALL)
-    curated = curate(parsed.where("season IS NOT NULL"), BALL_BY_BALL)
+    deliveries = with_typed_cells(lines, BALL_BY_BALL).where("season IS NOT NULL")
+    set_aside = with_typed_cells(lines, BALL_BY_BALL, ["season"]).where("season IS NULL")
     return [
-        _append(curated, lake.table(LIVE, BALL_BY_BALL)),
-        _append(parsed.where("season IS NULL"), lake.table(LIVE, LINES_WITHOUT_SEASON)),
+        _append(curate(deliveries, BALL_BY_BALL), lake.table(LIVE, BALL_BY_BALL)),
+        _append(set_aside, lake.table(LIVE, LINES_WITHOUT_SEASON)),
     ]
 
 
@@ -56,8 +57,7 @@ def apply_corrections(lake: Lake, corrections: DataFrame) -> list[DataStreamWrit
     A voided delivery stays in the table, so that an older message can never bring it back.
     """
     current = (
-        addressed(corrections)
-        .dropDuplicates(["correction_id"])
+        distinct_rows(addressed(corrections).select(*DELIVERY_KEY, *MESSAGE_COLUMNS))
         .groupBy(*DELIVERY_KEY)
         .agg(F.max(F.struct(*MESSAGE_COLUMNS)).alias("latest"), F.count("*").alias("revisions"))
         .select(*DELIVERY_KEY, "latest.*", "revisions")

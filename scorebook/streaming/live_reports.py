@@ -18,6 +18,7 @@ from scorebook.functions.text import all_present, is_null_like
 from scorebook.league import reports
 from scorebook.league.reports import MATCH, SEASON
 from scorebook.league.tables import League
+from scorebook.operators.dedup import distinct_rows
 from scorebook.operators.frames import sums, union_all
 from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY, TableSpec
 from scorebook.sources.lake import Lake
@@ -76,7 +77,8 @@ def top_scorers(lake: Lake, league: League, deliveries: DataFrame) -> list[DataS
     table = LiveTable.of(lake, TOP_SCORERS)
 
     def new_totals(batch: DataFrame, number: int) -> DataFrame:
-        gained = reports.top_scorers(league.with_table(BALL_BY_BALL, batch))
+        touched = league.seasons(_seasons_of(batch, "season"))
+        gained = reports.top_scorers(touched.with_table(BALL_BY_BALL, batch))
         return (
             union_all([gained.withColumn("changed", F.lit(True)), table.read(before=number)])
             .groupBy(*TOP_SCORERS.key)
@@ -106,8 +108,8 @@ def venue_scores(lake: Lake, deliveries: DataFrame, matches: DataFrame) -> list[
 
     def report(changed_parts: DataFrame, number: int) -> DataFrame:
         parts_table.upsert(changed_parts, number)
-        touched = parts_table.written_by(number).select(SEASON).distinct().collect()
-        held = parts_table.read().where(F.col(SEASON).isin([season for (season,) in touched]))
+        touched = _seasons_of(parts_table.written_by(number), SEASON)
+        held = parts_table.read().where(F.col(SEASON).isin(touched))
         totals = held.where("NOT is_listing").selectExpr(*MATCH, "amount AS runs")
         scores = held.where("is_listing").join(totals, MATCH)
         return reports.summarise_venues(scores.withColumn("runs", F.expr("runs * amount")))
@@ -117,17 +119,23 @@ def venue_scores(lake: Lake, deliveries: DataFrame, matches: DataFrame) -> list[
 
 def scoreboard(lake: Lake, deliveries: DataFrame) -> list[DataStreamWriter]:
     """Keep each innings' score, counting identical rows once however far apart they arrive."""
+    balls = deliveries.where(all_present(*DELIVERY_KEY)).select(
+        *SCOREBOARD.key,
+        ball_order().alias("ball"),
+        team_runs().alias("runs"),
+        F.isnotnull("player_out").alias("is_wicket"),
+        is_legal_ball().alias("is_legal"),
+        *_fingerprint(deliveries.columns),
+    )
     last_over, last_ball = over_and_ball("latest")
     scores = (
-        deliveries.where(all_present(*DELIVERY_KEY))
-        .withColumn("fingerprint", _fingerprint(deliveries.columns))
-        .dropDuplicates([*DELIVERY_KEY, "fingerprint"])
+        distinct_rows(balls)
         .groupBy(*SCOREBOARD.key)
         .agg(
-            F.sum(team_runs()).alias("runs"),
-            F.count("player_out").alias("wickets"),
-            F.count_if(is_legal_ball()).alias("legal_balls"),
-            F.max(ball_order()).alias("latest"),
+            F.sum("runs").alias("runs"),
+            F.count_if("is_wicket").alias("wickets"),
+            F.count_if("is_legal").alias("legal_balls"),
+            F.max("ball").alias("latest"),
         )
         .withColumns({"last_over": last_over, "last_ball": last_ball})
     )
@@ -158,10 +166,14 @@ def quality_monitor(lake: Lake, deliveries: DataFrame, days: int = 7) -> list[Da
     return [LiveTable.of(lake, QUALITY_WINDOWS).sink(daily, windows, output_mode="complete")]
 
 
-def _fingerprint(columns: list[str]) -> Column:
-    """128 bits that stand for a whole row, at a tenth of its size in the state store.
+def _seasons_of(rows: DataFrame, column: str) -> list[int]:
+    return [season for (season,) in rows.select(column).dropna().distinct().collect()]
+
+
+def _fingerprint(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for a whole row in the state store, at a fraction of its size.
 
     Spark's hashes skip nulls, so the places of the nulls are hashed along with the values.
     """
     row = ", ".join(f"{name}, {name} IS NULL" for name in columns)
-    return F.expr(f"struct(xxhash64(1, {row}) AS high, xxhash64(2, {row}) AS low)")
+    return [F.expr(f"xxhash64({seed}, {row}) AS fingerprint_{seed}") for seed in (1, 2)]

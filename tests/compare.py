@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,14 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """Run the frame, and describe the plan that adaptive execution ended up with."""
+    frame.toArrow()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
     """Both hold the same rows equally often; doubles may differ by rounding."""
     found, wanted = _in_order(actual), _in_order(expected)
