@@ -17,7 +17,7 @@ from scorebook.functions.text import all_present
 from scorebook.league.dimensions import player_styles
 from scorebook.league.tables import League
 from scorebook.operators.frames import sums
-from scorebook.operators.joins import lookup, tally
+from scorebook.operators.joins import tally
 from scorebook.sources import scratch
 
 _FIGURES = ["legal_balls", "runs_conceded", "wickets_taken"]
@@ -77,18 +77,20 @@ def toughest_bowlers(deliveries: DataFrame, top: int = 3) -> DataFrame:
 def style_matchups(league: League) -> DataFrame:
     """Runs and wickets for each batting hand against each bowling style; unknown ones are null."""
     styles = player_styles(league.players)
+    totals = sums("deliveries", "runs", "wickets_taken")
     return (
-        lookup(
-            league.deliveries,
-            styles.selectExpr("player_id AS striker", "batting_hand"),
-            styles.selectExpr("player_id AS bowler", "bowling_skill"),
-        )
-        .groupBy("batting_hand", "bowling_skill")
+        league.deliveries.groupBy("striker", "bowler")
         .agg(
             F.count("*").alias("deliveries"),
             F.sum(bat_runs()).alias("runs"),
             F.count_if("bowler_wicket").alias("wickets_taken"),
         )
+        .join(styles.selectExpr("player_id AS striker", "batting_hand"), "striker", "left")
+        .groupBy("batting_hand", "bowler")
+        .agg(*totals)
+        .join(styles.selectExpr("player_id AS bowler", "bowling_skill"), "bowler", "left")
+        .groupBy("batting_hand", "bowling_skill")
+        .agg(*totals)
         .withColumn("runs_per_ball", F.expr("runs / deliveries"))
     )
 

@@ -54,7 +54,6 @@ def delivery_fact(league: League) -> DataFrame:
     """Every delivery exactly once, with its match's and players' details where they are known."""
     teams = appearance_teams(league.appearances)
     names = player_names(league.players)
-    # The appearance lookups are the likeliest to shuffle, so they go first, while rows are narrow.
     return lookup(
         league.deliveries,
         teams.toDF("match_id", "striker", "striker_team"),

@@ -26,7 +26,7 @@ def fixtures(matches: DataFrame) -> DataFrame:
 
 
 def from_both_sides(meetings: DataFrame) -> DataFrame:
-    """Two rows per meeting, so that each side is once the ``team_name`` and once the ``opponent``."""
+    """Two rows per meeting: each side is once the ``team_name`` and once the ``opponent``."""
     return meetings.selectExpr("*", "stack(2, team1, team2, team2, team1) AS (team_name, opponent)")
 
 

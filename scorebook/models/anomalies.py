@@ -31,8 +31,8 @@ def unusual_matches(league: League) -> DataFrame:
     boundaries are less suspect than many runs from few. If the deliveries give the match to the
     wrong side, the runs by which they do so are added to the squared distance.
 
-    ``signal_score`` is how many standard deviations ``main_signal`` lies from what the match's other
-    counts lead one to expect.
+    ``signal_score`` is how many standard deviations ``main_signal`` lies from what the match's
+    other counts lead one to expect.
     """
     matches = scratch.checkpoint(_with_results(_match_counts(league.deliveries), league.matches))
     deviations = matches.join(_season_norms(matches), F.expr("season <=> norm_season")).selectExpr(
@@ -68,7 +68,7 @@ def _match_counts(deliveries: DataFrame) -> DataFrame:
         deliveries.where("match_id IS NOT NULL")
         .groupBy("match_id")
         .agg(
-            F.expr("mode(season, true) AS season"),
+            F.min("season").alias("season"),
             F.count("*").alias("deliveries"),
             F.sum(bat_runs()).alias("runs"),
             F.expr("coalesce(sum(extra_runs), 0) AS extras"),
@@ -83,17 +83,20 @@ def _match_counts(deliveries: DataFrame) -> DataFrame:
 
 
 def _with_results(counts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add the venue, and by how many runs the recorded loser outscored the recorded winner."""
+    """Add the recorded season and venue, and by how many runs the loser outscored the winner."""
     results = tally(
         matches,
         ["match_id"],
+        F.min("season_year").alias("season_year"),
         F.min("venue_name").alias("venue_name"),
         F.expr("bool_or(lower(win_type) IN ('run', 'runs')) AS defended"),
         F.expr("bool_or(lower(win_type) = 'wickets') AS chased"),
     )
     wrong_way = """greatest(0, if(defended, second_total - first_total, 0),
                                if(chased, first_total - second_total, 0))"""
-    return counts.join(results, "match_id", "left").withColumn("wrong_way_runs", F.expr(wrong_way))
+    return counts.join(results, "match_id", "left").withColumns(
+        {"season": F.coalesce("season_year", "season"), "wrong_way_runs": F.expr(wrong_way)}
+    )
 
 
 def _season_norms(matches: DataFrame) -> DataFrame:

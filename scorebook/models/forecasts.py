@@ -65,7 +65,7 @@ def chase_win_probability(
 def innings_score_forecast(
     deliveries: DataFrame, model_path: str, season: int = HELD_OUT_SEASON
 ) -> DataFrame:
-    """For each first innings of ``season`` that passed halfway, the total forecast at that point."""
+    """For each first innings of ``season`` that passed halfway, the total as forecast then."""
     innings = scratch.checkpoint(_halfway_states(deliveries))
     innings = innings.withColumn("features", _halfway_features())
     training = innings.where(F.col("season") < season)

@@ -18,8 +18,8 @@ def opponent_adjusted_ratings(deliveries: DataFrame, penalty: float = 120.0) ->
     """Every batter's and bowler's runs per delivery, raw and adjusted for their opponents.
 
     Runs off a ball are fitted as the overall mean plus a batter's effect plus a bowler's effect, by
-    least squares with a ridge ``penalty``: in effect, that many average deliveries are added to each
-    player's record.
+    least squares with a ridge ``penalty``: in effect, that many average deliveries are added to
+    each player's record.
 
     Given the bowlers' effects, each batter's has a closed form. Putting that in leaves a system in
     the bowlers alone, which needs half as many iterations as the full one.
@@ -30,7 +30,7 @@ def opponent_adjusted_ratings(deliveries: DataFrame, penalty: float = 120.0) ->
         .agg(F.count("*").alias("deliveries"), F.sum("runs_scored").alias("runs")),
         "pairs",
     )
-    mean = pairs.selectExpr("sum(runs) / sum(deliveries)").first()[0] or 0.0
+    size, mean = pairs.selectExpr("count(*)", "coalesce(sum(runs) / sum(deliveries), 0)").first()
 
     def records(role: str) -> DataFrame:
         totals = pairs.groupBy(F.col(role).alias("node")).agg(*sums("deliveries", "runs"))
@@ -39,10 +39,12 @@ def opponent_adjusted_ratings(deliveries: DataFrame, penalty: float = 120.0) ->
         )
 
     batters, bowlers = records("striker"), records("bowler")
-    weighted = lookup(pairs, batters.selectExpr("node AS striker", "weight"))
+    shares = lookup(pairs, batters.selectExpr("node AS striker", "weight")).selectExpr(
+        "bowler", "striker", "deliveries / weight"
+    )
     with (
-        SparseMatrix(pairs.select("striker", "bowler", "deliveries")) as faced,
-        SparseMatrix(weighted.selectExpr("bowler", "striker", "deliveries / weight")) as bowled_to,
+        SparseMatrix(pairs.select("striker", "bowler", "deliveries"), size) as faced,
+        SparseMatrix(shares, size) as bowled_to,
     ):
         due_to_batters = bowled_to.times(batters.selectExpr("node", "surplus AS value"))
         bowling = solve(

@@ -55,7 +55,8 @@ def _fit_season(head_to_head: pd.DataFrame) -> pd.DataFrame:
     def derivatives(ratings: np.ndarray) -> Derivatives:
         gaps = ratings[:, None] - ratings
         chance, imagined = sigmoid(gaps), sigmoid(ratings)
-        loss = (wins * np.logaddexp(0, -gaps)).sum() + (2 * np.logaddexp(0, ratings) - ratings).sum()
+        loss = (wins * np.logaddexp(0, -gaps)).sum()
+        loss += (np.logaddexp(0, ratings) + np.logaddexp(0, -ratings)).sum()
         gradient = (games * chance - wins).sum(axis=1) + 2 * imagined - 1
         variance = games * chance * (1 - chance)
         own = variance.sum(axis=1) + 2 * imagined * (1 - imagined)
@@ -82,8 +83,9 @@ def _fit_distributed(head_to_head: DataFrame) -> DataFrame:
         longest = step.agg(F.max(F.abs("value"))).first()[0]
         # For logistic losses, this much damping always lowers the loss, with no need to check.
         damping = math.log1p(2 * longest) / (2 * longest) if longest else 1.0
-        moved = teams.join(step, "node").withColumn("rating", F.expr(f"rating + {damping}D * value"))
-        teams = scratch.written_table(moved.drop("value"), "strengths")
+        rating = F.col("rating") + damping * F.col("value")
+        moved = teams.join(step, "node").withColumn("rating", rating).drop("value")
+        teams = scratch.written_table(moved, "strengths")
     return teams.selectExpr(*_TEAM, "played", "won", "exp(rating) AS strength")
 
 
@@ -105,5 +107,5 @@ def _newton_step(head_to_head: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     # A Newton step only has to be solved a little more exactly than it is long.
     rough_length = equations.selectExpr("max(abs(target / diagonal))").first()[0]
-    with SparseMatrix(meetings.select("node", "rival", "variance")) as rivalry:
+    with SparseMatrix(meetings.select("node", "rival", "variance"), meetings.count()) as rivalry:
         return solve(equations, rivalry.products, tolerance=rough_length / 1000)

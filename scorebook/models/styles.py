@@ -40,7 +40,7 @@ def batter_styles(deliveries: DataFrame, styles: int = 4, min_deliveries: int =
     ).first()
     if not any(spreads):
         return batters.withColumn("style_no", F.lit(0))
-    scaled = [F.col(share) / (spread or 1.0) for share, spread in zip(_SHARES, spreads, strict=True)]
+    scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(_SHARES, spreads, strict=True)]
     points = batters.withColumn("features", array_to_vector(F.array(*scaled)))
     fits = map_concurrently(
         deliveries.sparkSession,

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.frames import by_position, union_all
+from scorebook.operators.frames import by_position, quoted, union_all
 from scorebook.session import broadcast_bytes, rows_per_task
+from scorebook.sources import scratch
 
 SALT = "_salt"
 
@@ -63,20 +64,21 @@ def weighted_join(
 def lookup(rows: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
     """Join ``rows`` to flat ``tables``, each on the columns it shares with ``rows``.
 
-    A table must have one row per key. ``how`` is left, inner, left_semi or left_anti.
+    A table must have one row per key. ``how`` is left, inner, left_semi or left_anti. The result
+    has the columns of ``rows`` and then those that the tables add.
     """
     limit = broadcast_bytes(rows.sparkSession)
-    joined = rows
+    small, large = [], []
     for table, size in zip(tables, _measure(tables), strict=True):
-        keys = [name for name in table.columns if name in rows.columns]
-        if not keys:
-            raise ValueError(f"no column of {table.columns} is among {rows.columns}")
-        if size <= limit:
-            joined = joined.join(F.broadcast(table), keys, how)
-        else:
-            hot = HotKeys.find(rows, keys)
-            joined = hot.spread(joined).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
-    return joined
+        (small if size <= limit else large).append(table)
+    if how == "left" and len(large) > 2:
+        joined = _join_through_key_combinations(rows, large)
+    else:
+        joined = _join_salted(rows, large, how)
+    for table in small:
+        joined = joined.join(F.broadcast(table), _keys(rows, table), how)
+    in_order = dict.fromkeys(name for frame in (rows, *tables) for name in frame.columns)
+    return joined.selectExpr(*(quoted(name) for name in in_order if name in joined.columns))
 
 
 @dataclass(frozen=True)
@@ -125,6 +127,31 @@ class HotKeys:
         return F.expr(f"xxhash64({keys}) IN ({', '.join(f'{code}L' for code in self.hashes)})")
 
 
+def _keys(rows: DataFrame, table: DataFrame) -> list[str]:
+    keys = [name for name in table.columns if name in rows.columns]
+    if not keys:
+        raise ValueError(f"no column of {table.columns} is among {rows.columns}")
+    return keys
+
+
+def _join_salted(rows: DataFrame, tables: Sequence[DataFrame], how: str) -> DataFrame:
+    joined = rows
+    for table in tables:
+        keys = _keys(rows, table)
+        hot = HotKeys.find(rows, keys)
+        joined = hot.spread(joined).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
+    return joined
+
+
+def _join_through_key_combinations(rows: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+    """Look up each distinct combination of keys, so that the rows themselves are shuffled once."""
+    keys = dict.fromkeys(key for table in tables for key in _keys(rows, table))
+    keyed = rows.withColumn("_keys", F.struct(*keys))
+    combinations = scratch.written_table(rows.select(*keys).distinct(), "keys")
+    details = _join_salted(combinations, tables, "left").withColumn("_keys", F.struct(*keys))
+    return _join_salted(keyed, [details.drop(*keys)], "left")
+
+
 def _measure(tables: Sequence[DataFrame]) -> list[int]:
     """Each table's size as uncompressed rows, from a single query."""
 

@@ -13,23 +13,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import SALT, HotKeys
+from scorebook.session import partitions_for, rows_per_task
 from scorebook.sources import scratch
 
 _MOST_ITERATIONS = 1000
 
 
 class SparseMatrix:
-    """Entries (row, column, weight), shuffled once and cached for repeated multiplication.
+    """``size`` entries (row, column, weight), shuffled once and cached for many multiplications.
 
     Use it in a ``with`` block, which releases the cache.
     """
 
-    def __init__(self, entries: DataFrame) -> None:
+    def __init__(self, entries: DataFrame, size: int) -> None:
+        spark = entries.sparkSession
         entries = entries.toDF("row", "node", "weight")
-        self._hot = HotKeys.find(entries, ["node"])
-        self._keys = ["node", SALT] if self._hot.hashes else ["node"]
-        salted = self._hot.spread(entries) if self._hot.hashes else entries
-        self._entries = salted.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
+        hot = HotKeys.find(entries, ["node"]) if size > rows_per_task(spark) else None
+        self._hot = hot if hot and hot.hashes else None
+        self._keys = ["node", SALT] if self._hot else ["node"]
+        self._entries = (
+            (self._hot.spread(entries) if self._hot else entries)
+            .repartition(partitions_for(spark, size), *self._keys)
+            .sortWithinPartitions(*self._keys)
+            .persist()
+        )
 
     def __enter__(self) -> SparseMatrix:
         return self
@@ -39,7 +46,7 @@ class SparseMatrix:
 
     def products(self, vector: DataFrame) -> DataFrame:
         """The terms of the matrix-vector product, not yet summed per node."""
-        salted = self._hot.replicate(vector) if self._hot.hashes else vector
+        salted = self._hot.replicate(vector) if self._hot else vector
         return self._entries.join(salted.hint("merge"), self._keys).selectExpr(
             "row AS node", "weight * value AS value"
         )

@@ -22,17 +22,17 @@ def profile_report(tables: Tables, top: int = 10) -> DataFrame:
     ``warning`` (per column); and ``sample_row`` and ``duplicate_row`` (whole rows as JSON). Lists
     hold ``top`` items, numbered by ``item_no``. All figures are exact.
     """
-    counts, repeated = map_concurrently(
+    counts, repeated, samples = map_concurrently(
         session_of(tables),
         scratch.checkpoint,
         [
             cell_counts(tables),
             stack_named({name: _repeated_rows(rows) for name, rows in tables.items()}),
+            stack_named({name: _sample_rows(rows, top) for name, rows in tables.items()}),
         ],
     )
     schema = schema_summary(tables)
     sizes = profiling.column_sizes(counts)
-    samples = stack_named({name: _sample_rows(rows, top) for name, rows in tables.items()})
     sections = {
         "overview": _overview(schema, sizes, repeated),
         "schema": schema,

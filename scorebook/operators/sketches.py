@@ -90,5 +90,5 @@ def heavy_values(rows: DataFrame, share: float = 0.02) -> DataFrame:
 
 
 def _sketchable(name: str, sql_type: str) -> str:
-    """A column as the sketch takes it: a number, or text with a prefix, since it skips empty text."""
+    """A column as the sketch takes it: a number, or prefixed text, since it skips empty text."""
     return f"bigint({name})" if sql_type in WHOLE_TYPES else f"concat('.', string({name}))"

@@ -34,7 +34,8 @@ def refresh_batting_totals(lake: Lake, deliveries: DataFrame, corrections: DataF
     messages = corrections.select(*rules.RECENCY, "voided", *needed)
     changes = scratch.checkpoint(rules.delivery_changes(messages))
     corrected = apply_changes(deliveries.select(*needed), changes, DELIVERY_KEY)
-    changed = scratch.checkpoint(rules.changed_totals(totals.read(), rules.batting_totals(corrected)))
+    new_totals = rules.batting_totals(corrected)
+    changed = scratch.checkpoint(rules.changed_totals(totals.read(), new_totals))
     upsert(
         totals,
         changed.selectExpr(

@@ -37,14 +37,15 @@ def validate_lines(lake: Lake, lines: DataFrame) -> Validation:
         return accepted.selectExpr(*spec.names), rejected.select(*REJECTION)
 
     accepted, rejected = zip(*map_concurrently(lake.spark, validate, LEAGUE_TABLES), strict=True)
+    quarantine = union_all([*rejected, lines_of_unknown_kind(lines)])
     return Validation(
         {spec.name: rows for spec, rows in zip(LEAGUE_TABLES, accepted, strict=True)},
-        lake.store(QUALITY, "line_quarantine", union_all([*rejected, lines_of_unknown_kind(lines)])),
+        lake.store(QUALITY, "line_quarantine", quarantine),
     )
 
 
 def validate_deliveries(lake: Lake, deliveries: DataFrame) -> Validation:
-    """Store the deliveries that keep the scoring rules, and the others with the rules they break."""
+    """Store the deliveries that keep the scoring rules, and the others with those they break."""
     checked = check_rules(deliveries, delivery_violations())
     accepted, rejected = _store_by_verdict(
         lake, "checked_deliveries", checked, "size(broken_rules) = 0"

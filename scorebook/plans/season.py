@@ -157,7 +157,9 @@ def run_summary(attempt: Attempt) -> DataFrame:
     outputs += [(REPORTING, lake.table(PRESENTATION, report.spec)) for report in REPORTS]
     sizes = {
         table.spec.name: table.read([attempt.season]).selectExpr(
-            f"'{stage}' AS stage", f"{finished[table.spec.name]} AS attempt", "count(*) AS row_count"
+            f"'{stage}' AS stage",
+            f"{finished[table.spec.name]} AS attempt",
+            "count(*) AS row_count",
         )
         for stage, table in outputs
     }

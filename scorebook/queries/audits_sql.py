@@ -37,7 +37,8 @@ def _link(name: str, child: str, parent: str, **keys: str) -> str:
     matches = " AND ".join(f"c.{own} = p.{other}" for own, other in keys.items())
     lacks_key = " OR ".join(f"c.{own} IS NULL" for own in keys)
     return f"""
-        SELECT '{name}' AS link, count(*) AS child_rows, {count_where("lacks_key")} AS null_key_rows,
+        SELECT '{name}' AS link, count(*) AS child_rows,
+               {count_where("lacks_key")} AS null_key_rows,
                {count_where("NOT lacks_key AND parents = 0")} AS orphan_rows,
                {count_where("parents > 1")} AS ambiguous_rows,
                coalesce(sum(parents), 0)::BIGINT AS pairings
@@ -92,7 +93,7 @@ _VIOLATIONS = {
     "missing_key": f"NOT ({HAS_DELIVERY_KEY})",
     "over_range": "over_id < 1 OR over_id > 20",
     "runs_range": "runs_scored < 0 OR runs_scored > 7",
-    "extras_sum": "coalesce(extra_runs, 0) <> list_sum([0, wides, legbyes, byes, noballs, penalty])",
+    "extras_sum": "ifnull(extra_runs, 0) <> list_sum([0, wides, legbyes, byes, noballs, penalty])",
     "same_batter": "striker = non_striker",
     "wicket_without_batter": "bowler_wicket AND player_out IS NULL",
 }

@@ -78,7 +78,8 @@ def curated(spec: TableSpec, source: str | None = None, season: int = 2008) -> s
     conditions = [f"{spec.season_column} = {season}" if spec.season_column else "true"]
     if "player_match_sk" in spec.columns:
         conditions.append("player_match_sk <> -1")
-    return f"SELECT {', '.join(columns)} FROM {source or spec.name} WHERE {' AND '.join(conditions)}"
+    kept = " AND ".join(conditions)
+    return f"SELECT {', '.join(columns)} FROM {source or spec.name} WHERE {kept}"
 
 
 def cells_as_text(*specs: TableSpec) -> str:

@@ -87,7 +87,9 @@ def commonest_bowling_style(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_name_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's first and last venue name in text order; they differ where spellings do."""
     cities = read_league(spark, data_dir).matches.groupBy("city_name")
-    return cities.agg(F.min("venue_name").alias("first_name"), F.max("venue_name").alias("last_name"))
+    return cities.agg(
+        F.min("venue_name").alias("first_venue"), F.max("venue_name").alias("last_venue")
+    )
 
 
 def deliveries_without_season(spark: SparkSession, data_dir: str) -> DataFrame:

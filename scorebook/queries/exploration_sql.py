@@ -53,7 +53,7 @@ COMMONEST_BOWLING_STYLE_SQL = """
     ORDER BY players DESC, bowling_skill NULLS FIRST LIMIT 1"""
 
 VENUE_NAME_RANGES_SQL = """
-    SELECT city_name, min(venue_name) AS first_name, max(venue_name) AS last_name
+    SELECT city_name, min(venue_name) AS first_venue, max(venue_name) AS last_venue
     FROM match_info GROUP BY ALL"""
 
 DELIVERIES_WITHOUT_SEASON_SQL = "SELECT * FROM ball_by_ball WHERE season IS NULL"

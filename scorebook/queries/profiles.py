@@ -28,7 +28,8 @@ DETERMINANTS = ("match_id", "player_id", "player_name", "player_team")
 
 def profile_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Profile every column of the five tables, and store the profiles in a section per table."""
-    return store_profiles(Lake.open(spark, root), read_league(spark, data_dir).named())
+    tables = read_league(spark, data_dir, spread=True).named()
+    return store_profiles(Lake.open(spark, root), tables)
 
 
 def profile_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -43,19 +44,18 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest values of every column, with their shares."""
-    return profiling.frequent_values(cells.cell_counts(read_league(spark, data_dir).named()))
+    return profiling.frequent_values(_cell_counts(spark, data_dir))
 
 
 def column_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that are empty, mostly missing, constant or different in every row."""
-    counts = cells.cell_counts(read_league(spark, data_dir).named())
-    return profiling.column_alerts(profiling.column_sizes(counts))
+    return profiling.column_alerts(profiling.column_sizes(_cell_counts(spark, data_dir)))
 
 
 def column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 1,000 distinct values of every player, appearance and delivery column."""
-    tables = read_league(spark, data_dir).named(PLAYER, PLAYER_MATCH, BALL_BY_BALL)
-    return profiling.column_domains(cells.cell_counts(tables))
+    counts = _cell_counts(spark, data_dir, PLAYER, PLAYER_MATCH, BALL_BY_BALL)
+    return profiling.column_domains(counts)
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def approx_column_cardinality(
 ) -> DataFrame:
     """Estimate each delivery column's distinct values per season and overall, from stored sketches.
 
-    Sketches of other seasons that ``root`` already holds stay, and count towards the overall figure.
+    Sketches that ``root`` already holds for other seasons count towards the overall figure too.
     """
     deliveries = read_deliveries(spark, data_dir, spread=True)
     summaries = sketches.cardinality_summaries(deliveries, "season")
@@ -122,3 +122,7 @@ def approx_column_cardinality(
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in over 2% of the rows of each delivery column, hot join keys among them."""
     return sketches.heavy_values(read_deliveries(spark, data_dir, spread=True))
+
+
+def _cell_counts(spark: SparkSession, data_dir: str, *specs: TableSpec) -> DataFrame:
+    return cells.cell_counts(read_league(spark, data_dir, spread=True).named(*specs))

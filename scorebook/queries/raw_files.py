@@ -16,29 +16,25 @@ from scorebook.sources.lake import Lake
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appearance files read by their fixed schema, with nulls for unparsable cells."""
-    lake = Lake.open(spark)
-    line_archive.land(read_lines(spark, data_dir), lake, [PLAYER_MATCH])
+    lake = line_archive.land(read_lines(spark, data_dir), Lake.open(spark), [PLAYER_MATCH])
     return lake.raw().appearances
 
 
 def csv_string_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match files read as text, each by its own header."""
-    path = Lake.open(spark).raw_path(MATCH_INFO)
-    line_archive.land_with_own_headers(read_lines(spark, data_dir), MATCH_INFO, path)
+    path = line_archive.land_with_own_headers(read_lines(spark, data_dir), MATCH_INFO)
     return csv_files.read_by_header(spark, path, MATCH_INFO.names)
 
 
 def csv_headerless_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player files read by position, with their first lines as data."""
-    path = Lake.open(spark).raw_path(PLAYER)
-    line_archive.land_headerless(read_lines(spark, data_dir), PLAYER, path)
+    path = line_archive.land_headerless(read_lines(spark, data_dir), PLAYER)
     return csv_files.read_headerless(spark, path, width=len(PLAYER.columns))
 
 
 def raw_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Convert all raw files to five typed tables, uncleaned, and give the size of each."""
-    lake = Lake.open(spark, root)
-    line_archive.land(read_lines(spark, data_dir), lake)
+    lake = line_archive.land(read_lines(spark, data_dir), Lake.open(spark, root))
     return table_sizes(snapshot_raw_zone(lake))
 
 

@@ -26,8 +26,7 @@ def run_season(
 ) -> DataFrame:
     """Take one season from raw CSV files to curated tables and on to five stored reports."""
     season = parse_season(season)
-    lake = Lake.open(spark, root)
-    line_archive.land(read_lines(spark, data_dir), lake)
+    lake = line_archive.land(read_lines(spark, data_dir), Lake.open(spark, root))
     jobs.run_season(lake, season)
     return jobs.stacked_reports(lake, [season])
 
@@ -37,8 +36,7 @@ def curate_season(
 ) -> DataFrame:
     """Curate one season's raw CSV files, and describe every column that was stored."""
     season = parse_season(season)
-    lake = Lake.open(spark, root)
-    line_archive.land(read_lines(spark, data_dir), lake)
+    lake = line_archive.land(read_lines(spark, data_dir), Lake.open(spark, root))
     jobs.curate_season(lake, season)
     return column_digest(lake.processed([season]).named())
 

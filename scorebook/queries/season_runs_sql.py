@@ -9,7 +9,8 @@ _CURATED_LINES = ", ".join(
     for spec in LEAGUE_TABLES
 )
 _ALL_REPORTS = " UNION ALL BY NAME ".join(
-    f"SELECT '{name}' AS report, * FROM ({statement})" for name, statement in ALL_SEASONS_SQL.items()
+    f"SELECT '{name}' AS report, * FROM ({statement})"
+    for name, statement in ALL_SEASONS_SQL.items()
 )
 
 BACKFILL_SEASONS_SQL = f"""

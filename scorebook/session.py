@@ -14,6 +14,7 @@ Result = TypeVar("Result")
 
 BROADCAST_BYTES = "spark.scorebook.broadcastBytes"
 ROWS_PER_TASK = "spark.scorebook.rowsPerTask"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -52,6 +53,15 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """The session's shuffle partitions, or fewer for few rows.
+
+    This is for cached data and stream state, whose partitions adaptive execution cannot merge.
+    """
+    wanted = 1 + 10 * row_count // rows_per_task(spark)
+    return min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

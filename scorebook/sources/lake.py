@@ -25,11 +25,15 @@ RUNS = "runs"
 
 @dataclass(frozen=True)
 class Lake:
-    """A storage root (a path or URI) with one folder per zone and one below that per table."""
+    """A storage root (a path or URI) with one folder per zone and one below that per table.
+
+    The raw zone is only ever read. It lies under ``raw_root`` if that is given.
+    """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
+    raw_root: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Lake:
@@ -37,7 +41,8 @@ class Lake:
         return cls(spark, root or scratch.new_folder(spark, "lake"))
 
     def path(self, zone: str, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{zone}/{name}"
+        root = self.raw_root if zone == RAW and self.raw_root else self.root
+        return f"{root.rstrip('/')}/{zone}/{name}"
 
     def table(self, zone: str, spec: TableSpec) -> StoredTable:
         return StoredTable(self.spark, self.path(zone, spec.name), spec, self.format)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,8 @@ from scorebook.session import map_concurrently, rows_per_task
 from scorebook.sources import scratch
 from scorebook.sources.lake import RAW, Lake
 
+_LANDING = "landing"
+
 
 def of_kind(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return lines.where(F.col("file_kind") == spec.file_kind)
@@ -47,34 +50,39 @@ def with_typed_cells(
     )
 
 
-def land(lines: DataFrame, lake: Lake, specs: Iterable[TableSpec] = LEAGUE_TABLES) -> None:
-    """Fill the raw zone with CSV files for reading by position.
+def land(lines: DataFrame, lake: Lake, specs: Iterable[TableSpec] = LEAGUE_TABLES) -> Lake:
+    """Unpack CSV files for reading by position, and return ``lake`` with those as its raw zone.
 
-    Data lines go out verbatim, under the standard header, in one file per task. That takes no
+    Data lines go out as they are, under the standard header, in one file per task. That takes no
     shuffle, however large or numerous the archived files are.
     """
+    landed = dataclasses.replace(lake, raw_root=scratch.new_folder(lake.spark, _LANDING))
 
     def write(spec: TableSpec) -> None:
         data = of_kind(lines, spec).where("line_no > 1")
-        _write_text(data, lake.raw_path(spec), first_line=",".join(spec.names))
+        _write_text(data, landed.raw_path(spec), first_line=",".join(spec.names))
 
     map_concurrently(lake.spark, write, specs)
+    return landed
 
 
-def land_headerless(lines: DataFrame, spec: TableSpec, path: str) -> None:
-    """Write all lines of one kind to CSV files in which header lines are data like any other."""
+def land_headerless(lines: DataFrame, spec: TableSpec) -> str:
+    """Unpack one kind into a new folder of CSV files in which header lines are ordinary data."""
+    path = scratch.new_folder(lines.sparkSession, _LANDING)
     text = F.when(F.col("line_no") == 1, strip_byte_order_mark("line_text"))
     unmarked = of_kind(lines, spec).withColumn("line_text", text.otherwise(F.col("line_text")))
     # A blank first line keeps readers from taking a later line's U+FEFF for a byte order mark.
     _write_text(unmarked, path, first_line="")
+    return path
 
 
-def land_with_own_headers(lines: DataFrame, spec: TableSpec, path: str) -> None:
-    """Restore the files of one kind, each under its own header.
+def land_with_own_headers(lines: DataFrame, spec: TableSpec) -> str:
+    """Unpack one kind into a new folder of CSV files, each under its own header.
 
     A file too long for one task is cut into pieces that repeat the header. A missing or blank
     header is written as one empty name, lest a reader take the first data line for it.
     """
+    path = scratch.new_folder(lines.sparkSession, _LANDING)
     piece = F.expr(f"line_no div {rows_per_task(lines.sparkSession)}").alias("piece")
     data = of_kind(lines, spec).where(is_data_line())
     data = data.select("file_id", piece, "line_no", _written_line())
@@ -92,9 +100,9 @@ def land_with_own_headers(lines: DataFrame, spec: TableSpec, path: str) -> None:
         .repartition("file")
         .sortWithinPartitions("file", "line_no")
         .drop("line_no")
-        .write.options(maxRecordsPerFile=0, partitionOverwriteMode="static")
-        .save(path, "text", "overwrite", partitionBy="file")
+        .write.save(path, "text", partitionBy="file", maxRecordsPerFile=0)
     )
+    return path
 
 
 def archive_raw_zone(lake: Lake) -> DataFrame:
@@ -132,7 +140,7 @@ def _write_text(lines: DataFrame, path: str, first_line: str) -> None:
     # The low 33 bits of the increasing id count the rows of a partition.
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
     text = F.concat(F.when(opens_file, first_line + "\n").otherwise(""), _written_line())
-    lines.select(text).write.option("maxRecordsPerFile", 0).mode("overwrite").text(path)
+    lines.select(text).write.save(path, "text", maxRecordsPerFile=0)
 
 
 def _written_line() -> Column:

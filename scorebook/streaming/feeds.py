@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from scorebook.session import map_concurrently
+from scorebook.session import SHUFFLE_PARTITIONS, map_concurrently, partitions_for
 from scorebook.sources import filesystem, scratch
 
 # Rows count however late they come, so state cannot be aged out by a watermark. RocksDB keeps it
@@ -33,23 +33,31 @@ def watch(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def start(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
-    """Start writers, with state in RocksDB unless the session has been set up otherwise."""
+def start(
+    spark: SparkSession, writers: Sequence[DataStreamWriter], partitions: int | None = None
+) -> list[StreamingQuery]:
+    """Start writers, with state in RocksDB unless the session has been set up otherwise.
+
+    A stream's first start fixes the number of its state ``partitions`` for good.
+    """
     with _STARTING:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        before = {key: spark.conf.get(key, None) for key in (*_STATE_DEFAULTS, SHUFFLE_PARTITIONS)}
+        settings = {key: before[key] or default for key, default in _STATE_DEFAULTS.items()}
+        if partitions:
+            settings[SHUFFLE_PARTITIONS] = str(partitions)
         try:
-            for key in unset:
-                spark.conf.set(key, _STATE_DEFAULTS[key])
+            _configure(spark, settings)
             return [writer.start() for writer in writers]
         finally:
             # A query keeps the settings it started with, so the caller's session can be put back.
-            for key in unset:
-                spark.conf.unset(key)
+            _configure(spark, before)
 
 
-def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
+def catch_up(
+    spark: SparkSession, writers: Sequence[DataStreamWriter], partitions: int | None = None
+) -> None:
     """Resume writers from their saved progress, process all that has arrived, and stop."""
-    queries = start(spark, [writer.trigger(availableNow=True) for writer in writers])
+    queries = start(spark, [writer.trigger(availableNow=True) for writer in writers], partitions)
     try:
         for query in queries:
             query.awaitTermination()
@@ -63,23 +71,34 @@ def replay(
 ) -> None:
     """Run a streaming job over stored tables, which reach it as one stream each.
 
-    All rows arrive, spread by hash over ``instalments``. So the rows of a match come out of order
-    and apart from their partners, and the job stops and resumes between instalments.
+    All rows arrive, dealt out in turn over ``instalments``. So a match's rows come out of order
+    and apart from their partners and copies, and the job stops and resumes between instalments.
     """
     spark = tables[0].sparkSession
-    instalment = F.pmod(F.xxhash64("*"), F.lit(instalments)).alias("instalment")
+    instalment = (F.monotonically_increasing_id() % instalments).alias("instalment")
     with filesystem.owned_folder(spark, scratch.shared_folder(spark), "replay") as folder:
         feeds = {f"{folder}/{number}": table for number, table in enumerate(tables)}
 
-        def prepare(feed: str) -> DataFrame:
-            feeds[feed].select("*", instalment).write.parquet(f"{feed}/due", partitionBy="instalment")
+        def deal(feed: str) -> int:
+            dealt = Observation()
+            rows = feeds[feed].select("*", instalment).observe(dealt, F.count("*").alias("rows"))
+            rows.write.parquet(f"{feed}/due", partitionBy="instalment")
             filesystem.make_folder(spark, f"{feed}/arrived")
-            return watch(spark, f"{feed}/arrived", feeds[feed].schema)
+            return dealt.get["rows"]
 
-        writers = job(*map_concurrently(spark, prepare, feeds))
+        partitions = partitions_for(spark, sum(map_concurrently(spark, deal, feeds)))
+        writers = job(*(watch(spark, f"{feed}/arrived", feeds[feed].schema) for feed in feeds))
         for number in range(instalments):
             for feed in feeds:
                 due = f"{feed}/due/instalment={number}"
                 if filesystem.exists(spark, due):
                     filesystem.move(spark, due, f"{feed}/arrived/{number}")
-            catch_up(spark, writers)
+            catch_up(spark, writers, partitions)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

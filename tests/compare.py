@@ -26,6 +26,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 

@@ -9,7 +9,7 @@ from scorebook.schemas import BALL_BY_BALL, MATCH_INFO, PLAYER_MATCH
 from scorebook.sources.dataset import read_corrections, read_deliveries, read_table
 from scorebook.sources.lake import PRESENTATION, PROCESSED, QUALITY, SAMPLE
 from tests.builders import frame, records
-from tests.compare import assert_rows, connect, rows_of
+from tests.compare import assert_rows, fetch, rows_of
 
 
 def test_merging_and_refreshing_again_change_nothing(spark, lake, odd_data):
@@ -29,8 +29,9 @@ def test_merging_and_refreshing_again_change_nothing(spark, lake, odd_data):
 
 def test_a_sample_holds_a_tenth_of_each_season_and_all_rows_of_its_matches(spark, lake, odd_data):
     picks = derived_tables.sample_matches(spark, odd_data, lake.root).collect()
-    listed = "SELECT match_id, min(season_year) FROM match_info WHERE match_id IS NOT NULL GROUP BY 1"
-    season_of = dict(connect(odd_data).sql(listed).fetchall())
+    listed = """SELECT match_id, min(season_year) FROM match_info
+                WHERE match_id IS NOT NULL GROUP BY match_id"""
+    season_of = dict(fetch(odd_data, listed))
     assert all(pick.season_year == season_of[pick.match_id] for pick in picks)
     assert_rows(
         [(pick.season_year, pick.pick_no) for pick in picks],
@@ -52,8 +53,7 @@ def test_a_sample_holds_a_tenth_of_each_season_and_all_rows_of_its_matches(spark
 
 
 def test_picks_are_even_and_do_not_depend_on_row_order(spark, as_if_huge):
-    seasons = [2008, 2008, None]
-    rows = records("match_id season_year", *((n, seasons[n % 3]) for n in range(6003)), (None, 2008))
+    rows = records("match_id season_year", *enumerate([2008, 2008, None] * 2001), (None, 2008))
     picks = rows_of(pick_matches(frame(spark, MATCH_INFO, rows)))
     assert Counter(season for season, *_ in picks) == {2008: 401, None: 201}
     assert len({match for *_, match in picks}) == len(picks)

@@ -13,7 +13,7 @@ from scorebook.schemas import BALL_BY_BALL, MATCH_INFO
 from scorebook.session import ROWS_PER_TASK
 from scorebook.sources.dataset import read_deliveries
 from tests.builders import frame, league_of, records
-from tests.compare import assert_rows, connect, rows_of
+from tests.compare import assert_rows, fetch, rows_of
 
 RUNS = "coalesce(runs_scored, 0)::BIGINT + coalesce(extra_runs, 0)"
 
@@ -23,11 +23,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def fetch(data_dir, statement):
-    with connect(data_dir) as connection:
-        return connection.sql(statement).fetchall()
-
-
 def assert_strengths_balance(fitted, results):
     """Every team's expected wins, the imagined pair of games included, equal its wins."""
     teams = {(row.season_year, row.team_name): row for row in fitted.collect()}
@@ -139,7 +134,8 @@ def test_chase_states_are_exact(spark, data_dir):
 
 
 def test_halfway_states_are_exact(spark, data_dir):
-    expected = fetch(data_dir, f"SELECT * EXCLUDE season FROM ({FIRST_INNINGS}) WHERE season = 2009")
+    held_out = f"SELECT * EXCLUDE season FROM ({FIRST_INNINGS}) WHERE season = 2009"
+    expected = fetch(data_dir, held_out)
     found = rows_of(models.innings_score_forecast(spark, data_dir, season=2009))
     assert expected
     assert_rows([row[:-1] for row in found], expected)
@@ -154,7 +150,8 @@ def test_chase_probabilities_beat_the_base_rate_on_the_held_out_season(spark, la
 
 
 def test_score_forecasts_beat_the_mean_on_the_held_out_season(spark, large_data):
-    ((mean,),) = fetch(large_data, f"SELECT avg(final_runs) FROM ({FIRST_INNINGS}) WHERE season < 2013")
+    training_mean = f"SELECT avg(final_runs) FROM ({FIRST_INNINGS}) WHERE season < 2013"
+    ((mean,),) = fetch(large_data, training_mean)
     scored = models.innings_score_forecast(spark, large_data).toPandas()
     error = math.dist(scored.predicted_runs, scored.final_runs)
     assert error <= 0.75 * math.dist([mean] * len(scored), scored.final_runs)
@@ -172,9 +169,8 @@ def test_forecasts_never_see_how_a_held_out_innings_ends(
 ):
     deliveries = read_deliveries(spark, medium_data)
     innings = 2 if forecast is forecasts.chase_win_probability else 1
-    is_late = (
-        f"innings_no = {innings} AND over_id > 10 AND min(season) OVER (PARTITION BY match_id) = 2013"
-    )
+    is_held_out = "min(season) OVER (PARTITION BY match_id) = 2013"
+    is_late = f"{is_held_out} AND innings_no = {innings} AND over_id > 10"
     rewritten = deliveries.withColumn("runs_scored", F.expr(f"if({is_late}, 6, runs_scored)"))
     before, after = (
         rows_of(forecast(rows, str(tmp_path / "model")).selectExpr(*early_forecasts))
@@ -190,7 +186,8 @@ def test_forecasts_with_no_or_one_training_match(spark, tmp_path):
         *((season, season, *ball) for season in (2012, 2013) for ball in balls),
     )
     deliveries, path = frame(spark, BALL_BY_BALL, rows), str(tmp_path / "model")
-    assert_rows(forecasts.chase_win_probability(deliveries, path, 2012), [(2012, 1, 9, 0, False, 0.5)])
+    untrained = forecasts.chase_win_probability(deliveries, path, 2012)
+    assert_rows(untrained, [(2012, 1, 9, 0, False, 0.5)])
     assert_rows(forecasts.innings_score_forecast(deliveries, path, 2012), [(2012, 4, 0, 10, 8.0)])
     assert 0 <= forecasts.chase_win_probability(deliveries, path).first().win_probability < 0.5
     assert forecasts.innings_score_forecast(deliveries, path).first().predicted_runs == 10
@@ -211,7 +208,7 @@ def test_style_shares_are_exact_and_the_groups_are_tight(spark, medium_data):
     centres = np.array([points[style == number].mean(axis=0) for number in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == style).mean() >= 0.95
-    assert ((points - centres[style]) ** 2).sum() <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres[style]) ** 2).sum() <= 0.55 * len(points) * points.var(axis=0).sum()
     assert list(centres[:, 1]) == sorted(centres[:, 1])
 
 
@@ -242,8 +239,8 @@ def test_planted_scoring_errors_rank_first_with_their_cause(spark):
 
 def test_every_match_is_ranked_once(spark, odd_data):
     ranked = models.unusual_matches(spark, odd_data).collect()
-    matches = fetch(odd_data, "SELECT DISTINCT match_id FROM ball_by_ball WHERE match_id IS NOT NULL")
-    assert_rows([(row.match_id,) for row in ranked], matches)
+    matches = "SELECT DISTINCT match_id FROM ball_by_ball WHERE match_id IS NOT NULL"
+    assert_rows([(row.match_id,) for row in ranked], fetch(odd_data, matches))
     scores = [row.anomaly_score for row in ranked]
     assert all(map(math.isfinite, scores))
     assert scores == sorted(scores, reverse=True)

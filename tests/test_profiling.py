@@ -11,7 +11,7 @@ from scorebook.queries import profiles
 from scorebook.queries.profiles_sql import TABLE_OVERVIEW_SQL
 from scorebook.sources.lake import QUALITY
 from tests.builders import data_files
-from tests.compare import assert_rows, connect
+from tests.compare import assert_rows, fetch
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +68,8 @@ def test_sums_and_means_of_extreme_numerals(spark, values, total, mean):
 def test_a_repeated_key_is_not_a_repeated_row(spark):
     tables = {"t": spark.sql("VALUES (1, 'a'), (1, 'b') AS t(id, name)")}
     assert_rows(quality.duplicate_check(tables), [("t", 2, 2, "No Duplicates Found")])
-    assert_rows(quality.duplicate_key_check(tables, {"t": ["id"]}), [("t", 2, 1, "Duplicates Found")])
+    by_key = quality.duplicate_key_check(tables, {"t": ["id"]})
+    assert_rows(by_key, [("t", 2, 1, "Duplicates Found")])
 
 
 def test_a_cut_domain_keeps_null_and_the_first_values_in_text_order(spark):
@@ -81,8 +82,8 @@ def test_a_cut_domain_keeps_null_and_the_first_values_in_text_order(spark):
 def test_any_flat_table_is_accepted(awkward):
     (table,) = awkward.values()
     values = [["1.5", "1.5"], ["2011-04-05", None], ["x", ""], ["1", "2"], ["true", None]]
-    expected = Counter((name, cell) for name, both in zip(table.columns, values) for cell in both * 2)
-    assert_rows(cells.value_counts(table), [(*cell, count) for cell, count in expected.items()])
+    once = Counter((name, cell) for name, both in zip(table.columns, values) for cell in both)
+    assert_rows(cells.value_counts(table), [(*cell, 2 * count) for cell, count in once.items()])
     assert_rows(profiling.table_overview(awkward), [("it's", 4, 5, 4, 20.0, 2, 50.0)])
     assert_rows(quality.duplicate_check(awkward), [("it's", 4, 2, "Duplicates Found")])
     assert_rows(
@@ -128,4 +129,4 @@ def test_the_full_report_agrees_with_the_table_overview(spark, request, data):
     overview = profiles.profile_report(spark, data_dir).where("section = 'overview'")
     found = overview.where(f"metric IN {metrics}").selectExpr("table_name", "metric", "int(value)")
     exact = f"SELECT table_name, {', '.join(metrics)} FROM ({TABLE_OVERVIEW_SQL})"
-    assert_rows(found, connect(data_dir).sql(f"UNPIVOT ({exact}) ON {', '.join(metrics)}").fetchall())
+    assert_rows(found, fetch(data_dir, f"UNPIVOT ({exact}) ON {', '.join(metrics)}"))

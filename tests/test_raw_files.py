@@ -18,7 +18,8 @@ def test_no_damaged_line_stops_a_typed_read_or_harms_the_next(spark, tmp_path):
     (tmp_path / "teams.csv").write_bytes(b"\r\n".join(lines))
     teams = csv_files.read_typed(spark, str(tmp_path), TEAM)
     assert teams.count() == 4
-    assert_rows(teams.where("team_sk > 1"), [(3, 4, "Reds"), (5, 6, "Blues"), (7, 8, "\ufffdGreens")])
+    after_open_quote = [(3, 4, "Reds"), (5, 6, "Blues"), (7, 8, "\ufffdGreens")]
+    assert_rows(teams.where("team_sk > 1"), after_open_quote)
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, configure):
@@ -26,7 +27,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, configure):
     numbers = [(f"{number:03}", "Reds", None) for number in range(40)]
     body = "".join(f"{number},{name}\n" for number, name, _ in numbers)
     (tmp_path / "one.csv").write_text(f"\ufeffID,Name\n{body}", encoding="utf-8")
-    (tmp_path / "two.csv.gz").write_bytes(gzip.compress(b'\nname,id,town\n"Blues, The",NULL,Port\n'))
+    reordered = b'\nname,id,town\n"Blues, The",NULL,Port\n'
+    (tmp_path / "two.csv.gz").write_bytes(gzip.compress(reordered))
     rows = csv_files.read_by_header(spark, str(tmp_path))
     assert rows.columns == ["ID", "Name", "town"]
     assert_rows(rows, [*numbers, ("NULL", "Blues, The", "Port")])
@@ -75,7 +77,8 @@ def test_every_data_line_is_accepted_or_rejected_once(spark, lake, odd_data):
     lines = read_lines(spark, odd_data)
     validation = validate_lines(lake, lines)
     accepted = sum(rows.count() for rows in validation.accepted.values())
-    assert accepted + validation.quarantine.count() == lines.where(line_archive.is_data_line()).count()
+    given = lines.where(line_archive.is_data_line()).count()
+    assert accepted + validation.quarantine.count() == given
 
 
 def test_every_delivery_is_accepted_or_quarantined_once(spark, lake, odd_data):

@@ -27,7 +27,8 @@ def stop_at(*outputs):
 
 def assert_reports_of_2008(lake):
     for report in REPORTS:
-        assert_rows(lake.table(PRESENTATION, report.spec).read([2008]), REPORTS_OF_2008[report.name])
+        stored = lake.table(PRESENTATION, report.spec).read([2008])
+        assert_rows(stored, REPORTS_OF_2008[report.name])
 
 
 @pytest.fixture

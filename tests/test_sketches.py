@@ -23,11 +23,12 @@ def columns(data_dir):
 
 
 def assert_heavy_values(found, values):
-    exact = Counter(str(value).lower() if isinstance(value, bool) else str(value) for value in values)
-    del exact["None"]
+    present = [value for value in values if value is not None]
+    exact = Counter(value if isinstance(value, str) else str(value).lower() for value in present)
+    dominant = {value for value, count in exact.items() if count > 0.02 * len(values)}
     assert found.row_count == len(values)
     assert len(set(found.heavy_values)) == len(found.heavy_values)
-    assert {value for value, n in exact.items() if n > 0.02 * len(values)} <= set(found.heavy_values)
+    assert dominant <= set(found.heavy_values)
     for value, estimate in zip(found.heavy_values, found.approx_counts, strict=True):
         assert exact[value] >= 0.01 * len(values)
         assert abs(estimate - exact[value]) <= 0.005 * len(values)
@@ -62,7 +63,8 @@ def test_heavy_values(spark, data_dir, columns):
 
 
 def test_heavy_values_that_are_unevenly_spread_over_partitions(spark):
-    value = "CASE WHEN id < 2100 THEN -1 WHEN id > 99100 THEN -2 WHEN id % 45 = 0 THEN -3 ELSE id END"
+    value = """CASE WHEN id < 2100 THEN -1 WHEN id > 99100 THEN -2
+                    WHEN id % 45 = 0 THEN -3 ELSE id END"""
     rows = spark.range(100_000, numPartitions=16).selectExpr(f"{value} AS value")
     found = sketches.heavy_values(rows).first()
     assert found.heavy_values == ["-3", "-1"]

@@ -13,7 +13,9 @@ from tests.compare import assert_rows
 
 SCORES = TableSpec("scores", {"id": "bigint", "season": "int", "runs": "int"}, ("id",), "season")
 CHANGES = TableSpec("changes", {**SCORES.columns, "deleted": "boolean"})
-STORED = [(1, 2008, 10), (1, 2009, 11), (2, 2009, 20), (3, 2010, 30), (4, None, 40), (None, 2011, 5)]
+UNCHANGED = [(2, 2009, 20), (3, 2010, 30), (None, 2011, 5)]
+STORED = [(1, 2008, 10), (1, 2009, 11), (4, None, 40), *UNCHANGED]
+AFTER_CHANGES = [(1, 2012, 0), (9, 2009, 9), *UNCHANGED]
 
 
 def scores(spark, *rows):
@@ -30,11 +32,8 @@ def table(spark, tmp_path):
 @pytest.fixture
 def changes(spark):
     """Moves id 1 to a new season, strikes out id 4 and adds id 9; 2010 and 2011 are not touched."""
-    rows = records("id season runs deleted", (1, 2012, 0, False), (4, 0, 0, True), (9, 2009, 9, False))
-    return frame(spark, CHANGES, rows)
-
-
-AFTER_CHANGES = [(1, 2012, 0), (2, 2009, 20), (9, 2009, 9), (3, 2010, 30), (None, 2011, 5)]
+    rows = [(1, 2012, 0, False), (4, 0, 0, True), (9, 2009, 9, False)]
+    return frame(spark, CHANGES, records("id season runs deleted", *rows))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
