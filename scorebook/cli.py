@@ -6,12 +6,14 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from scorebook.league.tables import DEFAULT_SEASON, parse_season
 from scorebook.operators.quality import table_sizes
 from scorebook.plans import extracts, inspection, season
 from scorebook.queries.catalog import all_queries
-from scorebook.session import build_session
+from scorebook.runtime.session import build_session
 from scorebook.sources.lake import QUALITY, Lake
+from scorebook.streaming.feeds import catch_up
+from scorebook.streaming.ingest import ingest_delivery_files
+from scorebook.tables import DEFAULT_SEASON, parse_season
 
 Command = Callable[[argparse.Namespace], None]
 
@@ -47,6 +49,12 @@ def backfill(options: argparse.Namespace) -> None:
     print("seasons:", *season.backfill(_lake(options)))
 
 
+def ingest(options: argparse.Namespace) -> None:
+    """Append the delivery files that have landed since the last call to the live zone."""
+    lake = _lake(options)
+    catch_up(lake.spark, ingest_delivery_files(lake))
+
+
 def snapshot(options: argparse.Namespace) -> None:
     """Store the raw zone as typed but uncleaned tables."""
     table_sizes(extracts.snapshot_raw_zone(_lake(options))).show()
@@ -96,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    for command in (run_season, curate, publish, backfill, snapshot, profile, audit):
+    for command in (run_season, curate, publish, backfill, ingest, snapshot, profile, audit):
         on_lake = add(command)
         on_lake.add_argument("--root", required=True, help="path or URI of the lake")
         on_lake.add_argument("--format", choices=("parquet", "orc"), default="parquet")

@@ -10,11 +10,11 @@ from scorebook.functions.scoring import BALLS_PER_OVER, OVERS_PER_INNINGS, is_le
 from scorebook.functions.text import all_present, is_null_like, strip_replacement_characters
 from scorebook.league.cleaning import DATE_COLUMNS, real_appearances
 from scorebook.league.reports import APPEARANCE, MATCH, SEASON, striker_totals
-from scorebook.league.tables import League
 from scorebook.operators.frames import stack_named, sums
 from scorebook.operators.joins import tally
 from scorebook.operators.quality import Link, link_audit
-from scorebook.schemas import DELIVERY_KEY
+from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY, PLAYER_MATCH
+from scorebook.tables import League
 
 # The details of a player that every appearance repeats.
 COPIED_DETAILS = ("player_name", "dob", "batting_hand", "bowling_skill", "country_name")
@@ -128,6 +128,29 @@ def reconcile_reported_runs(league: League) -> DataFrame:
     )
 
 
+def season_label_audit(league: League) -> DataFrame:
+    """Deliveries and appearances labelled with a season that no row of their match has.
+
+    The reports pair rows only within a season, so these drop out although their match is known.
+    ``match_season`` is the lowest season the match is listed under.
+    """
+    labelled = stack_named(
+        {
+            BALL_BY_BALL.name: league.deliveries.selectExpr("match_id", f"season AS {SEASON}"),
+            PLAYER_MATCH.name: real_appearances(league.appearances).select(*MATCH),
+        }
+    )
+    listed = league.matches.where(all_present(*MATCH))
+    return (
+        labelled.groupBy("table_name", *MATCH)
+        .count()
+        .join(listed.select(*MATCH).distinct(), MATCH, "left_anti")
+        .join(listed.groupBy("match_id").agg(F.min(SEASON).alias("match_season")), "match_id")
+        .groupBy("table_name", "match_season", F.col(SEASON).alias("labelled_season"))
+        .agg(F.count("*").alias("match_count"), F.sum("count").alias("row_count"))
+    )
+
+
 def appearance_conflicts(league: League) -> DataFrame:
     """The details that appearances state for a listed player, but none of that player's rows do."""
     details = ["player_id", *COPIED_DETAILS]

@@ -13,9 +13,9 @@ from scorebook.functions.scoring import bat_runs
 from scorebook.functions.text import all_present
 from scorebook.league.cleaning import real_appearances
 from scorebook.league.dimensions import player_names
-from scorebook.league.tables import League
 from scorebook.operators.joins import tally
 from scorebook.operators.running import running_totals, with_neighbour
+from scorebook.tables import League
 
 _FORM_MATCHES = 5
 

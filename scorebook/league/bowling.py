@@ -15,10 +15,10 @@ from scorebook.functions.scoring import (
 )
 from scorebook.functions.text import all_present
 from scorebook.league.dimensions import player_styles
-from scorebook.league.tables import League
 from scorebook.operators.frames import sums
 from scorebook.operators.joins import tally
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
+from scorebook.tables import League
 
 _FIGURES = ["legal_balls", "runs_conceded", "wickets_taken"]
 

@@ -13,10 +13,10 @@ from scorebook.functions.csv_cells import (
     typed_cell_sql,
 )
 from scorebook.functions.text import fold
+from scorebook.operators.csv_lines import is_data_line, with_typed_cells
 from scorebook.operators.frames import literal_rows, union_all
 from scorebook.operators.joins import tally
 from scorebook.schemas import LEAGUE_TABLES, TableSpec
-from scorebook.sources.line_archive import is_data_line, with_typed_cells
 
 REJECTION = ["file_id", "line_no", "file_kind", "reason", "column_name", "line_text"]
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from scorebook.functions.dates import parse_date
 from scorebook.functions.text import fold, nullify, strip_replacement_characters
 from scorebook.league.cleaning import STYLE_COLUMNS, real_appearances
-from scorebook.league.tables import League
 from scorebook.operators.joins import lookup, tally
 from scorebook.schemas import DELIVERY_KEY
+from scorebook.tables import League
 
 
 def match_details(matches: DataFrame) -> DataFrame:

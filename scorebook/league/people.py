@@ -9,11 +9,11 @@ from scorebook.functions.dates import parse_date
 from scorebook.functions.text import all_present, fold, nullify
 from scorebook.league.cleaning import real_appearances
 from scorebook.league.dimensions import match_details
-from scorebook.league.tables import League
 from scorebook.operators.components import connected_components
 from scorebook.operators.joins import tally
 from scorebook.operators.running import number_runs, with_neighbour
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
+from scorebook.tables import League
 
 
 def team_history(league: League) -> DataFrame:

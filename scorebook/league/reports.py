@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import POWERPLAY_OVERS
 from scorebook.league.cleaning import real_appearances
-from scorebook.league.tables import League
 from scorebook.operators.frames import sums
 from scorebook.operators.joins import weighted_join
 from scorebook.schemas import TableSpec
+from scorebook.tables import League
 
 SEASON = "season_year"
 MATCH = [SEASON, "match_id"]

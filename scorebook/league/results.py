@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from scorebook.functions.scoring import is_legal_ball, runs_per_over, team_runs
 from scorebook.functions.text import all_present, fold
 from scorebook.league.dimensions import match_details
-from scorebook.league.tables import League
 from scorebook.operators.frames import sums
+from scorebook.tables import League
 
 POINTS_FOR_WIN = 2
 POINTS_FOR_NO_RESULT = 1
@@ -25,9 +25,18 @@ def fixtures(matches: DataFrame) -> DataFrame:
     )
 
 
-def from_both_sides(meetings: DataFrame) -> DataFrame:
-    """Two rows per meeting: each side is once the ``team_name`` and once the ``opponent``."""
-    return meetings.selectExpr("*", "stack(2, team1, team2, team2, team1) AS (team_name, opponent)")
+def head_to_head(matches: DataFrame) -> DataFrame:
+    """Each team's record against each opponent in each season; a meeting shows from both sides."""
+    return (
+        fixtures(matches)
+        .selectExpr("*", "stack(2, team1, team2, team2, team1) AS (team_name, opponent)")
+        .groupBy("season_year", "team_name", "opponent")
+        .agg(
+            F.count("*").alias("played"),
+            F.expr("count_if(match_winner = team_name) AS won"),
+            F.expr("count_if(match_winner = opponent) AS lost"),
+        )
+    )
 
 
 def decided_tosses(matches: DataFrame) -> DataFrame:
@@ -98,16 +107,13 @@ def season_standings(league: League) -> DataFrame:
     """Each season's league table, ordered by points, then net run rate, then name."""
     team = ["season_year", "team_name"]
     records = (
-        from_both_sides(fixtures(league.matches))
+        head_to_head(league.matches)
         .groupBy(*team)
-        .agg(
-            F.count("*").alias("played"),
-            F.expr("count_if(match_winner = team_name) AS won"),
-            F.expr("count_if(match_winner = opponent) AS lost"),
-        )
+        .agg(*sums("played", "won", "lost"))
         .selectExpr("*", "played - won - lost AS no_result")
         .selectExpr("*", f"{POINTS_FOR_WIN} * won + {POINTS_FOR_NO_RESULT} * no_result AS points")
     )
+    # A season has one row per team here, and the number of teams does not grow with the data.
     table_order = Window.partitionBy("season_year").orderBy(
         F.desc("points"), F.desc("net_run_rate"), "team_name"
     )

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from scorebook.functions.scoring import bat_runs, is_boundary, is_dot_ball
 from scorebook.league.audits import delivery_violations
 from scorebook.league.results import innings_total
-from scorebook.league.tables import League
 from scorebook.operators.joins import tally
 from scorebook.operators.running import number_rows
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
+from scorebook.tables import League
 
 _COUNTS = ("runs", "extras", "dismissals", "boundaries", "dot_balls", "rule_breaks")
 

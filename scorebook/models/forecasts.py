@@ -19,14 +19,14 @@ from scorebook.functions.scoring import (
 )
 from scorebook.functions.text import all_present
 from scorebook.league.innings import over_totals, with_running_score
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
 
 HELD_OUT_SEASON = 2013
 
 _HALFWAY_OVER = OVERS_PER_INNINGS // 2
 
-# No side has a chance of this many runs; larger targets come from scoring errors.
-_HOPELESS_TARGET = 300
+# Totals beyond this come from scoring errors, such as many matches under one id.
+_HIGHEST_PLAUSIBLE_TOTAL = 300
 
 # Enough ridge penalty to keep a fit defined on few or separable rows, too little to matter on many.
 _PENALTY = 1e-4
@@ -68,12 +68,17 @@ def innings_score_forecast(
     """For each first innings of ``season`` that passed halfway, the total as forecast then."""
     innings = scratch.checkpoint(_halfway_states(deliveries))
     innings = innings.withColumn("features", _halfway_features())
-    training = innings.where(F.col("season") < season)
+    # Least squares would bend to one absurd innings, so its weight falls with its size squared.
+    size = f"greatest(abs(halfway_runs), abs(final_runs), {_HIGHEST_PLAUSIBLE_TOTAL})"
+    weight = F.expr(f"pow({_HIGHEST_PLAUSIBLE_TOTAL} / {size}, 2)")
+    training = innings.where(F.col("season") < season).withColumn("weight", weight)
     scored = innings.where(F.col("season") == season)
     if training.isEmpty():
         scored = scored.withColumn("prediction", F.expr("2D * halfway_runs"))
     else:
-        learner = GeneralizedLinearRegression(labelCol="final_runs", regParam=_PENALTY)
+        learner = GeneralizedLinearRegression(
+            labelCol="final_runs", weightCol="weight", regParam=_PENALTY
+        )
         scored = _stored(learner.fit(training), model_path).transform(scored)
     return scored.selectExpr(
         "match_id", "halfway_runs", "halfway_wickets", "final_runs", "prediction AS predicted_runs"
@@ -93,7 +98,7 @@ def _chase_states(deliveries: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"{OVERS_PER_INNINGS} - least(greatest(over_id, 0), {OVERS_PER_INNINGS}) AS overs_left",
-            f"least(greatest(runs_needed, 0), {_HOPELESS_TARGET}) AS runs_left",
+            f"least(greatest(runs_needed, 0), {_HIGHEST_PLAUSIBLE_TOTAL}) AS runs_left",
             f"least(total_wickets, {WICKETS_PER_INNINGS}) AS wickets_down",
         )
     )

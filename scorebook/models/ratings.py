@@ -9,9 +9,11 @@ from scorebook.functions.text import all_present
 from scorebook.operators.frames import stack_named, sums
 from scorebook.operators.joins import lookup
 from scorebook.operators.linear import SparseMatrix, solve
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
 
-_TOLERANCE = 1e-7
+# Each diagonal exceeds the rest of its row by the penalty. So if no equation is off by more than
+# the penalty times this, no effect is off by more than this.
+_LARGEST_ERROR = 5e-7
 
 
 def opponent_adjusted_ratings(deliveries: DataFrame, penalty: float = 120.0) -> DataFrame:
@@ -50,7 +52,7 @@ def opponent_adjusted_ratings(deliveries: DataFrame, penalty: float = 120.0) ->
         bowling = solve(
             bowlers.join(due_to_batters, "node").selectExpr("node", "weight", "surplus - value"),
             lambda effects: bowled_to.products(faced.times(effects)),
-            _TOLERANCE,
+            tolerance=penalty * _LARGEST_ERROR,
         )
         due_to_bowlers = scratch.checkpoint(faced.times(bowling))
     batting = batters.join(due_to_bowlers, "node")

@@ -13,13 +13,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.league.results import fixtures, from_both_sides
+from scorebook.league import results
 from scorebook.models.newton import Derivatives, minimise, sigmoid
 from scorebook.operators.frames import sums
 from scorebook.operators.joins import lookup
 from scorebook.operators.linear import SparseMatrix, solve
-from scorebook.session import rows_per_task
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
+from scorebook.runtime.session import rows_per_task
 
 _TEAM = ["season_year", "team_name"]
 _STRENGTHS = "season_year int, team_name string, played bigint, won bigint, strength double"
@@ -32,12 +32,8 @@ def team_strengths(matches: DataFrame) -> DataFrame:
     The matches are first reduced to a head-to-head table. If a full table of any season's teams
     would fit a task, seasons are solved side by side in NumPy; otherwise the fit is distributed.
     """
-    results = fixtures(matches).where("match_winner IN (team1, team2)")
-    head_to_head = scratch.checkpoint(
-        from_both_sides(results)
-        .groupBy(*_TEAM, "opponent")
-        .agg(F.count("*").alias("played"), F.expr("count_if(match_winner = team_name) AS won"))
-    )
+    decided = matches.where("match_winner IN (team1, team2)")
+    head_to_head = scratch.checkpoint(results.head_to_head(decided))
     teams = head_to_head.groupBy("season_year").agg(F.count_distinct("team_name").alias("teams"))
     most_teams = teams.agg(F.max("teams")).first()[0] or 0
     if most_teams**2 > rows_per_task(matches.sparkSession):
@@ -105,7 +101,7 @@ def _newton_step(head_to_head: DataFrame, ratings: DataFrame) -> DataFrame:
         F.expr("sum(variance) + 2 * max(imagined) * (1 - max(imagined)) AS diagonal"),
         F.expr("sum(surplus) + 1 - 2 * max(imagined) AS target"),
     )
-    # A Newton step only has to be solved a little more exactly than it is long.
-    rough_length = equations.selectExpr("max(abs(target / diagonal))").first()[0]
+    # The next step makes up for what this one leaves, so three digits are enough.
+    tolerance = equations.selectExpr("max(abs(target)) / 1000").first()[0]
     with SparseMatrix(meetings.select("node", "rival", "variance"), meetings.count()) as rivalry:
-        return solve(equations, rivalry.products, tolerance=rough_length / 1000)
+        return solve(equations, rivalry.products, tolerance)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import is_boundary, is_dot_ball
 from scorebook.functions.text import all_present
-from scorebook.session import map_concurrently
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
+from scorebook.runtime.session import map_concurrently
 
 _SHARES = ["dot_share", "boundary_share", "out_share"]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorebook.league.results import decided_tosses
 from scorebook.models.newton import Derivatives, minimise, sigmoid
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
 
 _SHARED_TERMS = ("base", "field", "home")
 

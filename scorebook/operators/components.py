@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import tally
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:

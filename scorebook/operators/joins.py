@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import by_position, quoted, union_all
-from scorebook.session import broadcast_bytes, rows_per_task
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
+from scorebook.runtime.session import broadcast_bytes, rows_per_task
 
 SALT = "_salt"
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import SALT, HotKeys
-from scorebook.session import partitions_for, rows_per_task
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
+from scorebook.runtime.session import partitions_for, rows_per_task
 
 _MOST_ITERATIONS = 1000
 
@@ -62,7 +62,7 @@ def solve(
 
     ``equations`` has one row of node, diagonal and target per unknown. ``coupling`` maps a vector
     to terms that are summed per node here. The solution is a vector, and is returned once no
-    residual exceeds ``tolerance`` times its diagonal.
+    equation is off by more than ``tolerance``.
 
     This is the conjugate gradient method with a diagonal preconditioner, in the arrangement of
     Chronopoulos and Gear (1989), which needs only one set of sums per iteration.
@@ -76,7 +76,7 @@ def solve(
         norm, curvature, error = state.selectExpr(
             "sum(residual * residual / diagonal)",
             "sum(image * residual / diagonal)",
-            "coalesce(max(abs(residual / diagonal)), 0)",
+            "coalesce(max(abs(residual)), 0)",
         ).first()
         if error > 0:
             memory = norm / previous_norm

@@ -1,4 +1,4 @@
-"""Applying keyed changes to rows or to a stored table.
+"""Applying keyed changes to rows.
 
 A set of changes has the target's columns and a boolean ``deleted``, in one row per key. A change
 removes all target rows of its key and, unless ``deleted``, takes their place.
@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from scorebook.operators.joins import lookup
-from scorebook.sources.stored import StoredTable
 
 DELETED = "deleted"
 
@@ -19,25 +18,18 @@ DELETED = "deleted"
 def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows after the changes. Rows with a null in the key are never touched."""
     untouched = lookup(rows, changes.select(*keys), how="left_anti")
-    return _additions(changes).select(*rows.columns).unionByName(untouched)
+    return untouched.unionByName(_additions(changes))
 
 
-def upsert(table: StoredTable, changes: DataFrame) -> None:
-    """Apply changes to a table partitioned by season, rewriting only the seasons they touch.
-
-    Doing so twice, or again after a stop at any point, leaves the same table.
-    """
-    table.recover()
-    keys, season = table.spec.key, table.spec.season_column
-    if season in keys:
-        touched = changes.select(season)
-    else:
-        replaced = lookup(table.read(), changes.select(*keys), how="left_semi")
-        touched = replaced.select(season).union(_additions(changes).select(season))
-    seasons = [value for (value,) in touched.distinct().collect()]
-    if seasons:
-        table.rewrite_seasons(apply_changes(table.read(seasons), changes, keys), seasons)
+def touched_values(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], column: str
+) -> DataFrame:
+    """The distinct values of ``column`` in the rows that the changes would remove or add."""
+    if column in keys:
+        return changes.select(column).distinct()
+    removed = lookup(rows, changes.select(*keys), how="left_semi")
+    return removed.select(column).union(_additions(changes).select(column)).distinct()
 
 
 def _additions(changes: DataFrame) -> DataFrame:
-    return changes.where(f"NOT {DELETED}")
+    return changes.where(f"NOT {DELETED}").drop(DELETED)

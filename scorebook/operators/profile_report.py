@@ -9,8 +9,8 @@ from scorebook.functions.numbers import rounded_percent
 from scorebook.operators import profiling
 from scorebook.operators.cells import COLUMN, cell_counts, schema_summary
 from scorebook.operators.frames import Tables, by_position, session_of, stack_named, union_all
-from scorebook.session import map_concurrently
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
+from scorebook.runtime.session import map_concurrently
 
 _PLACE = [*COLUMN, "item_no"]
 

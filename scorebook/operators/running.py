@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scorebook.session import rows_per_task
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
+from scorebook.runtime.session import rows_per_task
 
 Order = Sequence[Column | str]
 

@@ -69,9 +69,11 @@ def heavy_values(rows: DataFrame, share: float = 0.02) -> DataFrame:
     # Nulls are never listed, so the null item is free to carry each lane's row count.
     items = """inline(array_append(filter(items, entry -> entry.item IS NOT NULL),
                                    named_struct('item', string(NULL), 'count', lane_rows)))"""
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1)
     is_heavy = f"entry.item IS NOT NULL AND entry.found >= {0.75 * share} * row_count"
     return (
         lanes.selectExpr("place", items)
+        .union(every_column.selectExpr("int(id)", "string(NULL)", "0L"))
         .groupBy("place", "item")
         .agg(F.sum("count").alias("found"))
         .groupBy("place")

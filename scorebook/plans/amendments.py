@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from scorebook.league import corrections as rules
 from scorebook.league.corrections import BATTING_TOTALS
-from scorebook.operators.merge import DELETED, apply_changes, upsert
+from scorebook.operators.merge import DELETED, apply_changes
+from scorebook.runtime import scratch
 from scorebook.schemas import DELIVERY_KEY
-from scorebook.sources import scratch
 from scorebook.sources.lake import PRESENTATION, QUALITY, Lake
 from scorebook.sources.stored import StoredTable
 
@@ -16,7 +16,7 @@ from scorebook.sources.stored import StoredTable
 def merge_corrections(lake: Lake, deliveries: StoredTable, corrections: DataFrame) -> None:
     """Update, insert or strike out stored deliveries. Messages with no full key are set aside."""
     lake.store(QUALITY, "unaddressed_corrections", rules.unaddressed(corrections))
-    upsert(deliveries, scratch.written_table(rules.delivery_changes(corrections), "changes"))
+    deliveries.upsert(scratch.written_table(rules.delivery_changes(corrections), "changes"))
 
 
 def store_batting_totals(lake: Lake, deliveries: DataFrame) -> None:
@@ -36,13 +36,12 @@ def refresh_batting_totals(lake: Lake, deliveries: DataFrame, corrections: DataF
     corrected = apply_changes(deliveries.select(*needed), changes, DELIVERY_KEY)
     new_totals = rules.batting_totals(corrected)
     changed = scratch.checkpoint(rules.changed_totals(totals.read(), new_totals))
-    upsert(
-        totals,
+    totals.upsert(
         changed.selectExpr(
             *BATTING_TOTALS.key,
             "new_deliveries AS deliveries",
             "new_runs AS runs",
             f"new_deliveries = 0 AS {DELETED}",
-        ),
+        )
     )
     return changed

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from scorebook.league.cleaning import UNUSED_COLUMNS, drop_unused_columns
 from scorebook.league.sampling import pick_matches
-from scorebook.league.tables import League
 from scorebook.operators.frames import Tables
 from scorebook.operators.joins import lookup
+from scorebook.runtime.session import map_concurrently
 from scorebook.schemas import BALL_BY_BALL, LEAGUE_TABLES, MATCH_INFO, PLAYER_MATCH, TableSpec
-from scorebook.session import map_concurrently
 from scorebook.sources.lake import NARROWED, SAMPLE, SNAPSHOT, Lake
+from scorebook.tables import League
 
 
 def snapshot_raw_zone(lake: Lake) -> Tables:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
-from scorebook.sources import filesystem
+from scorebook.runtime import filesystem
 from scorebook.sources.lake import RUNS, Lake
 
 _STARTED = "started"

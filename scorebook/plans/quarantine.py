@@ -14,8 +14,8 @@ from scorebook.league.audits import delivery_violations
 from scorebook.league.csv_audits import REJECTION, judge_lines, lines_of_unknown_kind
 from scorebook.operators.frames import Tables, union_all
 from scorebook.operators.quality import check_rules
+from scorebook.runtime.session import map_concurrently
 from scorebook.schemas import BALL_BY_BALL, LEAGUE_TABLES, TableSpec
-from scorebook.session import map_concurrently
 from scorebook.sources.lake import QUALITY, Lake
 
 

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from scorebook.functions.text import all_present
 from scorebook.league.cleaning import curate
 from scorebook.league.reports import REPORTS, SEASON, Report, striker_totals
-from scorebook.league.tables import DEFAULT_SEASON, League, parse_season
 from scorebook.operators.frames import stack_named
 from scorebook.plans.ledger import Attempt
+from scorebook.runtime.session import map_concurrently
 from scorebook.schemas import LEAGUE_TABLES, TableSpec
-from scorebook.session import map_concurrently
 from scorebook.sources.lake import PRESENTATION, PROCESSED, Lake
 from scorebook.sources.stored import StoredTable
+from scorebook.tables import DEFAULT_SEASON, League, parse_season
 
 CURATION = "curation"
 REPORTING = "reporting"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.league import batting, bowling, innings, people, results
+from scorebook.league import batting, bowling, dismissals, innings, people, results
 from scorebook.sources.dataset import read_deliveries, read_league
 
 
@@ -63,6 +63,16 @@ def style_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return bowling.style_matchups(read_league(spark, data_dir))
 
 
+def fielding_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fielder's catches, stumpings and run-outs in each season."""
+    return dismissals.fielding_records(read_league(spark, data_dir))
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's wins and losses against each opponent in each season."""
+    return results.head_to_head(read_league(spark, data_dir).matches)
+
+
 def toss_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the toss winner wins, by season, venue and toss choice, with every subtotal."""
     return results.toss_win_rates(read_league(spark, data_dir).matches)

@@ -154,6 +154,32 @@ STYLE_MATCHUPS_SQL = f"""
           FROM ball_by_ball b)
     GROUP BY ALL"""
 
+FIELDING_RECORDS_SQL = f"""
+    WITH wickets AS (
+        SELECT *, {folded("out_type")} AS kind,
+               coalesce(caught_and_bowled, kind = 'caught and bowled') AS own_catch,
+               if(own_catch, bowler, fielders) AS player_id
+        FROM ball_by_ball WHERE player_out IS NOT NULL AND season IS NOT NULL)
+    SELECT season, player_id,
+           (SELECT min(player_name) FROM player WHERE player_id = w.player_id) AS player_name,
+           {count_where("own_catch OR coalesce(caught, kind IN ('caught', 'keeper catch'))")}
+               AS catches,
+           {count_where("coalesce(stumped, kind = 'stumped')")} AS stumpings,
+           {count_where("coalesce(run_out, kind = 'run out')")} AS run_outs
+    FROM wickets w WHERE player_id IS NOT NULL GROUP BY season, player_id"""
+
+_FIXTURES = """
+    SELECT DISTINCT match_id, season_year, team1, team2, match_winner FROM match_info
+    WHERE match_id IS NOT NULL AND season_year IS NOT NULL AND team1 <> team2"""
+
+HEAD_TO_HEAD_SQL = f"""
+    SELECT season_year, team_name, opponent, count(*) AS played,
+           {count_where("match_winner = team_name")} AS won,
+           {count_where("match_winner = opponent")} AS lost
+    FROM (SELECT *, unnest([team1, team2]) AS team_name, unnest([team2, team1]) AS opponent
+          FROM ({_FIXTURES}))
+    GROUP BY ALL"""
+
 TOSS_WIN_RATES_SQL = f"""
     SELECT season_year, venue_name, decision, grouping(season_year) = 1 AS all_seasons,
            grouping(venue_name) = 1 AS all_venues, grouping(decision) = 1 AS all_decisions,
@@ -189,9 +215,7 @@ def _run_rate(side: str) -> str:
 
 
 SEASON_STANDINGS_SQL = f"""
-    WITH fixtures AS (
-        SELECT DISTINCT match_id, season_year, team1, team2, match_winner FROM match_info
-        WHERE match_id IS NOT NULL AND season_year IS NOT NULL AND team1 <> team2),
+    WITH fixtures AS ({_FIXTURES}),
     records AS (
         SELECT season_year, team_name, count(*) AS played,
                {count_where("match_winner = team_name")} AS won,

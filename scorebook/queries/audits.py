@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.league import audits
+from scorebook.league import audits, dismissals
 from scorebook.plans.quarantine import validate_deliveries
 from scorebook.sources.dataset import read_deliveries, read_league
 from scorebook.sources.lake import Lake
@@ -45,3 +45,13 @@ def delivery_rule_check(spark: SparkSession, data_dir: str, root: str | None = N
 def incomplete_overs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overs with missing deliveries or the wrong number of legal balls."""
     return audits.incomplete_overs(read_deliveries(spark, data_dir))
+
+
+def season_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the reports lose because their season is not their match's."""
+    return audits.season_label_audit(read_league(spark, data_dir))
+
+
+def dismissal_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each dismissal flag agrees with the written kind of dismissal."""
+    return dismissals.flag_audit(read_deliveries(spark, data_dir))

@@ -1,5 +1,6 @@
 """The cricket audits in DuckDB SQL."""
 
+from scorebook.league.dismissals import FLAGGED_TYPES
 from scorebook.queries.common_sql import (
     BAT_RUNS,
     DELIVERY_KEY,
@@ -7,6 +8,7 @@ from scorebook.queries.common_sql import (
     IS_LEGAL,
     count_where,
     day,
+    folded,
     null_like,
     stripped,
     union_all,
@@ -113,3 +115,30 @@ INCOMPLETE_OVERS_SQL = f"""
         FROM ball_by_ball WHERE {HAS_DELIVERY_KEY} AND ball_id >= 1
         GROUP BY match_id, innings_no, over_id)
     WHERE missing_balls > 0 OR legal_balls > 6 OR (legal_balls < 6 AND NOT is_last)"""
+
+SEASON_LABEL_AUDIT_SQL = union_all(
+    f"""SELECT '{name}' AS table_name, match_season, labelled_season,
+               count(DISTINCT match_id) AS match_count, count(*) AS row_count
+        FROM (SELECT match_id, {season} AS labelled_season FROM {rows})
+        JOIN (SELECT match_id, min(season_year) AS match_season, list(season_year) AS seasons
+              FROM match_info WHERE season_year IS NOT NULL GROUP BY ALL) USING (match_id)
+        WHERE labelled_season IS NULL OR NOT list_contains(seasons, labelled_season)
+        GROUP BY ALL"""
+    for name, rows, season in (
+        ("ball_by_ball", "ball_by_ball", "season"),
+        ("player_match", _REAL, "season_year"),
+    )
+)
+
+DISMISSAL_FLAG_AUDIT_SQL = union_all(
+    f"""SELECT '{flag}' AS flag, {count_where(flag)} AS true_rows,
+               {count_where(f"{flag} AND is_unknown")} AS only_record_rows,
+               {count_where(f"{flag} AND NOT is_unknown AND NOT is_due")} AS unsupported_rows,
+               {count_where(f"NOT {flag} AND is_due")} AS missed_rows,
+               {count_where(f"{flag} IS NULL")} AS unrecorded_rows
+        FROM (SELECT {flag}, {null_like(folded("out_type"))} AS is_unknown,
+                     list_contains({list(kinds)}, {folded("out_type")}) AS is_due
+              FROM ball_by_ball)
+        HAVING count(*) > 0"""
+    for flag, kinds in FLAGGED_TYPES.items()
+)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.league import cleaning
-from scorebook.league.tables import DEFAULT_SEASON, parse_season
 from scorebook.operators import dedup
 from scorebook.operators.quality import fill_counts
 from scorebook.plans.extracts import store_narrowed
@@ -21,6 +20,7 @@ from scorebook.schemas import (
 )
 from scorebook.sources.dataset import read_deliveries, read_league
 from scorebook.sources.lake import Lake
+from scorebook.tables import DEFAULT_SEASON, parse_season
 
 
 def curate_team(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -9,10 +9,10 @@ from scorebook.functions.scoring import BALLS_PER_OVER
 from scorebook.league import reports
 from scorebook.league.cleaning import real_appearances
 from scorebook.league.reports import AMOUNTS, APPEARANCE, MATCH, SEASON
-from scorebook.league.tables import DEFAULT_SEASON, League
 from scorebook.operators.joins import weighted_join
 from scorebook.schemas import DELIVERY_KEY
 from scorebook.sources.dataset import read_deliveries, read_league
+from scorebook.tables import DEFAULT_SEASON, League
 
 
 def season_appearances(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.league import reports
-from scorebook.league.tables import DEFAULT_SEASON, parse_season
 from scorebook.plans.season import store_report
 from scorebook.sources.dataset import read_league
 from scorebook.sources.lake import Lake
+from scorebook.tables import DEFAULT_SEASON, parse_season
 
 
 def top_scorers(

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import bat_runs
-from scorebook.league.tables import DEFAULT_SEASON, parse_season
 from scorebook.operators.profiling import column_digest
 from scorebook.plans import season as jobs
 from scorebook.schemas import BALL_BY_BALL
 from scorebook.sources import line_archive
 from scorebook.sources.dataset import read_league, read_lines
 from scorebook.sources.lake import PROCESSED, Lake
+from scorebook.tables import DEFAULT_SEASON, parse_season
 
 
 class RunStopped(Exception):

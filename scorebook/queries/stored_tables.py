@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.league.cleaning import curate, nullify_placeholders
-from scorebook.league.tables import DEFAULT_SEASON
 from scorebook.schemas import MATCH_INFO, PLAYER, PLAYER_MATCH, TableSpec
 from scorebook.sources.dataset import read_league, read_table
 from scorebook.sources.lake import PROCESSED, Lake
 from scorebook.sources.stored import StoredTable
+from scorebook.tables import DEFAULT_SEASON
 
 
 def read_all_appearances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from scorebook.streaming.live_table import LiveTable
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate delivery lines as they land, appending each to the stored table exactly once."""
     lake = Lake.open(spark)
-    replay(partial(ingest.ingest_deliveries, lake), read_lines(spark, data_dir, spread=True))
+    replay(partial(ingest.ingest_delivery_lines, lake), read_lines(spark, data_dir, spread=True))
     return lake.table(LIVE, BALL_BY_BALL).read()
 
 

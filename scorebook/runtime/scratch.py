@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.sources import filesystem
+from scorebook.runtime import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Reading and writing: CSV exports, stored tables, the lake layout and scratch space."""
+"""Reading and writing: CSV exports, data sets, stored tables and the layout of a lake."""

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from scorebook.functions.csv_cells import header_names, is_blank, typed_cell_sql
 from scorebook.operators.frames import literal_array
 from scorebook.operators.joins import lookup
+from scorebook.runtime import scratch
 from scorebook.schemas import TableSpec
-from scorebook.sources import scratch
 
 # Quotes are escaped by doubling. The reader needs some limit on cells per line and fails beyond it.
 _OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": 2**20, "recursiveFileLookup": True}
@@ -26,15 +27,19 @@ def read_typed(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 
     Cells are read as text and typed afterwards, since the CSV reader would lose 1/0 flags.
     """
-    return _read_text(spark, path, spec.names, header=True).selectExpr(
-        *(f"{typed_cell_sql(f'`{name}`', kind)} AS `{name}`" for name, kind in spec.columns.items())
-    )
+    return _with_types(_read_text(spark.read, path, spec.names, header=True), spec)
+
+
+def stream_typed(spark: SparkSession, folder: str, spec: TableSpec, batch_bytes: int) -> DataFrame:
+    """Like :func:`read_typed`, as a stream of the files that arrive in ``folder``."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return _with_types(_read_text(reader, folder, spec.names, header=True), spec)
 
 
 def read_headerless(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
     """Every line as text columns _c0, _c1, ...; by default as many as the first line has."""
     names = None if width is None else [f"_c{place}" for place in range(width)]
-    return _read_text(spark, path, names, header=False)
+    return _read_text(spark.read, path, names, header=False)
 
 
 def read_by_header(
@@ -55,7 +60,7 @@ def read_by_header(
         lambda column: F.array_position(names, F.lower(column)).cast("int") - 1,
     )
     cells = [f"_c{place}" for place in range(width)]
-    lines = _read_text(spark, path, cells, header=True).selectExpr(
+    lines = _read_text(spark.read, path, cells, header=True).selectExpr(
         "_metadata.file_path AS file", f"array({', '.join(cells)}) AS cells"
     )
     return (
@@ -66,10 +71,20 @@ def read_by_header(
 
 
 def _read_text(
-    spark: SparkSession, path: str, names: Sequence[str] | None, *, header: bool
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    names: Sequence[str] | None,
+    *,
+    header: bool,
 ) -> DataFrame:
     schema = None if names is None else ", ".join(f"`{name}` string" for name in names)
-    return spark.read.csv(path, schema, header=header, **_OPTIONS)
+    return reader.csv(path, schema, header=header, **_OPTIONS)
+
+
+def _with_types(text: DataFrame, spec: TableSpec) -> DataFrame:
+    return text.selectExpr(
+        *(f"{typed_cell_sql(f'`{name}`', kind)} AS `{name}`" for name, kind in spec.columns.items())
+    )
 
 
 def _read_headers(spark: SparkSession, path: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.league.tables import League
+from scorebook.runtime import filesystem
 from scorebook.schemas import BALL_BY_BALL, BALL_CORRECTIONS, CSV_LINES, TableSpec
-from scorebook.sources import filesystem
+from scorebook.tables import League
 
 # Spark does not cut files into splits smaller than the first of these. The second is the least
 # compressed Parquet that still makes a task worth starting.

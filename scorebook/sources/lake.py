@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.league.tables import League
+from scorebook.runtime import scratch
 from scorebook.schemas import TableSpec
-from scorebook.sources import csv_files, scratch
+from scorebook.sources import csv_files
 from scorebook.sources.stored import Seasons, StoredTable
+from scorebook.tables import League
 
 RAW = "raw"
 PROCESSED = "processed"

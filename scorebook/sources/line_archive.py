@@ -3,53 +3,22 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.csv_cells import (
-    is_blank,
-    split_cells,
-    strip_byte_order_mark,
-    typed_cell_sql,
-)
+from scorebook.functions.csv_cells import is_blank, strip_byte_order_mark
+from scorebook.operators.csv_lines import is_data_line, of_kind
 from scorebook.operators.joins import lookup
+from scorebook.runtime import scratch
+from scorebook.runtime.session import map_concurrently, rows_per_task
 from scorebook.schemas import CSV_LINES, LEAGUE_TABLES, TableSpec
-from scorebook.session import map_concurrently, rows_per_task
-from scorebook.sources import scratch
 from scorebook.sources.lake import RAW, Lake
 
 _LANDING = "landing"
 
 
-def of_kind(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    return lines.where(F.col("file_kind") == spec.file_kind)
-
-
-def is_data_line() -> Column:
-    return F.expr("line_no > 1 AND trim(line_text) != ''")
-
-
-def with_typed_cells(
-    lines: DataFrame, spec: TableSpec, columns: Collection[str] | None = None
-) -> DataFrame:
-    """The data lines of one kind, with their ``cells`` and all or some typed ``columns``."""
-    typed = ", ".join(
-        f"{typed_cell_sql(f'get(cells, {place})', sql_type)} AS {name}"
-        for place, (name, sql_type) in enumerate(spec.columns.items())
-        if columns is None or name in columns
-    )
-    # Inside a generator a line is split once, and not again in every filter on one of its cells.
-    parsed = f"inline(transform(array(split), cells -> struct(cells AS cells, {typed})))"
-    return (
-        of_kind(lines, spec)
-        .where(is_data_line())
-        .withColumn("split", split_cells("line_text"))
-        .selectExpr("* EXCEPT (split)", parsed)
-    )
-
-
 def land(lines: DataFrame, lake: Lake, specs: Iterable[TableSpec] = LEAGUE_TABLES) -> Lake:
     """Unpack CSV files for reading by position, and return ``lake`` with those as its raw zone.
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import no_rows
+from scorebook.operators.merge import apply_changes, touched_values
+from scorebook.runtime import filesystem
 from scorebook.schemas import TableSpec
-from scorebook.sources import filesystem
 
 Seasons = Collection[int | None]
 
@@ -66,19 +67,26 @@ class StoredTable:
             partition = _NULL_PARTITION if season is None else season
             self._writer(nothing, "static").save(self._season_path(partition))
 
-    def rewrite_seasons(self, rows: DataFrame, seasons: Seasons) -> None:
-        """Replace ``seasons`` with ``rows`` that were computed from this very table.
+    def upsert(self, changes: DataFrame) -> None:
+        """Apply keyed changes (see :mod:`operators.merge`), rewriting only the seasons they touch.
 
-        Such rows cannot be computed again once old files start to go. So they are staged in full
-        first, and :meth:`recover` can complete a swap that was interrupted.
+        The new rows come from this very table, and could not be computed again once its old files
+        start to go. So they are staged in full first, and an interrupted swap can be completed.
+        Upserting twice, or again after a stop at any point, leaves the same table.
         """
-        with filesystem.owned_folder(self.spark, f"{self.path}/{_STAGING}", "rewrite") as folder:
+        self.recover()
+        touched = touched_values(self.read(), changes, self.spec.key, self.spec.season_column)
+        seasons = [season for (season,) in touched.collect()]
+        if not seasons:
+            return
+        rows = apply_changes(self.read(seasons), changes, self.spec.key)
+        with filesystem.owned_folder(self.spark, f"{self.path}/{_STAGING}", "upsert") as folder:
             dataclasses.replace(self, path=folder).replace_seasons(rows, seasons)
             filesystem.touch(self.spark, f"{folder}/{_READY}")
             self._publish(folder)
 
     def recover(self) -> None:
-        """Complete any rewrite that was fully staged but stopped before it was published."""
+        """Complete any upsert that was fully staged but stopped before it was published."""
         for marker in filesystem.glob(self.spark, f"{self.path}/{_STAGING}/*/{_READY}"):
             folder = posixpath.dirname(marker)
             if not filesystem.exists(self.spark, f"{folder}/{_PUBLISHED}"):

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from scorebook.session import SHUFFLE_PARTITIONS, map_concurrently, partitions_for
-from scorebook.sources import filesystem, scratch
+from scorebook.runtime import filesystem, scratch
+from scorebook.runtime.session import SHUFFLE_PARTITIONS, map_concurrently, partitions_for
+
+BATCH_BYTES = 16 * 2**30
 
 # Rows count however late they come, so state cannot be aged out by a watermark. RocksDB keeps it
 # off the heap, and with a changelog a batch uploads only what it changed.
@@ -26,7 +28,7 @@ _STARTING = threading.Lock()
 
 
 def watch(
-    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = 16 * 2**30
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in or below ``folder``, in bounded batches."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)

@@ -8,14 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scorebook.league.cleaning import curate
 from scorebook.league.corrections import RECENCY, addressed
+from scorebook.operators.csv_lines import with_typed_cells
 from scorebook.operators.dedup import distinct_rows
 from scorebook.schemas import BALL_BY_BALL, CSV_LINES, DELIVERY_KEY, TableSpec
+from scorebook.sources import csv_files
 from scorebook.sources.lake import LIVE, Lake
-from scorebook.sources.line_archive import with_typed_cells
 from scorebook.sources.stored import StoredTable
+from scorebook.streaming.feeds import BATCH_BYTES
 from scorebook.streaming.live_table import LiveTable
 
 LINES_WITHOUT_SEASON = TableSpec("lines_without_season", CSV_LINES.columns)
+ROWS_WITHOUT_SEASON = TableSpec("rows_without_season", BALL_BY_BALL.columns)
 
 CORRECTED_DELIVERIES = TableSpec(
     name="corrected_deliveries",
@@ -38,7 +41,7 @@ CORRECTED_DELIVERIES = TableSpec(
 MESSAGE_COLUMNS = (*RECENCY, "voided", "striker", "bowler", "runs_scored", "extra_runs")
 
 
-def ingest_deliveries(lake: Lake, lines: DataFrame) -> list[DataStreamWriter]:
+def ingest_delivery_lines(lake: Lake, lines: DataFrame) -> list[DataStreamWriter]:
     """Append curated deliveries by season, and set aside the lines that have no season.
 
     Both are file sinks, whose commit logs let each line in exactly once across restarts.
@@ -51,6 +54,20 @@ def ingest_deliveries(lake: Lake, lines: DataFrame) -> list[DataStreamWriter]:
     ]
 
 
+def ingest_delivery_files(lake: Lake) -> list[DataStreamWriter]:
+    """The same for CSV files that land in the raw zone's delivery folder.
+
+    Both jobs fill one table, so a lake is fed by one or the other.
+    """
+    folder = lake.raw_path(BALL_BY_BALL)
+    rows = csv_files.stream_typed(lake.spark, folder, BALL_BY_BALL, BATCH_BYTES)
+    deliveries = curate(rows.where("season IS NOT NULL"), BALL_BY_BALL)
+    return [
+        _append(deliveries, lake.table(LIVE, BALL_BY_BALL)),
+        _append(rows.where("season IS NULL"), lake.table(LIVE, ROWS_WITHOUT_SEASON)),
+    ]
+
+
 def apply_corrections(lake: Lake, corrections: DataFrame) -> list[DataStreamWriter]:
     """Keep each corrected delivery's latest message, however late or often messages come.
 

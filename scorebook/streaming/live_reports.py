@@ -17,12 +17,12 @@ from scorebook.functions.scoring import ball_order, is_legal_ball, over_and_ball
 from scorebook.functions.text import all_present, is_null_like
 from scorebook.league import reports
 from scorebook.league.reports import MATCH, SEASON
-from scorebook.league.tables import League
 from scorebook.operators.dedup import distinct_rows
 from scorebook.operators.frames import sums, union_all
 from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY, TableSpec
 from scorebook.sources.lake import Lake
 from scorebook.streaming.live_table import LiveTable
+from scorebook.tables import League
 
 TOP_SCORERS = dataclasses.replace(reports.TOP_SCORERS.spec, key=(SEASON, "player_name"))
 VENUE_SCORES = dataclasses.replace(reports.VENUE_SCORES.spec, key=(SEASON, "venue_name"))

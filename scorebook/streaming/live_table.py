@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scorebook.operators.frames import no_rows
+from scorebook.runtime import filesystem
 from scorebook.schemas import TableSpec
-from scorebook.sources import filesystem
 from scorebook.sources.lake import LIVE, Lake
 
 _BATCH = "_batch"

@@ -23,8 +23,8 @@ DEFAULT_SEASON = 2008
 
 
 def parse_season(season: int | str) -> int:
-    """A season given as a whole number, or as the digits of one."""
-    if not re.fullmatch(r"[0-9]{1,9}", str(season)):
+    """A season given as a whole number that fits the tables, or as the digits of one."""
+    if not re.fullmatch(r"-?[0-9]+", str(season)) or not -(2**31) <= int(season) < 2**31:
         raise ValueError(f"a season must be a whole number, not {season!r}")
     return int(season)
 

@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.league.tables import League
 from scorebook.schemas import BALL_CORRECTIONS, CSV_LINES, LEAGUE_TABLES, TableSpec
 from scorebook.sources.lake import Lake
+from scorebook.tables import League
 
 Rows = Sequence[Mapping[str, object]]
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from scorebook.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from scorebook.runtime.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
 from scorebook.sources.lake import Lake
 from tests.builders import write_data_set
 from tests.odd_league import odd_tables

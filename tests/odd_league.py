@@ -34,6 +34,7 @@ STYLES += ["N/A", "n/a ", "NA", "NULL", "", " "]
 DATES = ["4/5/2011", "04/05/2011", "2/29/2008", "12/31/1999", "1/1/1500", "4/9/2011"] * 3
 DATES += ["2/29/2011", "13/1/2011", "0/1/2011", "1/1/0000", "4/5/11", "2011-04-05", " 4/5/2011"]
 DATES += ["4/5/2011 0:00", "001/1/2011", "1/1/+20111", "٤/٥/٢٠١١", "NULL", "n/a", ""]
+OUT_TYPES = ["caught", "Keeper Catch ", "RUN OUT", "caught and bowled", "", "N/a", "NULL", " "]
 SEASONS = [2008, 2008, 2008, 2009, 2010, 2013]
 BAD_CELLS = ["4.0", " 4", "4 ", "+4", "-0", "007", "four", "1e3", "٤", "+", "NULL", "null", "yes"]
 BAD_CELLS += ["t", "TRUE", "fAlSe", "2", "\t1", "9" * 10, "9" * 11, "9" * 20, "9" * 21, "0" * 40]
@@ -75,7 +76,8 @@ class _Dice(random.Random):
         return self.choices([1, usual, -usual, LONG_MAX], [30, 66, 2, 2])[0]
 
     def season_of(self, match_id: int) -> int:
-        return SEASONS[match_id % len(SEASONS)] if self.random() < 0.9 else self.choice(SEASONS)
+        is_wrong = self.random() > 0.9
+        return self.choice([*SEASONS, -1]) if is_wrong else SEASONS[match_id % len(SEASONS)]
 
     def small_count(self) -> int:
         return self.choices([0, 1, 5, -1, INT_MAX], [85, 10, 3, 1.5, 0.5])[0]
@@ -130,6 +132,7 @@ class _Dice(random.Random):
     def delivery(self) -> dict:
         match_id, striker = self.some_id(25), self.some_id(32)
         extras = ("extra_runs", "wides", "legbyes", "byes", "noballs", "penalty", "bowler_extras")
+        flags = ("caught", "stumped", "run_out", "caught_and_bowled")
         return {
             "match_id": match_id,
             "innings_no": self.choice([1, 1, 1, 2, 2, 2, 3]),
@@ -139,8 +142,9 @@ class _Dice(random.Random):
             "team_bowling": self.choice(TEAM_LABELS),
             "runs_scored": self.choice([0, 0, 1, 1, 2, 4, 6] * 6 + [-1, 7, 8, 44]),
             **{name: self.small_count() for name in extras},
-            "out_type": self.choice(["caught", "", "N/a", "NULL", " "]),
-            "caught": self.random() < 0.1,
+            "out_type": self.choice(OUT_TYPES),
+            **{flag: self.choice([True, False, False, None]) for flag in flags},
+            "fielders": self.some_id(32),
             "bowler_wicket": self.random() < 0.2,
             "match_date": self.choice(DATES) if match_id % 5 else "NULL",
             "season": self.season_of(match_id),

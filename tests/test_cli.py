@@ -1,9 +1,13 @@
+from pathlib import Path
+
 import pytest
 
 from scorebook.cli import main
 from scorebook.league.reports import TOP_SCORERS
 from scorebook.queries.catalog import all_queries
-from scorebook.sources.lake import PRESENTATION, QUALITY
+from scorebook.schemas import BALL_BY_BALL
+from scorebook.sources.lake import LIVE, PRESENTATION, QUALITY
+from scorebook.streaming.ingest import ROWS_WITHOUT_SEASON
 from tests.builders import write_data_set, write_raw_zone
 from tests.compare import assert_rows
 from tests.golden_season import REPORTS_OF_2008, TABLES
@@ -31,6 +35,19 @@ def test_profiling_and_auditing_a_raw_zone(spark, lake):
     )
 
 
+def test_each_landed_file_is_ingested_once(lake):
+    folder = Path(lake.raw_path(BALL_BY_BALL))
+    folder.mkdir(parents=True)
+    for match_id, season in enumerate(["2008", "2009", "NULL"]):
+        cells = {"match_id": str(match_id), "match_date": "4/5/2011", "season": season}
+        line = ",".join(cells.get(name, "") for name in BALL_BY_BALL.names)
+        (folder / f"{match_id}.csv").write_text(f"header\n{line}\n")
+        main(["ingest", "--root", lake.root])
+    stored = lake.table(LIVE, BALL_BY_BALL).read().select("match_id", "match_date", "season")
+    assert_rows(stored, [(0, "05-04-2011", 2008), (1, "05-04-2011", 2009)])
+    assert_rows(lake.table(LIVE, ROWS_WITHOUT_SEASON).read().select("match_id"), [(2,)])
+
+
 def test_running_a_query_by_name(spark, tmp_path):
     data_dir, out = write_data_set(tmp_path / "data", TABLES), str(tmp_path / "out")
     main(["query", "venue_scores", "--data", data_dir, "--out", out])

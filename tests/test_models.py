@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.models import anomalies, forecasts, strengths, styles
+from scorebook.models import anomalies, forecasts, ratings, strengths, styles
 from scorebook.queries import models
+from scorebook.runtime.session import ROWS_PER_TASK
 from scorebook.schemas import BALL_BY_BALL, MATCH_INFO
-from scorebook.session import ROWS_PER_TASK
 from scorebook.sources.dataset import read_deliveries
 from tests.builders import frame, league_of, records
 from tests.compare import assert_rows, fetch, rows_of
@@ -81,6 +81,24 @@ def test_ratings_equal_the_dense_ridge_solution(spark, data_dir):
     np.testing.assert_allclose([row[2:] for row in found], expected, rtol=0, atol=1e-7)
 
 
+def test_ratings_stay_exact_when_one_pair_has_nearly_all_balls_and_one_batter_is_salted(
+    spark, configure
+):
+    configure({ROWS_PER_TASK: "7", "spark.sql.shuffle.partitions": "2"})
+    hot_balls = 3_000_000
+    others = [(0, bowler, bowler % 5) for bowler in range(1, 20)]
+    hot = spark.range(hot_balls).selectExpr("0L AS striker", "0L AS bowler", "6 AS runs_scored")
+    balls = spark.createDataFrame(others * 50, hot.schema).union(hot)
+    design = np.column_stack([np.ones(20), np.eye(20)])
+    counts = np.array([hot_balls, *[50] * 19])
+    runs = np.array([6, *(scored for *_, scored in others)])
+    mean = counts @ runs / counts.sum()
+    gram = (design.T * counts) @ design + 120 * np.eye(21)
+    expected = mean + np.linalg.solve(gram, (design.T * counts) @ (runs - mean))
+    found = [row[-1] for row in sorted(rows_of(ratings.opponent_adjusted_ratings(balls)))]
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-7)
+
+
 def test_toss_weights_zero_the_gradient_of_their_loss(spark, data_dir, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     tosses = fetch(
@@ -149,10 +167,14 @@ def test_chase_probabilities_beat_the_base_rate_on_the_held_out_season(spark, la
     assert error <= 0.9 * ((base_rate - scored.chase_won) ** 2).mean()
 
 
-def test_score_forecasts_beat_the_mean_on_the_held_out_season(spark, large_data):
+@pytest.mark.parametrize("match_id", ["match_id", "if(season = 2008, 1, match_id)"])
+def test_score_forecasts_beat_the_mean_even_if_a_training_match_is_absurd(
+    spark, large_data, tmp_path, match_id
+):
     training_mean = f"SELECT avg(final_runs) FROM ({FIRST_INNINGS}) WHERE season < 2013"
     ((mean,),) = fetch(large_data, training_mean)
-    scored = models.innings_score_forecast(spark, large_data).toPandas()
+    deliveries = read_deliveries(spark, large_data).withColumn("match_id", F.expr(match_id))
+    scored = forecasts.innings_score_forecast(deliveries, str(tmp_path / "model")).toPandas()
     error = math.dist(scored.predicted_runs, scored.final_runs)
     assert error <= 0.75 * math.dist([mean] * len(scored), scored.final_runs)
 

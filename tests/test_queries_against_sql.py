@@ -5,11 +5,12 @@ from functools import partial
 import pytest
 
 from scorebook.queries.catalog import all_queries, sql_statement
-from scorebook.session import map_concurrently
+from scorebook.runtime.session import map_concurrently
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_statement(query)]
+DESCRIBE_EMPTY_TABLES = {"profile_report", "approx_frequent_values"}
 
 # These choose between a broadcast and salting, or cut their groups into blocks.
 SIZE_DEPENDENT = [
@@ -47,6 +48,6 @@ def test_odd_tables_on_the_paths_for_huge_data(spark, odd_data, as_if_huge, name
     check(spark, name, odd_data)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL) - {"profile_report"}))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL) - DESCRIBE_EMPTY_TABLES))
 def test_other_queries_give_nothing_for_empty_tables(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []

@@ -3,6 +3,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from scorebook.operators.csv_lines import is_data_line
 from scorebook.plans.quarantine import validate_deliveries, validate_lines
 from scorebook.schemas import CSV_LINES, TEAM
 from scorebook.sources import csv_files, line_archive
@@ -77,7 +78,7 @@ def test_every_data_line_is_accepted_or_rejected_once(spark, lake, odd_data):
     lines = read_lines(spark, odd_data)
     validation = validate_lines(lake, lines)
     accepted = sum(rows.count() for rows in validation.accepted.values())
-    given = lines.where(line_archive.is_data_line()).count()
+    given = lines.where(is_data_line()).count()
     assert accepted + validation.quarantine.count() == given
 
 

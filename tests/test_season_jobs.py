@@ -58,7 +58,7 @@ def test_a_backfill_empties_a_season_that_one_table_no_longer_has(spark, lake):
     assert rows_of(jobs.stacked_reports(lake, [2009]).select("report")) == [("toss_impact",)]
 
 
-@pytest.mark.parametrize("season", ["20x8", "2008.0", 2008.5, "", " 2008", None, True])
+@pytest.mark.parametrize("season", ["20x8", "2008.0", 2008.5, "", " 2008", None, True, 2**31])
 def test_a_bad_season_is_rejected_before_any_write(lake, season):
     with pytest.raises(ValueError, match="whole number"):
         jobs.run_season(lake, season)

@@ -12,7 +12,7 @@ from scorebook.sources.dataset import table_path
 from tests.builders import records, write_data_set
 
 
-@pytest.fixture(params=["odd_data", "medium_data"])
+@pytest.fixture(params=["odd_data", "medium_data", "empty_data"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -37,7 +37,7 @@ def assert_heavy_values(found, values):
 def test_cardinalities(spark, data_dir, columns):
     estimates = profiles.approx_column_cardinality(spark, data_dir).collect()
     seasons = set(columns["season"])
-    assert len(estimates) == len(columns) * (len(seasons) + 1)
+    assert len(estimates) == len(columns) * (len(seasons) + 1 if seasons else 0)
     for row in estimates:
         cells = zip(columns[row.column_name], columns["season"], strict=True)
         scope = seasons if row.all_seasons else {row.season}

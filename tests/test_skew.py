@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from scorebook.operators import running
 from scorebook.operators.components import connected_components
 from scorebook.operators.joins import HotKeys, lookup, tally
-from scorebook.session import ROWS_PER_TASK
-from scorebook.sources import scratch
+from scorebook.runtime import scratch
+from scorebook.runtime.session import ROWS_PER_TASK
 from tests.compare import assert_rows, executed_plan, rows_of
 
 ROWS = 6000

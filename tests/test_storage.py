@@ -4,9 +4,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from scorebook.operators.merge import upsert
+from scorebook.runtime import filesystem, scratch
 from scorebook.schemas import TableSpec
-from scorebook.sources import filesystem, scratch
 from scorebook.sources.stored import StoredTable
 from tests.builders import data_files, frame, records
 from tests.compare import assert_rows
@@ -74,7 +73,7 @@ def test_a_failed_load_leaves_the_old_season(spark, table):
 def test_an_upsert_rewrites_only_touched_seasons_and_can_be_repeated(table, changes):
     untouched = data_files(f"{table.path}/season=2010") | data_files(f"{table.path}/season=2011")
     for _ in range(2):
-        upsert(table, changes)
+        table.upsert(changes)
         assert_rows(table.read(), AFTER_CHANGES)
     assert untouched <= data_files(table.path)
     assert not data_files(f"{table.path}/_staging")
@@ -89,8 +88,8 @@ def test_an_upsert_that_stops_after_old_files_are_gone_loses_nothing(
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(StoredTable, "_publish", stop_halfway)
-        upsert(table, changes)
-    upsert(table, changes)
+        table.upsert(changes)
+    table.upsert(changes)
     assert_rows(table.read(), AFTER_CHANGES)
 
     # The recovered rows must not be published a second time over a later load.
