@@ -13,6 +13,8 @@ from scorebook.streaming import ingest, live_reports
 from scorebook.streaming.feeds import replay
 from scorebook.streaming.live_table import LiveTable
 
+_BALLS_PER_MATCH = 240
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate delivery lines as they land, appending each to the stored table exactly once."""
@@ -45,6 +47,7 @@ def stream_venue_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(live_reports.venue_scores, lake),
         league.deliveries.select("season", "match_id", "runs_scored"),
         league.matches.select("season_year", "match_id", "venue_name"),
+        rows_per_key=_BALLS_PER_MATCH,
     )
     report = LiveTable.of(lake, live_reports.VENUE_SCORES).read()
     return report.select("season_year", "venue_name", "average_score", "highest_score")
@@ -62,5 +65,5 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.open(spark)
     watched = [*DELIVERY_KEY, "match_date", "runs_scored", "bowler_wicket", "team_batting"]
     deliveries = read_deliveries(spark, data_dir).select(*watched)
-    replay(partial(live_reports.quality_monitor, lake), deliveries)
+    replay(partial(live_reports.quality_monitor, lake), deliveries, rows_per_key=_BALLS_PER_MATCH)
     return LiveTable.of(lake, live_reports.QUALITY_WINDOWS).read()

@@ -43,6 +43,11 @@ def build_session(
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is still broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))

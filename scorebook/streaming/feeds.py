@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from scorebook.runtime import filesystem, scratch
-from scorebook.runtime.session import SHUFFLE_PARTITIONS, map_concurrently, partitions_for
+from scorebook.runtime.session import SHUFFLE_PARTITIONS, is_local, map_concurrently, partitions_for
 
 BATCH_BYTES = 16 * 2**30
 
@@ -24,6 +24,17 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+
+# On a local disk, Hadoop starts helper processes for every file it makes or renames. These settings
+# avoid most of them; the local file system keeps checksums of its own.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _STARTING = threading.Lock()
 
 
@@ -42,9 +53,10 @@ def start(
 
     A stream's first start fixes the number of its state ``partitions`` for good.
     """
+    defaults = _STATE_DEFAULTS | (_LOCAL_DEFAULTS if is_local(spark) else {})
     with _STARTING:
-        before = {key: spark.conf.get(key, None) for key in (*_STATE_DEFAULTS, SHUFFLE_PARTITIONS)}
-        settings = {key: before[key] or default for key, default in _STATE_DEFAULTS.items()}
+        before = {key: spark.conf.get(key, None) for key in (*defaults, SHUFFLE_PARTITIONS)}
+        settings = {key: before[key] or default for key, default in defaults.items()}
         if partitions:
             settings[SHUFFLE_PARTITIONS] = str(partitions)
         try:
@@ -69,12 +81,16 @@ def catch_up(
 
 
 def replay(
-    job: Callable[..., Sequence[DataStreamWriter]], *tables: DataFrame, instalments: int = 3
+    job: Callable[..., Sequence[DataStreamWriter]],
+    *tables: DataFrame,
+    instalments: int = 3,
+    rows_per_key: int = 1,
 ) -> None:
     """Run a streaming job over stored tables, which reach it as one stream each.
 
     All rows arrive, dealt out in turn over ``instalments``. So a match's rows come out of order
     and apart from their partners and copies, and the job stops and resumes between instalments.
+    ``rows_per_key`` says roughly how many rows share one key of the job's state, to size it by.
     """
     spark = tables[0].sparkSession
     instalment = (F.monotonically_increasing_id() % instalments).alias("instalment")
@@ -88,7 +104,8 @@ def replay(
             filesystem.make_folder(spark, f"{feed}/arrived")
             return dealt.get["rows"]
 
-        partitions = partitions_for(spark, sum(map_concurrently(spark, deal, feeds)))
+        row_count = sum(map_concurrently(spark, deal, feeds))
+        partitions = partitions_for(spark, row_count // rows_per_key)
         writers = job(*(watch(spark, f"{feed}/arrived", feeds[feed].schema) for feed in feeds))
         for number in range(instalments):
             for feed in feeds:
