@@ -6,6 +6,8 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from scorebook.operators.quality import table_sizes
 from scorebook.plans import extracts, inspection, season
 from scorebook.queries.catalog import all_queries
@@ -77,7 +79,7 @@ def audit(options: argparse.Namespace) -> None:
 
 def query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = all_queries()[options.name](build_session(options.master), options.data)
+    result = all_queries()[options.name](_session(options), options.data)
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -90,13 +92,20 @@ def queries(options: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.master, dict(options.conf))
+
+
 def _lake(options: argparse.Namespace) -> Lake:
-    return Lake(build_session(options.master), options.root, options.format)
+    return Lake(_session(options), options.root, options.format)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scorebook", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, if spark-submit does not give one")
+    parser.add_argument(
+        "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command) -> argparse.ArgumentParser:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.text import as_column
 
+# The shape of a twenty-over innings.
 BALLS_PER_OVER = 6
 OVERS_PER_INNINGS = 20
 WICKETS_PER_INNINGS = 10

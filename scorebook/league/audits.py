@@ -11,8 +11,9 @@ from scorebook.functions.text import all_present, is_null_like, strip_replacemen
 from scorebook.league.cleaning import DATE_COLUMNS, real_appearances
 from scorebook.league.reports import APPEARANCE, MATCH, SEASON, striker_totals
 from scorebook.operators.frames import stack_named, sums
-from scorebook.operators.joins import tally
+from scorebook.operators.joins import lookup, tally
 from scorebook.operators.quality import Link, link_audit
+from scorebook.runtime import scratch
 from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY, PLAYER_MATCH
 from scorebook.tables import League
 
@@ -157,8 +158,7 @@ def appearance_conflicts(league: League) -> DataFrame:
     listed = league.players.selectExpr(*details, "0 AS appearances", "1 AS listings")
     stated = real_appearances(league.appearances).selectExpr(*details, "1", "0")
     value = strip_replacement_characters("text").alias("appearance_value")
-    known_players = tally(league.players, ["player_id"], F.count("*"))
-    return (
+    unlisted = scratch.checkpoint(
         listed.union(stated)
         # Nearly all of a player's appearances agree, so they collapse before being unpivoted.
         .groupBy(*details)
@@ -167,9 +167,9 @@ def appearance_conflicts(league: League) -> DataFrame:
         .groupBy("player_id", "attribute", value)
         .agg(*sums("appearances", "listings"))
         .where("listings = 0")
-        .join(known_players, "player_id")
-        .select("player_id", "attribute", "appearance_value", "appearances")
+        .drop("listings")
     )
+    return lookup(unlisted, league.players.select("player_id").distinct(), how="left_semi")
 
 
 def incomplete_overs(deliveries: DataFrame) -> DataFrame:

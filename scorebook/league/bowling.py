@@ -16,7 +16,7 @@ from scorebook.functions.scoring import (
 from scorebook.functions.text import all_present
 from scorebook.league.dimensions import player_styles
 from scorebook.operators.frames import sums
-from scorebook.operators.joins import tally
+from scorebook.operators.joins import with_group_totals
 from scorebook.runtime import scratch
 from scorebook.tables import League
 
@@ -39,17 +39,14 @@ def bowling_scorecards(deliveries: DataFrame) -> DataFrame:
 
 def bowling_by_phase(deliveries: DataFrame) -> DataFrame:
     """Each bowler's figures in each phase of a season, beside the economy of all bowlers there."""
-    season_phase = ["season", "phase"]
     figures = scratch.checkpoint(
         deliveries.where(all_present("season", "bowler", "over_id"))
         .groupBy("season", phase().alias("phase"), "bowler")
         .agg(*_figures())
     )
     overall = runs_per_over(F.sum("runs_conceded"), F.sum("legal_balls")).alias("phase_economy")
-    # A window would gather a season's bowlers in three tasks; a join with the totals does not.
-    return figures.withColumn("economy", runs_per_over("runs_conceded", "legal_balls")).join(
-        tally(figures, season_phase, overall), season_phase
-    )
+    figures = figures.withColumn("economy", runs_per_over("runs_conceded", "legal_balls"))
+    return with_group_totals(figures, ["season", "phase"], overall)
 
 
 def toughest_bowlers(deliveries: DataFrame, top: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from scorebook.functions.text import all_present, fold, nullify
 from scorebook.league.cleaning import real_appearances
 from scorebook.league.dimensions import match_details
 from scorebook.operators.components import connected_components
-from scorebook.operators.joins import tally
+from scorebook.operators.joins import lookup
 from scorebook.operators.running import number_runs, with_neighbour
 from scorebook.runtime import scratch
 from scorebook.tables import League
@@ -58,17 +58,18 @@ def identity_clusters(league: League) -> DataFrame:
         .toDF("player_id", *identity),
         "identities",
     )
-    shared = tally(
-        claims, identity, F.min("player_id").alias("lowest"), F.max("player_id").alias("highest")
-    ).where("lowest < highest")
-    links = claims.join(shared, identity).select("player_id", "lowest")
+    shared = (
+        claims.groupBy(*identity)
+        .agg(F.min("player_id").alias("lowest"), F.max("player_id").alias("highest"))
+        .where("lowest < highest")
+    )
+    links = lookup(claims, shared, how="inner").select("player_id", "lowest")
     aliases = connected_components(links).toDF("player_id", "person_id")
-    sizes = tally(aliases, ["person_id"], F.expr("count(*) + 1 AS id_count"))
-    return (
+    people = (
         claims.select("player_id")
         .distinct()
         .join(aliases, "player_id", "left")
         .withColumn("person_id", F.coalesce("person_id", "player_id"))
-        .join(sizes, "person_id", "left")
-        .selectExpr("player_id", "person_id", "coalesce(id_count, 1) AS id_count")
     )
+    sizes = aliases.groupBy("person_id").agg(F.expr("count(*) + 1 AS id_count"))
+    return lookup(people, sizes).fillna(1, ["id_count"])

@@ -18,9 +18,11 @@ from scorebook.functions.scoring import POWERPLAY_OVERS
 from scorebook.league.cleaning import real_appearances
 from scorebook.operators.frames import sums
 from scorebook.operators.joins import weighted_join
-from scorebook.schemas import TableSpec
+from scorebook.schemas import BALL_BY_BALL, MATCH_INFO, PLAYER, PLAYER_MATCH, TableSpec
 from scorebook.tables import League
 
+REPORT_INPUTS = (PLAYER, MATCH_INFO, PLAYER_MATCH, BALL_BY_BALL)
+
 SEASON = "season_year"
 MATCH = [SEASON, "match_id"]
 APPEARANCE = [*MATCH, "player_id"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.league.dimensions import match_details
-from scorebook.operators.joins import tally
+from scorebook.operators.joins import with_group_totals
 from scorebook.operators.running import number_rows
 
 
@@ -19,9 +19,9 @@ def pick_matches(matches: DataFrame, one_in: int = 10, seed: int = 0) -> DataFra
     seasons = match_details(matches.where("match_id IS NOT NULL")).select("season_year", "match_id")
     lot = F.xxhash64("match_id", F.lit(seed))
     drawn = number_rows(seasons, ["season_year"], [lot, "match_id"], "pick_no")
-    quotas = tally(drawn, ["season_year"], F.expr(f"(count(*) + {one_in - 1}) div {one_in}"))
+    quota = F.expr(f"(count(*) + {one_in - 1}) div {one_in} AS quota")
     return (
-        drawn.join(quotas.toDF("season", "quota"), F.expr("season_year <=> season"))
+        with_group_totals(drawn, ["season_year"], quota)
         .where("pick_no <= quota")
         .select("season_year", "pick_no", "match_id")
     )

@@ -6,13 +6,13 @@ import functools
 import operator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import bat_runs, is_boundary, is_dot_ball
 from scorebook.league.audits import delivery_violations
 from scorebook.league.results import innings_total
-from scorebook.operators.joins import tally
+from scorebook.operators.joins import tally, with_group_totals
 from scorebook.operators.running import number_rows
 from scorebook.runtime import scratch
 from scorebook.tables import League
@@ -35,7 +35,7 @@ def unusual_matches(league: League) -> DataFrame:
     other counts lead one to expect.
     """
     matches = scratch.checkpoint(_with_results(_match_counts(league.deliveries), league.matches))
-    deviations = matches.join(_season_norms(matches), F.expr("season <=> norm_season")).selectExpr(
+    deviations = with_group_totals(matches, ["season"], *_norms()).selectExpr(
         *matches.columns, *(f"{_deviation_sql(name)} AS {name}_z" for name in _COUNTS)
     )
     precision = _precision(deviations)
@@ -99,14 +99,14 @@ def _with_results(counts: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _season_norms(matches: DataFrame) -> DataFrame:
+def _norms() -> list[Column]:
     """Each count's rate per delivery, and the variance per delivery of matches around that rate."""
     measures = []
     for name in _COUNTS:
         rate = f"sum({name}) / sum(deliveries)"
         variance = f"avg(pow({name}, 2) / deliveries) - {rate} * avg({name})"
         measures += [F.expr(f"{rate} AS {name}_rate"), F.expr(f"{variance} AS {name}_variance")]
-    return tally(matches, ["season"], *measures).withColumnRenamed("season", "norm_season")
+    return measures
 
 
 def _deviation_sql(name: str) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import tally
+from scorebook.operators.joins import lookup, tally
 from scorebook.runtime import scratch
 
 
@@ -37,9 +37,7 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every child on its parent's lowest parent."""
     grandparents = _lowest_parents(edges).toDF("parent", "lowest")
-    return edges.join(grandparents, "parent", "left").selectExpr(
-        "child", "coalesce(lowest, parent) AS parent"
-    )
+    return lookup(edges, grandparents).selectExpr("child", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def weighted_join(
 
 
 def lookup(rows: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``rows`` to flat ``tables``, each on the columns it shares with ``rows``.
+    """Join ``rows`` to ``tables``, each on the columns it shares with ``rows``.
 
     A table must have one row per key. ``how`` is left, inner, left_semi or left_anti. The result
     has the columns of ``rows`` and then those that the tables add.
@@ -81,6 +81,15 @@ def lookup(rows: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
     return joined.selectExpr(*(quoted(name) for name in in_order if name in joined.columns))
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Give each row its group's aggregates, as a window would, but without gathering the group.
+
+    Null is a key like any other. ``rows`` are read more than once, so checkpoint costly ones.
+    """
+    keyed = rows.withColumn("_group", F.struct(*keys))
+    return lookup(keyed, keyed.groupBy("_group").agg(*measures)).drop("_group")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The join keys with too many rows for one task, by hash, and how many ways to split them."""
@@ -156,12 +165,13 @@ def _measure(tables: Sequence[DataFrame]) -> list[int]:
     """Each table's size as uncompressed rows, from a single query."""
 
     def size(number: int, table: DataFrame) -> DataFrame:
-        table = by_position(table)
-        widths = [
-            f"16L + coalesce(octet_length({name}), 0)" if kind in ("string", "binary") else "16L"
-            for name, kind in table.dtypes
-        ]
-        return table.selectExpr(f"{number} AS number", f"sum({' + '.join(widths)}) AS bytes")
+        width = " + ".join(_cell_bytes_sql(name, kind) for name, kind in by_position(table).dtypes)
+        return by_position(table).selectExpr(f"{number} AS number", f"sum({width}) AS bytes")
 
     sizes = dict(union_all(size(number, table) for number, table in enumerate(tables)).collect())
     return [sizes[number] or 0 for number in range(len(tables))]
+
+
+def _cell_bytes_sql(name: str, sql_type: str) -> str:
+    has_no_fixed_width = sql_type in ("string", "binary") or "<" in sql_type
+    return f"16L + nvl(octet_length(string({name})), 0)" if has_no_fixed_width else "16L"

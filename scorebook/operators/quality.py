@@ -12,6 +12,7 @@ from scorebook.functions.text import NULL_TOKENS, is_null_like, starts_with_repl
 from scorebook.operators.cells import COLUMN
 from scorebook.operators.frames import Tables, by_position, literal_array, quoted, stack_named
 
+# The two verdicts of a duplicate check.
 DUPLICATES_FOUND = "Duplicates Found"
 NO_DUPLICATES_FOUND = "No Duplicates Found"
 

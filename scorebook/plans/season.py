@@ -93,7 +93,9 @@ def curate_season(lake: Lake, season: int | str, source: League | None = None) -
     map_concurrently(lake.spark, store, LEAGUE_TABLES)
 
 
-def curate_history(lake: Lake, source: League | None = None) -> list[int]:
+def curate_history(
+    lake: Lake, source: League | None = None, specs: Sequence[TableSpec] = LEAGUE_TABLES
+) -> list[int]:
     """Curate every season in one pass over each table, and return the seasons found."""
     source = source or lake.raw()
 
@@ -104,9 +106,9 @@ def curate_history(lake: Lake, source: League | None = None) -> list[int]:
             return set()
         return table.replace_seasons(rows.where(all_present(spec.season_column)))
 
-    written = map_concurrently(lake.spark, store, LEAGUE_TABLES)
+    written = map_concurrently(lake.spark, store, specs)
     seasons = set().union(*written)
-    for spec, present in zip(LEAGUE_TABLES, written, strict=True):
+    for spec, present in zip(specs, written, strict=True):
         if spec.season_column:
             lake.table(PROCESSED, spec).clear_seasons(seasons - present)
     return sorted(seasons)

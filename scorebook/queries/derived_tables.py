@@ -38,7 +38,7 @@ def refresh_after_corrections(
 
 def delivery_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every delivery once, by season, with its match and player details."""
-    fact = dimensions.delivery_fact(read_league(spark, data_dir))
+    fact = dimensions.delivery_fact(read_league(spark, data_dir, spread=True))
     return Lake.open(spark, root).store(PROCESSED, "delivery_fact", fact, "season")
 
 

@@ -34,12 +34,13 @@ def profile_tables(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def profile_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a full profile of each table: overview, columns, warnings, samples and duplicates."""
-    return store_profile_report(Lake.open(spark, root), read_league(spark, data_dir).named())
+    tables = read_league(spark, data_dir, spread=True).named()
+    return store_profile_report(Lake.open(spark, root), tables)
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, missing cells and duplicate rows of each table."""
-    return profiling.table_overview(read_league(spark, data_dir).named())
+    return profiling.table_overview(read_league(spark, data_dir, spread=True).named())
 
 
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table holds any whole row more than once."""
-    return quality.duplicate_check(read_league(spark, data_dir).named())
+    return quality.duplicate_check(read_league(spark, data_dir, spread=True).named())
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import bat_runs
+from scorebook.league.reports import REPORT_INPUTS
 from scorebook.operators.profiling import column_digest
 from scorebook.plans import season as jobs
 from scorebook.schemas import BALL_BY_BALL
@@ -47,7 +48,7 @@ def publish_season_reports(
     """Publish one season's five reports from a processed zone that holds every season."""
     season = parse_season(season)
     lake = Lake.open(spark, root)
-    jobs.curate_history(lake, read_league(spark, data_dir, spread=True))
+    jobs.curate_history(lake, read_league(spark, data_dir, spread=True), REPORT_INPUTS)
     jobs.publish_reports(lake, [season])
     return jobs.stacked_reports(lake, [season])
 

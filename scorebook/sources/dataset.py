@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.runtime import filesystem
@@ -27,7 +29,7 @@ def read_table(
     split is then dealt out over the cores. Larger tables are never shuffled for this.
     """
     rows = spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec))
-    return _spread_if_small(rows, spec.key[0]) if spread else rows
+    return _spread_if_small(rows, spec.key) if spread else rows
 
 
 def read_league(spark: SparkSession, data_dir: str, *, spread: bool = False) -> League:
@@ -46,7 +48,7 @@ def read_lines(spark: SparkSession, data_dir: str, *, spread: bool = False) -> D
     return read_table(spark, data_dir, CSV_LINES, spread=spread)
 
 
-def _spread_if_small(rows: DataFrame, column: str) -> DataFrame:
+def _spread_if_small(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles()
@@ -55,4 +57,4 @@ def _spread_if_small(rows: DataFrame, column: str) -> DataFrame:
     size = sum(filesystem.size_in_bytes(spark, file) for file in files)
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
     splits = len(files) + size // _SMALLEST_SPLIT_BYTES
-    return rows.repartition(tasks, column) if tasks > 2 * splits else rows
+    return rows.repartition(tasks, *key) if tasks > 2 * splits else rows

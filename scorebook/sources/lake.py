@@ -12,6 +12,7 @@ from scorebook.sources import csv_files
 from scorebook.sources.stored import Seasons, StoredTable
 from scorebook.tables import League
 
+# The zones. Data moves through the first three; the others hold by-products.
 RAW = "raw"
 PROCESSED = "processed"
 PRESENTATION = "presentation"

@@ -14,8 +14,10 @@ DESCRIBE_EMPTY_TABLES = {"profile_report", "approx_frequent_values"}
 
 # These choose between a broadcast and salting, or cut their groups into blocks.
 SIZE_DEPENDENT = [
+    "appearance_conflicts",
     "backfill_seasons",
     "batting_form",
+    "bowling_by_phase",
     "csv_string_scan",
     "delivery_fact",
     "merge_corrections",
