@@ -12,7 +12,7 @@ from scorebook.functions.csv_cells import is_blank, strip_byte_order_mark
 from scorebook.operators.csv_lines import is_data_line, of_kind
 from scorebook.operators.joins import lookup
 from scorebook.runtime import scratch
-from scorebook.runtime.session import map_concurrently, rows_per_task
+from scorebook.runtime.session import map_concurrently
 from scorebook.schemas import CSV_LINES, LEAGUE_TABLES, TableSpec
 from scorebook.sources.lake import RAW, Lake
 
@@ -46,29 +46,26 @@ def land_headerless(lines: DataFrame, spec: TableSpec) -> str:
 
 
 def land_with_own_headers(lines: DataFrame, spec: TableSpec) -> str:
-    """Unpack one kind into a new folder of CSV files, each under its own header.
+    """Unpack one kind into a new folder of CSV files, with every line under its own header.
 
-    A file too long for one task is cut into pieces that repeat the header. A missing or blank
-    header is written as one empty name, lest a reader take the first data line for it.
+    Lines of one input partition that share a header share a file. So a huge archived file is split,
+    and many tiny ones are packed together. A missing or blank header is written as one empty name,
+    lest a reader take the first data line for it.
     """
     path = scratch.new_folder(lines.sparkSession, _LANDING)
-    piece = F.expr(f"line_no div {rows_per_task(lines.sparkSession)}").alias("piece")
-    data = of_kind(lines, spec).where(is_data_line())
-    data = data.select("file_id", piece, "line_no", _written_line())
-    has_names = ~is_blank(strip_byte_order_mark("line_text"))
-    headers = lines.where("line_no = 1").where(has_names).select("file_id", "line_text")
-    piece_headers = (
-        data.select("file_id", "piece")
-        .distinct()
-        .join(headers, "file_id", "left")
-        .withColumns({"line_no": F.lit(1), "line_text": F.coalesce("line_text", F.lit('""'))})
+    headers = (
+        lines.where("line_no = 1")
+        .where(~is_blank(strip_byte_order_mark("line_text")))
+        .selectExpr("file_id", "line_text AS header")
     )
+    place = F.row_number().over(Window.partitionBy("file").orderBy("file_id", "line_no"))
     (
-        data.unionByName(piece_headers)
-        .select(F.concat_ws("-", "file_id", "piece").alias("file"), "line_no", "line_text")
-        .repartition("file")
-        .sortWithinPartitions("file", "line_no")
-        .drop("line_no")
+        lookup(of_kind(lines, spec).where(is_data_line()), headers)
+        .fillna({"header": '""'})
+        .withColumn("file", F.concat_ws("-", F.sha2("header", 256), F.spark_partition_id()))
+        .withColumn("place", place)
+        .sortWithinPartitions("file", "place")
+        .select("file", _written_line(F.col("header"), F.col("place") == 1))
         .write.save(path, "text", partitionBy="file", maxRecordsPerFile=0)
     )
     return path
@@ -108,11 +105,15 @@ def _write_text(lines: DataFrame, path: str, first_line: str) -> None:
     """Write ``line_text`` as one file per task, each starting with ``first_line``."""
     # The low 33 bits of the increasing id count the rows of a partition.
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
-    text = F.concat(F.when(opens_file, first_line + "\n").otherwise(""), _written_line())
+    text = _written_line(F.lit(first_line), opens_file)
     lines.select(text).write.save(path, "text", maxRecordsPerFile=0)
 
 
-def _written_line() -> Column:
-    """``line_text``, plus an empty cell if readers would skip it, as they do a line of tabs."""
-    looks_blank = F.expr("trim(line_text) != ''") & is_blank("line_text")
-    return F.concat("line_text", F.when(looks_blank, ",").otherwise("")).alias("line_text")
+def _written_line(first_line: Column, opens_file: Column) -> Column:
+    """``line_text``, with ``first_line`` before it if it opens a file.
+
+    A line that readers would skip although it is not all spaces gets an empty cell added.
+    """
+    before = F.when(opens_file, F.concat(first_line, F.lit("\n")))
+    after = F.when(F.expr("trim(line_text) != ''") & is_blank("line_text"), ",")
+    return F.concat_ws("", before, "line_text", after).alias("line_text")
