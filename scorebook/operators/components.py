@@ -23,11 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         .where("one != other")
         .selectExpr("greatest(one, other) AS child", "least(one, other) AS parent")
     )
-    while True:
-        edges = scratch.written_table(edges.distinct(), "edges")
-        if _are_stars(edges):
-            return edges.toDF("node", "component")
-        edges = _small_star(_large_star(edges))
+    with scratch.workspace(links.sparkSession, "components") as space:
+        while True:
+            edges = space.table(edges.distinct(), "edges")
+            if _are_stars(edges):
+                return scratch.written_table(edges.toDF("node", "component"), "components")
+            edges = _small_star(_large_star(edges))
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:

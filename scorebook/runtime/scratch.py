@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +45,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def written_table(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: later plans can prune it and know its real size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """A folder for the tables that a job needs only while it runs."""
+
+    folder: str
+
+    def table(self, rows: DataFrame, label: str) -> DataFrame:
+        return _written(rows, filesystem.unique_path(self.folder, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
+    """A new workspace, removed after the block. A result that outlives it must not read from it."""
+    with filesystem.owned_folder(spark, shared_folder(spark), label) as folder:
+        yield Workspace(folder)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
