@@ -21,7 +21,7 @@ def merge_corrections(spark: SparkSession, data_dir: str, root: str | None = Non
     """Store the deliveries by season and merge the scorers' corrections into them."""
     lake = Lake.open(spark, root)
     table = lake.table(PROCESSED, AMENDED_DELIVERIES)
-    table.replace(read_deliveries(spark, data_dir, spread=True))
+    table.replace(read_deliveries(spark, data_dir))
     amendments.merge_corrections(lake, table, read_corrections(spark, data_dir))
     return table.read()
 
@@ -38,7 +38,7 @@ def refresh_after_corrections(
 
 def delivery_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every delivery once, by season, with its match and player details."""
-    fact = dimensions.delivery_fact(read_league(spark, data_dir, spread=True))
+    fact = dimensions.delivery_fact(read_league(spark, data_dir))
     return Lake.open(spark, root).store(PROCESSED, "delivery_fact", fact, "season")
 
 

@@ -28,19 +28,19 @@ DETERMINANTS = ("match_id", "player_id", "player_name", "player_team")
 
 def profile_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Profile every column of the five tables, and store the profiles in a section per table."""
-    tables = read_league(spark, data_dir, spread=True).named()
+    tables = read_league(spark, data_dir).named()
     return store_profiles(Lake.open(spark, root), tables)
 
 
 def profile_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a full profile of each table: overview, columns, warnings, samples and duplicates."""
-    tables = read_league(spark, data_dir, spread=True).named()
+    tables = read_league(spark, data_dir).named()
     return store_profile_report(Lake.open(spark, root), tables)
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, missing cells and duplicate rows of each table."""
-    return profiling.table_overview(read_league(spark, data_dir, spread=True).named())
+    return profiling.table_overview(read_league(spark, data_dir).named())
 
 
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table holds any whole row more than once."""
-    return quality.duplicate_check(read_league(spark, data_dir, spread=True).named())
+    return quality.duplicate_check(read_league(spark, data_dir).named())
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def approx_column_cardinality(
 
     Sketches that ``root`` already holds for other seasons count towards the overall figure too.
     """
-    deliveries = read_deliveries(spark, data_dir, spread=True)
+    deliveries = read_deliveries(spark, data_dir)
     summaries = sketches.cardinality_summaries(deliveries, "season")
     spec = TableSpec.like("cardinality_sketches", summaries, "season")
     table = Lake.open(spark, root).table(QUALITY, spec)
@@ -122,8 +122,8 @@ def approx_column_cardinality(
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in over 2% of the rows of each delivery column, hot join keys among them."""
-    return sketches.heavy_values(read_deliveries(spark, data_dir, spread=True))
+    return sketches.heavy_values(read_deliveries(spark, data_dir))
 
 
 def _cell_counts(spark: SparkSession, data_dir: str, *specs: TableSpec) -> DataFrame:
-    return cells.cell_counts(read_league(spark, data_dir, spread=True).named(*specs))
+    return cells.cell_counts(read_league(spark, data_dir).named(*specs))

@@ -40,7 +40,7 @@ def raw_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def csv_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the sound lines as typed tables, and list the damaged ones with a reason."""
-    lines = read_lines(spark, data_dir, spread=True)
+    lines = read_lines(spark, data_dir)
     return validate_lines(Lake.open(spark, root), lines).quarantine
 
 
@@ -51,4 +51,4 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cells that a typed read turns into null, under narrow and under wide types."""
-    return csv_audits.cast_loss_audit(read_lines(spark, data_dir, spread=True))
+    return csv_audits.cast_loss_audit(read_lines(spark, data_dir))

@@ -48,7 +48,7 @@ def publish_season_reports(
     """Publish one season's five reports from a processed zone that holds every season."""
     season = parse_season(season)
     lake = Lake.open(spark, root)
-    jobs.curate_history(lake, read_league(spark, data_dir, spread=True), REPORT_INPUTS)
+    jobs.curate_history(lake, read_league(spark, data_dir), REPORT_INPUTS)
     jobs.publish_reports(lake, [season])
     return jobs.stacked_reports(lake, [season])
 
@@ -56,7 +56,7 @@ def publish_season_reports(
 def backfill_seasons(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Curate every season found in the data and publish its five reports, all in one run."""
     lake = Lake.open(spark, root)
-    seasons = jobs.backfill(lake, read_league(spark, data_dir, spread=True))
+    seasons = jobs.backfill(lake, read_league(spark, data_dir))
     return jobs.stacked_reports(lake, seasons)
 
 
@@ -70,7 +70,7 @@ def resume_season_run(
             raise RunStopped(output)
 
     lake = Lake.open(spark, root)
-    source = read_league(spark, data_dir, spread=True)
+    source = read_league(spark, data_dir)
     with suppress(RunStopped):
         jobs.run_season(lake, season, source=source, before_step=stop_at_reporting)
     return jobs.run_summary(jobs.run_season(Lake(spark, lake.root), season, resume=True))
@@ -83,7 +83,7 @@ def reload_season(
     first = parse_season(season)
     second, last = first + 1, first + 2
     lake = Lake.open(spark, root)
-    source = read_league(spark, data_dir, spread=True)
+    source = read_league(spark, data_dir)
     for loaded in (first, second, last, first):
         jobs.store_curated(lake, source, BALL_BY_BALL, loaded)
     withdrawn = source.with_table(BALL_BY_BALL, source.deliveries.where(F.lit(False)))

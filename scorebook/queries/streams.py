@@ -19,7 +19,7 @@ _BALLS_PER_MATCH = 240
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate delivery lines as they land, appending each to the stored table exactly once."""
     lake = Lake.open(spark)
-    replay(partial(ingest.ingest_delivery_lines, lake), read_lines(spark, data_dir, spread=True))
+    replay(partial(ingest.ingest_delivery_lines, lake), read_lines(spark, data_dir))
     return lake.table(LIVE, BALL_BY_BALL).read()
 
 
@@ -56,7 +56,7 @@ def stream_venue_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live score for every innings from a feed that sends some rows twice."""
     lake = Lake.open(spark)
-    replay(partial(live_reports.scoreboard, lake), read_deliveries(spark, data_dir, spread=True))
+    replay(partial(live_reports.scoreboard, lake), read_deliveries(spark, data_dir))
     return LiveTable.of(lake, live_reports.SCOREBOARD).read()
 
 

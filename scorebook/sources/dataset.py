@@ -2,59 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.runtime import filesystem
 from scorebook.schemas import BALL_BY_BALL, BALL_CORRECTIONS, CSV_LINES, TableSpec
 from scorebook.tables import League
 
-# Spark does not cut files into splits smaller than the first of these. The second is the least
-# compressed Parquet that still makes a task worth starting.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_SMALLEST_TASK_BYTES = 256 * 1024
-
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir}/{spec.name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, spec: TableSpec, *, spread: bool = False
-) -> DataFrame:
-    """Read one table by its declared schema.
-
-    Ask for ``spread`` ahead of heavy work on every row: a table too small to give each core a
-    split is then dealt out over the cores. Larger tables are never shuffled for this.
-    """
-    rows = spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec))
-    return _spread_if_small(rows, spec.key) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Read one table by its declared schema."""
+    return spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec))
 
 
-def read_league(spark: SparkSession, data_dir: str, *, spread: bool = False) -> League:
-    return League(lambda spec: read_table(spark, data_dir, spec, spread=spread))
+def read_league(spark: SparkSession, data_dir: str) -> League:
+    return League(lambda spec: read_table(spark, data_dir, spec))
 
 
-def read_deliveries(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, BALL_BY_BALL, spread=spread)
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, BALL_BY_BALL)
 
 
 def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, BALL_CORRECTIONS)
 
 
-def read_lines(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, CSV_LINES, spread=spread)
-
-
-def _spread_if_small(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
-        return rows
-    size = sum(filesystem.size_in_bytes(spark, file) for file in files)
-    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    splits = len(files) + size // _SMALLEST_SPLIT_BYTES
-    return rows.repartition(tasks, *key) if tasks > 2 * splits else rows
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CSV_LINES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.operators import running
 from scorebook.operators.components import connected_components
 from scorebook.operators.joins import HotKeys, lookup, tally
-from scorebook.runtime import scratch
+from scorebook.runtime import filesystem, scratch
 from scorebook.runtime.session import ROWS_PER_TASK
 from tests.compare import assert_rows, executed_plan, rows_of
 
@@ -101,12 +101,13 @@ def test_components_of_long_chains_and_large_stars_take_few_passes(spark, monkey
     links = [*zip(chain, chain[1:]), *star, *star, (9000, 9000), (9001, None)]
     passes = []
 
-    def counting(rows, label, write=scratch.written_table):
-        passes.append(label)
-        return write(rows, label)
+    def counting(space, rows, label, write=scratch.Workspace.table):
+        passes.append(space.folder)
+        return write(space, rows, label)
 
-    monkeypatch.setattr(scratch, "written_table", counting)
+    monkeypatch.setattr(scratch.Workspace, "table", counting)
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
     expected = [(node, 0) for node in range(1, 1000)]
     assert_rows(found, expected + [(node, 2000) for node in [*range(2001, 4000), 5000]])
-    assert len(passes) <= 12
+    assert 1 < len(passes) <= 12
+    assert not filesystem.exists(spark, passes[0])
