@@ -22,13 +22,17 @@ from scorebook.operators.frames import Tables, by_position, stack_named, union_a
 # Beyond this a double holds no hundredths, so an exact mean would gain nothing.
 _LARGEST_EXACT_MEAN = 1e15
 
+# Exact values are summed as trillions and a rest, so that no number of rows can overflow a sum.
+_TRILLION = f"{10**12}BD"
+
 
 def column_profile(counts: DataFrame, *, labels: bool = False) -> DataFrame:
     """Sizes, gaps, text extremes, numeric sum and mean, length and commonest value per column.
 
-    The sum and mean cover the values that are decimal numerals. The commonest value may be null,
-    and ties go to null and then to the smallest. With ``labels``, the unique and missing shares
-    are text such as 12.5%.
+    The sum and mean cover the values that are decimal numerals. Those up to 1e25 with at most six
+    decimals are always summed exactly; any others are summed apart, as doubles, and added last.
+    The commonest value may be null, and ties go to null and then to the smallest. With ``labels``,
+    the unique and missing shares are text such as 12.5%.
     """
     present = F.col("cell_value").isNotNull()
     by_frequency = F.struct((-F.col("frequency")).alias("rarity"), "cell_value")
@@ -40,19 +44,21 @@ def column_profile(counts: DataFrame, *, labels: bool = False) -> DataFrame:
             F.min("cell_value").alias("min_value"),
             F.max("cell_value").alias("max_value"),
             F.expr("sum(frequency) FILTER (WHERE number IS NOT NULL) AS numerals"),
-            F.expr("sum(number * frequency) AS rough_sum"),
-            F.expr("try_sum(exact_amount) AS exact_sum"),
-            F.expr("count(exact_amount) = count(number) AS is_exact"),
+            F.expr("coalesce(sum(trillions * weight), 0) AS trillions"),
+            F.expr("coalesce(sum(rest * weight), 0) AS rest"),
+            F.expr("sum(if(rest IS NULL, number, 0) * frequency) AS extremes"),
             F.sum(F.when(present, F.length("cell_value") * F.col("frequency"))).alias("length"),
             F.min(by_frequency)["cell_value"].alias("top_value"),
             F.max("frequency").alias("top_frequency"),
         )
     )
-    exact_sum = F.when(F.col("is_exact"), F.col("exact_sum"))
-    total = F.coalesce(exact_sum.cast("double"), "rough_sum")
+    exact_sum = F.expr(f"try_cast(trillions AS decimal(18, 0)) * {_TRILLION} + rest")
+    ordinary = F.coalesce(exact_sum.cast("double"), F.expr("trillions * 1e12 + rest"))
+    total = ordinary + F.col("extremes")
     rough_mean = F.round(total / F.col("numerals"), 2)
     exact_mean = F.when(
-        F.abs(rough_mean) < _LARGEST_EXACT_MEAN, rounded_ratio(exact_sum, "numerals")
+        (F.col("extremes") == 0) & (F.abs(rough_mean) < _LARGEST_EXACT_MEAN),
+        rounded_ratio(exact_sum, "numerals"),
     )
 
     def share(part: str) -> Column:
@@ -174,16 +180,21 @@ def _sizes() -> list[Column]:
 
 
 def _with_numbers(counts: DataFrame) -> DataFrame:
-    """Add each value's ``number`` and, where a decimal can hold it, its ``exact_amount``."""
+    """Add each value's ``number`` and, where a decimal can hold it, its trillions and rest."""
     # Outside this range the cast would be inexact, or very slow for a numeral like 1e-999999999.
     decimal = """CASE WHEN number = 0 THEN 0
                       WHEN abs(number) BETWEEN 1e-6 AND 1e25
                       THEN try_cast(cell_value AS decimal(32, 6)) END"""
-    amount = "if(double(exact) = number, try_multiply(exact, frequency), NULL)"
     return (
         counts.withColumn("number", parse_numeral("cell_value"))
         .withColumn("exact", F.expr(decimal))
-        .withColumn("exact_amount", F.expr(amount))
+        .withColumn("exact", F.expr("if(double(exact) = number, exact, NULL)"))
+        .selectExpr(
+            "*",
+            f"CAST(exact div {_TRILLION} AS decimal(14, 0)) AS trillions",
+            f"CAST(exact % {_TRILLION} AS decimal(18, 6)) AS rest",
+            "CAST(frequency AS decimal(19, 0)) AS weight",
+        )
     )
 
 

@@ -54,6 +54,9 @@ def test_the_hand_worked_null_audit(texts):
         (["1.005"], 1.005, 1.01),
         (["-1.005", "word"], -1.005, -1.01),
         (["9" * 20, "-" + "9" * 20, "1"], 1.0, 0.33),
+        (["1e24", "3", "-1e24"], 3.0, 1.0),
+        (["1e26", "3", "-1e26"], 3.0, 1.0),
+        (["1e24", "3", "-1e24", "1e-9"], 3.000000001, 0.75),
         (["1e-9", "3e-9"], 4e-9, 0.0),
         (["1e-999999999", "0e-999999999"], 0.0, 0.0),
         (["1e300", "1e300"], 2e300, 1e300),
