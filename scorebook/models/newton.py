@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
 
 Derivatives = tuple[float, np.ndarray, np.ndarray]
+Hessian = TypeVar("Hessian")
 
 _MOST_STEPS = 200
 
@@ -18,11 +20,18 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -log_odds))
 
 
-def minimise(derivatives: Callable[[np.ndarray], Derivatives], size: int) -> np.ndarray:
-    """The weights with the least loss. ``derivatives`` gives the loss, gradient and Hessian."""
+def minimise(
+    derivatives: Callable[[np.ndarray], tuple[float, np.ndarray, Hessian]],
+    size: int,
+    solve: Callable[[Hessian, np.ndarray], np.ndarray] = np.linalg.solve,
+) -> np.ndarray:
+    """The weights with the least loss.
+
+    ``derivatives`` gives the loss, the gradient, and the Hessian in the form that ``solve`` takes.
+    """
     weights = np.zeros(size)
     loss, gradient, hessian = derivatives(weights)
-    step = np.linalg.solve(hessian, -gradient)
+    step = solve(hessian, -gradient)
     for _ in range(_MOST_STEPS):
         if np.abs(step).max() < _FINAL_STEP:
             return weights + step
@@ -31,5 +40,5 @@ def minimise(derivatives: Callable[[np.ndarray], Derivatives], size: int) -> np.
             step = step / 2
         else:
             weights, loss = weights + step, new_loss
-            step = np.linalg.solve(hessian, -gradient)
+            step = solve(hessian, -gradient)
     raise ArithmeticError(f"no minimum within {_MOST_STEPS} steps")

@@ -6,102 +6,73 @@ unbeaten team's strength finite and makes the solution unique.
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorebook.league import results
-from scorebook.models.newton import Derivatives, minimise, sigmoid
-from scorebook.operators.frames import sums
-from scorebook.operators.joins import lookup
-from scorebook.operators.linear import SparseMatrix, solve
-from scorebook.runtime import scratch
-from scorebook.runtime.session import rows_per_task
-
-_TEAM = ["season_year", "team_name"]
+from scorebook.models.newton import minimise, sigmoid
+
 _STRENGTHS = "season_year int, team_name string, played bigint, won bigint, strength double"
-_FINAL_STEP = 1e-5
 
 
 def team_strengths(matches: DataFrame) -> DataFrame:
     """Each season's teams with their results and strengths.
 
-    The matches are first reduced to a head-to-head table. If a full table of any season's teams
-    would fit a task, seasons are solved side by side in NumPy; otherwise the fit is distributed.
+    The matches are first reduced to one row per pair of teams that met. Seasons are then solved
+    side by side from those rows, in time and memory that follow their number.
     """
-    decided = matches.where("match_winner IN (team1, team2)")
-    head_to_head = scratch.checkpoint(results.head_to_head(decided))
-    teams = head_to_head.groupBy("season_year").agg(F.count_distinct("team_name").alias("teams"))
-    most_teams = teams.agg(F.max("teams")).first()[0] or 0
-    if most_teams**2 > rows_per_task(matches.sparkSession):
-        return _fit_distributed(head_to_head)
+    head_to_head = results.head_to_head(matches.where("match_winner IN (team1, team2)"))
     return head_to_head.groupBy("season_year").applyInPandas(_fit_season, _STRENGTHS)
 
 
+@dataclass(frozen=True)
+class _Curvature:
+    """A sparse Hessian: its diagonal, and minus ``variance`` for each team and opponent."""
+
+    diagonal: np.ndarray
+    teams: np.ndarray
+    opponents: np.ndarray
+    variance: np.ndarray
+
+    def solve(self, target: np.ndarray) -> np.ndarray:
+        """Conjugate gradients, preconditioned by the diagonal."""
+        solution, residual = np.zeros_like(target), target
+        direction = residual / self.diagonal
+        error = first_error = residual @ direction
+        while error > 1e-20 * first_error:
+            pull = np.bincount(self.teams, self.variance * direction[self.opponents])
+            product = self.diagonal * direction - pull
+            length = error / (direction @ product)
+            solution, residual = solution + length * direction, residual - length * product
+            previous, error = error, residual @ (residual / self.diagonal)
+            direction = residual / self.diagonal + error / previous * direction
+        return solution
+
+
 def _fit_season(head_to_head: pd.DataFrame) -> pd.DataFrame:
-    names = pd.Index(head_to_head["team_name"].unique())
-    wins = np.zeros((len(names), len(names)))
-    teams = names.get_indexer(head_to_head["team_name"])
-    wins[teams, names.get_indexer(head_to_head["opponent"])] = head_to_head["won"]
-    games = wins + wins.T
-
-    def derivatives(ratings: np.ndarray) -> Derivatives:
-        gaps = ratings[:, None] - ratings
+    teams, names = pd.factorize(head_to_head["team_name"])
+    opponents = names.get_indexer(head_to_head["opponent"])
+    played, won = head_to_head["played"].to_numpy(), head_to_head["won"].to_numpy()
+
+    def derivatives(ratings: np.ndarray) -> tuple[float, np.ndarray, _Curvature]:
+        gaps = ratings[teams] - ratings[opponents]
         chance, imagined = sigmoid(gaps), sigmoid(ratings)
-        loss = (wins * np.logaddexp(0, -gaps)).sum()
+        loss = won @ np.logaddexp(0, -gaps)
         loss += (np.logaddexp(0, ratings) + np.logaddexp(0, -ratings)).sum()
-        gradient = (games * chance - wins).sum(axis=1) + 2 * imagined - 1
-        variance = games * chance * (1 - chance)
-        own = variance.sum(axis=1) + 2 * imagined * (1 - imagined)
-        return loss, gradient, np.diag(own) - variance
+        gradient = np.bincount(teams, played * chance - won) + 2 * imagined - 1
+        variance = played * chance * (1 - chance)
+        diagonal = np.bincount(teams, variance) + 2 * imagined * (1 - imagined)
+        return loss, gradient, _Curvature(diagonal, teams, opponents, variance)
 
     return pd.DataFrame(
         {
             "season_year": head_to_head["season_year"].iloc[0],
             "team_name": names,
-            "played": games.sum(axis=1).astype("int64"),
-            "won": wins.sum(axis=1).astype("int64"),
-            "strength": np.exp(minimise(derivatives, len(names))),
+            "played": np.bincount(teams, played).astype("int64"),
+            "won": np.bincount(teams, won).astype("int64"),
+            "strength": np.exp(minimise(derivatives, len(names), _Curvature.solve)),
         }
     )
-
-
-def _fit_distributed(head_to_head: DataFrame) -> DataFrame:
-    """Newton's method on the logarithms of the strengths, with every step solved as tables."""
-    teams = head_to_head.groupBy(*_TEAM).agg(*sums("played", "won"))
-    teams = teams.withColumns({"node": F.struct(*_TEAM), "rating": F.lit(0.0)})
-    longest = math.inf
-    while longest > _FINAL_STEP:
-        step = _newton_step(head_to_head, teams.select(*_TEAM, "rating"))
-        longest = step.agg(F.max(F.abs("value"))).first()[0]
-        # For logistic losses, this much damping always lowers the loss, with no need to check.
-        damping = math.log1p(2 * longest) / (2 * longest) if longest else 1.0
-        rating = F.col("rating") + damping * F.col("value")
-        moved = teams.join(step, "node").withColumn("rating", rating).drop("value")
-        teams = scratch.written_table(moved, "strengths")
-    return teams.selectExpr(*_TEAM, "played", "won", "exp(rating) AS strength")
-
-
-def _newton_step(head_to_head: DataFrame, ratings: DataFrame) -> DataFrame:
-    meetings = scratch.checkpoint(
-        lookup(head_to_head, ratings, ratings.toDF("season_year", "opponent", "opposing"))
-        .withColumn("chance", F.expr("1 / (1 + exp(opposing - rating))"))
-        .selectExpr(
-            "struct(season_year, team_name) AS node",
-            "struct(season_year, opponent AS team_name) AS rival",
-            "played * chance * (1 - chance) AS variance",
-            "won - played * chance AS surplus",
-            "1 / (1 + exp(-rating)) AS imagined",
-        )
-    )
-    equations = meetings.groupBy("node").agg(
-        F.expr("sum(variance) + 2 * max(imagined) * (1 - max(imagined)) AS diagonal"),
-        F.expr("sum(surplus) + 1 - 2 * max(imagined) AS target"),
-    )
-    # The next step makes up for what this one leaves, so three digits are enough.
-    tolerance = equations.selectExpr("max(abs(target)) / 1000").first()[0]
-    with SparseMatrix(meetings.select("node", "rival", "variance"), meetings.count()) as rivalry:
-        return solve(equations, rivalry.products, tolerance)

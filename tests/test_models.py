@@ -50,9 +50,9 @@ def test_team_strengths_satisfy_their_equations(spark, data_dir):
     assert_strengths_balance(models.team_strengths(spark, data_dir), results)
 
 
-def test_strengths_are_fitted_as_tables_when_a_season_has_too_many_teams(spark, configure):
-    configure({ROWS_PER_TASK: "8", "spark.sql.shuffle.partitions": "2"})
-    meetings = ["ABA", "BAA", "BCB", "CBC", "ACA"]
+def test_strengths_of_thousands_of_teams_and_of_a_very_one_sided_rivalry(spark):
+    ladder = [(str(team), str(team + 1), str(team)) for team in range(3000)]
+    meetings = [*ladder, *["ABA"] * 5000, "BCB", "CBC", "ACA"]
     results = [(number, 2008, *sides) for number, sides in enumerate(meetings)]
     rows = records("match_id season_year team1 team2 match_winner", *results)
     assert_strengths_balance(strengths.team_strengths(frame(spark, MATCH_INFO, rows)), results)
