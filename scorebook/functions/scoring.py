@@ -38,9 +38,15 @@ def is_legal_ball() -> Column:
 
 
 def is_dot_ball() -> Column:
+    """Whether the striker made no run off the bat, whatever extras there were."""
     return F.expr("runs_scored = 0")
 
 
+def is_scoreless() -> Column:
+    """Whether the delivery brought no run at all, not even an extra."""
+    return is_dot_ball() & (team_runs() == 0)
+
+
 def is_boundary() -> Column:
     return F.expr("runs_scored IN (4, 6)")
 

@@ -133,7 +133,7 @@ def season_label_audit(league: League) -> DataFrame:
     """Deliveries and appearances labelled with a season that no row of their match has.
 
     The reports pair rows only within a season, so these drop out although their match is known.
-    ``match_season`` is the lowest season the match is listed under.
+    ``match_season`` is the lowest season the match is listed under, or null if it has none.
     """
     labelled = stack_named(
         {
@@ -141,7 +141,7 @@ def season_label_audit(league: League) -> DataFrame:
             PLAYER_MATCH.name: real_appearances(league.appearances).select(*MATCH),
         }
     )
-    listed = league.matches.where(all_present(*MATCH))
+    listed = league.matches.where(all_present("match_id"))
     return (
         labelled.groupBy("table_name", *MATCH)
         .count()

@@ -121,8 +121,8 @@ SEASON_LABEL_AUDIT_SQL = union_all(
                count(DISTINCT match_id) AS match_count, count(*) AS row_count
         FROM (SELECT match_id, {season} AS labelled_season FROM {rows})
         JOIN (SELECT match_id, min(season_year) AS match_season, list(season_year) AS seasons
-              FROM match_info WHERE season_year IS NOT NULL GROUP BY ALL) USING (match_id)
-        WHERE labelled_season IS NULL OR NOT list_contains(seasons, labelled_season)
+              FROM match_info GROUP BY ALL) USING (match_id)
+        WHERE labelled_season IS NULL OR list_contains(seasons, labelled_season) IS NOT TRUE
         GROUP BY ALL"""
     for name, rows, season in (
         ("ball_by_ball", "ball_by_ball", "season"),

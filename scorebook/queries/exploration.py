@@ -26,9 +26,10 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_deliveries(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """A preview of the deliveries, in the order they were bowled."""
+    """A preview of the deliveries, in the order they were bowled; missing keys come last."""
     columns = [*DELIVERY_KEY, "striker", "bowler", "runs_scored", "extra_runs", "out_type"]
-    return read_deliveries(spark, data_dir).select(*columns).orderBy(*columns).limit(count)
+    deliveries = read_deliveries(spark, data_dir).select(*columns)
+    return deliveries.orderBy(*map(F.asc_nulls_last, columns)).limit(count)
 
 
 def fixture_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,13 +154,13 @@ def season_ball_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.agg(
         F.count("*").alias("deliveries"),
         F.count_if(scoring.is_legal_ball()).alias("legal_balls"),
-        F.count_if(scoring.is_dot_ball()).alias("dot_balls"),
+        F.count_if(scoring.is_scoreless()).alias("dot_balls"),
         F.count_if(scoring.is_boundary()).alias("boundaries"),
     )
 
 
 def dot_ball_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage of each season's deliveries off which no run was scored."""
+    """The percentage of each season's deliveries that brought no run, not even an extra."""
     share = numbers.percent("dot_balls", "deliveries")
     return season_ball_counts(spark, data_dir).select("season", share.alias("dot_pct"))
 

@@ -27,7 +27,7 @@ TABLE_ROW_COUNTS_SQL = union_all(
 
 FIRST_DELIVERIES_SQL = f"""
     SELECT {DELIVERY_KEY}, striker, bowler, runs_scored, extra_runs, out_type
-    FROM ball_by_ball ORDER BY ALL NULLS FIRST LIMIT 100"""
+    FROM ball_by_ball ORDER BY ALL NULLS LAST LIMIT 100"""
 
 FIXTURE_LIST_SQL = "SELECT match_id, match_date, team1, team2, venue_name FROM match_info"
 
@@ -89,7 +89,7 @@ SEASON_PARTICIPANTS_SQL = """
 
 SEASON_BALL_COUNTS_SQL = f"""
     SELECT season, count(*) AS deliveries, {count_where(IS_LEGAL)} AS legal_balls,
-           {count_where("runs_scored = 0")} AS dot_balls,
+           {count_where("runs_scored = 0 AND coalesce(extra_runs, 0) = 0")} AS dot_balls,
            {count_where("runs_scored IN (4, 6)")} AS boundaries
     FROM ball_by_ball GROUP BY ALL"""
 

@@ -72,9 +72,9 @@ def scores_at_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's mean and highest match score, to hold a venue's against."""
+    """Each season's mean and highest of the venue report's scores, to hold a venue's against."""
     return (
-        runs_per_match(spark, data_dir)
+        scores_at_venues(spark, data_dir)
         .groupBy(SEASON)
         .agg(F.avg("runs").alias("average_score"), F.max("runs").alias("highest_score"))
     )
@@ -125,7 +125,8 @@ def top_scorers_of_every_season(spark: SparkSession, data_dir: str) -> DataFrame
 
 def highest_scoring_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venues of all seasons in one list, from the highest mean score down."""
-    return reports.venue_scores(read_league(spark, data_dir)).orderBy(F.desc("average_score"))
+    venues = reports.venue_scores(read_league(spark, data_dir))
+    return venues.orderBy(F.desc("average_score"), SEASON, "venue_name")
 
 
 def _with_teams(totals: DataFrame, league: League) -> DataFrame:

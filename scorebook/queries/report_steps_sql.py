@@ -39,7 +39,7 @@ SCORES_AT_VENUES_SQL = """
 
 SEASON_MATCH_SCORES_SQL = f"""
     SELECT season_year, avg(runs) AS average_score, max(runs) AS highest_score
-    FROM ({RUNS_PER_MATCH_SQL}) GROUP BY ALL"""
+    FROM ({SCORES_AT_VENUES_SQL}) GROUP BY ALL"""
 
 
 def _paired(role: str) -> str:

@@ -13,6 +13,11 @@ from tests.builders import write_data_set
 from tests.odd_league import odd_tables
 
 
+def pytest_configure() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
