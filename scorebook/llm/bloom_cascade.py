@@ -60,10 +60,10 @@ class BloomCascade:
             keys = flagged.dropna().groupBy("key").agg(F.bit_or("flag").alias("flags"))
             keys = space.table(keys.where("flags > 1"), "keys")
             members, others = keys.where("flags = 3"), keys.where("flags = 2")
-            count, other_count = keys.selectExpr("count_if(flags = 3)", "count_if(flags = 2)").first()
+            count, other_count = members.count(), others.count()
             while count:
                 # Against many more other keys, more bits keep the next level smaller than this one.
-                bits = bits_per_key + max(0, math.log(max(other_count, 1) / count)) / math.log(2) ** 2
+                bits = bits_per_key + math.log(max(other_count / count, 1)) / math.log(2) ** 2
                 words = math.ceil(bits * count / 64)
                 if 8 * (words + sum(len(level.words) for level in levels)) > max_bytes:
                     raise ValueError(f"the cascade needs more than {max_bytes} bytes")

@@ -23,7 +23,7 @@ from scorebook.runtime import scratch
 
 _STRIP_ROWS = 256
 _ITERATIONS = 8
-_SAMPLE_ROWS_PER_CELL = 8
+_SAMPLE_ROWS_PER_CELL = 16
 
 
 def embedding_groups(
@@ -35,16 +35,16 @@ def embedding_groups(
     vector_column: str = "embedding",
     cell_rows: int = 1024,
     probes: int = 4,
-    sample_rows: int = 65_536,
+    sample_rows: int = 262_144,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``threshold``, and group them.
 
     Returns one row per input row: the id, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable) and ``kept`` (whether that is the row's own).
 
-    Centroids are fitted on at most ``sample_rows`` vectors, enough of them for cells of about
-    ``cell_rows`` but no more than an eighth of the sample. Every vector then joins its ``probes``
-    nearest cells. Fuller cells are compared tile by tile, in full.
+    Centroids for cells of about ``cell_rows`` are fitted on a sample of 16 vectors a cell, and of
+    ``sample_rows`` at most. Every vector then joins its ``probes`` nearest cells. Fuller cells are
+    compared tile by tile, in full.
 
     Only vectors of one length, and with equal non-null values in the column ``within``, can link.
     A row links with nothing if its id is null, or its vector is null, zero, or has a null or
@@ -64,8 +64,10 @@ def embedding_groups(
             "distinct",
         )
         total = distinct.count()
-        sample = bounded_sample(distinct, "key", sample_rows, total).select("vector").toArrow()
-        centroids = _spherical_k_means(sample["vector"], math.ceil(probes * total / cell_rows))
+        cells = math.ceil(min(probes * total / cell_rows, sample_rows / _SAMPLE_ROWS_PER_CELL))
+        wanted = min(sample_rows, cells * _SAMPLE_ROWS_PER_CELL)
+        sample = bounded_sample(distinct, "key", wanted, total).select("vector").toArrow()
+        centroids = _spherical_k_means(sample["vector"], cells)
         placed = space.table(
             distinct.withColumn("cells", _nearest_cells("vector", centroids, probes)), "placed"
         )
@@ -95,7 +97,7 @@ def _spherical_k_means(sample: pa.ChunkedArray, cells: int) -> np.ndarray:
     if len(sample) == 0:
         return np.ones((1, 1), np.float32)
     points = unit_rows(as_matrix(sample)).astype(np.float32)
-    centroids = points[: min(cells, math.ceil(len(points) / _SAMPLE_ROWS_PER_CELL))]
+    centroids = points[:cells]
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
         np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)

@@ -29,8 +29,7 @@ def cycling_weights(
 ) -> DataFrame:
     """Give the sources, by code point and with null last, the weights of ``cycle`` in turn."""
     sources = documents.select(F.col(source_column).alias("source")).distinct()
-    in_order = [F.asc_nulls_last("source")]
-    ranked = number_rows(sources.withColumn("all", F.lit(0)), ["all"], in_order, "rank")
+    ranked = number_rows(sources, [], [F.asc_nulls_last("source")], "rank")
     turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
     return ranked.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 

@@ -106,7 +106,8 @@ def fit_quality_model(
         total = marks.count()
         chosen = space.table(bounded_sample(marks, "id", max_examples, total), "chosen")
         shards = max(1, math.ceil(min(total, max_examples) / shard_examples))
-        examples = space.table(lookup(texts, chosen, how="inner").distinct(), "examples")
+        labelled = lookup(texts, chosen, how="inner").groupBy("id", "label")
+        examples = space.table(labelled.agg(F.min("text").alias("text")), "examples")
         examples = examples.withColumn("shard", bucket(shards, "id"))
         for epoch in range(epochs):
             z, n = _epoch(examples, shards, learner, z, n, passes, seed=epoch)
@@ -123,8 +124,7 @@ def _epoch(
     seed: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     def train(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("id", "ascending"), ("text", "ascending")])
-        shard = shard.take(np.unique(shard["id"].to_numpy(), return_index=True)[1])
+        shard = shard.sort_by("id")
         vectors, labels = list(features(shard["text"], len(z))), shard["label"].to_pylist()
         own_z, own_n = z.copy(), n.copy()
         order = np.random.default_rng(seed)

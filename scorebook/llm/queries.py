@@ -74,7 +74,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     direct = F.filter("spans", lambda span: span["kind"] != pii.TERM)
     return pii.find_personal_data(read(spark, data_dir, "documents")).select(
@@ -113,7 +114,7 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each piece of a tokenized document, with a checksum of its ids and its place in a sequence."""
+    """Each piece of a document, with a checksum of its token ids and its place in a sequence."""
     pieces = tokenize(read(spark, data_dir, "documents"))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
@@ -122,7 +123,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict: its longest rule's, or else by the list of blocked hosts."""
     pages = read(spark, data_dir, "pages")
     rules = literal_rows(spark, URL_RULES, verdict="string", host="string", path="string")
-    return url_filter.judge_urls(pages, rules, url_filter.hosts_named_with(pages, BLOCKED_HOST_WORDS))
+    blocked_hosts = url_filter.hosts_named_with(pages, BLOCKED_HOST_WORDS)
+    return url_filter.judge_urls(pages, rules, blocked_hosts)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,20 +78,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each SimHash group.
 
-    Of rows that repeat an id, one stays for each group that the id leads. Rows without an id
-    cannot be told apart, and all stay.
+    Of rows that repeat such an id, one stays for each fingerprint. Rows without an id all stay.
     """
-    prints = documents.select(id_column, fingerprint(text_column, shingle_words))
-    stored = scratch.written_table(prints.toDF("id", "fingerprint"), "fingerprints")
+    groups = simhash_groups(
+        documents.select(id_column, text_column).toDF("id", "text"),
+        shingle_words=shingle_words,
+        max_distance=max_distance,
+        id_column="id",
+    )
     exceptions = scratch.written_table(
-        hamming_groups(stored, max_distance)
-        .where("id IS NOT NULL")
-        .groupBy("id", "component_id")
-        .agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("rows"))
+        groups.where("id IS NOT NULL")
         .groupBy("id")
         .agg(
-            F.expr("collect_list(fingerprint) FILTER (WHERE id = component_id)").alias("leading"),
-            F.sum("rows").alias("rows"),
+            F.expr("collect_set(fingerprint) FILTER (WHERE id = component_id)").alias("leading"),
+            F.count("*").alias("rows"),
         )
         .where("size(leading) < rows")
         .drop("rows"),
@@ -120,7 +120,8 @@ def hamming_groups(
     A shard that comes out larger, being too dense to part, is searched tile by tile.
 
     Every row gets a result row, repeats included, and no rows give no rows. A row with a null id
-    links with nothing and has a null component.
+    links with nothing and has a null component. Fingerprints with the same smallest id count as
+    one document, so their groups merge.
     """
     with scratch.workspace(prints.sparkSession, "hamming-groups") as space:
         distinct = space.table(

@@ -54,7 +54,8 @@ def remove_repeats(
         raise ValueError("the window must hold at least one word")
     texts = documents.select(id_column, utf8(text_column)).toDF("id", "text")
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = max(math.ceil(size / shard_bytes), int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    fewest = int(documents.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    shards = max(math.ceil(size / shard_bytes), fewest)
     buckets = math.ceil(shards / _SHARDS_PER_BUCKET)
 
     def probe(rows: pa.Table) -> pa.Table:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from scorebook.llm.bloom_cascade import BloomCascade
 from scorebook.operators.frames import literal_array
@@ -36,7 +37,8 @@ def url_path(url: Column | str) -> Column:
 def hosts_named_with(pages: DataFrame, terms: Sequence[str], url_column: str = "url") -> DataFrame:
     """A block list from the corpus itself: the hosts with one of the terms as a whole word."""
     hosts = pages.select(url_host(url_column).alias("host"))
-    return hosts.where(F.arrays_overlap(F.split("host", "[^a-z]+"), literal_array(terms))).distinct()
+    words = F.split("host", "[^a-z]+")
+    return hosts.where(F.arrays_overlap(words, literal_array(terms))).distinct()
 
 
 def judge_urls(
@@ -105,7 +107,7 @@ def _candidates(entries: DataFrame) -> Column:
             rule.alias("rule"),
         )
 
-    return F.transform(F.from_json(F.lit(found), f"array<{shapes.schema.simpleString()}>"), candidate)
+    return F.transform(F.from_json(F.lit(found), ArrayType(shapes.schema)), candidate)
 
 
 def _key(verdict: Column, rule: Column) -> Column:
