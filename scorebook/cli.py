@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from scorebook.league.cleaning import Cleaning
 from scorebook.operators.quality import table_sizes
-from scorebook.plans import extracts, inspection, season
+from scorebook.plans import arrivals, extracts, inspection, season
 from scorebook.queries.catalog import all_queries
 from scorebook.runtime.session import build_session
 from scorebook.sources.lake import QUALITY, Lake
@@ -19,6 +20,13 @@ from scorebook.tables import DEFAULT_SEASON, parse_season
 
 Command = Callable[[argparse.Namespace], None]
 
+_CLEANING_STEPS = {
+    "null_placeholders": "store the bowling style N/A as null",
+    "team_ids": "store the teams of a delivery as ids",
+    "drop_unused": "leave out the columns that nothing reads",
+    "typed_dates": "store dates as dates, not as text",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -30,6 +38,7 @@ def run_season(options: argparse.Namespace) -> None:
     attempt = season.run_season(
         _lake(options),
         options.season,
+        cleaning=_cleaning(options),
         resume=options.resume,
         before_step=lambda stage, output: print(f"{stage}: {output}\n", end=""),
     )
@@ -38,7 +47,7 @@ def run_season(options: argparse.Namespace) -> None:
 
 def curate(options: argparse.Namespace) -> None:
     """Curate one season from the raw zone."""
-    season.curate_season(_lake(options), options.season)
+    season.curate_season(_lake(options), options.season, cleaning=_cleaning(options))
 
 
 def publish(options: argparse.Namespace) -> None:
@@ -48,11 +57,16 @@ def publish(options: argparse.Namespace) -> None:
 
 def backfill(options: argparse.Namespace) -> None:
     """Curate and publish every season in the raw zone."""
-    print("seasons:", *season.backfill(_lake(options)))
+    print("seasons:", *season.backfill(_lake(options), cleaning=_cleaning(options)))
+
+
+def load(options: argparse.Namespace) -> None:
+    """Curate the raw files of any kind that are new, and republish the reports they affect."""
+    print("republished:", *arrivals.load_new_files(_lake(options)))
 
 
 def ingest(options: argparse.Namespace) -> None:
-    """Append the delivery files that have landed since the last call to the live zone."""
+    """Append the delivery files that have landed since the last call to the processed zone."""
     lake = _lake(options)
     catch_up(lake.spark, ingest_delivery_files(lake))
 
@@ -77,6 +91,11 @@ def audit(options: argparse.Namespace) -> None:
         print(f"{lake.path(QUALITY, name)}: {findings.count()} rows")
 
 
+def check(options: argparse.Namespace) -> None:
+    """Check the processed zone: distinct values, null-like cells, duplicate rows and keys."""
+    inspection.check_processed_zone(_lake(options)).orderBy("table_name", "column_name").show(100)
+
+
 def query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = all_queries()[options.name](_session(options), options.data)
@@ -100,6 +119,10 @@ def _lake(options: argparse.Namespace) -> Lake:
     return Lake(_session(options), options.root, options.format)
 
 
+def _cleaning(options: argparse.Namespace) -> Cleaning:
+    return Cleaning(**{step: getattr(options, step) for step in _CLEANING_STEPS})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scorebook", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, if spark-submit does not give one")
@@ -113,12 +136,17 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    for command in (run_season, curate, publish, backfill, ingest, snapshot, profile, audit):
+    curating = (run_season, curate, backfill)
+    for command in (*curating, publish, load, ingest, snapshot, profile, audit, check):
         on_lake = add(command)
         on_lake.add_argument("--root", required=True, help="path or URI of the lake")
         on_lake.add_argument("--format", choices=("parquet", "orc"), default="parquet")
         if command in (run_season, curate, publish):
             on_lake.add_argument("--season", type=parse_season, default=DEFAULT_SEASON)
+        if command in curating:
+            for step, effect in _CLEANING_STEPS.items():
+                flag = "--" + step.replace("_", "-")
+                on_lake.add_argument(flag, action="store_true", help=effect)
         if command is run_season:
             on_lake.add_argument("--resume", action="store_true", help="finish a stopped run")
 

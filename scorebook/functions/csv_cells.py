@@ -27,13 +27,18 @@ def is_well_quoted(line: Column | str) -> Column:
     return ~_has_quotes(line) | F.rlike(line, F.lit(_WELL_QUOTED_LINE))
 
 
-def split_cells(line: Column | str) -> Column:
-    """All cells of a line as an array: unquoted, untrimmed, and with empty ones as empty text.
+def split_cells(line: Column | str, needed: int | None = None) -> Column:
+    """The cells of a line as an array: unquoted, untrimmed, and with empty ones as empty text.
 
-    ``from_csv`` pads or cuts a line to a given width, so it cannot tell how many cells there were.
+    With ``needed``, the line is cut after that many cells before it is split. Unlike ``from_csv``,
+    this can tell how many cells there were, and no number of them makes it fail.
     """
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
-    return F.when(_has_quotes(line), F.transform(written, _unquote)).otherwise(F.split(line, ","))
+    closed, plain = F.concat(line, F.lit(",")), line
+    if needed is not None:
+        closed = F.regexp_extract(closed, rf"\A(?:{_CELL_AND_COMMA}){{0,{needed}}}+", 0)
+        plain = F.substring_index(line, ",", needed)
+    written = F.regexp_extract_all(closed, F.lit(_CELL_AND_COMMA))
+    return F.when(_has_quotes(line), F.transform(written, _unquote)).otherwise(F.split(plain, ","))
 
 
 def header_names(line: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from scorebook.functions.numbers import parse_whole_number
 from scorebook.functions.text import nullify, strip_replacement_characters
 from scorebook.operators.joins import lookup
 from scorebook.schemas import BALL_BY_BALL, MATCH_INFO, PLAYER, PLAYER_MATCH, TableSpec
+from scorebook.tables import League
 
 # The row key of an appearance that stands for nobody.
 PLACEHOLDER_KEY = -1
@@ -25,6 +27,8 @@ DATE_COLUMNS = {
 }
 STYLE_COLUMNS = ("batting_hand", "bowling_skill")
 
+_SIDES = ("team_batting", "team_bowling")
+
 # The columns marked as unused, in stored order. The powerplay report does read bowler_wicket.
 UNUSED_COLUMNS = {
     MATCH_INFO: ("win_type",),
@@ -51,6 +55,37 @@ UNUSED_COLUMNS = {
 }
 
 
+@dataclasses.dataclass(frozen=True)
+class Cleaning:
+    """The optional steps of a season run. None of them changes a row count or a report."""
+
+    null_placeholders: bool = False
+    team_ids: bool = False
+    drop_unused: bool = False
+    typed_dates: bool = False
+
+    def layout(self, spec: TableSpec) -> TableSpec:
+        """The table as it is stored after these steps."""
+        columns = dict(spec.columns)
+        if self.typed_dates and spec in DATE_COLUMNS:
+            columns[DATE_COLUMNS[spec]] = "date"
+        if self.team_ids and spec == BALL_BY_BALL:
+            columns.update(dict.fromkeys(_SIDES, "bigint"))
+        if self.drop_unused:
+            for name in set(UNUSED_COLUMNS.get(spec, ())) - {"bowler_wicket"}:
+                del columns[name]
+        return dataclasses.replace(spec, columns=columns)
+
+    def apply(self, raw: League, spec: TableSpec) -> DataFrame:
+        """Curate one table of ``raw``, with these steps."""
+        rows = curate(raw.table(spec), spec, typed_dates=self.typed_dates)
+        if self.null_placeholders and spec == PLAYER:
+            rows = nullify_placeholders(rows)
+        if self.team_ids and spec == BALL_BY_BALL:
+            rows = resolve_team_ids(rows, raw.teams)
+        return rows.selectExpr(*self.layout(spec).names)
+
+
 def curate(rows: DataFrame, spec: TableSpec, *, typed_dates: bool = False) -> DataFrame:
     """Clean one raw table. No value makes this fail, and repeated rows stay.
 
@@ -92,14 +127,13 @@ def resolve_team_ids(deliveries: DataFrame, teams: DataFrame) -> DataFrame:
 
     A name that several teams hold resolves to the smallest of their ids.
     """
-    sides = ("team_batting", "team_bowling")
     ids = teams.groupBy("team_name").agg(F.min("team_id"))
 
     def team_id(side: str) -> Column:
         return F.coalesce(f"{side}_id", parse_whole_number(side))
 
     return (
-        lookup(deliveries, *(ids.toDF(side, f"{side}_id") for side in sides))
-        .withColumns({side: team_id(side) for side in sides})
+        lookup(deliveries, *(ids.toDF(side, f"{side}_id") for side in _SIDES))
+        .withColumns({side: team_id(side) for side in _SIDES})
         .selectExpr(*deliveries.columns)
     )

@@ -85,6 +85,14 @@ def top_scorers(league: League, *, by_id: bool = False) -> DataFrame:
     )
 
 
+def scorer_pairings(league: League) -> DataFrame:
+    """Per appearance and name, how many times :func:`top_scorers` counts a run of that striker."""
+    counted = real_appearances(league.appearances).groupBy(*APPEARANCE)
+    pairings = counted.agg(F.count("*").alias("pairings"))
+    pairings = weighted_join(pairings, league.matches, MATCH, ["pairings"])
+    return weighted_join(pairings, league.players, ["player_id"], ["pairings"], ["player_name"])
+
+
 def powerplay_economy(
     league: League,
     *,

@@ -9,8 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.text import NULL_TOKENS, is_null_like, starts_with_replacement_character
-from scorebook.operators.cells import COLUMN
-from scorebook.operators.frames import Tables, by_position, literal_array, quoted, stack_named
+from scorebook.operators.cells import COLUMN, schema_summary
+from scorebook.operators.frames import (
+    Tables,
+    by_position,
+    literal_array,
+    quoted,
+    stack_named,
+    union_all,
+)
 
 # The two verdicts of a duplicate check.
 DUPLICATES_FOUND = "Duplicates Found"
@@ -72,6 +79,28 @@ def duplicate_key_check(tables: Tables, keys: Mapping[str, Sequence[str]]) -> Da
     return duplicate_check(key_columns).withColumnRenamed("distinct_rows", "distinct_keys")
 
 
+def quality_summary(
+    tables: Tables, keys: Mapping[str, Sequence[str]], counts: DataFrame
+) -> DataFrame:
+    """Per column, its null-like cells and distinct values, beside its table's duplicate checks.
+
+    ``counts`` are the tables' :func:`cells.cell_counts`. An empty table has all counts 0.
+    """
+    null_like = F.sum(F.when(is_null_like("cell_value"), F.col("frequency")))
+    per_column = union_all([counts, schema_summary(tables).select(*COLUMN)]).groupBy(*COLUMN)
+    rows = duplicate_check(tables).withColumnRenamed("verdict", "row_verdict")
+    by_key = duplicate_key_check(tables, keys).withColumnRenamed("verdict", "key_verdict")
+    return (
+        per_column.agg(
+            F.coalesce(null_like, F.lit(0)).alias("null_like_count"),
+            F.count("frequency").alias("domain_size"),
+        )
+        .join(rows, "table_name")
+        .join(by_key.drop("row_count"), "table_name")
+        .selectExpr("* EXCEPT (row_verdict, key_verdict)", "row_verdict", "key_verdict")
+    )
+
+
 def corrupt_text_scan(tables: Tables) -> DataFrame:
     """The text values that begin with the mark of bad decoding, and how many rows hold each."""
 

@@ -16,7 +16,8 @@ from scorebook.sources.stored import StoredTable
 def merge_corrections(lake: Lake, deliveries: StoredTable, corrections: DataFrame) -> None:
     """Update, insert or strike out stored deliveries. Messages with no full key are set aside."""
     lake.store(QUALITY, "unaddressed_corrections", rules.unaddressed(corrections))
-    deliveries.upsert(scratch.written_table(rules.delivery_changes(corrections), "changes"))
+    with scratch.workspace(lake.spark, "corrections") as space:
+        deliveries.upsert(space.table(rules.delivery_changes(corrections), "changes"))
 
 
 def store_batting_totals(lake: Lake, deliveries: DataFrame) -> None:
@@ -29,7 +30,6 @@ def refresh_batting_totals(lake: Lake, deliveries: DataFrame, corrections: DataF
     Totals are set and not incremented, which is why a second refresh finds nothing to do.
     """
     totals = lake.table(PRESENTATION, BATTING_TOTALS)
-    totals.recover()
     needed = [*DELIVERY_KEY, "season", "striker", "runs_scored"]
     messages = corrections.select(*rules.RECENCY, "voided", *needed)
     changes = scratch.checkpoint(rules.delivery_changes(messages))

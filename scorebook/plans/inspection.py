@@ -8,8 +8,11 @@ from scorebook.league.csv_audits import cast_loss_audit, header_check
 from scorebook.operators.cells import cell_counts
 from scorebook.operators.frames import Tables
 from scorebook.operators.profile_report import profile_report
-from scorebook.operators.profiling import column_profile
+from scorebook.operators.profiling import column_domains, column_profile
+from scorebook.operators.quality import quality_summary
 from scorebook.plans.quarantine import validate_lines
+from scorebook.runtime import scratch
+from scorebook.schemas import LEAGUE_TABLES
 from scorebook.sources.lake import QUALITY, Lake
 from scorebook.sources.line_archive import archive_raw_zone
 
@@ -26,6 +29,16 @@ def store_profile_report(lake: Lake, tables: Tables) -> DataFrame:
     return stored.orderBy("table_name", "section", "column_name", "item_no", "metric")
 
 
+def check_processed_zone(lake: Lake) -> DataFrame:
+    """Check the curated tables for gaps and repeats, and store each column's first values too."""
+    tables = lake.processed().named()
+    keys = {spec.name: spec.key for spec in LEAGUE_TABLES}
+    with scratch.workspace(lake.spark, "checks") as space:
+        counts = space.table(cell_counts(tables), "counts")
+        lake.store(QUALITY, "column_domains", column_domains(counts))
+        return lake.store(QUALITY, "checks", quality_summary(tables, keys, counts))
+
+
 def audit_raw_zone(lake: Lake) -> Tables:
     """Check the raw files' headers, lines and cells. ``raw_files`` gives each file_id's path."""
     lines = lake.store(QUALITY, "raw_lines", archive_raw_zone(lake))

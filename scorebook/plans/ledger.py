@@ -1,14 +1,23 @@
-"""A lasting record of which outputs a season's run has finished."""
+"""Lasting records: the outputs that a season's run has finished, and the files already curated."""
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scorebook.operators.joins import lookup
 from scorebook.runtime import filesystem
-from scorebook.sources.lake import RUNS, Lake
+from scorebook.schemas import TableSpec
+from scorebook.sources.csv_files import FILE
+from scorebook.sources.lake import RAW, RUNS, Lake
 
 _STARTED = "started"
+_SEASON = "season-"
 
 
 @dataclass(frozen=True)
@@ -45,6 +54,73 @@ class Attempt:
         }
 
 
+@dataclass(frozen=True)
+class CuratedFiles:
+    """Which of a table's raw files are in the processed zone, so that no job adds one again.
+
+    Every load has an entry that lists its files by their place in the raw zone. A season run takes
+    only that season's rows from its files; any other load takes all.
+    """
+
+    lake: Lake
+    spec: TableSpec
+
+    def record(self, load: str, files: Iterable[str]) -> None:
+        """Write down a load's files, given as URIs. Those outside a raw zone are left out."""
+        names = sorted(filter(None, map(self._name, files)))
+        filesystem.write_lines(self.lake.spark, self._entry(load), names)
+
+    def record_season(self, season: int, files: Iterable[str]) -> None:
+        self.record(f"{_SEASON}{season}", files)
+
+    def paths(self, load: str) -> list[str]:
+        names = filesystem.read_lines(self.lake.spark, self._entry(load))
+        return [self.lake.path(RAW, unquote(name)) for name in names]
+
+    def waiting_for(self, load: str) -> list[str]:
+        """The URIs of the raw files that no other load has taken whole."""
+        spark, folder = self.lake.spark, self.lake.raw_path(self.spec)
+        if not filesystem.exists(spark, folder):
+            return []
+        whole, _ = self._other_entries(load)
+        taken = {name for entry in whole for name in filesystem.read_lines(spark, entry)}
+        landed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+        return [file for file in landed if self._name(file) not in taken]
+
+    def not_yet_stored(self, rows: DataFrame, load: str) -> DataFrame:
+        """Those of ``rows``, which have a ``file_path``, that no other load has stored."""
+        whole, by_season = self._other_entries(load)
+        below = F.substring_index(FILE, f"/{RAW}/{self._export}", -1)
+        rows = rows.withColumn(FILE, F.concat(F.lit(self._export), below))
+        if whole:
+            files = self.lake.spark.read.text(whole).toDF(FILE)
+            rows = lookup(rows, files.distinct(), how="left_anti")
+        if by_season:
+            season = F.substring_index("_metadata.file_name", _SEASON, -1).cast("int")
+            parts = self.lake.spark.read.text(by_season).select("value", season)
+            rows = lookup(rows, parts.toDF(FILE, self.spec.season_column), how="left_anti")
+        return rows.drop(FILE)
+
+    @property
+    def _export(self) -> str:
+        return posixpath.basename(self.lake.raw_path(self.spec))
+
+    def _name(self, file: str) -> str | None:
+        _, found, below = file.rpartition(f"/{RAW}/{self._export}")
+        return self._export + below if found else None
+
+    def _entry(self, load: str) -> str:
+        return self.lake.path(RUNS, f"files/{self.spec.name}/{load}")
+
+    def _other_entries(self, load: str) -> tuple[list[str], list[str]]:
+        """The entries for whole files, and those for one season."""
+        whole, by_season = [], []
+        for entry in filesystem.glob(self.lake.spark, self._entry("*")):
+            if (name := posixpath.basename(entry)) != load:
+                (by_season if name.startswith(_SEASON) else whole).append(entry)
+        return whole, by_season
+
+
 def _folder(lake: Lake, season: int) -> str:
     return lake.path(RUNS, str(season))
 

@@ -1,7 +1,8 @@
 """The season run: raw CSV files to five curated tables, and from those to five stored reports.
 
 Every job here can be run again. It replaces the seasons it was given and leaves all others alone.
-Where a job takes a ``source``, that stands in for the lake's raw zone.
+Where a job takes a ``source``, that stands in for the lake's raw zone. The seasons of a table share
+one layout, so a ``cleaning`` that would change it under other seasons is refused.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from scorebook.functions.text import all_present
-from scorebook.league.cleaning import curate
+from scorebook.league.cleaning import Cleaning
 from scorebook.league.reports import REPORTS, SEASON, Report, striker_totals
 from scorebook.operators.frames import stack_named
-from scorebook.plans.ledger import Attempt
+from scorebook.plans.ledger import Attempt, CuratedFiles
+from scorebook.runtime import scratch
 from scorebook.runtime.session import map_concurrently
 from scorebook.schemas import LEAGUE_TABLES, TableSpec
 from scorebook.sources.lake import PRESENTATION, PROCESSED, Lake
@@ -52,6 +54,7 @@ def run_season(
     season: int | str = DEFAULT_SEASON,
     *,
     source: League | None = None,
+    cleaning: Cleaning = Cleaning(),
     resume: bool = False,
     before_step: Callable[[str, str], None] | None = None,
 ) -> Attempt:
@@ -63,6 +66,7 @@ def run_season(
     """
     season = parse_season(season)
     source = source or lake.raw()
+    _check_layouts(lake, cleaning, [season])
     attempt = Attempt.begin(lake, season, resume=resume)
     finished = attempt.finished()
 
@@ -75,10 +79,8 @@ def run_season(
 
         map_concurrently(lake.spark, run_step, [name for name in writes if name not in finished])
 
-    run_stage(
-        CURATION,
-        {spec.name: partial(store_curated, lake, source, spec, season) for spec in LEAGUE_TABLES},
-    )
+    store = partial(store_curated, lake, source, season=season, cleaning=cleaning)
+    run_stage(CURATION, {spec.name: partial(store, spec) for spec in LEAGUE_TABLES})
     with _report_inputs(lake, [season]) as league:
         run_stage(
             REPORTING,
@@ -87,30 +89,42 @@ def run_season(
     return attempt
 
 
-def curate_season(lake: Lake, season: int | str, source: League | None = None) -> None:
+def curate_season(
+    lake: Lake, season: int | str, source: League | None = None, cleaning: Cleaning = Cleaning()
+) -> None:
     """Raw to processed, for all five tables."""
-    store = partial(store_curated, lake, source or lake.raw(), season=parse_season(season))
+    season = parse_season(season)
+    _check_layouts(lake, cleaning, [season])
+    store = partial(store_curated, lake, source or lake.raw(), season=season, cleaning=cleaning)
     map_concurrently(lake.spark, store, LEAGUE_TABLES)
 
 
 def curate_history(
-    lake: Lake, source: League | None = None, specs: Sequence[TableSpec] = LEAGUE_TABLES
+    lake: Lake,
+    source: League | None = None,
+    specs: Sequence[TableSpec] = LEAGUE_TABLES,
+    cleaning: Cleaning = Cleaning(),
 ) -> list[int]:
     """Curate every season in one pass over each table, and return the seasons found."""
     source = source or lake.raw()
+    _check_layouts(lake, cleaning, [])
 
     def store(spec: TableSpec) -> set[int | None]:
-        table, rows = lake.table(PROCESSED, spec), curate(source.table(spec), spec)
         if spec.season_column is None:
-            table.replace(rows)
+            _store_whole(lake, source, spec, cleaning)
             return set()
-        return table.replace_seasons(rows.where(all_present(spec.season_column)))
+        rows = cleaning.apply(source, spec).where(all_present(spec.season_column))
+        found = lake.table(PROCESSED, cleaning.layout(spec)).replace_seasons(rows)
+        files = source.table(spec).inputFiles()
+        for season in found:
+            CuratedFiles(lake, spec).record_season(season, files)
+        return found
 
     written = map_concurrently(lake.spark, store, specs)
     seasons = set().union(*written)
     for spec, present in zip(specs, written, strict=True):
         if spec.season_column:
-            lake.table(PROCESSED, spec).clear_seasons(seasons - present)
+            lake.table(PROCESSED, cleaning.layout(spec)).clear_seasons(seasons - present)
     return sorted(seasons)
 
 
@@ -121,21 +135,24 @@ def publish_reports(lake: Lake, seasons: Iterable[int | str]) -> None:
         map_concurrently(lake.spark, partial(store_report, lake, league, seasons=seasons), REPORTS)
 
 
-def backfill(lake: Lake, source: League | None = None) -> list[int]:
+def backfill(
+    lake: Lake, source: League | None = None, cleaning: Cleaning = Cleaning()
+) -> list[int]:
     """Curate and publish the whole history, and return its seasons."""
-    seasons = curate_history(lake, source)
+    seasons = curate_history(lake, source, cleaning=cleaning)
     publish_reports(lake, seasons)
     return seasons
 
 
-def store_curated(lake: Lake, source: League, spec: TableSpec, season: int) -> StoredTable:
+def store_curated(
+    lake: Lake, source: League, spec: TableSpec, season: int, cleaning: Cleaning = Cleaning()
+) -> StoredTable:
     """Clean and store one table: just ``season`` if the table has seasons, else all of it."""
-    table = lake.table(PROCESSED, spec)
-    rows = curate(source.seasons([season]).table(spec), spec)
-    if spec.season_column:
-        table.replace_seasons(rows, [season])
-    else:
-        table.replace(rows)
+    if spec.season_column is None:
+        return _store_whole(lake, source, spec, cleaning)
+    table = lake.table(PROCESSED, cleaning.layout(spec))
+    table.replace_seasons(cleaning.apply(source.seasons([season]), spec), [season])
+    CuratedFiles(lake, spec).record_season(season, source.table(spec).inputFiles())
     return table
 
 
@@ -168,12 +185,24 @@ def run_summary(attempt: Attempt) -> DataFrame:
     return stack_named(sizes, "output_name")
 
 
+def _store_whole(lake: Lake, source: League, spec: TableSpec, cleaning: Cleaning) -> StoredTable:
+    table = lake.table(PROCESSED, cleaning.layout(spec))
+    table.replace(cleaning.apply(source, spec))
+    CuratedFiles(lake, spec).record("whole", source.table(spec).inputFiles())
+    return table
+
+
+def _check_layouts(lake: Lake, cleaning: Cleaning, replaced: Sequence[int]) -> None:
+    for spec in LEAGUE_TABLES:
+        table = lake.table(PROCESSED, spec)
+        keeps_seasons = spec.season_column and table.seasons() - set(replaced)
+        if keeps_seasons and table.as_stored().spec != cleaning.layout(spec):
+            raise ValueError(f"{table.path} holds seasons that were stored with other cleaning")
+
+
 @contextmanager
 def _report_inputs(lake: Lake, seasons: Sequence[int]) -> Iterator[League]:
     """The processed tables, with the totals that both batting reports start from cached."""
     league = lake.processed(seasons)
-    shared = striker_totals(league.deliveries).persist()
-    try:
+    with scratch.cached(striker_totals(league.deliveries)):
         yield league
-    finally:
-        shared.unpersist()

@@ -66,8 +66,8 @@ def two_places(amount: str, count: str) -> str:
     return f"(sign({amount}) * ((200 * abs({amount}) + {count}) // (2 * {count})))::DOUBLE / 100"
 
 
-def curated(spec: TableSpec, source: str | None = None, season: int = 2008) -> str:
-    """One table of ``source`` (by default the table itself) after curation."""
+def curated(spec: TableSpec, source: str | None = None, season: int | None = 2008) -> str:
+    """One table of ``source`` (by default the table itself), curated for one season or all."""
     rules = {
         "dob": curated_date,
         "match_date": curated_date,
@@ -75,7 +75,8 @@ def curated(spec: TableSpec, source: str | None = None, season: int = 2008) -> s
         "bowling_skill": stripped,
     }
     columns = [f"{rules[name](name)} AS {name}" if name in rules else name for name in spec.names]
-    conditions = [f"{spec.season_column} = {season}" if spec.season_column else "true"]
+    wanted = "IS NOT NULL" if season is None else f"= {season}"
+    conditions = [f"{spec.season_column} {wanted}" if spec.season_column else "true"]
     if "player_match_sk" in spec.columns:
         conditions.append("player_match_sk <> -1")
     kept = " AND ".join(conditions)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import cells, distributions, profiling, quality, sketches
-from scorebook.plans.inspection import store_profile_report, store_profiles
+from scorebook.plans.inspection import check_processed_zone, store_profile_report, store_profiles
+from scorebook.plans.season import curate_history
 from scorebook.schemas import BALL_BY_BALL, LEAGUE_TABLES, PLAYER, PLAYER_MATCH, TableSpec
 from scorebook.sources.dataset import read_deliveries, read_league, table_path
 from scorebook.sources.lake import QUALITY, Lake
@@ -76,6 +77,13 @@ def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_key_check(read_league(spark, data_dir).named(), keys)
 
 
+def check_lake_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate every season, then check the stored tables' values, gaps, rows and keys."""
+    lake = Lake.open(spark)
+    curate_history(lake, read_league(spark, data_dir))
+    return check_processed_zone(lake)
+
+
 def corrupt_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player and appearance values that begin with the mark of bad decoding."""
     return quality.corrupt_text_scan(read_league(spark, data_dir).named(PLAYER, PLAYER_MATCH))

@@ -3,6 +3,7 @@
 from scorebook.queries.common_sql import (
     cells_as_text,
     count_where,
+    curated,
     null_like,
     numeral,
     two_places,
@@ -159,3 +160,26 @@ COLUMN_DEPENDENCIES_SQL = union_all(
     for dependent in PLAYER_MATCH.names
     if dependent != determinant
 )
+
+_STORED_TABLES = ", ".join(
+    f"""stored_{spec.name} AS MATERIALIZED ({curated(spec, season=None)}),
+        sizes_{spec.name} AS MATERIALIZED (
+            SELECT count(*) AS row_count, count(DISTINCT t) AS distinct_rows,
+                   count(DISTINCT row({", ".join(spec.key)})) AS distinct_keys
+            FROM stored_{spec.name} t)"""
+    for spec in LEAGUE_TABLES
+)
+_STORED_COLUMNS = union_all(
+    f"""FROM (SELECT '{spec.name}' AS table_name, '{name}' AS column_name,
+                     {count_where(null_like(name))} AS null_like_count,
+                     count(DISTINCT row({name})) AS domain_size
+              FROM stored_{spec.name}) POSITIONAL JOIN sizes_{spec.name}"""
+    for spec in LEAGUE_TABLES
+    for name in spec.names
+)
+
+CHECK_LAKE_QUALITY_SQL = f"""
+    WITH {_STORED_TABLES}
+    SELECT *, if(distinct_rows = row_count, 'No ', '') || 'Duplicates Found' AS row_verdict,
+           if(distinct_keys = row_count, 'No ', '') || 'Duplicates Found' AS key_verdict
+    FROM ({_STORED_COLUMNS})"""

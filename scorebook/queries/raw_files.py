@@ -16,7 +16,8 @@ from scorebook.sources.lake import Lake
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appearance files read by their fixed schema, with nulls for unparsable cells."""
-    lake = line_archive.land(read_lines(spark, data_dir), Lake.open(spark), [PLAYER_MATCH])
+    lake = Lake.open(spark)
+    line_archive.land(read_lines(spark, data_dir), lake, [PLAYER_MATCH])
     return lake.raw().appearances
 
 
@@ -34,8 +35,9 @@ def csv_headerless_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Convert all raw files to five typed tables, uncleaned, and give the size of each."""
-    lake = line_archive.land(read_lines(spark, data_dir), Lake.open(spark, root))
-    return table_sizes(snapshot_raw_zone(lake))
+    with line_archive.landing_zone(Lake.open(spark, root)) as lake:
+        line_archive.land(read_lines(spark, data_dir), lake)
+        return table_sizes(snapshot_raw_zone(lake))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import bat_runs
-from scorebook.league.reports import REPORT_INPUTS
+from scorebook.league.cleaning import Cleaning
+from scorebook.league.reports import REPORT_INPUTS, REPORTS
+from scorebook.operators.cells import COLUMN, schema_summary
+from scorebook.operators.frames import union_all
+from scorebook.operators.joins import lookup
 from scorebook.operators.profiling import column_digest
 from scorebook.plans import season as jobs
+from scorebook.plans.arrivals import load_new_files
+from scorebook.runtime import scratch
 from scorebook.schemas import BALL_BY_BALL
 from scorebook.sources import line_archive
 from scorebook.sources.dataset import read_league, read_lines
-from scorebook.sources.lake import PROCESSED, Lake
+from scorebook.sources.lake import PRESENTATION, PROCESSED, Lake
 from scorebook.tables import DEFAULT_SEASON, parse_season
 
 
@@ -27,18 +34,61 @@ def run_season(
 ) -> DataFrame:
     """Take one season from raw CSV files to curated tables and on to five stored reports."""
     season = parse_season(season)
-    lake = line_archive.land(read_lines(spark, data_dir), Lake.open(spark, root))
-    jobs.run_season(lake, season)
+    with line_archive.landing_zone(Lake.open(spark, root)) as lake:
+        line_archive.land(read_lines(spark, data_dir), lake)
+        jobs.run_season(lake, season)
     return jobs.stacked_reports(lake, [season])
 
 
+def run_season_with_cleaning(
+    spark: SparkSession, data_dir: str, season: int | str = DEFAULT_SEASON, root: str | None = None
+) -> DataFrame:
+    """Run a season with all optional cleaning, and describe every column that it stored."""
+    season = parse_season(season)
+    cleaning = Cleaning(null_placeholders=True, team_ids=True, drop_unused=True, typed_dates=True)
+    with line_archive.landing_zone(Lake.open(spark, root)) as lake:
+        line_archive.land(read_lines(spark, data_dir), lake)
+        jobs.run_season(lake, season, cleaning=cleaning)
+    stored = lake.processed([season]).named()
+    for report in REPORTS:
+        stored[report.name] = lake.table(PRESENTATION, report.spec).as_stored().read([season])
+    # The last digits of a mean depend on the order of its sum, so they are not compared.
+    return column_digest(stored).join(schema_summary(stored), COLUMN).selectExpr(
+        *COLUMN,
+        "data_type",
+        "row_count",
+        "filled_count",
+        "if(data_type = 'double', NULL, distinct_count) AS distinct_count",
+        "if(data_type = 'double', NULL, max_value) AS max_value",
+    )
+
+
+def load_landed_files(
+    spark: SparkSession, data_dir: str, run_days: Sequence[str] = ("2008-07-01", "2011-01-01")
+) -> DataFrame:
+    """Load the files landed before each of some days, then the rest; show each run's reports."""
+    lines = read_lines(spark, data_dir)
+    missed = [F.max("landed_at") >= F.lit(day).cast("timestamp_ntz") for day in run_days]
+    first_run = sum((is_late.cast("int") for is_late in missed), F.lit(1))
+    due = lookup(lines, lines.groupBy("file_id").agg(first_run.alias("run_no")))
+    after_runs = []
+    with line_archive.landing_zone(Lake.open(spark)) as lake:
+        for run_no in range(1, len(run_days) + 2):
+            line_archive.land(due.where(F.col("run_no") == run_no), lake)
+            load_new_files(lake)
+            reports = jobs.stacked_reports(lake).select(F.lit(run_no).alias("run_no"), "*")
+            after_runs.append(scratch.written_table(reports, "reports"))
+    return union_all(after_runs)
+
+
 def curate_season(
     spark: SparkSession, data_dir: str, season: int | str = DEFAULT_SEASON, root: str | None = None
 ) -> DataFrame:
     """Curate one season's raw CSV files, and describe every column that was stored."""
     season = parse_season(season)
-    lake = line_archive.land(read_lines(spark, data_dir), Lake.open(spark, root))
-    jobs.curate_season(lake, season)
+    with line_archive.landing_zone(Lake.open(spark, root)) as lake:
+        line_archive.land(read_lines(spark, data_dir), lake)
+        jobs.curate_season(lake, season)
     return column_digest(lake.processed([season]).named())
 
 
@@ -77,12 +127,12 @@ def resume_season_run(
 
 
 def reload_season(
-    spark: SparkSession, data_dir: str, season: int | str = DEFAULT_SEASON, root: str | None = None
+    spark: SparkSession, data_dir: str, season: int | str = DEFAULT_SEASON
 ) -> DataFrame:
     """Rehearse reloading: load three seasons, load the first again, and empty the last."""
     first = parse_season(season)
     second, last = first + 1, first + 2
-    lake = Lake.open(spark, root)
+    lake = Lake.open(spark)
     source = read_league(spark, data_dir)
     for loaded in (first, second, last, first):
         jobs.store_curated(lake, source, BALL_BY_BALL, loaded)

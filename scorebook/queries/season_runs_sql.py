@@ -1,6 +1,8 @@
 """The results of whole season runs in DuckDB SQL."""
 
-from scorebook.queries.common_sql import BAT_RUNS, curated, typed_lines, union_all
+from scorebook.league.cleaning import UNUSED_COLUMNS
+from scorebook.league.reports import REPORTS
+from scorebook.queries.common_sql import BAT_RUNS, curated, typed_lines, union_all, whole_number
 from scorebook.queries.reports_sql import ALL_SEASONS_SQL
 from scorebook.schemas import LEAGUE_TABLES
 
@@ -48,3 +50,46 @@ RESUME_SEASON_RUN_SQL = union_all(
 RELOAD_SEASON_SQL = f"""
     SELECT season, match_id, count(*) AS deliveries, sum({BAT_RUNS})::BIGINT AS runs
     FROM ball_by_ball WHERE season IN (2008, 2009) GROUP BY ALL"""
+
+_CLEANED_VALUES = {
+    ("player", "bowling_skill"): "if(lower(bowling_skill) = 'n/a', NULL, bowling_skill)",
+    **{
+        (spec.name, name): f"strptime({name}, '%d-%m-%Y')::DATE"
+        for spec in LEAGUE_TABLES
+        for name in ("dob", "match_date")
+    },
+    **{
+        ("ball_by_ball", side): f"""coalesce(
+            (SELECT min(team_id) FROM team WHERE team_name = {side}), {whole_number(side)})"""
+        for side in ("team_batting", "team_bowling")
+    },
+}
+_STORED_REPORTS = ", ".join(
+    f"{name} AS MATERIALIZED ({statement})" for name, statement in ALL_SEASONS_SQL.items()
+)
+
+RUN_SEASON_WITH_CLEANING_SQL = f"WITH {_CURATED_LINES}, {_STORED_REPORTS} " + union_all(
+    f"""SELECT '{spec.name}' AS table_name, '{name}' AS column_name,
+               typeof(max(cell)).lower().replace('varchar', 'string').replace('integer', 'int')
+                   AS data_type,
+               count(*) AS row_count, count(cell) AS filled_count,
+               if(data_type = 'double', NULL, count(DISTINCT cell)) AS distinct_count,
+               if(data_type = 'double', NULL, max(cell::VARCHAR)) AS max_value
+        FROM (SELECT {_CLEANED_VALUES.get((spec.name, name), name)} AS cell FROM {spec.name})"""
+    for spec in (*LEAGUE_TABLES, *(report.spec for report in REPORTS))
+    for name in spec.names
+    if name == "bowler_wicket" or name not in UNUSED_COLUMNS.get(spec, ())
+)
+
+_CURATED_HISTORY = ", ".join(
+    f"{spec.name} AS MATERIALIZED ({curated(spec, f'({typed_lines(spec)})', season=None)})"
+    for spec in LEAGUE_TABLES
+)
+
+LOAD_LANDED_FILES_SQL = "WITH archive AS (FROM csv_lines) " + union_all(
+    f"""WITH csv_lines AS (
+            SELECT * FROM archive QUALIFY max(landed_at) OVER (PARTITION BY file_id) < '{day}'),
+        {_CURATED_HISTORY}
+        SELECT {run_no} AS run_no, * FROM ({BACKFILL_SEASONS_SQL})"""
+    for run_no, day in enumerate(["2008-07-01", "2011-01-01", "infinity"], start=1)
+)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.league.cleaning import curate, nullify_placeholders
+from scorebook.operators.frames import union_all
+from scorebook.runtime import scratch
 from scorebook.schemas import MATCH_INFO, PLAYER, PLAYER_MATCH, TableSpec
 from scorebook.sources.dataset import read_league, read_table
 from scorebook.sources.lake import PROCESSED, Lake
@@ -12,6 +17,10 @@ from scorebook.sources.stored import StoredTable
 from scorebook.tables import DEFAULT_SEASON
 
 
+class WriteStopped(Exception):
+    """Raised inside a write to stop it on purpose."""
+
+
 def read_all_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole partitioned table as stored, rows without a season included."""
     return _store(spark, data_dir, PLAYER_MATCH).read()
@@ -31,6 +40,25 @@ def replace_all_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def replace_table_safely(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a failed replacement between two good ones; show the stored players after each."""
+
+    def break_off(_: DataFrame) -> None:
+        raise WriteStopped
+
+    root = Lake.open(spark).root
+    raw = read_table(spark, data_dir, PLAYER)
+    attempts = [(raw, None), (curate(raw, PLAYER), break_off), (curate(raw, PLAYER), None)]
+    seen = []
+    for attempt, (rows, check) in enumerate(attempts, start=1):
+        table = Lake(spark, root).table(PROCESSED, PLAYER)
+        with suppress(WriteStopped):
+            table.replace(rows, check)
+        stored = table.read().select(F.lit(attempt).alias("attempt"), "*")
+        seen.append(scratch.written_table(stored, "players"))
+    return union_all(seen)
+
+
 def replace_season_of_matches(
     spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON
 ) -> DataFrame:

@@ -14,3 +14,7 @@ REPLACE_ALL_PLAYERS_SQL = f"""
 REPLACE_SEASON_OF_MATCHES_SQL = f"""
     {curated(MATCH_INFO)}
     UNION ALL SELECT * FROM match_info WHERE season_year IS DISTINCT FROM 2008"""
+
+REPLACE_TABLE_SAFELY_SQL = f"""
+    SELECT unnest([1, 2]) AS attempt, * FROM player
+    UNION ALL SELECT 3, * FROM ({curated(PLAYER)})"""

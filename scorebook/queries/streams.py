@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY
 from scorebook.sources.dataset import read_corrections, read_deliveries, read_league, read_lines
-from scorebook.sources.lake import LIVE, Lake
+from scorebook.sources.lake import PROCESSED, Lake
 from scorebook.streaming import ingest, live_reports
 from scorebook.streaming.feeds import replay
 from scorebook.streaming.live_table import LiveTable
@@ -20,7 +20,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate delivery lines as they land, appending each to the stored table exactly once."""
     lake = Lake.open(spark)
     replay(partial(ingest.ingest_delivery_lines, lake), read_lines(spark, data_dir))
-    return lake.table(LIVE, BALL_BY_BALL).read()
+    return lake.table(PROCESSED, BALL_BY_BALL).read()
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

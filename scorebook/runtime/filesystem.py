@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,11 +20,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or [])
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    storage, location = _locate(spark, path)
-    return storage.getFileStatus(location).getLen()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     storage, location = _locate(spark, path)
     storage.mkdirs(location)
@@ -36,9 +31,24 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.create(location, True).close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, True)) as stream:
+        stream.write("".join(f"{line}\n" for line in lines).encode())
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    storage, location = _locate(spark, path)
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode().split("\n")[:-1]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
     storage, location = _locate(spark, source)
-    if not storage.rename(location, _locate(spark, target)[1]):
+    destination = _path(spark, target)
+    storage.mkdirs(destination.getParent())
+    if not storage.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -61,5 +71,9 @@ def owned_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path behind a URI, with the session's storage credentials."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -48,6 +48,16 @@ def written_table(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, new_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder for the tables that a job needs only while it runs."""

@@ -12,34 +12,42 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from scorebook.functions.csv_cells import header_names, is_blank, typed_cell_sql
+from scorebook.functions.csv_cells import header_names, is_blank, split_cells, typed_cell_sql
 from scorebook.operators.frames import literal_array
 from scorebook.operators.joins import lookup
 from scorebook.runtime import scratch
 from scorebook.schemas import TableSpec
 
-# Quotes are escaped by doubling. The reader needs some limit on cells per line and fails beyond it.
-_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": 2**20, "recursiveFileLookup": True}
+FILE = "file_path"
 
+# Spark's CSV reader fails on a line with more cells than a fixed limit. So it only skips headers
+# and blank lines here: with a separator that no line can hold, it hands over each line whole.
+_WHOLE_LINES = {"sep": "\r", "quote": "", "recursiveFileLookup": True}
 
-def read_typed(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+
+def read_typed(
+    spark: SparkSession, path: str | list[str], spec: TableSpec, *, with_file: bool = False
+) -> DataFrame:
     """Skip each file's header and bind cells to ``spec`` by position; bad cells become null.
 
-    Cells are read as text and typed afterwards, since the CSV reader would lose 1/0 flags.
+    ``with_file`` adds the column ``file_path``.
     """
-    return _with_types(_read_text(spark.read, path, spec.names, header=True), spec)
+    rows = _with_types(_read_cells(spark.read, path, len(spec.names), header=True), spec)
+    return rows if with_file else rows.drop(FILE)
 
 
 def stream_typed(spark: SparkSession, folder: str, spec: TableSpec, batch_bytes: int) -> DataFrame:
-    """Like :func:`read_typed`, as a stream of the files that arrive in ``folder``."""
+    """Like :func:`read_typed` with ``file_path``, as a stream of the files in ``folder``."""
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return _with_types(_read_text(reader, folder, spec.names, header=True), spec)
+    return _with_types(_read_cells(reader, folder, len(spec.names), header=True), spec)
 
 
 def read_headerless(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
-    """Every line as text columns _c0, _c1, ...; by default as many as the first line has."""
-    names = None if width is None else [f"_c{place}" for place in range(width)]
-    return _read_text(spark.read, path, names, header=False)
+    """Every line as text columns _c0, _c1, ...; by default as many as the widest first line has."""
+    width = width or _widest(_read_headers(spark, path))
+    return _read_cells(spark.read, path, width, header=False).selectExpr(
+        *(f"{_text_cell(place)} AS _c{place}" for place in range(width))
+    )
 
 
 def read_by_header(
@@ -53,38 +61,43 @@ def read_by_header(
     headers = scratch.checkpoint(_read_headers(spark, path))
     if columns is None:
         columns = _all_names(headers)
-    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
     names = F.transform("names", lambda name: F.lower(name))
     places = F.transform(
         literal_array(columns),
         lambda column: F.array_position(names, F.lower(column)).cast("int") - 1,
     )
-    cells = [f"_c{place}" for place in range(width)]
-    lines = _read_text(spark.read, path, cells, header=True).selectExpr(
-        "_metadata.file_path AS file", f"array({', '.join(cells)}) AS cells"
-    )
+    lines = _read_cells(spark.read, path, _widest(headers), header=True)
     return (
-        lookup(lines, headers.select("file", places.alias("places")))
-        .selectExpr(*(f"get(cells, places[{number}])" for number in range(len(columns))))
+        lookup(lines, headers.select(FILE, places.alias("places")))
+        .selectExpr(*(_text_cell(f"places[{number}]") for number in range(len(columns))))
         .toDF(*columns)
     )
 
 
-def _read_text(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    names: Sequence[str] | None,
-    *,
-    header: bool,
+def _read_cells(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], width: int, *, header: bool
 ) -> DataFrame:
-    schema = None if names is None else ", ".join(f"`{name}` string" for name in names)
-    return reader.csv(path, schema, header=header, **_OPTIONS)
+    """Each line's file and first ``width`` cells."""
+    lines = reader.csv(path, "line string", header=header, **_WHOLE_LINES)
+    # Behind a generator a line is split once, and not again in every filter on one of its cells.
+    cells = F.explode_outer(F.array(split_cells("line", width)))
+    return lines.select(F.col("_metadata.file_path").alias(FILE), cells.alias("cells"))
 
 
-def _with_types(text: DataFrame, spec: TableSpec) -> DataFrame:
-    return text.selectExpr(
-        *(f"{typed_cell_sql(f'`{name}`', kind)} AS `{name}`" for name, kind in spec.columns.items())
+def _with_types(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    text = lines.selectExpr(
+        FILE, *(f"get(cells, {place}) AS `{name}`" for place, name in enumerate(spec.names))
     )
+    typed = {name: typed_cell_sql(f"`{name}`", kind) for name, kind in spec.columns.items()}
+    return text.selectExpr(*(f"{value} AS `{name}`" for name, value in typed.items()), FILE)
+
+
+def _text_cell(place: int | str) -> str:
+    return typed_cell_sql(f"get(cells, {place})", "string")
+
+
+def _widest(headers: DataFrame) -> int:
+    return headers.agg(F.max(F.size("names"))).first()[0] or 1
 
 
 def _read_headers(spark: SparkSession, path: str) -> DataFrame:
@@ -93,10 +106,10 @@ def _read_headers(spark: SparkSession, path: str) -> DataFrame:
         spark.read.text(path, recursiveFileLookup=True)
         .where("_metadata.file_block_start = 0")
         .where(~is_blank("value"))
-        .selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS seen")
-        .groupBy("file")
+        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS seen")
+        .groupBy(FILE)
         .agg(F.min_by("value", "seen").alias("header"))
-        .select("file", header_names("header").alias("names"))
+        .select(FILE, header_names("header").alias("names"))
     )
 
 

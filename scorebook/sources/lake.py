@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from scorebook.runtime import scratch
 from scorebook.schemas import TableSpec
 from scorebook.sources import csv_files
+from scorebook.sources.staging import WHOLE, Staging
 from scorebook.sources.stored import Seasons, StoredTable
 from scorebook.tables import League
 
@@ -60,8 +62,15 @@ class Lake:
     def store_sections(self, zone: str, name: str, rows: DataFrame, section: str) -> DataFrame:
         """Like :meth:`store`, with one folder, itself a table, per value of column ``section``."""
         path = self.path(zone, name)
-        rows.write.save(path, self.format, "overwrite", section, partitionOverwriteMode="static")
-        return self.spark.read.load(path, self.format, rows.schema).select(*rows.columns)
+        with Staging(self.spark, path).change(WHOLE) as staged:
+            rows.write.save(staged, self.format, partitionBy=section)
+        return self.read(zone, name, rows.schema).select(*rows.columns)
+
+    def read(self, zone: str, name: str, schema: StructType | None = None) -> DataFrame:
+        """Any stored table, after completing a change to it that was interrupted."""
+        path = self.path(zone, name)
+        Staging(self.spark, path).recover()
+        return self.spark.read.load(path, self.format, schema)
 
     def raw_path(self, spec: TableSpec) -> str:
         """A table's CSV export: one file, or a folder of that name holding any number of them."""
@@ -76,4 +85,5 @@ class Lake:
         return League(lambda spec: csv_files.read_by_header(self.spark, self.raw_path(spec)))
 
     def processed(self, seasons: Seasons | None = None) -> League:
-        return League(lambda spec: self.table(PROCESSED, spec).read(seasons))
+        """The curated tables, with whichever optional cleaning they were stored with."""
+        return League(lambda spec: self.table(PROCESSED, spec).as_stored().read(seasons))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,28 +12,46 @@ from pyspark.sql import functions as F
 from scorebook.functions.csv_cells import is_blank, strip_byte_order_mark
 from scorebook.operators.csv_lines import is_data_line, of_kind
 from scorebook.operators.joins import lookup
-from scorebook.runtime import scratch
-from scorebook.runtime.session import map_concurrently
+from scorebook.runtime import filesystem, scratch
 from scorebook.schemas import CSV_LINES, LEAGUE_TABLES, TableSpec
 from scorebook.sources.lake import RAW, Lake
 
 _LANDING = "landing"
 
 
-def land(lines: DataFrame, lake: Lake, specs: Iterable[TableSpec] = LEAGUE_TABLES) -> Lake:
-    """Unpack CSV files for reading by position, and return ``lake`` with those as its raw zone.
+def land(lines: DataFrame, lake: Lake, specs: Sequence[TableSpec] = LEAGUE_TABLES) -> None:
+    """Unpack lines as new files in the lake's raw zone, for reading by position.
 
-    Data lines go out as they are, under the standard header, in one file per task. That takes no
-    shuffle, however large or numerous the archived files are.
+    Data lines go out as they are, under the standard header, in one file per task and kind. That
+    takes one scan and no shuffle, however large or numerous the archived files are.
     """
-    landed = dataclasses.replace(lake, raw_root=scratch.new_folder(lake.spark, _LANDING))
-
-    def write(spec: TableSpec) -> None:
-        data = of_kind(lines, spec).where("line_no > 1")
-        _write_text(data, landed.raw_path(spec), first_line=",".join(spec.names))
-
-    map_concurrently(lake.spark, write, specs)
-    return landed
+    headers = [
+        F.struct(F.lit(spec.file_kind), F.lit(False), F.lit(",".join(spec.names))) for spec in specs
+    ]
+    written = "array<struct<kind: string, is_data: boolean, text: string>>"
+    line = F.array(F.struct("file_kind", F.lit(True), _unskippable())).cast(written)
+    opening = F.concat(F.array(*headers).cast(written), line)
+    spark = lake.spark
+    with filesystem.owned_folder(spark, lake.raw_root or lake.root, _LANDING) as folder:
+        (
+            lines.where(F.col("file_kind").isin([spec.file_kind for spec in specs]))
+            .where("line_no > 1")
+            .select(F.inline(F.when(_opens_partition(), opening).otherwise(line)))
+            .sortWithinPartitions("kind", "is_data")
+            .drop("is_data")
+            .write.save(f"{folder}/files", "text", partitionBy="kind", maxRecordsPerFile=0)
+        )
+        for spec in specs:
+            files = f"{folder}/files/kind={spec.file_kind}"
+            filesystem.make_folder(spark, files)
+            filesystem.move(spark, files, filesystem.unique_path(lake.raw_path(spec), _LANDING))
+
+
+@contextmanager
+def landing_zone(lake: Lake) -> Iterator[Lake]:
+    """The lake with a new, empty raw zone in the shared folder, removed after the block."""
+    with filesystem.owned_folder(lake.spark, scratch.shared_folder(lake.spark), _LANDING) as folder:
+        yield dataclasses.replace(lake, raw_root=folder)
 
 
 def land_headerless(lines: DataFrame, spec: TableSpec) -> str:
@@ -103,17 +122,22 @@ def archive_raw_zone(lake: Lake) -> DataFrame:
 
 def _write_text(lines: DataFrame, path: str, first_line: str) -> None:
     """Write ``line_text`` as one file per task, each starting with ``first_line``."""
-    # The low 33 bits of the increasing id count the rows of a partition.
-    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
-    text = _written_line(F.lit(first_line), opens_file)
+    text = _written_line(F.lit(first_line), _opens_partition())
     lines.select(text).write.save(path, "text", maxRecordsPerFile=0)
 
 
-def _written_line(first_line: Column, opens_file: Column) -> Column:
-    """``line_text``, with ``first_line`` before it if it opens a file.
+def _opens_partition() -> Column:
+    """The low 33 bits of the increasing id count the rows of a partition."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
 
-    A line that readers would skip although it is not all spaces gets an empty cell added.
-    """
+
+def _written_line(first_line: Column, opens_file: Column) -> Column:
+    """``line_text``, with ``first_line`` before it if it opens a file."""
     before = F.when(opens_file, F.concat(first_line, F.lit("\n")))
+    return F.concat_ws("", before, _unskippable()).alias("line_text")
+
+
+def _unskippable() -> Column:
+    """``line_text``, plus an empty cell if readers would skip it although it is not spaces."""
     after = F.when(F.expr("trim(line_text) != ''") & is_blank("line_text"), ",")
-    return F.concat_ws("", before, "line_text", after).alias("line_text")
+    return F.concat_ws("", "line_text", after)

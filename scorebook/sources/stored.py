@@ -1,11 +1,11 @@
-"""A table in a folder, replaced whole or one season at a time."""
+"""A table in a folder: replaced whole or one season at a time, added to, or changed by key."""
 
 from __future__ import annotations
 
 import dataclasses
-import posixpath
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,22 +13,18 @@ from scorebook.operators.frames import no_rows
 from scorebook.operators.merge import apply_changes, touched_values
 from scorebook.runtime import filesystem
 from scorebook.schemas import TableSpec
+from scorebook.sources.staging import ADDED, PARTITIONS, WHOLE, Staging
 
 Seasons = Collection[int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Readers skip names that start with an underscore.
-_STAGING = "_staging"
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
-
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
     """A plain Parquet (or ORC) table, partitioned by its spec's season column if it has one.
 
-    One job at a time may write to it.
+    A write that fails leaves the old rows. One job at a time may write to it.
     """
 
     spark: SparkSession
@@ -38,6 +34,7 @@ class StoredTable:
 
     def read(self, seasons: Seasons | None = None) -> DataFrame:
         """The rows of ``seasons``, or of all. A table without seasons is always read whole."""
+        self.recover()
         rows = self.spark.read.load(self.path, self.format, self.spec.ddl)
         if self.spec.season_column is None:
             return rows
@@ -47,9 +44,31 @@ class StoredTable:
             rows = rows.where(wanted | season.isNull() if None in seasons else wanted)
         return rows.selectExpr(*(f"`{name}`" for name in self.spec.names))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, whichever seasons it held before."""
-        self._writer(rows, "static").save(self.path, partitionBy=self.spec.season_column)
+    def as_stored(self) -> StoredTable:
+        """This table with the columns and types that its files really have, if it has any."""
+        self.recover()
+        try:
+            found = dict(self.spark.read.load(self.path, self.format).dtypes)
+        except AnalysisException as failure:
+            if failure.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return self
+        columns = {
+            name: declared if name == self.spec.season_column else found[name]
+            for name, declared in self.spec.columns.items()
+            if name in found
+        }
+        return dataclasses.replace(self, spec=dataclasses.replace(self.spec, columns=columns))
+
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Make ``rows`` the whole table, whichever seasons it held before.
+
+        ``check`` sees the new rows as written, before any reader does, and can raise to stop.
+        """
+        with self._staging.change(WHOLE) as staged:
+            rows.write.save(staged, self.format, partitionBy=self.spec.season_column)
+            if check:
+                check(dataclasses.replace(self, path=staged).read())
 
     def replace_seasons(self, rows: DataFrame, seasons: Seasons = ()) -> set[int | None]:
         """Replace the seasons that occur in ``rows``, and return them.
@@ -57,8 +76,17 @@ class StoredTable:
         Any of ``seasons`` for which there are no rows is emptied; all others stay untouched. The
         old rows remain readable until the new ones have been written in full.
         """
+        column = self.spec.season_column
+        if column is None:
+            raise ValueError(f"table {self.spec.name} is not partitioned by season")
         self.recover()
-        return self._overwrite_seasons(rows, seasons)
+        # The write itself reports which seasons it met; the struct keeps a null one in the set.
+        met = Observation()
+        observed = rows.observe(met, F.collect_set(F.struct(column)).alias("seasons"))
+        self._writer(observed, "dynamic").save(self.path, partitionBy=column)
+        written = {season for (season,) in met.get["seasons"]}
+        self.clear_seasons(set(seasons) - written)
+        return written
 
     def clear_seasons(self, seasons: Seasons) -> None:
         """Leave ``seasons`` with an empty file each, so that the table still shows its schema."""
@@ -67,53 +95,48 @@ class StoredTable:
             partition = _NULL_PARTITION if season is None else season
             self._writer(nothing, "static").save(self._season_path(partition))
 
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add ``rows``, unless a load of this name has been added before."""
+        if not self._staging.has_published(load):
+            self.check_layout()
+            filesystem.make_folder(self.spark, self.path)
+            with self._staging.change(ADDED, load) as staged:
+                rows = rows.selectExpr(*(f"`{name}`" for name in self.spec.names))
+                rows.write.save(staged, self.format, partitionBy=self.spec.season_column)
+
     def upsert(self, changes: DataFrame) -> None:
-        """Apply keyed changes (see :mod:`operators.merge`), rewriting only the seasons they touch.
+        """Apply keyed changes (see :mod:`operators.merge`), writing each touched season once.
 
-        The new rows come from this very table, and could not be computed again once its old files
-        start to go. So they are staged in full first, and an interrupted swap can be completed.
         Upserting twice, or again after a stop at any point, leaves the same table.
         """
-        self.recover()
         touched = touched_values(self.read(), changes, self.spec.key, self.spec.season_column)
         seasons = [season for (season,) in touched.collect()]
-        if not seasons:
-            return
-        rows = apply_changes(self.read(seasons), changes, self.spec.key)
-        with filesystem.owned_folder(self.spark, f"{self.path}/{_STAGING}", "upsert") as folder:
-            dataclasses.replace(self, path=folder).replace_seasons(rows, seasons)
-            filesystem.touch(self.spark, f"{folder}/{_READY}")
-            self._publish(folder)
+        if seasons:
+            rows = apply_changes(self.read(seasons), changes, self.spec.key)
+            with self._staging.change(PARTITIONS) as staged:
+                dataclasses.replace(self, path=staged).replace_seasons(rows, seasons)
+
+    def check_layout(self) -> None:
+        """Refuse to put this spec's rows beside stored ones that have other columns or types."""
+        stored = self.as_stored().spec.columns
+        differing = [name for name, kind in self.spec.columns.items() if stored.get(name) != kind]
+        if differing:
+            raise ValueError(f"{self.path} holds rows whose columns {differing} differ")
 
     def recover(self) -> None:
-        """Complete any upsert that was fully staged but stopped before it was published."""
-        for marker in filesystem.glob(self.spark, f"{self.path}/{_STAGING}/*/{_READY}"):
-            folder = posixpath.dirname(marker)
-            if not filesystem.exists(self.spark, f"{folder}/{_PUBLISHED}"):
-                self._publish(folder)
+        """Complete an interrupted change. Every read and write does this first."""
+        self._staging.recover()
 
     def seasons(self) -> set[int | None]:
         """The seasons that have been loaded, empty ones included."""
+        self.recover()
         folders = filesystem.glob(self.spark, self._season_path("*"))
         values = (folder.rpartition("=")[2] for folder in folders)
         return {None if value == _NULL_PARTITION else int(value) for value in values}
 
-    def _publish(self, folder: str) -> None:
-        staged = dataclasses.replace(self, path=folder)
-        self._overwrite_seasons(staged.read(), staged.seasons())
-        filesystem.touch(self.spark, f"{folder}/{_PUBLISHED}")
-
-    def _overwrite_seasons(self, rows: DataFrame, seasons: Seasons) -> set[int | None]:
-        column = self.spec.season_column
-        if column is None:
-            raise ValueError(f"table {self.spec.name} is not partitioned by season")
-        # The write itself reports which seasons it met; the struct keeps a null one in the set.
-        met = Observation()
-        observed = rows.observe(met, F.collect_set(F.struct(column)).alias("seasons"))
-        self._writer(observed, "dynamic").save(self.path, partitionBy=column)
-        written = {season for (season,) in met.get["seasons"]}
-        self.clear_seasons(set(seasons) - written)
-        return written
+    @property
+    def _staging(self) -> Staging:
+        return Staging(self.spark, self.path)
 
     def _season_path(self, partition: int | str) -> str:
         return f"{self.path}/{self.spec.season_column}={partition}"

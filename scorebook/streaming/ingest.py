@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,10 +12,11 @@ from scorebook.league.cleaning import curate
 from scorebook.league.corrections import RECENCY, addressed
 from scorebook.operators.csv_lines import with_typed_cells
 from scorebook.operators.dedup import distinct_rows
+from scorebook.plans.ledger import CuratedFiles
+from scorebook.runtime import scratch
 from scorebook.schemas import BALL_BY_BALL, CSV_LINES, DELIVERY_KEY, TableSpec
-from scorebook.sources import csv_files
-from scorebook.sources.lake import LIVE, Lake
-from scorebook.sources.stored import StoredTable
+from scorebook.sources.csv_files import FILE, stream_typed
+from scorebook.sources.lake import PROCESSED, QUALITY, RUNS, Lake
 from scorebook.streaming.feeds import BATCH_BYTES
 from scorebook.streaming.live_table import LiveTable
 
@@ -42,30 +45,38 @@ MESSAGE_COLUMNS = (*RECENCY, "voided", "striker", "bowler", "runs_scored", "extr
 
 
 def ingest_delivery_lines(lake: Lake, lines: DataFrame) -> list[DataStreamWriter]:
-    """Append curated deliveries by season, and set aside the lines that have no season.
+    """Append curated deliveries to the processed table, and set aside lines without a season.
 
-    Both are file sinks, whose commit logs let each line in exactly once across restarts.
+    A batch is appended under its number, so one that runs again after a stop adds nothing.
     """
-    deliveries = with_typed_cells(lines, BALL_BY_BALL).where("season IS NOT NULL")
-    set_aside = with_typed_cells(lines, BALL_BY_BALL, ["season"]).where("season IS NULL")
-    return [
-        _append(curate(deliveries, BALL_BY_BALL), lake.table(LIVE, BALL_BY_BALL)),
-        _append(set_aside, lake.table(LIVE, LINES_WITHOUT_SEASON)),
-    ]
+
+    def append(batch: DataFrame, number: int) -> None:
+        load = f"lines-{number}"
+        deliveries = with_typed_cells(batch, BALL_BY_BALL).where("season IS NOT NULL")
+        set_aside = with_typed_cells(batch, BALL_BY_BALL, ["season"]).where("season IS NULL")
+        lake.table(PROCESSED, BALL_BY_BALL).append(curate(deliveries, BALL_BY_BALL), load)
+        lake.table(QUALITY, LINES_WITHOUT_SEASON).append(set_aside, load)
+
+    return [_for_each_batch(lines, append, lake.path(RUNS, "ingested_lines"))]
 
 
 def ingest_delivery_files(lake: Lake) -> list[DataStreamWriter]:
     """The same for CSV files that land in the raw zone's delivery folder.
 
-    Both jobs fill one table, so a lake is fed by one or the other.
+    Rows that a season run or a batch load has already taken from a file are not added again.
     """
-    folder = lake.raw_path(BALL_BY_BALL)
-    rows = csv_files.stream_typed(lake.spark, folder, BALL_BY_BALL, BATCH_BYTES)
-    deliveries = curate(rows.where("season IS NOT NULL"), BALL_BY_BALL)
-    return [
-        _append(deliveries, lake.table(LIVE, BALL_BY_BALL)),
-        _append(rows.where("season IS NULL"), lake.table(LIVE, ROWS_WITHOUT_SEASON)),
-    ]
+    files = CuratedFiles(lake, BALL_BY_BALL)
+
+    def append(batch: DataFrame, number: int) -> None:
+        load = f"files-{number}"
+        with scratch.cached(batch):
+            files.record(load, (file for (file,) in batch.select(FILE).distinct().collect()))
+            new = files.not_yet_stored(batch.where("season IS NOT NULL"), load)
+            lake.table(PROCESSED, BALL_BY_BALL).append(curate(new, BALL_BY_BALL), load)
+            lake.table(QUALITY, ROWS_WITHOUT_SEASON).append(batch.where("season IS NULL"), load)
+
+    rows = stream_typed(lake.spark, lake.raw_path(BALL_BY_BALL), BALL_BY_BALL, BATCH_BYTES)
+    return [_for_each_batch(rows, append, lake.path(RUNS, "ingested_files"))]
 
 
 def apply_corrections(lake: Lake, corrections: DataFrame) -> list[DataStreamWriter]:
@@ -80,11 +91,10 @@ def apply_corrections(lake: Lake, corrections: DataFrame) -> list[DataStreamWrit
         .select(*DELIVERY_KEY, "latest.*", "revisions")
         .fillna(False, ["voided"])
     )
-    return [LiveTable.of(lake, CORRECTED_DELIVERIES).sink(current)]
+    return [LiveTable.of(lake, CORRECTED_DELIVERIES).writer(current)]
 
 
-def _append(rows: DataFrame, table: StoredTable) -> DataStreamWriter:
-    writer = rows.selectExpr(*table.spec.names).writeStream.format(table.format)
-    if table.spec.season_column:
-        writer = writer.partitionBy(table.spec.season_column)
-    return writer.options(path=table.path, checkpointLocation=f"{table.path}/_progress")
+def _for_each_batch(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], progress: str
+) -> DataStreamWriter:
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", progress)

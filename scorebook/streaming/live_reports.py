@@ -16,11 +16,13 @@ from scorebook.functions.dates import parse_date
 from scorebook.functions.scoring import ball_order, is_legal_ball, over_and_ball, team_runs
 from scorebook.functions.text import all_present, is_null_like
 from scorebook.league import reports
-from scorebook.league.reports import MATCH, SEASON
+from scorebook.league.reports import APPEARANCE, MATCH, SEASON
 from scorebook.operators.dedup import distinct_rows
 from scorebook.operators.frames import sums, union_all
-from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY, TableSpec
-from scorebook.sources.lake import Lake
+from scorebook.operators.joins import lookup
+from scorebook.runtime import scratch
+from scorebook.schemas import DELIVERY_KEY, TableSpec
+from scorebook.sources.lake import LIVE, Lake
 from scorebook.streaming.live_table import LiveTable
 from scorebook.tables import League
 
@@ -40,6 +42,12 @@ MATCH_PARTS = TableSpec(
     },
 )
 
+MATCH_SCORES = TableSpec(
+    name="match_scores",
+    key=(*MATCH, "venue_name"),
+    columns={SEASON: "int", "match_id": "bigint", "venue_name": "string", "runs": "bigint"},
+)
+
 SCOREBOARD = TableSpec(
     name="scoreboard",
     key=("match_id", "innings_no"),
@@ -71,31 +79,38 @@ QUALITY_WINDOWS = TableSpec(
 def top_scorers(lake: Lake, league: League, deliveries: DataFrame) -> list[DataStreamWriter]:
     """Keep every season's top scorers, with the other tables of ``league`` standing still.
 
-    Each batch goes through the batch report, which totals deliveries before it joins them, and is
-    added to the totals as they stood before that batch. So a batch that runs twice counts once.
+    How often a striker's runs in a match count for each name is worked out once, and stored by
+    match. A batch is totalled, weighed by its own matches' rows, and added to its names' totals as
+    they stood before that batch. So a batch that runs twice counts once.
     """
     table = LiveTable.of(lake, TOP_SCORERS)
+    weights = lake.store(LIVE, "pairings", reports.scorer_pairings(league).orderBy("match_id"))
 
-    def new_totals(batch: DataFrame, number: int) -> DataFrame:
-        touched = league.seasons(_seasons_of(batch, "season"))
-        gained = reports.top_scorers(touched.with_table(BALL_BY_BALL, batch))
-        return (
-            union_all([gained.withColumn("changed", F.lit(True)), table.read(before=number)])
-            .groupBy(*TOP_SCORERS.key)
-            .agg(*sums("total_runs"), F.bool_or("changed").alias("changed"))
-            .where("changed")
-        )
+    def add(batch: DataFrame, number: int) -> None:
+        with scratch.workspace(lake.spark, "batch") as space:
+            runs = space.table(reports.striker_totals(batch).select(*APPEARANCE, "runs"), "runs")
+            first, last = runs.selectExpr("min(match_id)", "max(match_id)").first()
+            gained = space.table(
+                lookup(weights.where(F.col("match_id").between(first, last)), runs, how="inner")
+                .groupBy(*TOP_SCORERS.key)
+                .agg(F.expr("sum(runs * pairings) AS total_runs")),
+                "gained",
+            )
+            earlier = table.read(before=number, among=gained.select(*TOP_SCORERS.key))
+            totals = union_all([gained, earlier]).groupBy(*TOP_SCORERS.key)
+            table.upsert(totals.agg(*sums("total_runs")), number)
 
-    return [table.sink(deliveries, new_totals)]
+    return [table.writer(deliveries, add)]
 
 
 def venue_scores(lake: Lake, deliveries: DataFrame, matches: DataFrame) -> list[DataStreamWriter]:
     """Keep the venue report when deliveries and match rows come as two feeds, in any order.
 
     A stream-stream join would have to hold every delivery for ever. Instead both feeds are totalled
-    per match, and the seasons that a batch touches are reported anew from those totals.
+    per match. A batch scores anew only the matches it changes, and sums up only their venues.
     """
-    parts_table = LiveTable.of(lake, MATCH_PARTS)
+    parts_table, scores_table = LiveTable.of(lake, MATCH_PARTS), LiveTable.of(lake, MATCH_SCORES)
+    report = LiveTable.of(lake, VENUE_SCORES)
     runs = deliveries.selectExpr("season", "match_id", "false", "string(NULL)", "runs_scored")
     listings = matches.selectExpr(*MATCH, "true", "venue_name", "1")
     parts = (
@@ -106,15 +121,19 @@ def venue_scores(lake: Lake, deliveries: DataFrame, matches: DataFrame) -> list[
         .agg(*sums("amount"))
     )
 
-    def report(changed_parts: DataFrame, number: int) -> DataFrame:
-        parts_table.upsert(changed_parts, number)
-        touched = _seasons_of(parts_table.written_by(number), SEASON)
-        held = parts_table.read().where(F.col(SEASON).isin(touched))
-        totals = held.where("NOT is_listing").selectExpr(*MATCH, "amount AS runs")
-        scores = held.where("is_listing").join(totals, MATCH)
-        return reports.summarise_venues(scores.withColumn("runs", F.expr("runs * amount")))
+    def rescore(batch: DataFrame, number: int) -> None:
+        with scratch.workspace(lake.spark, "batch") as space:
+            changed = space.table(batch, "parts")
+            parts_table.upsert(changed, number)
+            held = parts_table.read(among=changed.select(*MATCH))
+            totals = held.where("NOT is_listing").selectExpr(*MATCH, "amount AS runs")
+            scores = held.where("is_listing").join(totals, MATCH)
+            scores = space.table(scores.withColumn("runs", F.expr("runs * amount")), "scores")
+            scores_table.upsert(scores, number)
+            at_those_venues = scores_table.read(among=scores.select(*VENUE_SCORES.key))
+            report.upsert(reports.summarise_venues(at_those_venues), number)
 
-    return [LiveTable.of(lake, VENUE_SCORES).sink(parts, report)]
+    return [report.writer(parts, rescore)]
 
 
 def scoreboard(lake: Lake, deliveries: DataFrame) -> list[DataStreamWriter]:
@@ -139,7 +158,7 @@ def scoreboard(lake: Lake, deliveries: DataFrame) -> list[DataStreamWriter]:
         )
         .withColumns({"last_over": last_over, "last_ball": last_ball})
     )
-    return [LiveTable.of(lake, SCOREBOARD).sink(scores)]
+    return [LiveTable.of(lake, SCOREBOARD).writer(scores)]
 
 
 def quality_monitor(lake: Lake, deliveries: DataFrame, days: int = 7) -> list[DataStreamWriter]:
@@ -159,15 +178,14 @@ def quality_monitor(lake: Lake, deliveries: DataFrame, days: int = 7) -> list[Da
         *(count.alias(name) for name, count in counts.items())
     )
 
-    def windows(every_day: DataFrame, _: int) -> DataFrame:
-        starts = f"explode_outer(sequence(date_sub(day, {days - 1}), day)) AS window_start"
-        return every_day.selectExpr("*", starts).groupBy("window_start").agg(*sums(*counts))
-
-    return [LiveTable.of(lake, QUALITY_WINDOWS).sink(daily, windows, output_mode="complete")]
+    table = LiveTable.of(lake, QUALITY_WINDOWS)
 
+    def store_windows(every_day: DataFrame, number: int) -> None:
+        starts = f"explode_outer(sequence(date_sub(day, {days - 1}), day)) AS window_start"
+        windows = every_day.selectExpr("*", starts).groupBy("window_start").agg(*sums(*counts))
+        table.upsert(windows, number)
 
-def _seasons_of(rows: DataFrame, column: str) -> list[int]:
-    return [season for (season,) in rows.select(column).dropna().distinct().collect()]
+    return [table.writer(daily, store_windows, output_mode="complete")]
 
 
 def _fingerprint(columns: list[str]) -> list[Column]:

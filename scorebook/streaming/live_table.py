@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scorebook.operators.frames import no_rows
+from scorebook.operators.joins import lookup
 from scorebook.runtime import filesystem
 from scorebook.schemas import TableSpec
 from scorebook.sources.lake import LIVE, Lake
@@ -39,16 +40,20 @@ class LiveTable:
     def of(cls, lake: Lake, spec: TableSpec) -> LiveTable:
         return cls(lake.spark, lake.path(LIVE, spec.name), spec)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before batch number ``before``."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was before batch number ``before``.
+
+        ``among`` has some of the key columns. Rows with other values in those, null being a value,
+        are dropped before any versions are merged.
+        """
         batches = self._batches_to_merge(before)
         versions = self._read_batches(batches)
+        if among is not None and batches:
+            part = F.struct(*among.columns).alias("_part")
+            wanted = among.select(part).distinct()
+            versions = lookup(versions.select("*", part), wanted, how="left_semi").drop("_part")
         return (self._latest(versions) if len(batches) > 1 else versions).drop(_BATCH)
 
-    def written_by(self, batch: int) -> DataFrame:
-        """The rows of the latest batch: those it changed or, if it compacted, all."""
-        return self._read_batches([batch]).drop(_BATCH)
-
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store one batch's rows, of which there is one per key. Call this for every batch."""
         if max(self._committed(), default=batch) > batch:
@@ -60,21 +65,21 @@ class LiveTable:
         versions.write.mode("overwrite").parquet(self._folder(batch))
         filesystem.touch(self.spark, f"{self._folder(batch)}/{_COMMITTED}{batch}")
 
-    def sink(
+    def writer(
         self,
         stream: DataFrame,
-        prepare: Callable[[DataFrame, int], DataFrame] | None = None,
+        write: Callable[[DataFrame, int], None] | None = None,
         output_mode: str = "update",
     ) -> DataStreamWriter:
-        """A writer, yet to be started, that upserts each batch after an optional ``prepare``.
+        """A writer, yet to be started, that upserts each batch or leaves that to ``write``.
 
         Its progress is saved inside the table's folder, so starting it again resumes it.
         """
 
-        def write(rows: DataFrame, batch: int) -> None:
-            self.upsert(prepare(rows, batch) if prepare else rows, batch)
+        def write_batch(rows: DataFrame, batch: int) -> None:
+            (write or self.upsert)(rows, batch)
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
         return writer.option("checkpointLocation", f"{self.path}/_progress")
 
     def _committed(self) -> list[int]:

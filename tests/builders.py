@@ -55,12 +55,15 @@ def write_data_set(folder: Path, tables: Mapping[TableSpec, Rows]) -> str:
 def write_raw_zone(lake: Lake, tables: Mapping[TableSpec, Rows]) -> None:
     """Write each league table as a single CSV file with a header."""
     for spec in LEAGUE_TABLES:
-        path = Path(lake.raw_path(spec))
-        path.parent.mkdir(parents=True, exist_ok=True)
-        with path.open("w", newline="", encoding="utf-8") as file:
-            writer = csv.DictWriter(file, spec.names)
-            writer.writeheader()
-            writer.writerows(tables.get(spec, []))
+        write_csv(Path(lake.raw_path(spec)), spec, tables.get(spec, []))
+
+
+def write_csv(path: Path, spec: TableSpec, rows: Rows) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, spec.names)
+        writer.writeheader()
+        writer.writerows(rows)
 
 
 def data_files(folder: str) -> set[Path]:

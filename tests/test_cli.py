@@ -5,18 +5,18 @@ import pytest
 from scorebook.cli import main
 from scorebook.league.reports import TOP_SCORERS
 from scorebook.queries.catalog import all_queries
-from scorebook.schemas import BALL_BY_BALL
-from scorebook.sources.lake import LIVE, PRESENTATION, QUALITY
+from scorebook.schemas import BALL_BY_BALL, TEAM
+from scorebook.sources.lake import PRESENTATION, PROCESSED, QUALITY
 from scorebook.streaming.ingest import ROWS_WITHOUT_SEASON
 from tests.builders import write_data_set, write_raw_zone
 from tests.compare import assert_rows
 from tests.golden_season import REPORTS_OF_2008, TABLES
 
 
-@pytest.mark.parametrize("commands", [["run-season"], ["curate", "publish"], ["backfill"]])
+@pytest.mark.parametrize("commands", ["run-season", "curate publish", "backfill", "load"])
 def test_each_way_from_raw_files_to_reports(lake, commands):
     write_raw_zone(lake, TABLES)
-    for command in commands:
+    for command in commands.split():
         main([command, "--root", lake.root])
     report = lake.table(PRESENTATION, TOP_SCORERS.spec).read([2008])
     assert_rows(report, REPORTS_OF_2008["top_scorers"])
@@ -35,6 +35,17 @@ def test_profiling_and_auditing_a_raw_zone(spark, lake):
     )
 
 
+def test_checking_a_lake_that_was_curated_with_cleaning_options(lake):
+    write_raw_zone(lake, TABLES | {TEAM: [*TABLES[TEAM], {"team_id": 2, "team_name": "n/a"}]})
+    main(["curate", "--root", lake.root, "--typed-dates", "--drop-unused"])
+    main(["check", "--root", lake.root])
+    checks, domains = lake.read(QUALITY, "checks"), lake.read(QUALITY, "column_domains")
+    assert checks.count() == 81
+    expected = ("team", "team_name", 1, 3, 3, 3, 2, "No Duplicates Found", "Duplicates Found")
+    assert_rows(checks.where("column_name = 'team_name'"), [expected])
+    assert_rows(domains.where("column_name = 'team_id'").select("cell_value"), [("1",), ("2",)])
+
+
 def test_each_landed_file_is_ingested_once(lake):
     folder = Path(lake.raw_path(BALL_BY_BALL))
     folder.mkdir(parents=True)
@@ -43,9 +54,9 @@ def test_each_landed_file_is_ingested_once(lake):
         line = ",".join(cells.get(name, "") for name in BALL_BY_BALL.names)
         (folder / f"{match_id}.csv").write_text(f"header\n{line}\n")
         main(["ingest", "--root", lake.root])
-    stored = lake.table(LIVE, BALL_BY_BALL).read().select("match_id", "match_date", "season")
+    stored = lake.table(PROCESSED, BALL_BY_BALL).read().select("match_id", "match_date", "season")
     assert_rows(stored, [(0, "05-04-2011", 2008), (1, "05-04-2011", 2009)])
-    assert_rows(lake.table(LIVE, ROWS_WITHOUT_SEASON).read().select("match_id"), [(2,)])
+    assert_rows(lake.table(QUALITY, ROWS_WITHOUT_SEASON).read().select("match_id"), [(2,)])
 
 
 def test_running_a_query_by_name(spark, tmp_path):

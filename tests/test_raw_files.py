@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.csv_lines import is_data_line
 from scorebook.plans.quarantine import validate_deliveries, validate_lines
+from scorebook.plans.season import run_season
 from scorebook.schemas import CSV_LINES, TEAM
 from scorebook.sources import csv_files, line_archive
 from scorebook.sources.dataset import read_deliveries, read_lines
 from scorebook.sources.lake import RAW
-from tests.builders import frame, records
+from tests.builders import frame, records, write_raw_zone
 from tests.compare import assert_rows
 
 
@@ -23,6 +24,17 @@ def test_no_damaged_line_stops_a_typed_read_or_harms_the_next(spark, tmp_path):
     assert_rows(teams.where("team_sk > 1"), after_open_quote)
 
 
+def test_a_line_of_millions_of_cells_keeps_its_leading_ones(spark, lake):
+    write_raw_zone(lake, {})
+    path = lake.raw_path(TEAM)
+    Path(path).write_text(f'a,b,c\n1,2,Reds{"," * 2**21}\n3,4,"Blues, The"{",x" * 2**21}\n')
+    texts = [("1", "2", "Reds"), ("3", "4", "Blues, The")]
+    assert_rows(csv_files.read_by_header(spark, path), texts)
+    assert_rows(csv_files.read_headerless(spark, path), [("a", "b", "c"), *texts])
+    run_season(lake)
+    assert_rows(lake.processed().teams, [(1, 2, "Reds"), (3, 4, "Blues, The")])
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "64"})
     numbers = [(f"{number:03}", "Reds", None) for number in range(40)]

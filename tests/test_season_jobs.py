@@ -1,8 +1,11 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
+from scorebook.league.cleaning import Cleaning
 from scorebook.league.reports import REPORTS, TOP_SCORERS
 from scorebook.plans import extracts
 from scorebook.plans import season as jobs
@@ -108,6 +111,41 @@ def test_resuming_does_not_trust_what_an_earlier_run_finished(lake):
     assert_rows(lake.table(PRESENTATION, TOP_SCORERS.spec).read(), [("Ash", 2008, 4)])
 
 
+def test_another_season_failing_on_the_shared_players_does_not_empty_a_resumed_run(lake):
+    with pytest.raises(Stopped):
+        jobs.run_season(lake, 2008, before_step=stop_at(*REPORTS_OF_2008))
+    failing = lake.raw().players.withColumn("player_sk", F.expr("1 div (player_id - 5)"))
+    with pytest.raises(PySparkException):
+        jobs.run_season(lake, 2009, source=lake.raw().with_table(PLAYER, failing))
+    jobs.run_season(lake, 2008, resume=True)
+    assert_reports_of_2008(lake)
+
+
+@pytest.mark.parametrize("step", ["null_placeholders", "team_ids", "drop_unused", "typed_dates"])
+def test_each_cleaning_step_acts_alone_and_leaves_the_reports_as_they_were(lake, step):
+    players = [row | {"bowling_skill": "N/A", "dob": "1/2/1990"} for row in TABLES[PLAYER]]
+    deliveries = [row | {"team_batting": "Blues"} for row in TABLES[BALL_BY_BALL]]
+    write_raw_zone(lake, TABLES | {PLAYER: players, BALL_BY_BALL: deliveries})
+    jobs.run_season(lake, 2008, cleaning=Cleaning(**{step: True}))
+    assert_reports_of_2008(lake)
+    player, delivery = lake.processed().players.first(), lake.processed().deliveries.first()
+    assert player.bowling_skill == (None if step == "null_placeholders" else "N/A")
+    assert delivery.team_batting == (2 if step == "team_ids" else "Blues")
+    assert len(delivery) == (38 if step == "drop_unused" else 48)
+    assert player.dob == (date(1990, 1, 2) if step == "typed_dates" else "02-01-1990")
+
+
+def test_the_seasons_of_a_table_cannot_differ_in_layout(lake):
+    jobs.curate_season(lake, 2008)
+    jobs.curate_season(lake, 2008, cleaning=Cleaning(typed_dates=True))
+    files = data_files(lake.root)
+    with pytest.raises(ValueError, match="other cleaning"):
+        jobs.run_season(lake, 2009)
+    with pytest.raises(ValueError, match="match_date"):
+        lake.table(PROCESSED, BALL_BY_BALL).append(lake.raw().deliveries, "late")
+    assert data_files(lake.root) == files
+
+
 def test_a_snapshot_holds_the_raw_rows_and_stays_out_of_the_processed_zone(spark, lake):
     extracts.snapshot_raw_zone(lake)
     snapshot = extracts.snapshot_raw_zone(lake)

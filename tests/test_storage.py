@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -21,6 +22,25 @@ def scores(spark, *rows):
     return frame(spark, SCORES, records("id season runs", *rows))
 
 
+def failing_scores(spark):
+    rows = spark.range(4, numPartitions=2)
+    return rows.selectExpr("id", "2009 AS season", "int(1 div (id - 3)) AS runs")
+
+
+@contextmanager
+def stopping_after(renames, monkeypatch):
+    allowed = iter([True] * renames)
+
+    def move_or_stop(spark, source, target, move=filesystem.move):
+        if not next(allowed, False):
+            raise KeyboardInterrupt
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(filesystem, "move", move_or_stop)
+        yield
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path / "scores"), SCORES)
@@ -70,25 +90,53 @@ def test_a_failed_load_leaves_the_old_season(spark, table):
     assert_rows(table.read(), STORED)
 
 
+def test_a_failed_replacement_leaves_the_old_table_or_sections(spark, table, lake):
+    lake.store_sections("zone", "scores", table.read(), "season")
+    with pytest.raises(PySparkException):
+        table.replace(failing_scores(spark))
+    with pytest.raises(PySparkException):
+        lake.store_sections("zone", "scores", failing_scores(spark), "season")
+    assert_rows(table.read(), STORED)
+    assert_rows(lake.read("zone", "scores").select(*SCORES.names), STORED)
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_the_next_reader_completes_an_interrupted_swap(spark, table, monkeypatch, renames):
+    with stopping_after(renames, monkeypatch):
+        table.replace(scores(spark, (7, 2008, 70)))
+    assert_rows(table.read(), [(7, 2008, 70)])
+    (history,) = Path(table.path).parent.glob("_history/scores/*/replaced")
+    assert_rows(StoredTable(spark, str(history), SCORES).read(), STORED)
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_an_append_that_is_stopped_and_repeated_adds_its_rows_once(
+    spark, table, monkeypatch, renames
+):
+    added = [(7, 2009, 70), (8, 2013, 80)]
+    with stopping_after(renames, monkeypatch):
+        table.append(scores(spark, *added), "monday")
+    for _ in range(2):
+        table.append(scores(spark, *added), "monday")
+    assert_rows(table.read(), STORED + added)
+
+
 def test_an_upsert_rewrites_only_touched_seasons_and_can_be_repeated(table, changes):
     untouched = data_files(f"{table.path}/season=2010") | data_files(f"{table.path}/season=2011")
     for _ in range(2):
         table.upsert(changes)
         assert_rows(table.read(), AFTER_CHANGES)
     assert untouched <= data_files(table.path)
-    assert not data_files(f"{table.path}/_staging")
+    assert not data_files(Path(table.path).with_name("_staging"))
 
 
+@pytest.mark.parametrize("renames", [0, 1, 3, 7])
 def test_an_upsert_that_stops_after_old_files_are_gone_loses_nothing(
-    spark, table, changes, monkeypatch
+    spark, table, changes, monkeypatch, renames
 ):
-    def stop_halfway(self, folder):
-        self.clear_seasons([2009])
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredTable, "_publish", stop_halfway)
+    with stopping_after(renames, monkeypatch):
         table.upsert(changes)
+    assert_rows(table.read(), AFTER_CHANGES)
     table.upsert(changes)
     assert_rows(table.read(), AFTER_CHANGES)
 

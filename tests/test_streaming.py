@@ -7,7 +7,7 @@ from scorebook.operators.csv_lines import is_data_line, of_kind
 from scorebook.queries import streams_sql
 from scorebook.schemas import BALL_BY_BALL, TableSpec
 from scorebook.sources.dataset import read_corrections, read_league, read_lines
-from scorebook.sources.lake import LIVE
+from scorebook.sources.lake import PROCESSED, QUALITY
 from scorebook.streaming import feeds, ingest, live_reports
 from scorebook.streaming.live_table import LiveTable
 from tests.builders import league_of
@@ -119,8 +119,8 @@ def test_batch_sizes_do_not_change_the_corrected_deliveries(spark, lake, odd_dat
 def test_every_delivery_line_is_ingested_or_set_aside(spark, lake, odd_data):
     lines = read_lines(spark, odd_data)
     feeds.replay(partial(ingest.ingest_delivery_lines, lake), lines, instalments=2)
-    stored = lake.table(LIVE, BALL_BY_BALL).read().count()
-    set_aside = lake.table(LIVE, ingest.LINES_WITHOUT_SEASON).read().count()
+    stored = lake.table(PROCESSED, BALL_BY_BALL).read().count()
+    set_aside = lake.table(QUALITY, ingest.LINES_WITHOUT_SEASON).read().count()
     given = of_kind(lines, BALL_BY_BALL).where(is_data_line()).count()
     assert stored + set_aside == given
     assert stored > set_aside > 0
