@@ -5,6 +5,8 @@ Where repeated rows disagree, the smallest text and the earliest valid date stan
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from scorebook.functions.dates import parse_date
 from scorebook.functions.text import fold, nullify, strip_replacement_characters
 from scorebook.league.cleaning import STYLE_COLUMNS, real_appearances
 from scorebook.operators.joins import lookup, tally
+from scorebook.runtime import scratch
+from scorebook.runtime.session import map_concurrently
 from scorebook.schemas import DELIVERY_KEY
 from scorebook.tables import League
 
@@ -52,15 +56,22 @@ def appearance_teams(appearances: DataFrame) -> DataFrame:
 
 def delivery_fact(league: League) -> DataFrame:
     """Every delivery exactly once, with its match's and players' details where they are known."""
-    teams = appearance_teams(league.appearances)
-    names = player_names(league.players)
+    teams, names, matches = map_concurrently(
+        league.deliveries.sparkSession,
+        partial(scratch.written_table, label="dimension"),
+        [
+            appearance_teams(league.appearances),
+            player_names(league.players),
+            match_details(league.matches).select("match_id", "played_on", "venue_name"),
+        ],
+    )
     return lookup(
         league.deliveries,
         teams.toDF("match_id", "striker", "striker_team"),
         teams.toDF("match_id", "bowler", "bowler_team"),
         names.toDF("striker", "striker_name"),
         names.toDF("bowler", "bowler_name"),
-        match_details(league.matches).select("match_id", "played_on", "venue_name"),
+        matches,
     ).select(
         *DELIVERY_KEY,
         "season",

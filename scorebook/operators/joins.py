@@ -65,7 +65,8 @@ def lookup(rows: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
     """Join ``rows`` to ``tables``, each on the columns it shares with ``rows``.
 
     A table must have one row per key. ``how`` is left, inner, left_semi or left_anti. The result
-    has the columns of ``rows`` and then those that the tables add.
+    has the columns of ``rows`` and then those that the tables add. A table is read once to measure
+    it and once to join it, so store a costly one first.
     """
     limit = broadcast_bytes(rows.sparkSession)
     small, large = [], []
@@ -101,13 +102,16 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Estimate key sizes. The estimate steers the salting and never affects a result."""
-        task_rows = rows_per_task(rows.sparkSession)
-        fraction = min(1.0, _PROBE_HITS / task_rows)
+        fraction = min(1.0, _PROBE_HITS / rows_per_task(rows.sparkSession))
+        probe = rows.select(*keys).sample(fraction, seed=0)
+        return cls.weigh(probe, keys, F.lit(1 / fraction))
+
+    @classmethod
+    def weigh(cls, rows: DataFrame, keys: Sequence[str], stands_for: Column) -> HotKeys:
+        """Find the hot keys from rows that each stand for a number of others."""
         hottest = (
-            rows.select(F.xxhash64(*keys).alias("key"))
-            .sample(fraction, seed=0)
-            .groupBy("key")
-            .agg((F.count("*") / (fraction * task_rows)).alias("tasks"))
+            rows.groupBy(F.xxhash64(*keys).alias("key"))
+            .agg((F.sum(stands_for) / rows_per_task(rows.sparkSession)).alias("tasks"))
             .where("tasks > 1")
             .orderBy(F.desc("tasks"))
             .take(_MOST_HOT_KEYS)
@@ -115,6 +119,10 @@ class HotKeys:
         salts = min(math.ceil(hottest[0].tasks), _MOST_SALTS) if hottest else 1
         return cls(dict(rows.select(*keys).dtypes), [row.key for row in hottest], salts)
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        salted_keys = [*self.key_types, SALT]
+        return self.spread(rows).join(self.replicate(table), salted_keys, how).drop(SALT)
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt the large side.
 
@@ -146,9 +154,7 @@ def _keys(rows: DataFrame, table: DataFrame) -> list[str]:
 def _join_salted(rows: DataFrame, tables: Sequence[DataFrame], how: str) -> DataFrame:
     joined = rows
     for table in tables:
-        keys = _keys(rows, table)
-        hot = HotKeys.find(rows, keys)
-        joined = hot.spread(joined).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
+        joined = HotKeys.find(rows, _keys(rows, table)).join(joined, table, how)
     return joined
 
 
@@ -156,9 +162,10 @@ def _join_through_key_combinations(rows: DataFrame, tables: Sequence[DataFrame])
     """Look up each distinct combination of keys, so that the rows themselves are shuffled once."""
     keys = dict.fromkeys(key for table in tables for key in _keys(rows, table))
     keyed = rows.withColumn("_keys", F.struct(*keys))
-    combinations = scratch.written_table(rows.select(*keys).distinct(), "keys")
-    details = _join_salted(combinations, tables, "left").withColumn("_keys", F.struct(*keys))
-    return _join_salted(keyed, [details.drop(*keys)], "left")
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    combinations = scratch.written_table(counted, "keys").withColumn("_keys", F.struct(*keys))
+    details = _join_salted(combinations, tables, "left").drop(*keys, "_rows")
+    return HotKeys.weigh(combinations, ["_keys"], F.col("_rows")).join(keyed, details, "left")
 
 
 def _measure(tables: Sequence[DataFrame]) -> list[int]:
