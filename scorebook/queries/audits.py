@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.league import audits, dismissals
+from scorebook.league import audits, dismissals, result_checks
+from scorebook.league.corrections import delivery_changes
+from scorebook.operators.merge import apply_changes
 from scorebook.plans.quarantine import validate_deliveries
-from scorebook.sources.dataset import read_deliveries, read_league
+from scorebook.runtime import scratch
+from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY
+from scorebook.sources.dataset import read_corrections, read_deliveries, read_league
 from scorebook.sources.lake import Lake
 
 
@@ -52,6 +56,14 @@ def season_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.season_label_audit(read_league(spark, data_dir))
 
 
+def result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match's recorded winner and margin, against what its corrected deliveries add up to."""
+    league = read_league(spark, data_dir)
+    changes = scratch.written_table(delivery_changes(read_corrections(spark, data_dir)), "changes")
+    corrected = apply_changes(league.deliveries, changes, DELIVERY_KEY)
+    return result_checks.result_audit(league.with_table(BALL_BY_BALL, corrected))
+
+
 def dismissal_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each dismissal flag agrees with the written kind of dismissal."""
     return dismissals.flag_audit(read_deliveries(spark, data_dir))

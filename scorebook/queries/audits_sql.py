@@ -14,6 +14,7 @@ from scorebook.queries.common_sql import (
     union_all,
     well_formed_date,
 )
+from scorebook.queries.derived_tables_sql import MERGE_CORRECTIONS_SQL
 
 MATCHES_WITHOUT_WIN_TYPE_SQL = "SELECT * FROM match_info WHERE win_type IS NULL"
 
@@ -142,3 +143,34 @@ DISMISSAL_FLAG_AUDIT_SQL = union_all(
         HAVING count(*) > 0"""
     for flag, kinds in FLAGGED_TYPES.items()
 )
+
+RESULT_AUDIT_SQL = f"""
+    WITH balls AS (SELECT DISTINCT * FROM ({MERGE_CORRECTIONS_SQL})),
+    sides AS (
+        SELECT match_id, innings_no,
+               (SELECT min(team_name) FROM team WHERE team_sk = battingteam_sk) AS side
+        FROM balls WHERE battingteam_sk IS NOT NULL GROUP BY match_id, innings_no, battingteam_sk
+        QUALIFY row_number() OVER (
+            PARTITION BY match_id, innings_no ORDER BY count(*) DESC, battingteam_sk) = 1),
+    innings AS (
+        SELECT match_id, innings_no, side, count(DISTINCT player_out) AS wickets,
+               sum({BAT_RUNS} + coalesce(extra_runs, 0))::BIGINT AS runs
+        FROM balls LEFT JOIN sides USING (match_id, innings_no) GROUP BY ALL)
+    SELECT *, CASE WHEN match_winner IS NULL OR match_winner = 'NULL' THEN 'no_result'
+                   WHEN derived_winner IS NULL THEN 'undecided'
+                   WHEN {folded("match_winner")} <> {folded("derived_winner")} THEN 'winner_differs'
+                   WHEN win_margin IS DISTINCT FROM derived_margin THEN 'margin_differs'
+                   ELSE 'agrees' END AS verdict
+    FROM (SELECT DISTINCT m.match_id, match_winner, win_margin,
+                 a.runs AS first_runs, b.runs AS second_runs,
+                 CASE WHEN a.runs > b.runs THEN a.side WHEN a.runs < b.runs THEN b.side
+                      WHEN a.runs = b.runs AND c.runs > d.runs THEN c.side
+                      WHEN a.runs = b.runs AND c.runs < d.runs THEN d.side END AS derived_winner,
+                 CASE WHEN a.runs > b.runs THEN a.runs - b.runs
+                      WHEN a.runs < b.runs THEN 10 - b.wickets END AS derived_margin
+          FROM match_info m
+          LEFT JOIN innings a ON a.match_id = m.match_id AND a.innings_no = 1
+          LEFT JOIN innings b ON b.match_id = m.match_id AND b.innings_no = 2
+          LEFT JOIN innings c ON c.match_id = m.match_id AND c.innings_no = 3
+          LEFT JOIN innings d ON d.match_id = m.match_id AND d.innings_no = 4
+          WHERE m.match_id IS NOT NULL)"""

@@ -6,10 +6,10 @@ import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.league import dimensions
+from scorebook.league import dimensions, repairs
 from scorebook.plans import amendments
 from scorebook.plans.extracts import store_sample
-from scorebook.schemas import BALL_BY_BALL
+from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY
 from scorebook.sources.dataset import read_corrections, read_deliveries, read_league
 from scorebook.sources.lake import PROCESSED, Lake
 
@@ -42,6 +42,15 @@ def delivery_fact(spark: SparkSession, data_dir: str, root: str | None = None) -
     return Lake.open(spark, root).store(PROCESSED, "delivery_fact", fact, "season")
 
 
+def repair_deliveries(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the deliveries with missing or wrong matches, players and seasons recovered."""
+    repaired = repairs.repair_deliveries(read_league(spark, data_dir))
+    stored = Lake.open(spark, root).store(PROCESSED, "repaired_deliveries", repaired, "season")
+    return stored.select(
+        *DELIVERY_KEY, "season", "striker", "non_striker", "bowler", "runs_scored", "repaired_cells"
+    )
+
+
 def sample_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a tenth of each season's matches, whole, and list the picks."""
     return store_sample(Lake.open(spark, root), read_league(spark, data_dir))

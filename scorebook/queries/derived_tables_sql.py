@@ -40,3 +40,40 @@ DELIVERY_FACT_SQL = f"""
            {_player_details("striker")}, {_player_details("bowler")},
            runs_scored, extra_runs, bowler_wicket
     FROM ball_by_ball b"""
+
+
+def _agreed(column: str, condition: str) -> str:
+    return f"""(SELECT if(count(DISTINCT a.{column}) = 1, min(a.{column}), NULL)
+                FROM player_match a WHERE a.player_match_sk <> -1 AND {condition})"""
+
+
+def _true_player(role: str, row_key: str) -> str:
+    found = _agreed("player_id", f"a.player_match_sk = b.{row_key} AND a.match_id = b.true_match")
+    return f"coalesce({found}, {role}) AS true_{role}"
+
+
+REPAIR_DELIVERIES_SQL = f"""
+    WITH placed AS (
+        SELECT *,
+               coalesce(b.match_id, {_agreed("match_id", "a.player_match_sk = striker_match_sk")})
+               AS true_match
+        FROM ball_by_ball b),
+    majority AS (
+        SELECT true_match, season AS majority
+        FROM placed WHERE season IS NOT NULL GROUP BY true_match, season
+        QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY true_match)),
+    mended AS (
+        SELECT b.*, coalesce(majority, season) AS true_season,
+               {_true_player("striker", "striker_match_sk")},
+               {_true_player("non_striker", "nonstriker_match_sk")},
+               {_true_player("bowler", "bowler_match_sk")}
+        FROM placed b LEFT JOIN majority USING (true_match))
+    SELECT true_match AS match_id, innings_no, over_id, ball_id, true_season AS season,
+           true_striker AS striker, true_non_striker AS non_striker, true_bowler AS bowler,
+           runs_scored,
+           (true_match IS DISTINCT FROM m.match_id)::INT
+           + (true_season IS DISTINCT FROM m.season)::INT
+           + (true_striker IS DISTINCT FROM m.striker)::INT
+           + (true_non_striker IS DISTINCT FROM m.non_striker)::INT
+           + (true_bowler IS DISTINCT FROM m.bowler)::INT AS repaired_cells
+    FROM mended m"""

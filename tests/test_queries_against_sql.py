@@ -25,7 +25,9 @@ SIZE_DEPENDENT = [
     "player_identity_clusters",
     "player_team_history",
     "refresh_after_corrections",
+    "repair_deliveries",
     "resolve_team_ids",
+    "result_audit",
     "run_season",
     "style_matchups",
 ]
