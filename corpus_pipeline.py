@@ -65,6 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn. Each one's result is stored in the shared folder and read again."""
     docs = queries.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch.written_table(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with scratch.workspace(spark, "corpus") as space:
+        for name, stage in earlier:
+            docs = space.table(stage(spark, docs, sf_dir), name)
+        return scratch.written_table(last_stage(spark, docs, sf_dir), last_name)
