@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import json
+import re
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -20,7 +22,12 @@ ID_BYTES = 4
 _PIECES = pa.schema(
     {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_VOCABULARY_BYTES = 16 << 20
+_CHUNK_BYTES = 4 << 20
+_REMEMBERED_PARTS = 1 << 19
+_WORD_END = 2**32 - 1
+
+# Printable Latin characters, except the "<" with which added tokens begin.
+_LATIN = [chr(point) for point in (*range(0x21, 0x7F), *range(0xA1, 0x180)) if point != ord("<")]
 
 # The text handling of a lower-casing tokenizer that drops white space, as its file states it.
 _PART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -59,49 +66,47 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = Encoder(definition), _packed([end_id])
         for batch in batches:
-            row = 0
-            for chunk in chunks(batch["text"], _VOCABULARY_BYTES, batch.num_rows):
-                for encoded in chunks(encoder.encode(chunk), 1 << 20, batch.num_rows):
-                    rows, pieces = [], []
-                    for ids in encoded:
-                        ids += end
-                        for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
-                            part = ids[ID_BYTES * start : ID_BYTES * (start + max_tokens)]
-                            pieces.append((piece, start, len(part) // ID_BYTES, part))
-                            rows.append(row)
-                        row += 1
-                    columns = pa.record_batch(list(zip(*pieces)), schema=_PIECES)
-                    yield columns.add_column(0, "id", batch["id"].take(rows))
+            done = 0
+            for chunk in chunks(batch["text"], _CHUNK_BYTES, batch.num_rows):
+                rows, *columns = zip(*_pieces(encoder.encode(chunk), end, max_tokens))
+                pieces = pa.record_batch(columns, schema=_PIECES)
+                yield pieces.add_column(0, "id", batch["id"][done:].take(list(rows)))
+                done += len(chunk)
 
     schema = f"id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
     return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
+def _pieces(encoded: pa.Array, end: bytes, max_tokens: int) -> Iterator[tuple]:
+    for row, text_ids in enumerate(encoded):
+        ids = text_ids.as_py() + end
+        for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
+            part = ids[ID_BYTES * start : ID_BYTES * (start + max_tokens)]
+            yield row, piece, start, len(part) // ID_BYTES, part
+
+
 class Encoder:
     """Gives the tokenizer's own ids, without added special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn, and each
-    distinct word is encoded only once. Words in Latin script, which normalisation only
-    lower-cases, go straight to the tokenizer's model. Any other tokenizer gets whole texts.
+    If the tokenizer drops white space, a text's ids are those of its words in turn, so only the
+    distinct words are encoded. Normalisation does nothing to a word in Latin script but lower-case
+    it, and its parts go straight to the tokenizer's model. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        added = [token["content"] for token in settings["added_tokens"]]
-        self._wordwise = (
-            (settings["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
-            and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
-            and all(regex.fullmatch(r"<\S+", token) for token in added)
-        )
+        self._wordwise = _is_wordwise(self._tokenizer)
         if self._wordwise:
-            as_bytes = self._tokenizer.pre_tokenizer[1].pre_tokenize_str
-            self._spelling = [as_bytes(chr(point))[0][0] for point in range(0x180)]
-            self._is_latin = regex.compile(r"[!-;=-~\xA1-ſ]*").fullmatch
-            self._parts = regex.compile(_PART).findall
-            self._model = self._tokenizer.model.tokenize
+            letters = "".join(filter(str.isalpha, _LATIN))
+            digits = "".join(filter(str.isnumeric, _LATIN))
+            latin_part = _PART.replace(r"\p{L}", letters).replace(r"\p{N}", digits)
+            self._parts_and_spaces = re.compile(f" |{latin_part}").findall
+            self._latin_and_other = re.compile(
+                f"(?<![^ ])([{re.escape(''.join(_LATIN))}]*+[^ ]++)"
+            ).split
+            self._part_ids = _part_encoder(self._tokenizer)
 
     def encode(self, texts: Sequence[bytes]) -> pa.Array:
         """The packed ids of each UTF-8 text. Bytes that are not UTF-8 read as U+FFFD."""
@@ -109,21 +114,53 @@ class Encoder:
             return pa.array([self._whole(text.decode(errors="replace")) for text in texts])
         words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         coded = words.flatten().view(pa.binary()).dictionary_encode()
-        ids = pa.array(map(self._word, coded.dictionary.to_pylist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
-
-    def _word(self, encoded: bytes) -> bytes:
-        word = encoded.decode(errors="replace")
-        if not self._is_latin(word):
-            return self._whole(word)
-        parts = self._parts(word.lower())
-        if not word.isascii():
-            parts = [part.translate(self._spelling) for part in parts]
-        return _packed([token.id for part in parts for token in self._model(part)])
+        ids = self._each_word(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _each_word(self, words: pa.Array) -> pa.Array:
+        """Encode the words as one text in which a space marks each one's end, and cut it there."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b" ")[0].as_py()
+        runs = self._latin_and_other(joined.decode(errors="replace") + " ")
+        runs[1::2] = map(self._whole, runs[1::2])
+        runs[::2] = [
+            b"".join(map(self._part_ids, self._parts_and_spaces(run.lower()))) for run in runs[::2]
+        ]
+        marked = np.frombuffer(b"".join(runs), "<u4")
+        ends = np.flatnonzero(marked == _WORD_END)
+        offsets = ID_BYTES * np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(marked[marked != _WORD_END])]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def _is_wordwise(tokenizer: Tokenizer) -> bool:
+    def steps(component: object, name: str) -> list[dict] | None:
+        return None if component is None else json.loads(component.__getstate__()).get(name)
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        steps(tokenizer.normalizer, "normalizers") == _WORDWISE_NORMALIZERS
+        and steps(tokenizer.pre_tokenizer, "pretokenizers") == _WORDWISE_PRE_TOKENIZERS
+        and all(re.fullmatch(r"<\S+", token.content) for token in added)
+    )
+
+
+def _part_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
+    """From a lower-case part of a Latin word, or a space, to its packed ids."""
+    as_bytes, model = tokenizer.pre_tokenizer[1].pre_tokenize_str, tokenizer.model.tokenize
+    spelling = {ord(letter): as_bytes(letter)[0][0] for letter in "".join(_LATIN).lower()}
+
+    @functools.lru_cache(_REMEMBERED_PARTS)
+    def part_ids(part: str) -> bytes:
+        if part == " ":
+            return _packed([_WORD_END])
+        spelled = part if part.isascii() else part.translate(spelling)
+        return _packed([token.id for token in model(spelled)])
+
+    return part_ids
+
+
 def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
