@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.columns import bucket
-from scorebook.operators.joins import lookup
 from scorebook.runtime import scratch
 
 
@@ -59,22 +58,19 @@ def pack(
             levels.append(space.table(_pack_groups(items, capacity), "level"))
         placements = scratch.written_table(_flatten(levels), "placements")
 
-    placed = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("offset"))
-    return lookup(stored, placements).select(placed.alias("row")).select("row.*")
+    row = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("offset"))
+    return stored.join(placements, "item", "left").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame, ids_column: str = "ids") -> DataFrame:
     """One row per sequence: its packed ``ids`` and the ``offsets`` at which its pieces begin."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", F.col(ids_column).alias("ids"))))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.where("sequence_id IS NOT NULL")
         .groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
+        .select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
     )
 
 
