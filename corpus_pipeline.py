@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages of ``scorebook.llm``.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-stages but the last return the columns of the documents.
+stages but the last return the columns of the documents, extra ones included, and no documents give
+no rows. Each operator's docstring has more on nulls, ties and repeated rows.
 """
 
 from __future__ import annotations
@@ -16,14 +17,18 @@ from scorebook.runtime import scratch
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop those that the classifier rejects.
 
-    Without any labels, every document stays.
+    A null text is scored as an empty one, and repeated rows share their fate. A score of exactly a
+    half passes, so without any labels every document stays.
     """
     model = quality.fit_quality_model(docs, queries.read(spark, sf_dir, "labels"))
     return docs.where(model.score("text") >= queries.MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group. Texts without words are one group."""
+    """Keep the document with the smallest id of each group.
+
+    Null and wordless texts are one group. A repeated row stays once, and a row without an id stays.
+    """
     return simhash.drop_near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
     )
@@ -38,14 +43,17 @@ def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows, none to three, as bring its source to its target size."""
+    """Give each document as many rows, none to three, as bring its source to its target size.
+
+    Null is a source, a null text has no words, and repeated rows are each taken equally often.
+    """
     return queries.mix_sources(docs).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its token ids and its place in a sequence.
 
-    A null or empty text is one end-of-document token.
+    A null or empty text is one end-of-document token, and a repeated row is packed again.
     """
     pieces = queries.tokenize(docs).withColumn("ids_crc32", F.crc32("ids"))
     return packing.pack(pieces, queries.SEQUENCE_TOKENS).select(

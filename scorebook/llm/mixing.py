@@ -10,6 +10,7 @@ source ends within half a document of its target. Only DataFrame functions are u
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,57 +35,19 @@ def cycling_weights(
     return ranked.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
+@dataclass(frozen=True)
 class Mix:
-    """How often each document is taken so that the sources come near their target sizes.
+    """The stored ``decisions`` on how often each of ``rows``, known by its ``key``, is taken."""
 
-    A document's size is its number of words; a null text has none. The sources share ``share``
-    times all words by ``weights``, a table of source and weight. No target is above ``max_copies``
-    times its source's size, and the excess is shared again by weight.
-
-    Null is a source like any other, and a source without a positive weight gets nothing. A
-    document without words gets only the whole part of its source's rate. Repeated rows count in
-    full and share one decision, and ids may be null. Other columns have no effect, and no rows give
-    no rows. The result depends on ``seed`` and ``fan_in``, the width of the reduction tree, but not
-    on the order or partitioning of the rows.
-    """
-
-    def __init__(
-        self,
-        documents: DataFrame,
-        weights: DataFrame,
-        *,
-        share: float = 1.0,
-        max_copies: int = 3,
-        id_column: str = "doc_id",
-        text_column: str = "text",
-        source_column: str = "source",
-        seed: int = 0,
-        fan_in: int = 128,
-    ) -> None:
-        self._documents, self._id_column = documents, id_column
-        self._key = F.struct(
-            F.col(id_column).alias("id"),
-            _joinable(source_column).alias("source"),
-            F.xxhash64(text_column).alias("text"),
-        )
-        sized = documents.select(self._key.alias("key"), word_count(text_column).alias("size"))
-        with scratch.workspace(documents.sparkSession, "mix") as space:
-            units = sized.groupBy("key", "size").agg(F.count("*").alias("rows"))
-            units = space.table(units.withColumn("source", F.col("key.source")), "units")
-            sources = space.table(_weigh_sources(units, weights), "sources")
-            level = _water_level(sources, share, max_copies)
-            target = F.least(level * F.col("weight"), F.col("source_size") * float(max_copies))
-            rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-            sources = sources.withColumns({"target": target, "rate": rate})
-            decided = _round_copies(units, sources, space, seed, fan_in)
-            self._plan = scratch.written_table(
-                lookup(decided, sources.select("source", "source_size", "target")), "mix"
-            )
+    rows: DataFrame
+    id_column: str
+    key: Column
+    decisions: DataFrame
 
     def plan(self) -> DataFrame:
         """Per input row: the id, size, source_size, target, taken (in words), copies and source."""
-        return self._plan.withColumn("_", F.explode(F.sequence(F.lit(1), "rows"))).select(
-            F.col("key.id").alias(self._id_column),
+        return self.decisions.select("*", F.explode(F.sequence(F.lit(1), "rows"))).select(
+            F.col("key.id").alias(self.id_column),
             "size",
             "source_size",
             "target",
@@ -95,9 +58,51 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The documents with all their columns, each as often as it is taken."""
-        marked = beside(self._documents, self._key, self._plan.select("key", "copies"))
-        copy = F.explode(F.array_repeat(F.lit(0), "copies"))
-        return marked.select("row", copy).select("row.*")
+        marked = beside(self.rows, self.key, self.decisions.select("key", "copies"))
+        return marked.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+
+
+def draw_mix(
+    documents: DataFrame,
+    weights: DataFrame,
+    *,
+    share: float = 1.0,
+    max_copies: int = 3,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    seed: int = 0,
+    fan_in: int = 128,
+) -> Mix:
+    """Decide how often each document is taken so that the sources come near their target sizes.
+
+    A document's size is its number of words; a null text has none. The sources share ``share``
+    times all words by ``weights``, a table of source and weight. No target is above ``max_copies``
+    times its source's size, and the excess is shared again by weight.
+
+    Null is a source like any other, and a source without a positive weight gets nothing. A
+    document without words gets only the whole part of its source's rate. Repeated rows count in
+    full and share one decision, and ids may be null. Other columns have no effect, and no rows give
+    no rows. The result depends on ``seed`` and ``fan_in``, the width of the reduction tree, but not
+    on the order or partitioning of the rows: documents of equal size line up by id.
+    """
+    key = F.struct(
+        F.col(id_column).alias("id"),
+        _joinable(source_column).alias("source"),
+        F.xxhash64(text_column).alias("text"),
+    )
+    sized = documents.select(key.alias("key"), word_count(text_column).alias("size"))
+    with scratch.workspace(documents.sparkSession, "mix") as space:
+        units = sized.groupBy("key", "size").agg(F.count("*").alias("rows"))
+        units = space.table(units.withColumn("source", F.col("key.source")), "units")
+        sources = space.table(_weigh_sources(units, weights), "sources")
+        level = _water_level(sources, share, max_copies)
+        target = F.least(level * F.col("weight"), F.col("source_size") * float(max_copies))
+        rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
+        sources = sources.withColumns({"target": target, "rate": rate})
+        copies = _round_copies(units, sources, space, seed, fan_in)
+        decisions = lookup(copies, sources.select("source", "source_size", "target"))
+        return Mix(documents, id_column, key, scratch.written_table(decisions, "mix"))
 
 
 def _joinable(source: str) -> Column:

@@ -15,7 +15,7 @@ from scorebook.llm.columns import in_fold
 from scorebook.llm.embedding_dedup import embedding_groups
 from scorebook.llm.identifiers import IDENTIFIERS
 from scorebook.llm.language import fit_language_model
-from scorebook.llm.mixing import Mix, cycling_weights
+from scorebook.llm.mixing import Mix, cycling_weights, draw_mix
 from scorebook.llm.neighbours import OneBitIndex
 from scorebook.llm.packing import pack
 from scorebook.llm.quality import fit_quality_model
@@ -58,7 +58,7 @@ def tokenize(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 
 def mix_sources(documents: DataFrame) -> Mix:
-    return Mix(documents, cycling_weights(documents, SOURCE_WEIGHTS), max_copies=MAX_COPIES)
+    return draw_mix(documents, cycling_weights(documents, SOURCE_WEIGHTS), max_copies=MAX_COPIES)
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

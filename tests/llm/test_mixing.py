@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.llm.mixing import Mix, cycling_weights
+from scorebook.llm.mixing import cycling_weights, draw_mix
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, table, with_clashes, words_of
 
@@ -16,7 +16,7 @@ def sized(spark, *rows):
 
 
 def mix_of(rows, **settings):
-    return Mix(rows, cycling_weights(rows, (1, 2, 3)), **settings)
+    return draw_mix(rows, cycling_weights(rows, (1, 2, 3)), **settings)
 
 
 def test_sources_take_turns_by_code_point_with_null_last(spark, as_if_huge):
@@ -46,7 +46,7 @@ def test_a_deep_tree_ends_within_half_a_document_of_each_target_on_every_run(spa
 def test_long_and_short_documents_have_the_same_chance(spark):
     rows = sized(spark, *(("a", size) for size in [1, 5, 30] * 2000))
     weights = table(spark, source=pa.array(["a"]), weight=pa.array([1]))
-    plan = Mix(rows, weights, share=0.3).plan()
+    plan = draw_mix(rows, weights, share=0.3).plan()
     chances = [chance for _, chance in rows_of(plan.groupBy("size").avg("copies"))]
     assert chances == pytest.approx([0.3] * 3, abs=0.035)
 
