@@ -33,7 +33,7 @@ def embedding_groups(
     within: str | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    cell_rows: int = 1024,
+    cell_rows: int = 256,
     probes: int = 4,
     sample_rows: int = 262_144,
 ) -> DataFrame:
@@ -63,16 +63,12 @@ def embedding_groups(
             .agg(F.min("id").alias("node"), F.count("*").alias("copies")),
             "distinct",
         )
-        total = distinct.count()
-        cells = math.ceil(min(probes * total / cell_rows, sample_rows / _SAMPLE_ROWS_PER_CELL))
-        wanted = min(sample_rows, cells * _SAMPLE_ROWS_PER_CELL)
-        sample = bounded_sample(distinct, "key", wanted, total).select("vector").toArrow()
-        centroids = _spherical_k_means(sample["vector"], cells)
+        centroids = _fit_cells(distinct, cell_rows / probes, sample_rows)
         placed = space.table(
             distinct.withColumn("cells", _nearest_cells("vector", centroids, probes)), "placed"
         )
         members = placed.selectExpr("*", "size(vector) AS width", "explode(cells) AS cell")
-        cell_tiles = tiles(members, ["scope", "width", "cell"], "key", cell_rows)
+        cell_tiles = tiles(members, ["scope", "width", "cell"], "key", 2 * cell_rows)
         found = space.table(_compare(cell_tiles, threshold), "links")
         classes = scratch.written_table(
             distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
@@ -92,10 +88,19 @@ def embedding_groups(
     )
 
 
+def _fit_cells(distinct: DataFrame, own_rows: float, sample_rows: int) -> np.ndarray:
+    """Enough centroids that each is nearest to ``own_rows`` of a typical vector's scope."""
+    scopes = distinct.groupBy("scope").agg(F.count("*").alias("size"))
+    total, pairs = scopes.selectExpr("sum(size)", "sum(pow(size, 2))").first()
+    if not total:
+        return np.ones((1, 1), np.float32)
+    cells = math.ceil(min(pairs / total / own_rows, sample_rows / _SAMPLE_ROWS_PER_CELL))
+    sample = bounded_sample(distinct, "key", min(sample_rows, cells * _SAMPLE_ROWS_PER_CELL), total)
+    return _spherical_k_means(sample.select("vector").toArrow()["vector"], cells)
+
+
 def _spherical_k_means(sample: pa.ChunkedArray, cells: int) -> np.ndarray:
     """Unit centroids, started from the first rows of a sample that is in random order."""
-    if len(sample) == 0:
-        return np.ones((1, 1), np.float32)
     points = unit_rows(as_matrix(sample)).astype(np.float32)
     centroids = points[:cells]
     for _ in range(_ITERATIONS):
