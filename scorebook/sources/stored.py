@@ -60,6 +60,12 @@ class StoredTable:
         }
         return dataclasses.replace(self, spec=dataclasses.replace(self.spec, columns=columns))
 
+    def create(self) -> StoredTable:
+        """Make the table readable, as an empty one if nothing has been stored yet."""
+        self.recover()
+        filesystem.make_folder(self.spark, self.path)
+        return self
+
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the whole table, whichever seasons it held before.
 
@@ -99,7 +105,7 @@ class StoredTable:
         """Add ``rows``, unless a load of this name has been added before."""
         if not self._staging.has_published(load):
             self.check_layout()
-            filesystem.make_folder(self.spark, self.path)
+            self.create()
             with self._staging.change(ADDED, load) as staged:
                 rows = rows.selectExpr(*(f"`{name}`" for name in self.spec.names))
                 rows.write.save(staged, self.format, partitionBy=self.spec.season_column)

@@ -49,13 +49,15 @@ def ingest_delivery_lines(lake: Lake, lines: DataFrame) -> list[DataStreamWriter
 
     A batch is appended under its number, so one that runs again after a stop adds nothing.
     """
+    table = lake.table(PROCESSED, BALL_BY_BALL).create()
+    seasonless = lake.table(QUALITY, LINES_WITHOUT_SEASON).create()
 
     def append(batch: DataFrame, number: int) -> None:
         load = f"lines-{number}"
         deliveries = with_typed_cells(batch, BALL_BY_BALL).where("season IS NOT NULL")
         set_aside = with_typed_cells(batch, BALL_BY_BALL, ["season"]).where("season IS NULL")
-        lake.table(PROCESSED, BALL_BY_BALL).append(curate(deliveries, BALL_BY_BALL), load)
-        lake.table(QUALITY, LINES_WITHOUT_SEASON).append(set_aside, load)
+        table.append(curate(deliveries, BALL_BY_BALL), load)
+        seasonless.append(set_aside, load)
 
     return [_for_each_batch(lines, append, lake.path(RUNS, "ingested_lines"))]
 
@@ -65,6 +67,8 @@ def ingest_delivery_files(lake: Lake) -> list[DataStreamWriter]:
 
     Rows that a season run or a batch load has already taken from a file are not added again.
     """
+    table = lake.table(PROCESSED, BALL_BY_BALL).create()
+    seasonless = lake.table(QUALITY, ROWS_WITHOUT_SEASON).create()
     files = CuratedFiles(lake, BALL_BY_BALL)
 
     def append(batch: DataFrame, number: int) -> None:
@@ -72,8 +76,8 @@ def ingest_delivery_files(lake: Lake) -> list[DataStreamWriter]:
         with scratch.cached(batch):
             files.record(load, (file for (file,) in batch.select(FILE).distinct().collect()))
             new = files.not_yet_stored(batch.where("season IS NOT NULL"), load)
-            lake.table(PROCESSED, BALL_BY_BALL).append(curate(new, BALL_BY_BALL), load)
-            lake.table(QUALITY, ROWS_WITHOUT_SEASON).append(batch.where("season IS NULL"), load)
+            table.append(curate(new, BALL_BY_BALL), load)
+            seasonless.append(batch.where("season IS NULL"), load)
 
     rows = stream_typed(lake.spark, lake.raw_path(BALL_BY_BALL), BALL_BY_BALL, BATCH_BYTES)
     return [_for_each_batch(rows, append, lake.path(RUNS, "ingested_files"))]
