@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Identifier:
-    """Leftmost non-overlapping matches of ``pattern`` count if ``is_valid``; none is tried again."""
+    """Leftmost non-overlapping matches of ``pattern`` count if ``is_valid``, with no retry."""
 
     kind: str
     pattern: str
@@ -55,5 +55,15 @@ IDENTIFIERS = (
     Identifier("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
 )
 
-# Every identifier holds one of these characters, so a text without any needs no closer look.
-TELLTALE = "[0-9@]"
+# For each kind in turn, a fragment that every valid match holds.
+_TELLTALES = (
+    r"@[A-Za-z0-9-]++\.[A-Za-z0-9-]",
+    r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]",
+    r"[0-9](?:[\x20-]?[0-9]){13}",
+    r"\+[0-9](?:[\x20().-]*+[0-9]){9}",
+)
+
+
+def may_hold_identifier(text: Column | str) -> Column:
+    """One quick scan that clears most texts, also those full of ordinary numbers."""
+    return F.rlike(text, F.lit(f"(?=[0-9@+])(?:{'|'.join(_TELLTALES)})"))

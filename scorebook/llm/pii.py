@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.columns import digest
-from scorebook.llm.identifiers import IDENTIFIERS, TELLTALE
+from scorebook.llm.identifiers import IDENTIFIERS, may_hold_identifier
 from scorebook.llm.partitioning import beside
 from scorebook.operators.frames import literal_array
 from scorebook.operators.joins import lookup, tally
@@ -98,10 +98,10 @@ def sanitise(
 
 
 def _spans_by_text(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The sorted spans of each distinct text that has any. ``covered`` is where earlier ones end."""
+    """The sorted spans of each distinct text with any. ``covered`` is where earlier ones end."""
     with scratch.workspace(texts.sparkSession, "personal-data") as space:
         suspects = space.table(
-            texts.where(F.col("text").rlike(TELLTALE))
+            texts.where(may_hold_identifier("text"))
             .groupBy("text")
             .agg(F.count("*").alias("copies"))
             .withColumn("key", digest("text")),
@@ -225,9 +225,8 @@ def _term_spans(exposed: DataFrame, risky: DataFrame, policy: DisclosurePolicy)
         .where("is_risky")
     )
     any_of_them = F.array_join(F.collect_list("word"), "|")
-    patterns = verdicts.groupBy("key").agg(
-        F.concat(F.lit(f"(?<!{_LETTER})(?:"), any_of_them, F.lit(f")(?!{_LETTER})")).alias("pattern")
-    )
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), any_of_them, F.lit(f")(?!{_LETTER})"))
+    patterns = verdicts.groupBy("key").agg(pattern.alias("pattern"))
     return (
         _locate(exposed.join(patterns, "key").withColumn("kind", F.lit(TERM)))
         .join(verdicts.withColumnRenamed("word", "match"), ["key", "match"])
