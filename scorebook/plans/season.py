@@ -202,7 +202,10 @@ def _check_layouts(lake: Lake, cleaning: Cleaning, replaced: Sequence[int]) -> N
 
 @contextmanager
 def _report_inputs(lake: Lake, seasons: Sequence[int]) -> Iterator[League]:
-    """The processed tables, with the totals that both batting reports start from cached."""
-    league = lake.processed(seasons)
+    """The processed tables, with the totals that both batting reports start from cached.
+
+    No cleaning step changes a column that a report reads, so the declared layouts serve.
+    """
+    league = League(lambda spec: lake.table(PROCESSED, spec).read(seasons))
     with scratch.cached(striker_totals(league.deliveries)):
         yield league
