@@ -2,6 +2,10 @@
 
 The method is from Abbas et al., "SemDeDup" (2023). Here a vector joins its few nearest cells, not
 only one, so that a border between cells seldom parts a close pair.
+
+A crowd of near copies gets a single centroid, however large it is. The vectors within half the
+threshold's angle of a centroid are its *core*. By the triangle inequality they all link with each
+other, so those links are counted and not computed.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -18,12 +23,13 @@ from scorebook.llm.columns import digest
 from scorebook.llm.partitioning import bounded_sample, tiles
 from scorebook.llm.vectors import as_matrix, has_direction, unit_rows
 from scorebook.operators.components import connected_components
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import lookup, with_group_totals
 from scorebook.runtime import scratch
 
 _STRIP_ROWS = 256
 _ITERATIONS = 8
 _SAMPLE_ROWS_PER_CELL = 16
+_ROUNDING_MARGIN = 1e-9
 
 
 def embedding_groups(
@@ -63,13 +69,12 @@ def embedding_groups(
             .agg(F.min("id").alias("node"), F.count("*").alias("copies")),
             "distinct",
         )
-        centroids = _fit_cells(distinct, cell_rows / probes, sample_rows)
-        placed = space.table(
-            distinct.withColumn("cells", _nearest_cells("vector", centroids, probes)), "placed"
-        )
+        centroids = _fit_cells(distinct, cell_rows / probes, sample_rows, threshold)
+        placed = distinct.withColumn("place", _place("vector", centroids, probes, threshold))
+        placed = space.table(placed.select(*distinct.columns, "place.*"), "placed")
         members = placed.selectExpr("*", "size(vector) AS width", "explode(cells) AS cell")
-        cell_tiles = tiles(members, ["scope", "width", "cell"], "key", 2 * cell_rows)
-        found = space.table(_compare(cell_tiles, threshold), "links")
+        cell_tiles = tiles(members, ["scope", "width", "cell"], "key", 2 * cell_rows, clique="core")
+        found = space.table(_compare(cell_tiles, threshold).union(_core_links(placed)), "links")
         classes = scratch.written_table(
             distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
             .selectExpr("key", "node", "coalesce(links, 0) + copies - 1 AS n_links")
@@ -88,7 +93,9 @@ def embedding_groups(
     )
 
 
-def _fit_cells(distinct: DataFrame, own_rows: float, sample_rows: int) -> np.ndarray:
+def _fit_cells(
+    distinct: DataFrame, own_rows: float, sample_rows: int, threshold: float
+) -> np.ndarray:
     """Enough centroids that each is nearest to ``own_rows`` of a typical vector's scope."""
     scopes = distinct.groupBy("scope").agg(F.count("*").alias("size"))
     total, pairs = scopes.selectExpr("sum(size)", "sum(pow(size, 2))").first()
@@ -96,13 +103,20 @@ def _fit_cells(distinct: DataFrame, own_rows: float, sample_rows: int) -> np.nda
         return np.ones((1, 1), np.float32)
     cells = math.ceil(min(pairs / total / own_rows, sample_rows / _SAMPLE_ROWS_PER_CELL))
     sample = bounded_sample(distinct, "key", min(sample_rows, cells * _SAMPLE_ROWS_PER_CELL), total)
-    return _spherical_k_means(sample.select("vector").toArrow()["vector"], cells)
+    points = unit_rows(as_matrix(sample.select("vector").toArrow()["vector"])).astype(np.float32)
+    return _spherical_k_means(points, _without_near_copies(points[:cells], threshold))
 
 
-def _spherical_k_means(sample: pa.ChunkedArray, cells: int) -> np.ndarray:
-    """Unit centroids, started from the first rows of a sample that is in random order."""
-    points = unit_rows(as_matrix(sample)).astype(np.float32)
-    centroids = points[:cells]
+def _without_near_copies(seeds: np.ndarray, threshold: float) -> np.ndarray:
+    """The seeds that link with no earlier one. Several in one crowd would part its members."""
+    is_copy = np.empty(len(seeds), bool)
+    for start in range(0, len(seeds), _STRIP_ROWS):
+        strip = slice(start, start + _STRIP_ROWS)
+        is_copy[strip] = np.tril(seeds[strip] @ seeds.T >= threshold, start - 1).any(axis=1)
+    return seeds[~is_copy]
+
+
+def _spherical_k_means(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
         np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
@@ -119,19 +133,44 @@ def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarra
     return nearest
 
 
-def _nearest_cells(vector: str, centroids: np.ndarray, probes: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        points = unit_rows(as_matrix(vectors, centroids.shape[1])).astype(np.float32)
-        return pa.array(_nearest(points, centroids, probes).tolist(), pa.list_(pa.int32()))
-
-    return nearest_cells(vector)
+def _place(vector: str, centroids: np.ndarray, probes: int, threshold: float) -> Column:
+    """A vector's nearest ``cells``, and the one of them in whose ``core`` it lies, if any."""
+    core_cosine = math.sqrt(max(1 + threshold, 0) / 2) + _ROUNDING_MARGIN
+    width = centroids.shape[1]
+
+    @F.arrow_udf("cells array<int>, core int")
+    def place(vectors: pa.Array) -> pa.Array:
+        points = unit_rows(as_matrix(vectors, width))
+        cells = _nearest(points.astype(np.float32), centroids, probes)
+        axes = unit_rows(centroids.astype(np.float64))
+        cosines = np.column_stack([(points * axes[cell]).sum(axis=1) for cell in cells.T])
+        nearest = cells[np.arange(len(cells)), cosines.argmax(axis=1)]
+        whole = pc.list_value_length(vectors).to_numpy() == width
+        fields = {
+            "cells": pa.array(cells.tolist(), pa.list_(pa.int32())),
+            "core": pa.array(nearest, mask=~whole | (cosines.max(axis=1) < core_cosine)),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    return place(vector)
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    """Like :func:`_compare`, for the links within each core."""
+    cores = placed.where("core IS NOT NULL").select("key", "node", "copies", "scope", "core")
+    totals = F.sum("copies").alias("in_core"), F.min("node").alias("root")
+    return (
+        with_group_totals(cores, ["scope", "core"], *totals)
+        .selectExpr("key", "bigint(node)", "bigint(root)", "in_core - copies AS links")
+        .where("links > 0")
+    )
 
 
 def _compare(cell_tiles: GroupedData, threshold: float) -> DataFrame:
     """Per tile and linked vector: its links counted there, and the root of its local group.
 
-    Pairs are never written out. One that shares several cells counts in the lowest of them.
+    Pairs are never written out. One that shares several cells counts in the lowest of them, and
+    one within a core does not count here.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -141,10 +180,11 @@ def _compare(cell_tiles: GroupedData, threshold: float) -> DataFrame:
         side = roots if tile["low"][0] == tile["high"][0] else block
         cells = as_matrix(tile["cells"]).astype(np.int32)
         lower_cells = np.where(cells < tile["cell"][0].as_py(), cells, -1 - roots[:, None])
+        core = pc.coalesce(tile["core"], pa.array(-1 - roots)).to_numpy()
         links = np.zeros(len(points), np.int64)
         for start in range(0, len(points), _STRIP_ROWS):
             strip = slice(start, start + _STRIP_ROWS)
-            close = points[strip] @ points.T >= threshold
+            close = (points[strip] @ points.T >= threshold) & (core[strip, None] != core)
             left, right = np.nonzero(close & (side[strip, None] < side))
             left += start
             counts_here = (lower_cells[left, :, None] != lower_cells[right, None]).all(axis=(1, 2))

@@ -23,21 +23,45 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, total: int) -> DataFra
     return rows.where(lot < int(share * _LOTS)).orderBy(lot, key).limit(limit)
 
 
-def tiles(rows: DataFrame, keys: list[str], member: str, block_rows: int) -> GroupedData:
+def tiles(
+    rows: DataFrame, keys: list[str], member: str, block_rows: int, clique: str | None = None
+) -> GroupedData:
     """Group rows so that any two with the same ``keys`` meet in a tile of bounded size.
 
     A group of more than ``block_rows`` rows is dealt into blocks by ``member``. Each pair of blocks
     ``low <= high`` is one tile, in which the column ``block`` tells the two sides apart.
+
+    Rows with the same non-null value in the column ``clique`` need not meet. A group's largest
+    clique gets blocks of its own that are paired only with the others, so its cost is linear.
     """
-    needed = F.ceil(F.count("*") / block_rows).alias("blocks")
-    crowded = rows.groupBy(*keys).agg(needed).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
+    own_clique = F.col(clique) if clique else F.lit(None).cast("int")
+    crowded = (
+        rows.groupBy(*keys, own_clique.alias("clique"))
+        .agg(F.count("*").alias("size"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("size").alias("total"),
+            F.expr("max(struct(size, clique)) FILTER (WHERE clique IS NOT NULL) AS largest"),
+        )
+        .where(F.col("total") > block_rows)
+        .selectExpr(
+            *keys,
+            "largest.clique AS largest",
+            f"ceil((total - nvl(largest.size, 0)) / {block_rows}) AS blocks",
+            f"ceil(largest.size / {block_rows}) AS clique_blocks",
+        )
+    )
+    blocks, clique_blocks = F.coalesce("blocks", F.lit(1)), F.coalesce("clique_blocks", F.lit(0))
+    set_apart = own_clique == F.col("largest")
+    block = F.when(set_apart, blocks + bucket(clique_blocks, member))
+    partners = F.when(set_apart, blocks).otherwise(blocks + clique_blocks)
     return (
         lookup(rows, crowded)
-        .withColumn("block", bucket(blocks, member))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .where(partners > 0)
+        .withColumn("block", block.otherwise(bucket(blocks, member)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .drop("largest", "blocks", "clique_blocks", "partner")
         .groupBy(*keys, "low", "high")
     )
 

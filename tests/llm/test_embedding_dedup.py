@@ -1,6 +1,9 @@
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from scorebook.llm.embedding_dedup import embedding_groups
+from scorebook.llm.partitioning import tiles
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import embeddings, smallest_reachable, with_clashes
 
@@ -36,6 +39,25 @@ def test_a_crowd_that_spans_tiles_and_cells_has_every_link_counted_once(spark, a
     assert_rows(found, brute_force(points, labels))
 
 
+@pytest.mark.parametrize("cosines", [(0.995, 0.999), (0.96, 0.999), (0.96, 0.97)])
+def test_near_copies_that_are_a_third_of_all_rows_keep_their_links(spark, cosines):
+    random = np.random.default_rng(2)
+    lone = unit(random.normal(size=(1200, 64)))
+    crowd = at_cosine(np.repeat(lone[:1], 600, axis=0), random.uniform(*cosines, (600, 1)), random)
+    points = np.concatenate([lone, crowd, crowd[:30]])
+    labels = (np.arange(len(points)) % 9 == 0).astype(int)
+    rows = embeddings(spark, points.tolist(), labels=labels)
+    found = embedding_groups(rows, 0.93, within="label", cell_rows=48)
+    assert_rows(found, brute_force(points, labels))
+
+
+def test_a_clique_meets_all_other_rows_but_not_itself(spark):
+    rows = spark.range(1010).selectExpr("id", "0 AS cell", "if(id < 1000, 7, NULL) AS core")
+    met = rows_of(tiles(rows, ["cell"], "id", 50, clique="core").agg(F.collect_list("id")))
+    assert sorted(row for *_, ids in met for row in ids if row < 1000) == list(range(1000))
+    assert all(set(range(1000, 1010)) <= set(ids) and len(ids) < 100 for *_, ids in met)
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     random = np.random.default_rng(1)
     points = unit(random.normal(size=(3000, 64)))
