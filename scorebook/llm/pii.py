@@ -28,6 +28,10 @@ KINDS = (*(identifier.kind for identifier in IDENTIFIERS), TERM)
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _REMOVED = "[REMOVED]"
 
+# Trying more alternatives than this at every word costs more than locating all words of the text.
+_MOST_ALTERNATIVES = 256
+_UTF32_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
@@ -82,21 +86,31 @@ def sanitise(
     text = F.col("row")[text_column]
 
     def up_to_end_of(span: Column) -> Column:
-        before = F.substr(text, span["covered"] + 1, span["start"] - span["covered"])
+        before = _excerpt("utf32", span["covered"], span["start"])
         return F.when(span["end"] > span["covered"], F.concat(before, span["replacement"]))
 
     rewritten = F.concat(
         F.array_join(F.transform("spans", up_to_end_of), ""),
-        F.substr(text, F.array_max("spans.end") + 1),
+        _excerpt("utf32", F.array_max("spans.end"), F.expr("length(utf32) div 4")),
     )
     clean = F.when(F.col("spans").isNull(), text).otherwise(rewritten)
     return (
         beside(documents, digest(text_column), found)
+        .withColumn("utf32", F.when(F.col("spans").isNotNull(), F.encode(text, "UTF-32")))
         .select(F.col("row").withField(text_column, clean).alias("row"))
         .select("row.*")
     )
 
 
+def _excerpt(utf32: str, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end``, without counting those before them.
+
+    The decoder drops a leading byte order mark, so it is given one that is not the text's own.
+    """
+    part = F.substr(F.col(utf32), 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), part), "UTF-32")
+
+
 def _spans_by_text(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The sorted spans of each distinct text with any. ``covered`` is where earlier ones end."""
     with scratch.workspace(texts.sparkSession, "personal-data") as space:
@@ -225,7 +239,8 @@ def _term_spans(exposed: DataFrame, risky: DataFrame, policy: DisclosurePolicy)
         .where("is_risky")
     )
     any_of_them = F.array_join(F.collect_list("word"), "|")
-    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), any_of_them, F.lit(f")(?!{_LETTER})"))
+    sought = F.when(F.count("*") <= _MOST_ALTERNATIVES, any_of_them).otherwise(f"{_LETTER}++")
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), sought, F.lit(f")(?!{_LETTER})"))
     patterns = verdicts.groupBy("key").agg(pattern.alias("pattern"))
     return (
         _locate(exposed.join(patterns, "key").withColumn("kind", F.lit(TERM)))

@@ -70,10 +70,22 @@ def test_revealing_terms_are_generalised_or_removed_and_nothing_else(spark, as_i
     assert clean[3:] == ["Wendeline uses [IP]"] * 5 + background + ["Quillon alone"]
 
 
+def test_long_texts_in_which_every_other_word_is_revealing(spark):
+    words = 20_000
+    body = " ".join(f"zyx{number} é\U0001f600" for number in range(words))
+    topics = ("this", "that", "it", "more")
+    background = [f"é plain {number}" for number in range(3000)]
+    rows = documents(spark, [f"{topic} a@b.example {body}" for topic in topics] + background)
+    masked = " ".join(["[REMOVED] é\U0001f600"] * words)
+    clean = [text for _, text in sorted(rows_of(sanitise(rows)))]
+    assert clean == [f"{topic} [EMAIL] {masked}" for topic in topics] + background
+
+
 def test_overlapping_spans_are_masked_once_and_odd_rows_stay_as_they_are(spark):
     changes = {
         "é\U0001f600 +00000000000000 and a@b.example": "é\U0001f600 [PHONE] and [EMAIL]",
         "192.0.2.1@b.example!": "[EMAIL]!",
+        "\ufeffa@b.example\ufeff\ufffe": "\ufeff[EMAIL]\ufeff\ufffe",
         "0000 0000 0000 00.1.2.3": "[CARD][IP]",
     }
     texts = [*changes, *changes, *ODD_TEXTS]
