@@ -24,11 +24,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scorebook.llm.arrays import Words, ahead, chunks, combine, places, rolling_hashes
-from scorebook.llm.columns import bucket, utf8
+from scorebook.llm.columns import bucket, digest, utf8
+from scorebook.operators.joins import lookup
+from scorebook.runtime import scratch
 from scorebook.runtime.session import SHUFFLE_PARTITIONS
 
 _QUESTIONS = "shard long, bucket long, anchors boolean, keys binary"
 _SHARDS_PER_BUCKET = 2
+_ROW_OVERHEAD_BYTES = 32
+_ROWS_PER_ARRAY = 1 << 16
 
 
 def remove_repeats(
@@ -53,7 +57,7 @@ def remove_repeats(
     if window < 1:
         raise ValueError("the window must hold at least one word")
     texts = documents.select(id_column, utf8(text_column)).toDF("id", "text")
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    texts, size = _fold_floods(texts, shard_bytes)
     fewest = int(documents.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     shards = max(math.ceil(size / shard_bytes), fewest)
     buckets = math.ceil(shards / _SHARDS_PER_BUCKET)
@@ -74,11 +78,38 @@ def remove_repeats(
     result = sharded.cogroup(matched).applyInArrow(
         cut,
         f"id {texts.dtypes[0][1]}, n_words long, n_removed long,"
-        " repeats array<struct<start: long, end: long>>, kept_text binary",
+        " repeats array<struct<start: long, end: long>>, kept_text binary, rows long",
     )
-    return result.withColumn("kept_text", F.col("kept_text").cast("string")).withColumnRenamed(
-        "id", id_column
+    result = _unfold(result.withColumn("kept_text", F.col("kept_text").cast("string")))
+    return result.withColumnRenamed("id", id_column)
+
+
+def _fold_floods(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The texts, each with the number of ``rows`` that it stands for, and the input's size.
+
+    Equal rows hash to one shard. Where they would overfill it, two stand for them all: that is
+    enough to make each of their windows a repeat.
+    """
+    keyed = texts.withColumn("key", digest("id", "text"))
+    sizes = keyed.groupBy("key").agg(
+        F.count("*").alias("rows"), F.sum(F.length("text") + _ROW_OVERHEAD_BYTES).alias("bytes")
     )
+    is_flood = (F.col("rows") > 2) & (F.col("bytes") > shard_bytes)
+    size, floods = sizes.agg(F.sum("bytes"), F.count_if(is_flood)).first()
+    one = F.lit(1).cast("long")
+    if not floods:
+        return texts.withColumn("rows", one), size or 0
+    marked = lookup(keyed, scratch.written_table(sizes.where(is_flood).drop("bytes"), "floods"))
+    folded = marked.where("rows IS NOT NULL").distinct()
+    folded = folded.withColumn("rows", F.explode(F.array(one, F.col("rows") - 1)))
+    return marked.where("rows IS NULL").withColumn("rows", one).union(folded).drop("key"), size
+
+
+def _unfold(results: DataFrame) -> DataFrame:
+    """Every result as often as its ``rows`` say, in two steps so that no array is large."""
+    left = F.explode(F.sequence("rows", F.lit(1), F.lit(-_ROWS_PER_ARRAY)))
+    each = F.explode(F.sequence(F.lit(1), F.least("rows", F.lit(_ROWS_PER_ARRAY))))
+    return results.withColumn("rows", left).withColumn("rows", each).drop("rows")
 
 
 def _answer(questions: DataFrame, key_type: type, among_anchors: bool = False) -> GroupedData:
@@ -149,6 +180,7 @@ class _Shard:
                 "n_removed": pa.array(map(np.count_nonzero, removed), pa.int64()),
                 "repeats": pa.array(spans, pa.list_(span)),
                 "kept_text": pa.array(kept, pa.binary()),
+                "rows": self.rows["rows"],
             }
         )
 

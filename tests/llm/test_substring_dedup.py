@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from scorebook.llm.arrays import Words
-from scorebook.llm.substring_dedup import remove_repeats
+from scorebook.llm.substring_dedup import _fold_floods, remove_repeats
 from tests.compare import assert_rows, executed_plan
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
 
@@ -52,6 +52,16 @@ def test_odd_rows_and_a_passage_in_most_documents(spark):
     assert_rows(found, brute_force(ids, texts, 35))
 
 
+def test_a_flood_of_equal_rows_enters_its_shard_as_two(spark):
+    flood = prose(1, 40)
+    texts = [flood] * 300 + ["too short"] * 70_000 + [f"before {flood} after", prose(2, 50)]
+    ids = [None] * 300 + [7] * 70_000 + [8, 9]
+    rows = documents(spark, texts, ids)
+    folded, _ = _fold_floods(rows.toDF("id", "text"), shard_bytes=50_000)
+    assert folded.count() == 6
+    assert_rows(remove_repeats(rows, 35, shard_bytes=50_000), brute_force(ids, texts, 35))
+
+
 def test_the_texts_are_shuffled_once(spark, small_data):
     plan = executed_plan(remove_repeats(spark.read.parquet(f"{small_data}/documents.parquet"), 35))
     assert plan.count("FileScan") == 1
