@@ -117,7 +117,8 @@ def hamming_groups(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and every link is found. At most
     ``sample_rows`` of them shape shards of about ``shard_rows``; neither number changes the result.
-    A shard that comes out larger, being too dense to part, is searched tile by tile.
+    Shards grow once there would be more than the sample can shape: with the defaults, to 1.2
+    million rows at 20 billion fingerprints. One that is too dense to part is searched tile by tile.
 
     Every row gets a result row, repeats included, and no rows give no rows. A row with a null id
     links with nothing and has a null component. Fingerprints with the same smallest id count as
@@ -130,7 +131,9 @@ def hamming_groups(
             .agg(F.min("id").cast("long").alias("node"), F.count("*").alias("copies")),
             "distinct",
         )
-        tree = _fit_shards(distinct, max_distance, shard_rows, sample_rows)
+        total = distinct.count()
+        shard_rows = max(shard_rows, _FEWEST_SAMPLE_ROWS_PER_SHARD * total // sample_rows)
+        tree = _fit_shards(distinct, total, max_distance, shard_rows, sample_rows)
         members = space.table(_route(distinct, tree), "shards")
         components = connected_components(_spanning_links(members, max_distance, 2 * shard_rows))
         classes = scratch.written_table(
@@ -144,8 +147,9 @@ def hamming_groups(
     )
 
 
-def _fit_shards(distinct: DataFrame, reach: int, shard_rows: int, sample_rows: int) -> VantageTree:
-    total = distinct.count()
+def _fit_shards(
+    distinct: DataFrame, total: int, reach: int, shard_rows: int, sample_rows: int
+) -> VantageTree:
     wanted = min(sample_rows, _SAMPLE_ROWS_PER_SHARD * total // shard_rows)
     drawn = bounded_sample(distinct.select("fingerprint"), "fingerprint", wanted, total)
     sample = drawn.toArrow()["fingerprint"].to_numpy().view(np.uint64)

@@ -57,10 +57,11 @@ def test_the_tree_loses_no_pair(reach):
     assert all(leaves[one] & leaves[other] for one, other in wanted)
 
 
-def test_groups_are_exact_across_shards_and_tiles(spark, as_if_huge):
+@pytest.mark.parametrize("sample_rows", [262_144, 64])
+def test_groups_are_exact_across_shards_and_tiles(spark, as_if_huge, sample_rows):
     prints = scattered_and_crowded_prints().view(np.int64)
     rows = table(spark, id=pa.array(range(len(prints))), fingerprint=pa.array(prints))
-    found = hamming_groups(rows, 2, shard_rows=150).drop("fingerprint")
+    found = hamming_groups(rows, 2, shard_rows=150, sample_rows=sample_rows).drop("fingerprint")
     assert_rows(found, smallest_reachable(range(len(prints)), all_pairs(prints, 2)).items())
 
 
