@@ -117,6 +117,7 @@ def _without_near_copies(seeds: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _spherical_k_means(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Move unit ``centroids`` to the mean directions of the points nearest to them."""
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
         np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
