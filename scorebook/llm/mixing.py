@@ -21,8 +21,10 @@ from scorebook.operators.frames import union_all
 from scorebook.operators.joins import lookup
 from scorebook.operators.running import number_rows
 from scorebook.runtime import scratch
+from scorebook.runtime.session import SHUFFLE_PARTITIONS
 
 _LOTS = 2**53
+_TURNS_PER_ARRAY = 1 << 16
 
 
 def cycling_weights(
@@ -37,7 +39,7 @@ def cycling_weights(
 
 @dataclass(frozen=True)
 class Mix:
-    """The stored ``decisions`` on how often each of ``rows``, known by its ``key``, is taken."""
+    """The stored ``decisions`` on how many copies the ``rows`` with one ``key`` give together."""
 
     rows: DataFrame
     id_column: str
@@ -46,7 +48,7 @@ class Mix:
 
     def plan(self) -> DataFrame:
         """Per input row: the id, size, source_size, target, taken (in words), copies and source."""
-        return self.decisions.select("*", F.explode(F.sequence(F.lit(1), "rows"))).select(
+        return _share_copies(_each_turn(self.decisions)).select(
             F.col("key.id").alias(self.id_column),
             "size",
             "source_size",
@@ -58,8 +60,16 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The documents with all their columns, each as often as it is taken."""
-        marked = beside(self.rows, self.key, self.decisions.select("key", "copies"))
-        return marked.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+        marked = beside(self.rows, self.key, self.decisions.select("key", "rows", "copies"))
+        turns = marked.withColumn("turn", F.lit(1))
+        uneven = F.col("copies") % F.col("rows") > 0
+        if not self.decisions.where(uneven).isEmpty():
+            repeats = marked.where(uneven).withColumn("arrival", F.monotonically_increasing_id())
+            repeats = scratch.written_table(repeats, "repeats")
+            numbered = number_rows(repeats, ["key"], ["arrival"], "turn").drop("arrival")
+            turns = turns.where(~uneven).unionByName(numbered)
+        each_copy = F.explode(F.array_repeat(F.lit(0), "copies"))
+        return _share_copies(turns).select("row", each_copy).select("row.*")
 
 
 def draw_mix(
@@ -80,11 +90,12 @@ def draw_mix(
     times all words by ``weights``, a table of source and weight. No target is above ``max_copies``
     times its source's size, and the excess is shared again by weight.
 
-    Null is a source like any other, and a source without a positive weight gets nothing. A
-    document without words gets only the whole part of its source's rate. Repeated rows count in
-    full and share one decision, and ids may be null. Other columns have no effect, and no rows give
-    no rows. The result depends on ``seed`` and ``fan_in``, the width of the reduction tree, but not
-    on the order or partitioning of the rows: documents of equal size line up by id.
+    Null is a source like any other, and a source without a positive weight gets nothing. The
+    copies of a document without words are rounded down. Rows with the same id, source and text
+    count in full and share their copies evenly, with any odd ones going to the first to arrive.
+    Ids may be null, other columns have no effect, and no rows give no rows. The plan depends on
+    ``seed`` and ``fan_in``, the width of the reduction tree, but not on the order or partitioning
+    of the rows: documents of equal size line up by id.
     """
     key = F.struct(
         F.col(id_column).alias("id"),
@@ -105,6 +116,21 @@ def draw_mix(
         return Mix(documents, id_column, key, scratch.written_table(decisions, "mix"))
 
 
+def _each_turn(decisions: DataFrame) -> DataFrame:
+    """Every decision once for each ``turn`` from 1 to its ``rows``; a flood in many tasks."""
+    tasks = int(decisions.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    later_starts = F.sequence(F.lit(1 + _TURNS_PER_ARRAY), "rows", F.lit(_TURNS_PER_ARRAY))
+    floods = decisions.where(F.col("rows") > _TURNS_PER_ARRAY)
+    later = floods.withColumn("turn", F.explode(later_starts)).repartition(tasks, "key", "turn")
+    turns = F.sequence("turn", F.least("rows", F.col("turn") + _TURNS_PER_ARRAY - 1))
+    return decisions.withColumn("turn", F.lit(1)).union(later).withColumn("turn", F.explode(turns))
+
+
+def _share_copies(turns: DataFrame) -> DataFrame:
+    """Replace the ``copies`` of all ``rows`` with one key by those of the row at this ``turn``."""
+    return turns.withColumn("copies", F.expr("int(copies div rows) + int(turn <= copies % rows)"))
+
+
 def _joinable(source: str) -> Column:
     """Wrapped in a struct, a null source finds its partner in a join."""
     return F.struct(F.col(source).alias("name"))
@@ -144,16 +170,15 @@ def _round_copies(
 ) -> DataFrame:
     """Settle every unit's copies. Each node of a source's tree hands one open unit to its parent.
 
-    ``stake`` is the part of a unit's words, its ``mass``, that is still only likely to be taken.
+    A unit is all rows with one key. They pool their chances first, so only one copy is left to
+    luck however many they are. ``stake`` is that copy's words times its chance.
     """
     leaves = F.ceil(F.col("units") / fan_in)
-    whole = F.floor("rate")
-    mass = F.col("size") * F.col("rows")
+    wanted = F.col("rate") * F.col("rows")
     level = lookup(units, sources.select("source", "units", "rate")).select(
         *units.columns,
-        whole.cast("int").alias("copies"),
-        mass.alias("mass"),
-        ((F.col("rate") - whole) * mass).alias("stake"),
+        F.floor(wanted).alias("copies"),
+        (wanted % 1 * F.col("size")).alias("stake"),
         bucket(leaves, F.lit(seed), "key").alias("node"),
     )
     settled = []
@@ -163,7 +188,7 @@ def _round_copies(
         draw = F.xxhash64(F.lit(seed), F.lit(nodes), "key")
         level = space.table(_pivot(level.where("stake > 0"), draw, fan_in), "level")
         nodes = -(-nodes // fan_in)
-    nearest = F.col("copies") + F.expr("int(stake > 0 AND 2 * stake >= mass)")
+    nearest = F.col("copies") + F.expr("int(stake > 0 AND 2 * stake >= size)")
     settled.append(level.withColumn("copies", nearest))
     return union_all(settled).select(*units.columns, "copies")
 
@@ -171,7 +196,7 @@ def _round_copies(
 def _pivot(units: DataFrame, draw: Column, fan_in: int) -> DataFrame:
     """Let the units of each node duel in turn, largest first, until at most one is still open."""
     luck = (F.pmod(draw, F.lit(_LOTS)) / _LOTS).alias("luck")
-    unit = F.struct("mass", "key", "size", "rows", "copies", "stake", luck)
+    unit = F.struct("size", "key", "rows", "copies", "stake", luck)
     lined_up = F.sort_array(F.collect_list(unit), asc=False).alias("units")
     first = _state(F.lit(0), F.col("units")[0]["stake"], F.array().cast("array<int>"))
     challengers = F.expr("slice(sequence(0, size(units) - 1), 2, size(units))")
@@ -185,7 +210,6 @@ def _pivot(units: DataFrame, draw: Column, fan_in: int) -> DataFrame:
             "unit.key",
             "unit.size",
             "unit.rows",
-            "unit.mass",
             "unit.copies + int(array_contains(last.taken, place)) AS copies",
             "if(place = last.open, last.stake, 0D) AS stake",
             f"node div {fan_in} AS node",
@@ -201,12 +225,12 @@ def _duel(state: Column, challenger: Column) -> Column:
     """
     holder, units = state["open"], F.col("units")
     pool = state["stake"] + units[challenger]["stake"]
-    if_won = F.least(pool, units[holder]["mass"])
-    if_lost = F.greatest(pool - units[challenger]["mass"], F.lit(0.0))
+    if_won = F.least(pool, units[holder]["size"])
+    if_lost = F.greatest(pool - units[challenger]["size"], F.lit(0.0))
     holder_wins = units[challenger]["luck"] * (if_won - if_lost) < state["stake"] - if_lost
 
     def outcome(winner: Column, loser: Column) -> Column:
-        surplus = pool - units[winner]["mass"]
+        surplus = pool - units[winner]["size"]
         filled = _state(loser, surplus, F.array_append(state["taken"], winner))
         return F.when(surplus >= 0, filled).otherwise(_state(winner, pool, state["taken"]))
 

@@ -67,5 +67,20 @@ def test_odd_rows_are_repeated_as_planned_with_all_their_columns(spark):
     assert Counter(found) == Counter((row, size) for row, size, n in plan for _ in range(n))
 
 
+def test_a_flood_of_equal_rows_is_split_to_meet_the_target(spark):
+    rows = spark.range(70_020).selectExpr(
+        "least(id, 20) AS doc_id",
+        "'four made up words' AS text",
+        "if(id < 20, 'b', 'a') AS source",
+        "id AS arrival",
+    )
+    weights = table(spark, source=pa.array(["a"]), weight=pa.array([1]))
+    mix = draw_mix(rows, weights, share=1.25)
+    expected = [(0, 20), (1, 52_475), (2, 17_525)]
+    assert_rows(mix.plan().groupBy("copies").count(), expected)
+    copies = mix.documents().groupBy("arrival").agg(F.count("*").alias("copies"))
+    assert_rows(copies.groupBy("copies").count(), expected[1:])
+
+
 def test_no_rows(spark):
     assert_rows(mix_of(documents(spark, [], source=[])).plan(), [])
