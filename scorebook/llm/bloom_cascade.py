@@ -9,14 +9,44 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.llm.columns import bucket
 from scorebook.runtime import scratch
 
+MAX_BYTES = 32 << 20
+
+_ROOM_FOR_LATER_LEVELS = 1.25
+
+
+class CascadeTooLarge(ValueError):
+    """The levels so far would take ``excess`` times the bytes allowed."""
+
+    def __init__(self, needed_bytes: int, max_bytes: int) -> None:
+        super().__init__(f"the cascade needs more than {max_bytes} bytes")
+        self.excess = needed_bytes / max_bytes
+
+
+@dataclass(frozen=True)
+class KeyShare:
+    """The keys that hash to one of ``parts`` equal parts; by default all keys."""
+
+    part: int = 0
+    parts: int = 1
+
+    def holds(self, key: Column) -> Column:
+        if self.parts == 1:
+            return key.isNotNull()
+        return key.isNotNull() & (bucket(self.parts, key) == self.part)
+
+    def split(self, ways: int) -> list[KeyShare]:
+        parts = self.parts * ways
+        return [KeyShare(part, parts) for part in range(self.part, parts, self.parts)]
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -37,6 +67,7 @@ class BloomFilter:
 @dataclass(frozen=True)
 class BloomCascade:
     levels: Sequence[BloomFilter]
+    share: KeyShare
 
     @classmethod
     def build(
@@ -45,19 +76,22 @@ class BloomCascade:
         universe: DataFrame,
         *,
         bits_per_key: float = 10,
-        max_bytes: int = 32 << 20,
+        max_bytes: int = MAX_BYTES,
+        share: KeyShare = KeyShare(),
     ) -> BloomCascade:
         """Encode which keys of ``universe`` are ``listed``; each is one column of the same type.
 
         Nulls and repeats are ignored, and listed keys outside the universe cost nothing. The size
         follows the list, and only the logarithm of the universe. It is checked against
         ``max_bytes`` before a level is gathered, since the cascade becomes part of a query's plan.
+        Keys outside ``share`` count as not listed.
         """
         flagged = listed.toDF("key").selectExpr("key", "1 AS flag")
         flagged = flagged.union(universe.toDF("key").selectExpr("key", "2 AS flag"))
+        flagged = flagged.where(share.holds(F.col("key")))
         levels: list[BloomFilter] = []
         with scratch.workspace(listed.sparkSession, "cascade") as space:
-            keys = flagged.dropna().groupBy("key").agg(F.bit_or("flag").alias("flags"))
+            keys = flagged.groupBy("key").agg(F.bit_or("flag").alias("flags"))
             keys = space.table(keys.where("flags > 1"), "keys")
             members, others = keys.where("flags = 3"), keys.where("flags = 2")
             count, other_count = members.count(), others.count()
@@ -65,17 +99,38 @@ class BloomCascade:
                 # Against many more other keys, more bits keep the next level smaller than this one.
                 bits = bits_per_key + math.log(max(other_count / count, 1)) / math.log(2) ** 2
                 words = math.ceil(bits * count / 64)
-                if 8 * (words + sum(len(level.words) for level in levels)) > max_bytes:
-                    raise ValueError(f"the cascade needs more than {max_bytes} bytes")
+                needed_bytes = 8 * (words + sum(len(level.words) for level in levels))
+                if needed_bytes > max_bytes:
+                    raise CascadeTooLarge(needed_bytes, max_bytes)
                 levels.append(_encode(members, len(levels), math.ceil(bits * math.log(2)), words))
                 mistaken = space.table(others.where(levels[-1].passes(F.col("key"))), "mistaken")
                 members, others = mistaken, members
                 count, other_count = mistaken.count(), count
-        return cls(levels)
+        return cls(levels, share)
+
+    @classmethod
+    def build_shares(
+        cls, listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES
+    ) -> Iterator[BloomCascade]:
+        """Cascades of at most ``max_bytes``, built one at a time, for a list of any length.
+
+        Each listed key of the universe is in exactly one of them. A list that fits gives just one.
+        """
+        if max_bytes < 8:
+            raise ValueError("a cascade needs room for one 8-byte word")
+        pending = [KeyShare()]
+        while pending:
+            share = pending.pop()
+            try:
+                cascade = cls.build(listed, universe, max_bytes=max_bytes, share=share)
+            except CascadeTooLarge as failure:
+                pending += share.split(math.ceil(_ROOM_FOR_LATER_LEVELS * failure.excess))
+            else:
+                yield cascade
 
     def contains(self, key: Column) -> Column:
         """Whether the key is listed. Null is not; outside the universe the answer is arbitrary."""
-        answer = F.when(key.isNull(), False)
+        answer = F.when(~self.share.holds(key), False)
         for level in self.levels:
             answer = answer.when(~level.passes(key), level.number % 2 == 1)
         return answer.otherwise(len(self.levels) % 2 == 1)

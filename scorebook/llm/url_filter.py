@@ -1,19 +1,19 @@
 """Allowing and blocking URLs by host and path, without joining them to the lists.
 
 A URL's keys are its host's suffixes, each with those prefixes of its path that a rule could have.
-One Bloom filter cascade, built over the keys of all URLs, then tells exactly which are listed.
+A Bloom filter cascade, built over the keys of all URLs, then tells exactly which are listed.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from scorebook.llm.bloom_cascade import BloomCascade
+from scorebook.llm.bloom_cascade import MAX_BYTES, BloomCascade
 from scorebook.operators.frames import literal_array
 from scorebook.runtime import scratch
 
@@ -48,6 +48,7 @@ def judge_urls(
     *,
     id_column: str = "page_id",
     url_column: str = "url",
+    cascade_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """One row per page: its id, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
@@ -56,6 +57,9 @@ def judge_urls(
     written as host and path, wins; ties go to the longer host, and then to block. Where none fits,
     ``rule`` is null and the URL is allowed unless it lies under one of the ``blocked_hosts``.
 
+    No task gets a cascade of more than ``cascade_bytes``. Longer lists are shared among several,
+    which the URLs pass in turn; the verdicts are the same.
+
     A URL that is null or has no ``://`` has an empty host and path, and is allowed. Rules with a
     null or another verdict are ignored. Repeated rules count once, while repeated pages each get a
     row. Other columns are ignored, and no pages give no rows.
@@ -70,14 +74,15 @@ def judge_urls(
     with scratch.workspace(pages.sparkSession, "url-lists") as space:
         entries = space.table(entries, "entries")
         candidates = _candidates(entries)
-        cascade = BloomCascade.build(
+        cascades = BloomCascade.build_shares(
             entries.select(_key(F.col("verdict"), F.concat("host", "path"))),
             urls.select(F.inline(candidates)).select(_key(F.col("verdict"), F.col("rule"))),
+            cascade_bytes,
         )
+        judged = _with_best_entry(urls, candidates, cascades, space)
 
-    listed = F.filter(candidates, lambda one: cascade.contains(_key(one["verdict"], one["rule"])))
     best = F.col("best")
-    return urls.withColumn("best", F.array_max(listed)).select(
+    return judged.select(
         F.col("id").alias(id_column),
         "host",
         "path",
@@ -86,6 +91,23 @@ def judge_urls(
     )
 
 
+def _with_best_entry(
+    urls: DataFrame, candidates: Column, cascades: Iterator[BloomCascade], space: scratch.Workspace
+) -> DataFrame:
+    """Add the ``best`` of each URL's listed candidates, with no two cascades in one plan."""
+
+    def best_in(cascade: BloomCascade) -> Column:
+        return F.array_max(
+            F.filter(candidates, lambda one: cascade.contains(_key(one["verdict"], one["rule"])))
+        )
+
+    judged = first_pass = urls.withColumn("best", best_in(next(cascades)))
+    for cascade in cascades:
+        best = F.greatest("best", best_in(cascade))
+        judged = space.table(judged, "judged").withColumn("best", best)
+    return judged if judged is first_pass else scratch.written_table(judged, "judged-urls")
+
+
 def _candidates(entries: DataFrame) -> Column:
     """The entries that would fit a URL, one per shape in the lists, as structs that sort by rank.
 

@@ -65,6 +65,24 @@ def test_the_longest_rule_wins_and_the_block_list_decides_the_rest(spark):
     assert "Join" not in plan and "Exchange" not in plan and "from_json" not in plan
 
 
+def test_lists_too_long_for_one_cascade_give_the_same_verdicts(spark, monkeypatch):
+    sizes, contains = [], BloomCascade.contains
+
+    def measured(cascade, key):
+        sizes.append(sum(8 * len(level.words) for level in cascade.levels))
+        return contains(cascade, key)
+
+    monkeypatch.setattr(BloomCascade, "contains", measured)
+    hosts = [f"site{number}.org" for number in range(300)]
+    rows = pages(spark, [f"http://{host}{path}" for host in hosts for path in ("/en/", "/fr/")])
+    blocked = table(spark, host=pa.array(hosts[::2]))
+    judged = judge_urls(rows, rules(spark), blocked, cascade_bytes=200)
+    verdicts = zip(hosts, ["block", "allow"] * 150)
+    expected = [(None, host, "/en/", None, verdict) for host, verdict in verdicts]
+    assert_rows(judged, expected + [(None, host, "/fr/", "org/fr/", "allow") for host in hosts])
+    assert len(sizes) > 1 and max(sizes) <= 200
+
+
 def test_hosts_are_listed_for_whole_words_only(spark):
     rows = pages(spark, ["http://Ads-4.example/", "http://roads.example/ads", None])
     assert_rows(hosts_named_with(rows, ["ads"]), [("ads-4.example",)])
