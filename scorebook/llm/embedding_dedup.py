@@ -1,7 +1,9 @@
 """Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within them.
 
-The method is from Abbas et al., "SemDeDup" (2023). Here a vector joins its few nearest cells, not
-only one, so that a border between cells seldom parts a close pair.
+The method is from Abbas et al., "SemDeDup" (2023), made exact. A vector is at home in its nearest
+cell. If it links with one of another cell, the border between the two cells passes between them, so
+within the threshold's angle of both. A vector therefore visits every lower-numbered cell whose
+border is that near, and meets those at home there. This finds every link, and each only once.
 
 A crowd of near copies gets a single centroid, however large it is. The vectors within half the
 threshold's angle of a centroid are its *core*. By the triangle inequality they all link with each
@@ -11,12 +13,14 @@ other, so those links are counted and not computed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorebook.llm.arrays import unite
 from scorebook.llm.columns import digest
@@ -30,6 +34,7 @@ _STRIP_ROWS = 256
 _ITERATIONS = 8
 _SAMPLE_ROWS_PER_CELL = 16
 _ROUNDING_MARGIN = 1e-9
+_VISITORS = -1
 
 
 def embedding_groups(
@@ -40,7 +45,6 @@ def embedding_groups(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     cell_rows: int = 256,
-    probes: int = 4,
     sample_rows: int = 262_144,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``threshold``, and group them.
@@ -49,8 +53,8 @@ def embedding_groups(
     ``component_id`` (the smallest id reachable) and ``kept`` (whether that is the row's own).
 
     Centroids for cells of about ``cell_rows`` are fitted on a sample of 16 vectors a cell, and of
-    ``sample_rows`` at most. Every vector then joins its ``probes`` nearest cells. Fuller cells are
-    compared tile by tile, in full.
+    ``sample_rows`` at most. They decide the work, never the result. Fuller cells are compared tile
+    by tile, in full. Vectors that form no clusters are near most borders and take quadratic work.
 
     Only vectors of one length, and with equal non-null values in the column ``within``, can link.
     A row links with nothing if its id is null, or its vector is null, zero, or has a null or
@@ -69,11 +73,14 @@ def embedding_groups(
             .agg(F.min("id").alias("node"), F.count("*").alias("copies")),
             "distinct",
         )
-        centroids = _fit_cells(distinct, cell_rows / probes, sample_rows, threshold)
-        placed = distinct.withColumn("place", _place("vector", centroids, probes, threshold))
-        placed = space.table(placed.select(*distinct.columns, "place.*"), "placed")
-        members = placed.selectExpr("*", "size(vector) AS width", "explode(cells) AS cell")
-        cell_tiles = tiles(members, ["scope", "width", "cell"], "key", 2 * cell_rows, clique="core")
+        centroids = _fit_cells(distinct, cell_rows, sample_rows, threshold)
+        placed = space.table(_place(distinct, centroids, threshold), "placed")
+        members = (
+            placed.selectExpr("*", "size(vector) AS width", "explode(cells) AS cell")
+            .withColumn("clique", F.expr(f"if(cell = home, core, {_VISITORS})"))
+            .drop("cells", "home", "core")
+        )
+        cell_tiles = tiles(members, ["scope", "width", "cell"], "key", 2 * cell_rows, "clique")
         found = space.table(_compare(cell_tiles, threshold).union(_core_links(placed)), "links")
         classes = scratch.written_table(
             distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
@@ -108,7 +115,7 @@ def _fit_cells(
 
 
 def _without_near_copies(seeds: np.ndarray, threshold: float) -> np.ndarray:
-    """The seeds that link with no earlier one. Several in one crowd would part its members."""
+    """The seeds that link with no earlier one. Several in one crowd would split its core."""
     is_copy = np.empty(len(seeds), bool)
     for start in range(0, len(seeds), _STRIP_ROWS):
         strip = slice(start, start + _STRIP_ROWS)
@@ -117,43 +124,57 @@ def _without_near_copies(seeds: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _spherical_k_means(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """Move unit ``centroids`` to the mean directions of the points nearest to them."""
+    """Move unit ``centroids`` to the mean directions of the points nearest to them.
+
+    The fullest and tightest cells come last, where the fewest vectors visit them.
+    """
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
+        np.add.at(sums, _nearest(points, centroids), points)
         centroids = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids)
-    return centroids
+    return centroids[np.argsort(np.linalg.norm(sums, axis=1), kind="stable")]
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, len(centroids))
-    nearest = np.empty((len(points), count), np.int32)
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    nearest = np.empty(len(points), np.int32)
     for start in range(0, len(points), _STRIP_ROWS):
         strip = slice(start, start + _STRIP_ROWS)
-        nearest[strip] = np.argpartition(points[strip] @ centroids.T, -count, axis=1)[:, -count:]
+        nearest[strip] = (points[strip] @ centroids.T).argmax(axis=1)
     return nearest
 
 
-def _place(vector: str, centroids: np.ndarray, probes: int, threshold: float) -> Column:
-    """A vector's nearest ``cells``, and the one of them in whose ``core`` it lies, if any."""
+def _place(distinct: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
+    """Add a vector's ``home``, all ``cells`` it joins, and its home again if in that ``core``."""
     core_cosine = math.sqrt(max(1 + threshold, 0) / 2) + _ROUNDING_MARGIN
+    threshold_sine = math.sqrt(1 - np.clip(threshold, 0, 1) ** 2 + _ROUNDING_MARGIN)
     width = centroids.shape[1]
 
-    @F.arrow_udf("cells array<int>, core int")
-    def place(vectors: pa.Array) -> pa.Array:
-        points = unit_rows(as_matrix(vectors, width))
-        cells = _nearest(points.astype(np.float32), centroids, probes)
+    def place_strip(strip: pa.RecordBatch, axes: np.ndarray) -> pa.RecordBatch:
+        lengths = pc.list_value_length(strip["vector"]).to_numpy()
+        # Longer vectors are scaled before they are cut, so that their angles to the axes stay true.
+        points = np.zeros((len(strip), width))
+        for length in np.unique(lengths):
+            alike = lengths == length
+            points[alike, :length] = unit_rows(as_matrix(strip["vector"].filter(alike)))[:, :width]
+        cosines = points @ axes.T
+        home, best = cosines.argmax(axis=1).astype(np.int32), cosines.max(axis=1)
+        # The sine of the angle from x to the border between axes a and b is (x.a - x.b) / |a - b|.
+        gaps = np.sqrt(2 - 2 * axes[home] @ axes.T + _ROUNDING_MARGIN)
+        joins = best[:, None] - cosines <= threshold_sine * gaps
+        joins &= np.arange(len(axes)) <= home[:, None]
+        cells = pa.array([np.flatnonzero(row).astype(np.int32) for row in joins])
+        core = pa.array(home, mask=(lengths != width) | (best < core_cosine))
+        names = [*strip.column_names, "home", "cells", "core"]
+        return pa.record_batch([*strip.columns, pa.array(home), cells, core], names)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         axes = unit_rows(centroids.astype(np.float64))
-        cosines = np.column_stack([(points * axes[cell]).sum(axis=1) for cell in cells.T])
-        nearest = cells[np.arange(len(cells)), cosines.argmax(axis=1)]
-        whole = pc.list_value_length(vectors).to_numpy() == width
-        fields = {
-            "cells": pa.array(cells.tolist(), pa.list_(pa.int32())),
-            "core": pa.array(nearest, mask=~whole | (cosines.max(axis=1) < core_cosine)),
-        }
-        return pa.record_batch(fields).to_struct_array()
+        for batch in batches:
+            for start in range(0, len(batch), _STRIP_ROWS):
+                yield place_strip(batch.slice(start, _STRIP_ROWS), axes)
 
-    return place(vector)
+    added = StructType.fromDDL("home int, cells array<int>, core int")
+    return distinct.mapInArrow(place, StructType([*distinct.schema, *added]))
 
 
 def _core_links(placed: DataFrame) -> DataFrame:
@@ -170,8 +191,8 @@ def _core_links(placed: DataFrame) -> DataFrame:
 def _compare(cell_tiles: GroupedData, threshold: float) -> DataFrame:
     """Per tile and linked vector: its links counted there, and the root of its local group.
 
-    Pairs are never written out. One that shares several cells counts in the lowest of them, and
-    one within a core does not count here.
+    Pairs are never written out. One within a ``clique``, the cell's core or its visitors, does not
+    count here.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -179,16 +200,14 @@ def _compare(cell_tiles: GroupedData, threshold: float) -> DataFrame:
         copies, block = tile["copies"].to_numpy(), tile["block"].to_numpy()
         roots = np.arange(len(points))
         side = roots if tile["low"][0] == tile["high"][0] else block
-        cells = as_matrix(tile["cells"]).astype(np.int32)
-        lower_cells = np.where(cells < tile["cell"][0].as_py(), cells, -1 - roots[:, None])
-        core = pc.coalesce(tile["core"], pa.array(-1 - roots)).to_numpy()
+        lows, highs = (np.flatnonzero(block == tile[end][0].as_py()) for end in ("low", "high"))
+        clique = pc.coalesce(tile["clique"], pa.array(_VISITORS - 1 - roots)).to_numpy()
         links = np.zeros(len(points), np.int64)
-        for start in range(0, len(points), _STRIP_ROWS):
-            strip = slice(start, start + _STRIP_ROWS)
-            close = (points[strip] @ points.T >= threshold) & (core[strip, None] != core)
-            left, right = np.nonzero(close & (side[strip, None] < side))
-            left += start
-            counts_here = (lower_cells[left, :, None] != lower_cells[right, None]).all(axis=(1, 2))
+        for start in range(0, len(lows), _STRIP_ROWS):
+            strip = lows[start : start + _STRIP_ROWS]
+            left, right = np.nonzero(points[strip] @ points[highs].T >= threshold)
+            left, right = strip[left], highs[right]
+            counts_here = (side[left] < side[right]) & (clique[left] != clique[right])
             left, right = left[counts_here], right[counts_here]
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])

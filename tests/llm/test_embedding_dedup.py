@@ -51,6 +51,26 @@ def test_near_copies_that_are_a_third_of_all_rows_keep_their_links(spark, cosine
     assert_rows(found, brute_force(points, labels))
 
 
+@pytest.mark.parametrize("cosine", [0.94, 0.95, 0.955])
+def test_a_loose_crowd_that_is_parted_among_many_cells_keeps_every_link(spark, cosine):
+    random = np.random.default_rng(3)
+    lone = unit(random.normal(size=(2000, 64)))
+    points = np.concatenate([lone, at_cosine(np.repeat(lone[:1], 1000, axis=0), cosine, random)])
+    found = embedding_groups(embeddings(spark, points[1:].tolist()), 0.93, cell_rows=64)
+    assert_rows(found, brute_force(points[1:], np.zeros(len(points) - 1)))
+
+
+def test_vectors_longer_or_shorter_than_most_keep_every_link(spark):
+    random = np.random.default_rng(4)
+    vectors = []
+    for width, pairs in [(3, 40), (6, 400), (40, 150)]:
+        points = unit(random.normal(size=(pairs, width)))
+        vectors += [*points.tolist(), *at_cosine(points, 0.9301, random).tolist()]
+    padded = np.array([np.pad(vector, (0, 40 - len(vector))) for vector in vectors])
+    found = embedding_groups(embeddings(spark, vectors), 0.93, cell_rows=24)
+    assert_rows(found, brute_force(padded, np.array([*map(len, vectors)])))
+
+
 def test_a_clique_meets_all_other_rows_but_not_itself(spark):
     rows = spark.range(1010).selectExpr("id", "0 AS cell", "if(id < 1000, 7, NULL) AS core")
     met = rows_of(tiles(rows, ["cell"], "id", 50, clique="core").agg(F.collect_list("id")))
