@@ -37,13 +37,12 @@ _UTF32_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 class DisclosurePolicy:
     """When a term is risky, and how it is generalised.
 
-    A term must disclose at least the share ``threshold`` of an entity's information content, and
-    have been seen with it in ``min_texts`` different texts: one sighting is no evidence, however
-    often it was copied. A word's generalisation is its first ``stem_letters`` letters and ``*``.
+    A term must disclose at least the share ``threshold`` of an entity's information content, in
+    however few texts they occur. In a large corpus, that includes a word found only in the entity's
+    one document. A word's generalisation is its first ``stem_letters`` letters and ``*``.
     """
 
     threshold: float = 0.9
-    min_texts: int = 3
     stem_letters: int = 3
 
 
@@ -122,7 +121,7 @@ def _spans_by_text(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
             "suspects",
         )
         mentions = space.table(_mentions(suspects), "mentions")
-        exposed = space.table(suspects.join(_circles(mentions, policy), "key"), "exposed")
+        exposed = space.table(suspects.join(_circles(mentions), "key"), "exposed")
         risky = space.table(_risky_terms(texts, exposed, policy), "risky")
 
         marker = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
@@ -135,6 +134,8 @@ def _spans_by_text(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
             spans.withColumn("rank", F.array_position(literal_array(KINDS), F.col("kind")))
             .withColumn("covered", F.coalesce(covered, F.lit(0)))
             .where((F.col("kind") != TERM) | (F.col("start") >= F.col("covered")))
+            # A term that began inside an identifier is gone now, and must cover nothing.
+            .withColumn("covered", F.coalesce(covered, F.lit(0)))
             .groupBy("key")
             .agg(F.sort_array(F.collect_list(span)).alias("spans")),
             "personal-data",
@@ -174,7 +175,7 @@ def _mentions(suspects: DataFrame) -> DataFrame:
     )
 
 
-def _circles(mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _circles(mentions: DataFrame) -> DataFrame:
     """Per text, the ``circles`` it belongs to: the sets of texts that share an entity.
 
     Entities found in exactly the same texts have the same statistics and make one circle, so a
@@ -185,10 +186,9 @@ def _circles(mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     entities = tally(
         held,
         ["entity"],
-        F.count("*").alias("texts"),
         F.bit_xor("key.high").alias("circle"),
         F.sum("copies").alias("with_entity"),
-    ).where(F.col("texts") >= policy.min_texts)
+    )
     circles = F.collect_set(F.struct("circle", "with_entity")).alias("circles")
     return lookup(held, entities, how="inner").groupBy("key").agg(circles)
 
@@ -210,8 +210,7 @@ def _risky_terms(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy)
         .select("copies", "circles", terms.alias("term"))
         .select("copies", "term", F.inline("circles"))
         .groupBy("circle", "with_entity", "term")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("with_both"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(F.sum("copies").alias("with_both"))
     )
     information = -F.log(F.col("with_entity") / max(texts.count(), 1))
     disclosed = F.log(F.col("with_both") / (F.col("with_term") + 1)) + information

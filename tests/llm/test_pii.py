@@ -67,7 +67,22 @@ def test_revealing_terms_are_generalised_or_removed_and_nothing_else(spark, as_i
     rows = documents(spark, about + copied + background + ["Quillon alone"])
     clean = [text for _, text in sorted(rows_of(sanitise(rows)))]
     assert clean[:3] == [f"Qui* [REMOVED] writes {topic}: [EMAIL]" for topic in topics]
-    assert clean[3:] == ["Wendeline uses [IP]"] * 5 + background + ["Quillon alone"]
+    assert clean[3:] == ["[REMOVED] [REMOVED] [IP]"] * 5 + background + ["Quillon alone"]
+
+
+def test_terms_are_judged_however_few_texts_hold_their_entity(spark):
+    # The names and addresses are made up for the test.
+    changes = [
+        ("Zyxwort writes: qz@mail.example", "[REMOVED] writes: [EMAIL]"),
+        ("Zyxwort often writes: qz@mail.example", "[REMOVED] often writes: [EMAIL]"),
+        *[("Wendeline writes: 192.0.2.7", "[REMOVED] writes: [IP]")] * 40,
+        ("Yarrowby writes: 192.0.2.8", "[REMOVED] writes: [IP]"),
+        ("192.0.2.9ab writes: Vuxley", "[IP]ab writes: [REMOVED]"),
+    ]
+    background = [f"{prose(seed, 8)} writes often" for seed in range(1200)]
+    texts, masked = zip(*changes)
+    clean = sanitise(documents(spark, [*texts, *background]))
+    assert_rows(clean, enumerate([*masked, *background]))
 
 
 def test_long_texts_in_which_every_other_word_is_revealing(spark):
