@@ -3,6 +3,7 @@
 Groups of pieces are packed on their own, longest first, each into the fullest bin that has room
 (Ding et al., "Fewer Truncations Improve Language Modeling", 2024). Nearly full bins are final. The
 others become the items of the next level, where groups merge, until one group has seen them all.
+Where they are too many for the groups to merge, bins over half full are final as well.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def pack(
 
     A sequence is gapless from 0 and holds at most ``capacity``. A task packs about ``group_items``
     items, and bins filled to the share ``nearly_full`` leave the tree. If the others are too many
-    to merge into fewer groups, they are final as they are.
+    to merge into fewer groups, those over half full leave too, since no two of them fit together.
+    The rest merge on up to one root.
 
     Every row is placed once, repeats included, and equal lengths go in input order. A length that
     is null, negative or above the capacity gets nulls. No rows give no rows.
@@ -51,7 +53,11 @@ def pack(
         while groups > 1:
             underfull = levels[-1].where(f"item = bin AND fill < {nearly_full * capacity}")
             fewer = math.ceil(underfull.count() / group_items)
-            if not 0 < fewer < groups:
+            if fewer >= groups:
+                # Best fit leaves at most one such bin in a group, so the groups now get fewer.
+                underfull = underfull.where(2 * F.col("fill") <= capacity)
+                fewer = math.ceil(underfull.count() / max(group_items, 2))
+            if not fewer:
                 break
             groups = fewer
             items = underfull.selectExpr("item", "fill AS size", f"`group` % {groups} AS `group`")

@@ -102,6 +102,14 @@ def test_bins_that_can_never_fill_end_the_merging(spark):
     assert count_gapless_sequences(packed, 10) == 200
 
 
+@pytest.mark.parametrize("group_items", [20, 3])
+def test_small_bins_of_all_groups_meet_among_many_that_can_never_fill(spark, group_items):
+    lengths = [6] * 200 + [5] * 20
+    packed = pack(table(spark, length=pa.array(lengths)), 10, group_items=group_items)
+    assert_rows(packed.select("length"), zip(lengths))
+    assert count_gapless_sequences(packed, 10) == 210
+
+
 def test_impossible_lengths_stay_unplaced_and_other_columns_stay(spark):
     rows = with_clashes(table(spark, length=pa.array([None, -1, 11, 10]), offset=pa.array("abcd")))
     packed = pack(rows, 10)
