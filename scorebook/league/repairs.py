@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.league.cleaning import real_appearances
 from scorebook.operators.joins import lookup
+from scorebook.operators.sieve import sieve
 from scorebook.runtime import scratch
 from scorebook.tables import League
 
@@ -30,22 +31,52 @@ def repair_deliveries(league: League) -> DataFrame:
     players = _agreed(appearances, ["player_match_sk", "match_id"], "player_id")
     unplaced = deliveries.where("match_id IS NULL").drop("match_id")
     placed = deliveries.where("match_id IS NOT NULL").withColumn("repaired_cells", F.lit(0))
-    placed = placed.unionByName(
-        lookup(unplaced, matches.toDF(_ROW_KEYS["striker"], "match_id")).withColumn(
-            "repaired_cells", F.expr("int(match_id IS NOT NULL)")
-        )
+    recovered = lookup(unplaced, matches.toDF(_ROW_KEYS["striker"], "match_id")).withColumn(
+        "repaired_cells", F.expr("int(match_id IS NOT NULL)")
     )
+    recovered = scratch.written_table(recovered, "recovered")
+    seasons = _majority_seasons(placed.unionByName(recovered))
+    doubtful, sound = _set_apart_doubtful(placed, players, seasons)
 
     evidence = [players.toDF(key, "match_id", f"true_{role}") for role, key in _ROW_KEYS.items()]
     mended = {name: F.coalesce(f"true_{name}", name) for name in (*_ROW_KEYS, "season")}
     changes = [(~value.eqNullSafe(F.col(name))).cast("int") for name, value in mended.items()]
     return (
-        lookup(placed, *evidence, _majority_seasons(placed))
+        lookup(doubtful.unionByName(recovered), *evidence, seasons)
         .withColumns({**mended, "repaired_cells": sum(changes, F.col("repaired_cells"))})
         .selectExpr(*dict.fromkeys([*deliveries.columns, "repaired_cells"]))
+        .unionByName(sound)
     )
 
 
+def _set_apart_doubtful(
+    deliveries: DataFrame, players: DataFrame, seasons: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The deliveries that the evidence may contradict, and those that need no repair.
+
+    A match's deliveries state the same few players and seasons, so each is checked just once.
+    """
+    roles = ", ".join(f"{key}, {role}" for role, key in _ROW_KEYS.items())
+    wrong_players = (
+        deliveries.selectExpr("match_id", f"stack({len(_ROW_KEYS)}, {roles}) AS (row_key, player)")
+        .distinct()
+        .join(players.toDF("row_key", "match_id", "true_player"), ["row_key", "match_id"])
+        .where("player IS DISTINCT FROM true_player")
+        .select(F.xxhash64("match_id", "row_key", "player").alias("hash"))
+    )
+    stated_season = F.xxhash64("match_id", "season")
+    wrong_seasons = (
+        deliveries.select("match_id", "season")
+        .distinct()
+        .join(seasons.dropna(), "match_id")
+        .where("season IS DISTINCT FROM true_season")
+        .select(stated_season)
+    )
+    wrong = scratch.written_table(wrong_players.union(wrong_seasons), "wrong")
+    stated_players = [F.xxhash64("match_id", key, role) for role, key in _ROW_KEYS.items()]
+    return sieve(deliveries, wrong, *stated_players, stated_season)
+
+
 def _agreed(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
     """The keys whose rows hold exactly one non-null value of ``column``, with that value."""
     extremes = rows.groupBy(*keys).agg(F.min(column).alias("low"), F.max(column).alias("high"))

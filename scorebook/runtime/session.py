@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +35,12 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_WRITE_SETTINGS = ("spark.sql.maxConcurrentOutputFileWriters", "spark.sql.codegen.hugeMethodLimit")
+
+# How many running writes rely on each setting that was lent to a session.
+_LENT: Counter[tuple[SparkSession, str]] = Counter()
+_LENDING = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,6 +52,31 @@ def build_session(
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes in the block keep a file open per partition, in any session.
+
+    By default Spark first sorts all of a task's rows, even those of a single partition. Settings
+    that the caller has made stand; the others are unset again when the last such block ends.
+    """
+    with _LENDING:
+        lent = [
+            key for key in _WRITE_SETTINGS if _LENT[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in lent:
+            spark.conf.set(key, _SESSION_DEFAULTS[key])
+            _LENT[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _LENDING:
+            for key in lent:
+                _LENT[spark, key] -= 1
+                if not _LENT[spark, key]:
+                    del _LENT[spark, key]
+                    spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.frames import no_rows
 from scorebook.operators.merge import apply_changes, touched_values
 from scorebook.runtime import filesystem
+from scorebook.runtime.session import unsorted_writes
 from scorebook.schemas import TableSpec
 from scorebook.sources.staging import ADDED, PARTITIONS, WHOLE, Staging
 
@@ -72,7 +73,7 @@ class StoredTable:
         ``check`` sees the new rows as written, before any reader does, and can raise to stop.
         """
         with self._staging.change(WHOLE) as staged:
-            rows.write.save(staged, self.format, partitionBy=self.spec.season_column)
+            self._save(rows, staged)
             if check:
                 check(dataclasses.replace(self, path=staged).read())
 
@@ -89,7 +90,8 @@ class StoredTable:
         # The write itself reports which seasons it met; the struct keeps a null one in the set.
         met = Observation()
         observed = rows.observe(met, F.collect_set(F.struct(column)).alias("seasons"))
-        self._writer(observed, "dynamic").save(self.path, partitionBy=column)
+        with unsorted_writes(rows.sparkSession):
+            self._writer(observed, "dynamic").save(self.path, partitionBy=column)
         written = {season for (season,) in met.get["seasons"]}
         self.clear_seasons(set(seasons) - written)
         return written
@@ -108,7 +110,7 @@ class StoredTable:
             self.create()
             with self._staging.change(ADDED, load) as staged:
                 rows = rows.selectExpr(*(f"`{name}`" for name in self.spec.names))
-                rows.write.save(staged, self.format, partitionBy=self.spec.season_column)
+                self._save(rows, staged)
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply keyed changes (see :mod:`operators.merge`), writing each touched season once.
@@ -147,6 +149,10 @@ class StoredTable:
     def _season_path(self, partition: int | str) -> str:
         return f"{self.path}/{self.spec.season_column}={partition}"
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        with unsorted_writes(rows.sparkSession):
+            rows.write.save(path, self.format, partitionBy=self.spec.season_column)
+
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.write.format(self.format).mode("overwrite")
         return writer.option("partitionOverwriteMode", overwrite_mode)

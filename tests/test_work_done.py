@@ -44,6 +44,8 @@ def metered(spark):
             totals["read"] += task["Input Metrics"]["Records Read"]
             totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             totals["written"] += task["Output Metrics"]["Records Written"]
+            totals["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            totals["task_memory"] = max(totals["task_memory"], task["Peak Execution Memory"])
 
 
 def test_the_archive_is_scanned_once_and_its_landing_zone_removed(spark, lake, small_data):
