@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.frames import quoted
+from scorebook.operators.sieve import sieve
+
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """One copy of each whole row of a flat table or stream; null equals null.
@@ -26,6 +29,21 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates()
 
 
+def set_apart_copies(rows: DataFrame, key: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The rows that may occur more than once, with all their copies, and those that surely do not.
+
+    Only a hash of each row is shuffled. ``rows`` are read more than once, so store costly ones.
+    ``key`` names columns that tell most rows apart, so that only those need hashing. It may repeat
+    or be null: such rows just join the first part.
+    """
+    telling = rows.select(*map(quoted, key)) if key else rows
+    # Texts that a collation takes as equal may hash differently.
+    hashed = [quoted(name) for name, kind in telling.dtypes if "collate" not in kind]
+    row_hash = F.expr(f"xxhash64({', '.join(hashed) or 0})")
+    repeated = rows.groupBy(row_hash.alias("hash")).count().where("count > 1")
+    return sieve(rows, repeated.select("hash"), row_hash)
+
+
 def one_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
     """One whole row per key (null equals null), and how many ``copies`` of the key there were.
 

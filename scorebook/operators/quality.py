@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.text import NULL_TOKENS, is_null_like, starts_with_replacement_character
 from scorebook.operators.cells import COLUMN, schema_summary
+from scorebook.operators.dedup import set_apart_copies
 from scorebook.operators.frames import (
     Tables,
     by_position,
@@ -57,19 +58,31 @@ def table_sizes(tables: Tables) -> DataFrame:
     return stack_named({name: sizes(rows) for name, rows in tables.items()})
 
 
-def duplicate_check(tables: Tables) -> DataFrame:
-    """Per table, whether any whole row occurs twice (null equals null), from one pass over it."""
+def duplicate_check(tables: Tables, keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Per table, whether any whole row occurs twice (null equals null).
 
-    def counts(rows: DataFrame) -> DataFrame:
-        rows = by_position(rows)
-        distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        return distinct.selectExpr(
-            "coalesce(sum(copies), 0) AS row_count", "count(*) AS distinct_rows"
+    Rows are compared in full, but only those that their hashes do not already tell apart.
+    ``keys`` can name each table's natural key, which saves work and never changes the result.
+    """
+
+    def counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        names, rows = rows.columns, by_position(rows)
+        key = [column for column, name in zip(rows.columns, names, strict=True) if name in key]
+        alike, _ = set_apart_copies(rows, key)
+        repeats = alike.groupBy(*rows.columns).count().selectExpr("0L", "count - 1")
+        return (
+            rows.selectExpr("count(*) AS held", "0L AS repeats")
+            .union(repeats)
+            .selectExpr(
+                "coalesce(sum(held), 0) AS row_count",
+                "coalesce(sum(held - repeats), 0) AS distinct_rows",
+            )
         )
 
     is_clean = F.expr("row_count = distinct_rows")
     verdict = F.when(is_clean, NO_DUPLICATES_FOUND).otherwise(DUPLICATES_FOUND)
-    checked = stack_named({name: counts(rows) for name, rows in tables.items()})
+    keys = keys or {}
+    checked = stack_named({name: counts(rows, keys.get(name, ())) for name, rows in tables.items()})
     return checked.withColumn("verdict", verdict)
 
 
@@ -88,7 +101,7 @@ def quality_summary(
     """
     null_like = F.sum(F.when(is_null_like("cell_value"), F.col("frequency")))
     per_column = union_all([counts, schema_summary(tables).select(*COLUMN)]).groupBy(*COLUMN)
-    rows = duplicate_check(tables).withColumnRenamed("verdict", "row_verdict")
+    rows = duplicate_check(tables, keys).withColumnRenamed("verdict", "row_verdict")
     by_key = duplicate_key_check(tables, keys).withColumnRenamed("verdict", "key_verdict")
     return (
         per_column.agg(

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.league import repairs
+from scorebook.operators import quality
 from scorebook.operators.sieve import sieve
 from scorebook.runtime import session
 from scorebook.schemas import BALL_BY_BALL, PLAYER_MATCH
@@ -89,3 +90,11 @@ def test_repairs_do_not_shuffle_sound_deliveries(spark, league, small_broadcasts
     counts = mended.aggregate([([], "count_all")]).to_pylist()
     assert_rows([row.values() for row in counts], [(2008, 1, 1, 0, ROWS - 3), (2008, 1, 1, 1, 3)])
     assert work["shuffled"] < ROWS / 10
+
+
+def test_a_duplicate_check_shuffles_only_hashes_of_single_rows(spark, deliveries):
+    rows = deliveries.union(deliveries.where("match_id = 3"))
+    with metered(spark) as work:
+        checked = quality.duplicate_check({"balls": rows}).collect()
+    assert_rows(checked, [("balls", ROWS + 240, ROWS, quality.DUPLICATES_FOUND)])
+    assert work["shuffled_bytes"] < 30 * ROWS
