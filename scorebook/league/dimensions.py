@@ -72,6 +72,7 @@ def delivery_fact(league: League) -> DataFrame:
         names.toDF("striker", "striker_name"),
         names.toDF("bowler", "bowler_name"),
         matches,
+        by_row_count=True,
     ).select(
         *DELIVERY_KEY,
         "season",

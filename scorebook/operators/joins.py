@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.frames import by_position, quoted, union_all
 from scorebook.runtime import scratch
-from scorebook.runtime.session import broadcast_bytes, rows_per_task
+from scorebook.runtime.session import broadcast_bytes, rows_per_task, tasks_for
 
 SALT = "_salt"
 
@@ -61,21 +61,26 @@ def weighted_join(
     return totals.join(counted, list(keys)).withColumns(scaled).drop("_copies")
 
 
-def lookup(rows: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, *tables: DataFrame, how: str = "left", by_row_count: bool = False
+) -> DataFrame:
     """Join ``rows`` to ``tables``, each on the columns it shares with ``rows``.
 
     A table must have one row per key. ``how`` is left, inner, left_semi or left_anti. The result
     has the columns of ``rows`` and then those that the tables add. A table is read once to measure
     it and once to join it, so store a costly one first.
+
+    Spark sizes a join's tasks by compressed bytes. ``by_row_count`` sizes them by rows instead, for
+    narrow rows that take many times those bytes to sort.
     """
     limit = broadcast_bytes(rows.sparkSession)
     small, large = [], []
     for table, size in zip(tables, _measure(tables), strict=True):
         (small if size <= limit else large).append(table)
     if how == "left" and len(large) > 2:
-        joined = _join_through_key_combinations(rows, large)
+        joined = _join_through_key_combinations(rows, large, by_row_count)
     else:
-        joined = _join_salted(rows, large, how)
+        joined = _join_salted(rows, large, how, by_row_count)
     for table in small:
         joined = joined.join(F.broadcast(table), _keys(rows, table), how)
     in_order = dict.fromkeys(name for frame in (rows, *tables) for name in frame.columns)
@@ -93,11 +98,15 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *measures: Column) -
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The join keys with too many rows for one task, by hash, and how many ways to split them."""
+    """The join keys with too many rows for one task, by hash, and how many ways to split them.
+
+    ``tasks`` is how many tasks the rows of all keys need together.
+    """
 
     key_types: Mapping[str, str]
     hashes: Sequence[int]
     salts: int
+    tasks: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -109,19 +118,28 @@ class HotKeys:
     @classmethod
     def weigh(cls, rows: DataFrame, keys: Sequence[str], stands_for: Column) -> HotKeys:
         """Find the hot keys from rows that each stand for a number of others."""
-        hottest = (
-            rows.groupBy(F.xxhash64(*keys).alias("key"))
-            .agg((F.sum(stands_for) / rows_per_task(rows.sparkSession)).alias("tasks"))
-            .where("tasks > 1")
-            .orderBy(F.desc("tasks"))
-            .take(_MOST_HOT_KEYS)
+        spark = rows.sparkSession
+        sizes = dict(
+            rows.select(F.xxhash64(*keys).alias("key"), stands_for.alias("size"))
+            .rollup("key")
+            .agg(F.sum("size").alias("total"))
+            .where(F.col("total") > rows_per_task(spark))
+            .orderBy(F.desc("total"))
+            .take(_MOST_HOT_KEYS + 1)
         )
-        salts = min(math.ceil(hottest[0].tasks), _MOST_SALTS) if hottest else 1
-        return cls(dict(rows.select(*keys).dtypes), [row.key for row in hottest], salts)
-
-    def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        # No hash is null, so that key is the total of all rows.
+        tasks = tasks_for(spark, math.ceil(sizes.pop(None, 0)))
+        salts = min(math.ceil(max(sizes.values(), default=1) / rows_per_task(spark)), _MOST_SALTS)
+        return cls(dict(rows.select(*keys).dtypes), list(sizes), salts, tasks)
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str, by_row_count: bool = False
+    ) -> DataFrame:
         salted_keys = [*self.key_types, SALT]
-        return self.spread(rows).join(self.replicate(table), salted_keys, how).drop(SALT)
+        rows, table = self.spread(rows), self.replicate(table)
+        if by_row_count and self.tasks > 1:
+            rows, table = (side.repartition(self.tasks, *salted_keys) for side in (rows, table))
+        return rows.join(table, salted_keys, how).drop(SALT)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt the large side.
@@ -151,21 +169,26 @@ def _keys(rows: DataFrame, table: DataFrame) -> list[str]:
     return keys
 
 
-def _join_salted(rows: DataFrame, tables: Sequence[DataFrame], how: str) -> DataFrame:
+def _join_salted(
+    rows: DataFrame, tables: Sequence[DataFrame], how: str, by_row_count: bool
+) -> DataFrame:
     joined = rows
     for table in tables:
-        joined = HotKeys.find(rows, _keys(rows, table)).join(joined, table, how)
+        joined = HotKeys.find(rows, _keys(rows, table)).join(joined, table, how, by_row_count)
     return joined
 
 
-def _join_through_key_combinations(rows: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+def _join_through_key_combinations(
+    rows: DataFrame, tables: Sequence[DataFrame], by_row_count: bool
+) -> DataFrame:
     """Look up each distinct combination of keys, so that the rows themselves are shuffled once."""
     keys = dict.fromkeys(key for table in tables for key in _keys(rows, table))
     keyed = rows.withColumn("_keys", F.struct(*keys))
     counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     combinations = scratch.written_table(counted, "keys").withColumn("_keys", F.struct(*keys))
-    details = _join_salted(combinations, tables, "left").drop(*keys, "_rows")
-    return HotKeys.weigh(combinations, ["_keys"], F.col("_rows")).join(keyed, details, "left")
+    details = _join_salted(combinations, tables, "left", by_row_count).drop(*keys, "_rows")
+    hot = HotKeys.weigh(combinations, ["_keys"], F.col("_rows"))
+    return hot.join(keyed, details, "left", by_row_count)
 
 
 def _measure(tables: Sequence[DataFrame]) -> list[int]:

@@ -19,6 +19,9 @@ BROADCAST_BYTES = "spark.scorebook.broadcastBytes"
 ROWS_PER_TASK = "spark.scorebook.rowsPerTask"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A task with fewer rows costs more to start than to run.
+_FEWEST_TASK_ROWS = 5000
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -101,6 +104,12 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
     return min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Like :func:`partitions_for`, but more where a task would get too many rows."""
+    needed = 1 + row_count // max(rows_per_task(spark), _FEWEST_TASK_ROWS)
+    return max(needed, partitions_for(spark, row_count))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.league import repairs
+from scorebook.league import dimensions, repairs
 from scorebook.operators import quality
 from scorebook.operators.sieve import sieve
 from scorebook.runtime import session
@@ -98,3 +98,11 @@ def test_a_duplicate_check_shuffles_only_hashes_of_single_rows(spark, deliveries
         checked = quality.duplicate_check({"balls": rows}).collect()
     assert_rows(checked, [("balls", ROWS + 240, ROWS, quality.DUPLICATES_FOUND)])
     assert work["shuffled_bytes"] < 30 * ROWS
+
+
+def test_the_wide_table_is_joined_in_tasks_of_bounded_size(league, small_broadcasts, configure):
+    configure({session.ROWS_PER_TASK: "5000", session.SHUFFLE_PARTITIONS: "2"})
+    fact = dimensions.delivery_fact(league).withColumn("task", F.spark_partition_id()).toArrow()
+    assert fact.num_rows == ROWS
+    assert fact["bowler_team"].drop_null().to_pylist() == ["Owls"] * (ROWS - 1)
+    assert max(fact["task"].value_counts().field("counts").to_pylist()) < 10_000
