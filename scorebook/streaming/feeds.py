@@ -11,7 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from scorebook.runtime import filesystem, scratch
-from scorebook.runtime.session import SHUFFLE_PARTITIONS, is_local, map_concurrently, partitions_for
+from scorebook.runtime.session import (
+    SHUFFLE_PARTITIONS,
+    is_local,
+    map_concurrently,
+    partitions_for,
+    unsorted_writes,
+)
 
 BATCH_BYTES = 16 * 2**30
 
@@ -100,7 +106,8 @@ def replay(
         def deal(feed: str) -> int:
             dealt = Observation()
             rows = feeds[feed].select("*", instalment).observe(dealt, F.count("*").alias("rows"))
-            rows.write.parquet(f"{feed}/due", partitionBy="instalment")
+            with unsorted_writes(spark):
+                rows.write.parquet(f"{feed}/due", partitionBy="instalment")
             filesystem.make_folder(spark, f"{feed}/arrived")
             return dealt.get["rows"]
 

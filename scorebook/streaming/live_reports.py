@@ -20,6 +20,7 @@ from scorebook.league.reports import APPEARANCE, MATCH, SEASON
 from scorebook.operators.dedup import distinct_rows
 from scorebook.operators.frames import sums, union_all
 from scorebook.operators.joins import lookup
+from scorebook.operators.sieve import sieve
 from scorebook.runtime import scratch
 from scorebook.schemas import DELIVERY_KEY, TableSpec
 from scorebook.sources.lake import LIVE, Lake
@@ -62,6 +63,22 @@ SCOREBOARD = TableSpec(
     },
 )
 
+# Each distinct delivery that the scoreboard has counted, and what it counted for.
+COUNTED_BALLS = TableSpec(
+    name="counted_balls",
+    key=("fingerprint_1", "fingerprint_2", "match_id"),
+    columns={
+        "match_id": "bigint",
+        "innings_no": "int",
+        "ball": "bigint",
+        "runs": "bigint",
+        "is_wicket": "boolean",
+        "is_legal": "boolean",
+        "fingerprint_1": "bigint",
+        "fingerprint_2": "bigint",
+    },
+)
+
 QUALITY_WINDOWS = TableSpec(
     name="quality_windows",
     key=("window_start",),
@@ -137,7 +154,14 @@ def venue_scores(lake: Lake, deliveries: DataFrame, matches: DataFrame) -> list[
 
 
 def scoreboard(lake: Lake, deliveries: DataFrame) -> list[DataStreamWriter]:
-    """Keep each innings' score, counting identical rows once however far apart they arrive."""
+    """Keep each innings' score, counting identical rows once however far apart they arrive.
+
+    A batch's distinct rows are held against those already counted for its matches in one join,
+    which costs far less than a state lookup for each. The new ones are added to the scores as they
+    stood before that batch, so a batch that runs twice counts once.
+    """
+    table = LiveTable.of(lake, SCOREBOARD)
+    counted = LiveTable.of(lake, COUNTED_BALLS, insert_only=True)
     balls = deliveries.where(all_present(*DELIVERY_KEY)).select(
         *SCOREBOARD.key,
         ball_order().alias("ball"),
@@ -147,18 +171,42 @@ def scoreboard(lake: Lake, deliveries: DataFrame) -> list[DataStreamWriter]:
         *_fingerprint(deliveries.columns),
     )
     last_over, last_ball = over_and_ball("latest")
-    scores = (
-        distinct_rows(balls)
-        .groupBy(*SCOREBOARD.key)
-        .agg(
-            F.sum("runs").alias("runs"),
-            F.count_if("is_wicket").alias("wickets"),
-            F.count_if("is_legal").alias("legal_balls"),
-            F.max("ball").alias("latest"),
-        )
-        .withColumns({"last_over": last_over, "last_ball": last_ball})
-    )
-    return [LiveTable.of(lake, SCOREBOARD).writer(scores)]
+
+    def not_yet_counted(arrived: DataFrame, number: int) -> DataFrame:
+        first, last = arrived.selectExpr("min(match_id)", "max(match_id)").first()
+        earlier = counted.read(before=number).where(F.col("match_id").between(first, last))
+        match = F.xxhash64("match_id")
+        of_these_matches, _ = sieve(earlier, arrived.select(match), match)
+        return distinct_rows(arrived).join(of_these_matches, list(COUNTED_BALLS.key), "left_anti")
+
+    def add(batch: DataFrame, number: int) -> None:
+        with scratch.workspace(lake.spark, "batch") as space:
+            counted.upsert(not_yet_counted(space.table(batch, "balls"), number), number)
+            gained = space.table(
+                counted.written_by(number)
+                .groupBy(*SCOREBOARD.key)
+                .agg(
+                    F.sum("runs").alias("runs"),
+                    F.count_if("is_wicket").alias("wickets"),
+                    F.count_if("is_legal").alias("legal_balls"),
+                    F.max("ball").alias("latest"),
+                ),
+                "gained",
+            )
+            earlier = (
+                table.read(before=number, among=gained.select(*SCOREBOARD.key))
+                .withColumnsRenamed({"last_over": "over_id", "last_ball": "ball_id"})
+                .withColumn("latest", ball_order())
+            )
+            scores = (
+                union_all([gained, earlier])
+                .groupBy(*SCOREBOARD.key)
+                .agg(*sums("runs", "wickets", "legal_balls"), F.max("latest").alias("latest"))
+                .withColumns({"last_over": last_over, "last_ball": last_ball})
+            )
+            table.upsert(scores, number)
+
+    return [table.writer(balls, add)]
 
 
 def quality_monitor(lake: Lake, deliveries: DataFrame, days: int = 7) -> list[DataStreamWriter]:
@@ -189,7 +237,7 @@ def quality_monitor(lake: Lake, deliveries: DataFrame, days: int = 7) -> list[Da
 
 
 def _fingerprint(columns: list[str]) -> list[Column]:
-    """Two 64-bit hashes that stand for a whole row in the state store, at a fraction of its size.
+    """Two 64-bit hashes that stand for a whole row, at a fraction of its size.
 
     Spark's hashes skip nulls, so the places of the nulls are hashed along with the values.
     """

@@ -29,16 +29,18 @@ class LiveTable:
     bounds storage and never overwrites a folder that the current table needs.
 
     A batch counts once its marker file exists. A batch that runs again overwrites its own folder.
+    With ``insert_only`` the caller writes no key twice, so there are never versions to merge.
     """
 
     spark: SparkSession
     path: str
     spec: TableSpec
     compact_every: int = 16
+    insert_only: bool = False
 
     @classmethod
-    def of(cls, lake: Lake, spec: TableSpec) -> LiveTable:
-        return cls(lake.spark, lake.path(LIVE, spec.name), spec)
+    def of(cls, lake: Lake, spec: TableSpec, *, insert_only: bool = False) -> LiveTable:
+        return cls(lake.spark, lake.path(LIVE, spec.name), spec, insert_only=insert_only)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was before batch number ``before``.
@@ -54,6 +56,10 @@ class LiveTable:
             versions = lookup(versions.select("*", part), wanted, how="left_semi").drop("_part")
         return (self._latest(versions) if len(batches) > 1 else versions).drop(_BATCH)
 
+    def written_by(self, batch: int) -> DataFrame:
+        """The rows of the batch that has just been stored."""
+        return self._read_batches([batch]).where(F.col(_BATCH) == batch).drop(_BATCH)
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store one batch's rows, of which there is one per key. Call this for every batch."""
         if max(self._committed(), default=batch) > batch:
@@ -99,6 +105,8 @@ class LiveTable:
         return reader.parquet(*(self._folder(batch) for batch in batches))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
+        if self.insert_only:
+            return versions
         newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc(_BATCH))
         ranked = versions.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where("_age = 1").drop("_age")

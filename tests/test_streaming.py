@@ -132,3 +132,25 @@ def test_running_a_stream_leaves_the_session_as_it_was(spark, lake, small_data):
     feeds.replay(partial(live_reports.quality_monitor, lake), deliveries, instalments=1)
     assert spark.conf.getAll == settings
     assert not spark.streams.active
+
+
+def test_the_scoreboard_needs_no_state_entry_per_delivery(spark, lake, league, tmp_path):
+    ball = league.deliveries.where("match_id = 10 AND over_id = 7")
+    inbox = Inbox(tmp_path / "deliveries", ball)
+    (writer,) = live_reports.scoreboard(lake, inbox.stream)
+    late = ball.withColumn("over_id", ball.over_id - 1)
+    for rows in (ball, ball.limit(0), ball.union(late)):
+        inbox.send(rows)
+        (query,) = feeds.start(spark, [writer.trigger(availableNow=True)], partitions=2)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+    assert_rows(LiveTable.of(lake, live_reports.SCOREBOARD).read(), [(10, 1, 12, 0, 2, 7, 1)])
+
+
+def test_an_insert_only_table_keeps_its_batches_apart_when_it_compacts(spark, tmp_path):
+    spec = TableSpec("seen", {"id": "bigint"}, key=("id",))
+    table = LiveTable(spark, str(tmp_path), spec, compact_every=2, insert_only=True)
+    for batch in range(5):
+        table.upsert(spark.range(batch, batch + 1), batch)
+        assert_rows(table.written_by(batch), [(batch,)])
+        assert_rows(table.read(before=batch), spark.range(batch))
