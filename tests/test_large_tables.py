@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.league import dimensions, repairs
 from scorebook.operators import quality
 from scorebook.operators.sieve import sieve
+from scorebook.queries import curation
 from scorebook.runtime import session
 from scorebook.schemas import BALL_BY_BALL, PLAYER_MATCH
 from tests.builders import league_of
@@ -106,3 +107,10 @@ def test_the_wide_table_is_joined_in_tasks_of_bounded_size(league, small_broadca
     assert fact.num_rows == ROWS
     assert fact["bowler_team"].drop_null().to_pylist() == ["Owls"] * (ROWS - 1)
     assert max(fact["task"].value_counts().field("counts").to_pylist()) < 10_000
+
+
+def test_a_season_is_curated_without_sorting_it(spark, odd_data, untuned_session):
+    with metered(spark) as work:
+        stored = curation.curate_ball_by_ball(spark, odd_data)
+    assert work["written"] >= stored.count() > 0
+    assert work["task_memory"] == 0
