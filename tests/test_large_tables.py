@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.league import dimensions, repairs
 from scorebook.operators import quality
 from scorebook.operators.sieve import sieve
-from scorebook.queries import curation
+from scorebook.queries import curation, season_runs
 from scorebook.runtime import session
 from scorebook.schemas import BALL_BY_BALL, PLAYER_MATCH
 from tests.builders import league_of
@@ -114,3 +114,10 @@ def test_a_season_is_curated_without_sorting_it(spark, odd_data, untuned_session
         stored = curation.curate_ball_by_ball(spark, odd_data)
     assert work["written"] >= stored.count() > 0
     assert work["task_memory"] == 0
+
+
+def test_seasons_are_reloaded_without_sorting_them(spark, odd_data, untuned_session):
+    with metered(spark) as work:
+        season_runs.reload_season(spark, odd_data)
+    assert work["written"] > 0
+    assert work["task_memory"] == 0
