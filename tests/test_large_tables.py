@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from scorebook.league import dimensions, repairs
 from scorebook.operators import quality
 from scorebook.operators.sieve import sieve
+from scorebook.plans import season as jobs
 from scorebook.queries import curation, season_runs
 from scorebook.runtime import session
 from scorebook.schemas import BALL_BY_BALL, PLAYER_MATCH
+from scorebook.sources.dataset import read_league
 from tests.builders import league_of
 from tests.compare import assert_rows
 from tests.test_work_done import metered
@@ -121,3 +123,15 @@ def test_seasons_are_reloaded_without_sorting_them(spark, odd_data, untuned_sess
         season_runs.reload_season(spark, odd_data)
     assert work["written"] > 0
     assert work["task_memory"] == 0
+
+
+def test_a_run_curates_its_tables_side_by_side_unsorted(spark, lake, odd_data, untuned_session):
+    def stop_at_reporting(stage, output):
+        if stage == jobs.REPORTING:
+            raise season_runs.RunStopped(output)
+
+    with metered(spark) as work, pytest.raises(season_runs.RunStopped):
+        jobs.run_season(lake, source=read_league(spark, odd_data), before_step=stop_at_reporting)
+    assert work["written"] > 0
+    assert work["task_memory"] == 0
+    assert spark.conf.get(OPEN_FILES, None) is None
