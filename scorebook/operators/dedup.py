@@ -12,9 +12,13 @@ from scorebook.operators.frames import quoted
 from scorebook.operators.sieve import sieve
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
+def distinct_rows(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """One copy of each whole row of a flat table or stream; null equals null.
 
+    Of a table, only the rows that :func:`set_apart_copies` finds are shuffled and compared in full.
+    It is read more than once, and must give the same rows each time. Naming its natural ``key``
+    saves work and never changes the result.
+
     On a stream Spark would send every single copy to the one task that holds the row's state. So
     there each task first drops the copies within its own Arrow batches.
     """
@@ -25,8 +29,9 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     if rows.isStreaming:
-        rows = rows.mapInArrow(drop_nearby_copies, rows.schema.toNullable())
-    return rows.dropDuplicates()
+        return rows.mapInArrow(drop_nearby_copies, rows.schema.toNullable()).dropDuplicates()
+    alike, single = set_apart_copies(rows, key)
+    return single.union(alike.dropDuplicates())
 
 
 def set_apart_copies(rows: DataFrame, key: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:

@@ -56,7 +56,7 @@ def curate_ball_by_ball(
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries without those recorded more than once in identical form."""
-    return dedup.distinct_rows(read_deliveries(spark, data_dir))
+    return dedup.distinct_rows(read_deliveries(spark, data_dir), DELIVERY_KEY)
 
 
 def dedup_on_key(spark: SparkSession, data_dir: str) -> DataFrame:

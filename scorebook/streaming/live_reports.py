@@ -177,7 +177,8 @@ def scoreboard(lake: Lake, deliveries: DataFrame) -> list[DataStreamWriter]:
         earlier = counted.read(before=number).where(F.col("match_id").between(first, last))
         match = F.xxhash64("match_id")
         of_these_matches, _ = sieve(earlier, arrived.select(match), match)
-        return distinct_rows(arrived).join(of_these_matches, list(COUNTED_BALLS.key), "left_anti")
+        distinct = distinct_rows(arrived, COUNTED_BALLS.key)
+        return distinct.join(of_these_matches, list(COUNTED_BALLS.key), "left_anti")
 
     def add(batch: DataFrame, number: int) -> None:
         with scratch.workspace(lake.spark, "batch") as space:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.league import dimensions, repairs
-from scorebook.operators import quality
+from scorebook.operators import dedup, quality
 from scorebook.operators.sieve import sieve
 from scorebook.plans import season as jobs
 from scorebook.queries import curation, season_runs
@@ -135,3 +135,16 @@ def test_a_run_curates_its_tables_side_by_side_unsorted(spark, lake, odd_data, u
     assert work["written"] > 0
     assert work["task_memory"] == 0
     assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_removing_copies_shuffles_only_hashes_of_single_rows(spark, deliveries):
+    with metered(spark) as work:
+        kept = dedup.distinct_rows(deliveries.union(deliveries.where("match_id = 3"))).toArrow()
+    assert kept.num_rows == ROWS
+    assert work["shuffled_bytes"] < 30 * ROWS
+
+
+def test_different_rows_with_one_hash_both_stay(spark):
+    rows = spark.sql("VALUES (1, NULL), (NULL, 1), (NULL, NULL), (NULL, NULL), (2, 2)")
+    assert_rows(dedup.distinct_rows(rows), [(1, None), (None, 1), (None, None), (2, 2)])
+    assert_rows(dedup.distinct_rows(rows, ["col1"]), rows.distinct())
