@@ -9,6 +9,7 @@ from scorebook.functions.scoring import WICKETS_PER_INNINGS, team_runs
 from scorebook.functions.text import fold
 from scorebook.operators.dedup import distinct_rows
 from scorebook.operators.joins import lookup, tally
+from scorebook.schemas import DELIVERY_KEY
 from scorebook.tables import League
 
 _INNINGS = ["match_id", "innings_no"]
@@ -51,7 +52,7 @@ def result_audit(league: League) -> DataFrame:
 
 def _innings(league: League) -> DataFrame:
     """Each innings' runs, its batters out, and the side that most of its deliveries name."""
-    balls = distinct_rows(league.deliveries.where("innings_no BETWEEN 1 AND 4"))
+    balls = distinct_rows(league.deliveries.where("innings_no BETWEEN 1 AND 4"), DELIVERY_KEY)
     by_side = F.grouping("battingteam_sk") == 0
     # One pass totals each innings both by side and by batter out.
     totals = balls.groupingSets(

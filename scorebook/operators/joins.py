@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import by_position, quoted, union_all
+from scorebook.operators.sieve import sieve
 from scorebook.runtime import scratch
 from scorebook.runtime.session import broadcast_bytes, rows_per_task, tasks_for
 
@@ -87,6 +88,21 @@ def lookup(
     return joined.selectExpr(*(quoted(name) for name in in_order if name in joined.columns))
 
 
+def sparse_filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A left_semi or left_anti :func:`lookup` of ``keys`` that few of the ``rows`` have.
+
+    Where the keys are too many to broadcast, only the rows that may have one are shuffled.
+    """
+    if _measure([keys])[0] <= broadcast_bytes(rows.sparkSession):
+        return lookup(rows, keys, how=how)
+    # Equal values hash alike only if they have one type.
+    common = rows.select(*map(quoted, keys.columns)).union(keys).schema
+    key_hash = F.xxhash64(*(F.col(quoted(key.name)).cast(key.dataType) for key in common))
+    candidates, others = sieve(rows, keys.select(key_hash), key_hash)
+    found = lookup(candidates, keys, how=how)
+    return others.union(found) if how == "left_anti" else found
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Give each row its group's aggregates, as a window would, but without gathering the group.
 

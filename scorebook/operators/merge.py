@@ -10,14 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import sparse_filter
 
 DELETED = "deleted"
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows after the changes. Rows with a null in the key are never touched."""
-    untouched = lookup(rows, changes.select(*keys), how="left_anti")
+    untouched = sparse_filter(rows, changes.select(*keys), how="left_anti")
     return untouched.unionByName(_additions(changes))
 
 
@@ -27,7 +27,7 @@ def touched_values(
     """The distinct values of ``column`` in the rows that the changes would remove or add."""
     if column in keys:
         return changes.select(column).distinct()
-    removed = lookup(rows, changes.select(*keys), how="left_semi")
+    removed = sparse_filter(rows, changes.select(*keys), how="left_semi")
     return removed.select(column).union(_additions(changes).select(column)).distinct()
 
 

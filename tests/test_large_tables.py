@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.league import dimensions, repairs
-from scorebook.operators import dedup, quality
+from scorebook.league import dimensions, repairs, result_checks
+from scorebook.operators import dedup, merge, quality
 from scorebook.operators.sieve import sieve
 from scorebook.plans import season as jobs
 from scorebook.queries import curation, season_runs
 from scorebook.runtime import session
-from scorebook.schemas import BALL_BY_BALL, PLAYER_MATCH
+from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY, MATCH_INFO, PLAYER_MATCH
 from scorebook.sources.dataset import read_league
 from tests.builders import league_of
 from tests.compare import assert_rows
@@ -148,3 +148,24 @@ def test_different_rows_with_one_hash_both_stay(spark):
     rows = spark.sql("VALUES (1, NULL), (NULL, 1), (NULL, NULL), (NULL, NULL), (2, 2)")
     assert_rows(dedup.distinct_rows(rows), [(1, None), (None, 1), (None, None), (2, 2)])
     assert_rows(dedup.distinct_rows(rows, ["col1"]), rows.distinct())
+
+
+def opening_sixes(deliveries):
+    """Changes that make a six of every match's first ball."""
+    first_balls = deliveries.where("innings_no = 1 AND over_id = 1 AND ball_id = 1")
+    return first_balls.withColumns({"runs_scored": F.lit(6), merge.DELETED: F.lit(False)})
+
+
+def test_a_result_audit_shuffles_few_whole_deliveries(spark, league, deliveries, small_broadcasts):
+    matches = spark.sql("SELECT 3L AS match_id, 'Owls' AS match_winner, 5 AS win_margin")
+    with metered(spark) as work:
+        corrected = merge.apply_changes(deliveries, opening_sixes(deliveries), DELIVERY_KEY)
+        league = league.with_table(BALL_BY_BALL, corrected).with_table(MATCH_INFO, matches)
+        audit = result_checks.result_audit(league).collect()
+    assert_rows(audit, [(3, "Owls", 5, 125, 120, None, 5, "undecided")])
+    assert work["shuffled_bytes"] < 40 * ROWS
+
+
+def test_changes_find_their_rows_by_keys_of_another_type(spark, small_broadcasts):
+    changes = spark.range(500).selectExpr("int(id) AS id", f"true AS {merge.DELETED}")
+    assert_rows(merge.apply_changes(spark.range(600), changes, ["id"]), spark.range(500, 600))
