@@ -179,16 +179,22 @@ def incomplete_overs(deliveries: DataFrame) -> DataFrame:
     """
     over = ["match_id", "innings_no", "over_id"]
     last_over = F.max("over_id").over(Window.partitionBy("match_id", "innings_no"))
+    # Ball numbers are bits in words of 64, so tasks hold a row for each over and not each ball.
+    ball = F.expr("shiftleft(1L, ball_id % 64)")
     return (
         deliveries.where(all_present(*over))
         .where("ball_id >= 1")
-        .groupBy(*over, "ball_id")
-        .agg(F.bool_and(is_legal_ball()).alias("is_legal"))
+        .groupBy(*over, F.expr("ball_id div 64 AS word"))
+        .agg(
+            F.bit_or(ball).alias("seen"),
+            F.bit_or(F.when(is_legal_ball(), 0).otherwise(ball)).alias("illegal"),
+            F.max("ball_id").alias("highest"),
+        )
         .groupBy(*over)
         .agg(
-            F.expr("count(*) AS balls"),
-            F.expr("max(ball_id) - count(*) AS missing_balls"),
-            F.expr("count_if(is_legal) AS legal_balls"),
+            F.expr("sum(bit_count(seen)) AS balls"),
+            F.expr("max(highest) - sum(bit_count(seen)) AS missing_balls"),
+            F.expr("sum(bit_count(seen & ~illegal)) AS legal_balls"),
         )
         .withColumn("is_last", F.col("over_id") == last_over)
         .where(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.league import dimensions, repairs, result_checks
+from scorebook.league import audits, dimensions, repairs, result_checks
 from scorebook.operators import dedup, merge, quality
 from scorebook.operators.sieve import sieve
 from scorebook.plans import season as jobs
@@ -169,3 +169,16 @@ def test_a_result_audit_shuffles_few_whole_deliveries(spark, league, deliveries,
 def test_changes_find_their_rows_by_keys_of_another_type(spark, small_broadcasts):
     changes = spark.range(500).selectExpr("int(id) AS id", f"true AS {merge.DELETED}")
     assert_rows(merge.apply_changes(spark.range(600), changes, ["id"]), spark.range(500, 600))
+
+
+def test_overs_are_checked_without_shuffling_their_balls(spark, deliveries):
+    odd_balls = [(1, 0), (63, 0), (63, 1), (64, 0), (65, 0), (2**31 - 1, 0)]
+    odd_over = spark.createDataFrame(
+        [(-1, 1, 1, ball, wides) for ball, wides in odd_balls],
+        "match_id bigint, innings_no int, over_id int, ball_id int, wides int",
+    )
+    rows = deliveries.unionByName(odd_over, allowMissingColumns=True)
+    with metered(spark) as work:
+        found = audits.incomplete_overs(rows).collect()
+    assert_rows(found, [(-1, 1, 1, 5, 2**31 - 6, 4, True)])
+    assert work["shuffled"] < 0.6 * ROWS
