@@ -11,6 +11,7 @@ from scorebook.queries import curation, season_runs
 from scorebook.runtime import session
 from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY, MATCH_INFO, PLAYER_MATCH
 from scorebook.sources.dataset import read_league
+from scorebook.sources.lake import PROCESSED
 from tests.builders import league_of
 from tests.compare import assert_rows
 from tests.test_work_done import metered
@@ -182,3 +183,12 @@ def test_overs_are_checked_without_shuffling_their_balls(spark, deliveries):
         found = audits.incomplete_overs(rows).collect()
     assert_rows(found, [(-1, 1, 1, 5, 2**31 - 6, 4, True)])
     assert work["shuffled"] < 0.6 * ROWS
+
+
+def test_an_upsert_does_not_shuffle_untouched_rows(spark, lake, deliveries, small_broadcasts):
+    table = lake.table(PROCESSED, BALL_BY_BALL)
+    table.replace(deliveries)
+    with metered(spark) as work:
+        table.upsert(opening_sixes(deliveries))
+    assert_rows(table.read().groupBy("runs_scored").count(), [(1, ROWS - 200), (6, 200)])
+    assert work["shuffled"] < ROWS / 10
