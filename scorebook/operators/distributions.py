@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.cells import value_counts
-from scorebook.operators.frames import stack_named
+from scorebook.operators.frames import by_position, stack_named, union_all
+from scorebook.operators.joins import HotKeys
 
 
 def drift(rows: DataFrame, period: str) -> DataFrame:
@@ -54,12 +55,16 @@ def dependencies(rows: DataFrame, determinants: Sequence[str]) -> DataFrame:
     """
 
     def violations(determinant: str) -> DataFrame:
-        return (
-            value_counts(rows, by=[determinant])
+        # A task counts every cell of its rows, so tasks are sized by cells and not by input bytes.
+        cells = by_position(rows)
+        key = cells.columns[rows.columns.index(determinant)]
+        return union_all(
+            value_counts(part.toDF(*rows.columns), by=[determinant])
             .toDF("deciding_value", "dependent", "cell_value", "frequency")
             .groupBy("deciding_value", "dependent")
             .agg(F.sum("frequency").alias("held"), F.max("frequency").alias("agreeing"))
             .drop("deciding_value")
+            for part in HotKeys.find(cells, [key], weight=len(cells.columns)).split(cells)
         )
 
     return (

@@ -116,20 +116,24 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *measures: Column) -
 class HotKeys:
     """The join keys with too many rows for one task, by hash, and how many ways to split them.
 
-    ``tasks`` is how many tasks the rows of all keys need together.
+    ``tasks`` is how many tasks the rows of all keys need together, ``hot_tasks`` the hot ones.
     """
 
     key_types: Mapping[str, str]
     hashes: Sequence[int]
     salts: int
     tasks: int
+    hot_tasks: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Estimate key sizes. The estimate steers the salting and never affects a result."""
-        fraction = min(1.0, _PROBE_HITS / rows_per_task(rows.sparkSession))
+    def find(cls, rows: DataFrame, keys: Sequence[str], weight: int = 1) -> HotKeys:
+        """Estimate key sizes. The estimate steers the salting and never affects a result.
+
+        ``weight`` is the number of rows that each row becomes inside a task.
+        """
+        fraction = min(1.0, weight * _PROBE_HITS / rows_per_task(rows.sparkSession))
         probe = rows.select(*keys).sample(fraction, seed=0)
-        return cls.weigh(probe, keys, F.lit(1 / fraction))
+        return cls.weigh(probe, keys, F.lit(weight / fraction))
 
     @classmethod
     def weigh(cls, rows: DataFrame, keys: Sequence[str], stands_for: Column) -> HotKeys:
@@ -145,8 +149,9 @@ class HotKeys:
         )
         # No hash is null, so that key is the total of all rows.
         tasks = tasks_for(spark, math.ceil(sizes.pop(None, 0)))
+        hot_tasks = tasks_for(spark, math.ceil(sum(sizes.values())))
         salts = min(math.ceil(max(sizes.values(), default=1) / rows_per_task(spark)), _MOST_SALTS)
-        return cls(dict(rows.select(*keys).dtypes), list(sizes), salts, tasks)
+        return cls(dict(rows.select(*keys).dtypes), list(sizes), salts, tasks, hot_tasks)
 
     def join(
         self, rows: DataFrame, table: DataFrame, how: str, by_row_count: bool = False
@@ -157,6 +162,18 @@ class HotKeys:
             rows, table = (side.repartition(self.tasks, *salted_keys) for side in (rows, table))
         return rows.join(table, salted_keys, how).drop(SALT)
 
+    def split(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows in parts that share no key, each in tasks of bounded size.
+
+        An ordinary key lies in one task, so grouping by it takes no further shuffle. The hot keys,
+        if there are any, make a second part and are dealt over all its tasks.
+        """
+        if self.tasks == 1:
+            return [rows]
+        ordinary = rows.where(~self._is_hot()).repartition(self.tasks, *self.key_types)
+        hot = rows.where(self._is_hot()).repartition(self.hot_tasks)
+        return [ordinary, hot] if self.hashes else [ordinary]
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt the large side.
 

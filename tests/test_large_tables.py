@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.league import audits, dimensions, repairs, result_checks
-from scorebook.operators import dedup, merge, quality
+from scorebook.operators import dedup, distributions, merge, quality
 from scorebook.operators.sieve import sieve
 from scorebook.plans import season as jobs
 from scorebook.queries import curation, season_runs
@@ -192,3 +192,16 @@ def test_an_upsert_does_not_shuffle_untouched_rows(spark, lake, deliveries, smal
         table.upsert(opening_sixes(deliveries))
     assert_rows(table.read().groupBy("runs_scored").count(), [(1, ROWS - 200), (6, 200)])
     assert work["shuffled"] < ROWS / 10
+
+
+def test_dependencies_do_not_shuffle_every_cell(spark, configure):
+    configure({session.ROWS_PER_TASK: "5000"})
+    names = [f"unique_{number}" for number in range(8)]
+    rows = spark.range(6000).selectExpr(
+        "if(id < 1000, NULL, id div 10) AS `a.key`", "7 AS fixed", *(f"id AS {n}" for n in names)
+    )
+    with metered(spark) as work:
+        found = distributions.dependencies(rows, ["a.key"]).collect()
+    undecided = [("a.key", name, 5499, 501, 501 / 6000) for name in names]
+    assert_rows(found, [("a.key", "fixed", 0, 0, 1.0), *undecided])
+    assert work["shuffled"] < 3 * 6000
