@@ -156,11 +156,14 @@ class HotKeys:
     def join(
         self, rows: DataFrame, table: DataFrame, how: str, by_row_count: bool = False
     ) -> DataFrame:
-        salted_keys = [*self.key_types, SALT]
-        rows, table = self.spread(rows), self.replicate(table)
-        if by_row_count and self.tasks > 1:
-            rows, table = (side.repartition(self.tasks, *salted_keys) for side in (rows, table))
-        return rows.join(table, salted_keys, how).drop(SALT)
+        keys = list(self.key_types)
+        is_sized = by_row_count and self.tasks > 1
+        # Spark would drop a constant salt from the join's keys, and then shuffle both sides again.
+        if self.hashes or not is_sized:
+            keys, rows, table = [*keys, SALT], self.spread(rows), self.replicate(table)
+        if is_sized:
+            rows, table = (side.repartition(self.tasks, *keys) for side in (rows, table))
+        return rows.join(table, keys, how).drop(SALT)
 
     def split(self, rows: DataFrame) -> list[DataFrame]:
         """The rows in parts that share no key, each in tasks of bounded size.
