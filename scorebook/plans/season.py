@@ -151,7 +151,7 @@ def store_curated(
     if spec.season_column is None:
         return _store_whole(lake, source, spec, cleaning)
     table = lake.table(PROCESSED, cleaning.layout(spec))
-    table.replace_seasons(cleaning.apply(source.seasons([season]), spec), [season])
+    table.replace_season(cleaning.apply(source.seasons([season]), spec), season)
     CuratedFiles(lake, spec).record_season(season, source.table(spec).inputFiles())
     return table
 

@@ -6,7 +6,7 @@ import dataclasses
 from collections.abc import Callable, Collection
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import no_rows
@@ -40,9 +40,7 @@ class StoredTable:
         if self.spec.season_column is None:
             return rows
         if seasons is not None:
-            season = F.col(self.spec.season_column)
-            wanted = season.isin([year for year in seasons if year is not None])
-            rows = rows.where(wanted | season.isNull() if None in seasons else wanted)
+            rows = rows.where(self._among(seasons))
         return rows.selectExpr(*(f"`{name}`" for name in self.spec.names))
 
     def as_stored(self) -> StoredTable:
@@ -83,9 +81,7 @@ class StoredTable:
         Any of ``seasons`` for which there are no rows is emptied; all others stay untouched. The
         old rows remain readable until the new ones have been written in full.
         """
-        column = self.spec.season_column
-        if column is None:
-            raise ValueError(f"table {self.spec.name} is not partitioned by season")
+        column = self._season_column
         self.recover()
         # The write itself reports which seasons it met; the struct keeps a null one in the set.
         met = Observation()
@@ -96,6 +92,22 @@ class StoredTable:
         self.clear_seasons(set(seasons) - written)
         return written
 
+    def replace_season(self, rows: DataFrame, season: int | None) -> None:
+        """Replace one season with those of ``rows`` that belong to it, even if there are none.
+
+        The season is written as a constant, which leaves Spark nothing to sort the rows by. So they
+        stream through their tasks whatever the session's write settings are.
+        """
+        column = self._season_column
+        self.recover()
+        met = Observation()
+        observed = rows.where(self._among([season])).observe(met, F.count("*").alias("rows"))
+        labelled = observed.withColumn(column, F.lit(season).cast(self.spec.columns[column]))
+        with unsorted_writes(rows.sparkSession):
+            self._writer(labelled, "dynamic").save(self.path, partitionBy=column)
+        if not met.get["rows"]:
+            self.clear_seasons([season])
+
     def clear_seasons(self, seasons: Seasons) -> None:
         """Leave ``seasons`` with an empty file each, so that the table still shows its schema."""
         for season in seasons:
@@ -146,6 +158,17 @@ class StoredTable:
     def _staging(self) -> Staging:
         return Staging(self.spark, self.path)
 
+    @property
+    def _season_column(self) -> str:
+        if self.spec.season_column is None:
+            raise ValueError(f"table {self.spec.name} is not partitioned by season")
+        return self.spec.season_column
+
+    def _among(self, seasons: Seasons) -> Column:
+        season = F.col(self._season_column)
+        wanted = season.isin([year for year in seasons if year is not None])
+        return wanted | season.isNull() if None in seasons else wanted
+
     def _season_path(self, partition: int | str) -> str:
         return f"{self.path}/{self.spec.season_column}={partition}"
 

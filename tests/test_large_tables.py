@@ -65,6 +65,12 @@ def untuned_session(spark, configure):
     spark.conf.unset(OPEN_FILES)
 
 
+@pytest.fixture
+def one_open_file(configure):
+    """As in a session whose owner lets a task write only one file at a time."""
+    configure({OPEN_FILES: "0"})
+
+
 @pytest.mark.parametrize(("limit", "most_kept"), [("-1", 5000), ("4096", 600)])
 def test_a_sieve_loses_no_row_however_full_it_is(spark, configure, limit, most_kept):
     configure({session.BROADCAST_BYTES: limit})
@@ -138,6 +144,13 @@ def test_a_run_curates_its_tables_side_by_side_unsorted(spark, lake, odd_data, u
     assert spark.conf.get(OPEN_FILES, None) is None
 
 
+def test_one_open_file_is_enough_to_curate_a_season_unsorted(spark, lake, league, one_open_file):
+    with metered(spark) as work:
+        table = jobs.store_curated(lake, league, BALL_BY_BALL, 2008)
+    assert_rows(table.read().groupBy("season").count(), [(2008, ROWS - 1)])
+    assert work["task_memory"] == 0
+
+
 def test_removing_copies_shuffles_only_hashes_of_single_rows(spark, deliveries):
     with metered(spark) as work:
         kept = dedup.distinct_rows(deliveries.union(deliveries.where("match_id = 3"))).toArrow()

@@ -77,6 +77,14 @@ def test_replacing_a_season_leaves_the_files_of_the_others(spark, table):
     assert_rows(table.read([2009]), [(7, 2009, 70)])
 
 
+@pytest.mark.parametrize("season", [2009, 2010, None])
+def test_a_load_of_one_season_takes_no_rows_of_another(spark, table, season):
+    offered = [(7, 2009, 70), (8, 2008, 80), (9, None, 90)]
+    table.replace_season(scores(spark, *offered), season)
+    kept = [row for row in STORED if row[1] != season]
+    assert_rows(table.read(), kept + [row for row in offered if row[1] == season])
+
+
 def test_an_empty_load_clears_its_season_and_leaves_a_readable_table(spark, table):
     table.replace_seasons(scores(spark), table.seasons())
     assert_rows(table.read(), [])
