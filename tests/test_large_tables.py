@@ -151,6 +151,14 @@ def test_one_open_file_is_enough_to_curate_a_season_unsorted(spark, lake, league
     assert work["task_memory"] == 0
 
 
+def test_one_open_file_is_enough_to_reload_seasons_unsorted(spark, odd_data, one_open_file):
+    with metered(spark) as work:
+        reloaded = season_runs.reload_season(spark, odd_data)
+    kept = read_league(spark, odd_data).seasons([2008, 2009]).deliveries
+    assert_rows(reloaded.drop("runs"), kept.groupBy("season", "match_id").count())
+    assert work["task_memory"] == 0
+
+
 def test_removing_copies_shuffles_only_hashes_of_single_rows(spark, deliveries):
     with metered(spark) as work:
         kept = dedup.distinct_rows(deliveries.union(deliveries.where("match_id = 3"))).toArrow()
