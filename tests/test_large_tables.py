@@ -159,6 +159,17 @@ def test_one_open_file_is_enough_to_reload_seasons_unsorted(spark, odd_data, one
     assert work["task_memory"] == 0
 
 
+def test_one_open_file_is_enough_for_a_run_to_curate_unsorted(spark, lake, odd_data, one_open_file):
+    def stop_at_reporting(stage, output):
+        if stage == jobs.REPORTING:
+            raise season_runs.RunStopped(output)
+
+    with metered(spark) as work, pytest.raises(season_runs.RunStopped):
+        jobs.run_season(lake, source=read_league(spark, odd_data), before_step=stop_at_reporting)
+    assert work["written"] > 0
+    assert work["task_memory"] == 0
+
+
 def test_removing_copies_shuffles_only_hashes_of_single_rows(spark, deliveries):
     with metered(spark) as work:
         kept = dedup.distinct_rows(deliveries.union(deliveries.where("match_id = 3"))).toArrow()
