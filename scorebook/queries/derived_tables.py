@@ -21,7 +21,7 @@ def merge_corrections(spark: SparkSession, data_dir: str, root: str | None = Non
     """Store the deliveries by season and merge the scorers' corrections into them."""
     lake = Lake.open(spark, root)
     table = lake.table(PROCESSED, AMENDED_DELIVERIES)
-    table.replace(read_deliveries(spark, data_dir))
+    table.replace(read_deliveries(spark, data_dir), rereadable=True)
     amendments.merge_corrections(lake, table, read_corrections(spark, data_dir))
     return table.read()
 

@@ -80,6 +80,12 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(key)
 
 
+def unsorted_partitions(spark: SparkSession) -> int:
+    """How many partitions one write can fill. Spark sorts once a task opens its last file."""
+    with unsorted_writes(spark):
+        return max(1, int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) - 1)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Collection
+import itertools
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -12,7 +13,12 @@ from pyspark.sql import functions as F
 from scorebook.operators.frames import no_rows
 from scorebook.operators.merge import apply_changes, touched_values
 from scorebook.runtime import filesystem
-from scorebook.runtime.session import unsorted_writes
+from scorebook.runtime.session import (
+    map_concurrently,
+    rows_per_task,
+    unsorted_partitions,
+    unsorted_writes,
+)
 from scorebook.schemas import TableSpec
 from scorebook.sources.staging import ADDED, PARTITIONS, WHOLE, Staging
 
@@ -65,13 +71,25 @@ class StoredTable:
         filesystem.make_folder(self.spark, self.path)
         return self
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        *,
+        rereadable: bool = False,
+    ) -> None:
         """Make ``rows`` the whole table, whichever seasons it held before.
 
         ``check`` sees the new rows as written, before any reader does, and can raise to stop.
+        ``rereadable`` says that ``rows`` are cheap to read again and the same each time. Seasons
+        that one write would have to sort are then shared among several.
         """
+        groups = self._write_groups(self._sizes(rows)) if rereadable else []
         with self._staging.change(WHOLE) as staged:
-            self._save(rows, staged)
+            if len(groups) > 1:
+                self._save_groups(rows, groups, staged)
+            else:
+                self._save(rows, staged)
             if check:
                 check(dataclasses.replace(self, path=staged).read())
 
@@ -132,9 +150,12 @@ class StoredTable:
         touched = touched_values(self.read(), changes, self.spec.key, self.spec.season_column)
         seasons = [season for (season,) in touched.collect()]
         if seasons:
-            rows = apply_changes(self.read(seasons), changes, self.spec.key)
+            stored = self.read(seasons)
+            rows = apply_changes(stored, changes, self.spec.key)
+            sizes = self._sizes(stored.unionByName(changes, allowMissingColumns=True))
+            groups = self._write_groups({season: sizes.get(season, 0) for season in seasons})
             with self._staging.change(PARTITIONS) as staged:
-                dataclasses.replace(self, path=staged).replace_seasons(rows, seasons)
+                self._save_groups(rows, groups, staged)
 
     def check_layout(self) -> None:
         """Refuse to put this spec's rows beside stored ones that have other columns or types."""
@@ -172,6 +193,34 @@ class StoredTable:
     def _season_path(self, partition: int | str) -> str:
         return f"{self.path}/{self.spec.season_column}={partition}"
 
+    def _sizes(self, rows: DataFrame) -> dict[int | None, int]:
+        """The number of rows in each season, if the table has seasons."""
+        column = self.spec.season_column
+        return dict(rows.groupBy(column).count().collect()) if column else {}
+
+    def _write_groups(self, sizes: Mapping[int | None, int]) -> list[Seasons]:
+        """Share the seasons among writes, so that none has to sort, and spill, a large season.
+
+        Seasons that fit a task all take one write: stray values must not cost a scan each.
+        """
+        room, most_rows = unsorted_partitions(self.spark), rows_per_task(self.spark)
+        if len(sizes) <= room:
+            return [list(sizes)]
+        large = [season for season, size in sizes.items() if size > most_rows]
+        small = [season for season, size in sizes.items() if size <= most_rows]
+        return [group for group in (*itertools.batched(large, room), small) if group]
+
+    def _save_groups(self, rows: DataFrame, groups: list[Seasons], path: str) -> None:
+        target = dataclasses.replace(self, path=path)
+
+        def save(seasons: Seasons) -> None:
+            if len(seasons) == 1:
+                target.replace_season(rows, *seasons)
+            else:
+                target.replace_seasons(rows.where(self._among(seasons)), seasons)
+
+        map_concurrently(self.spark, save, groups)
+
     def _save(self, rows: DataFrame, path: str) -> None:
         with unsorted_writes(rows.sparkSession):
             rows.write.save(path, self.format, partitionBy=self.spec.season_column)

@@ -7,12 +7,12 @@ from scorebook.league import audits, dimensions, repairs, result_checks
 from scorebook.operators import dedup, distributions, merge, quality
 from scorebook.operators.sieve import sieve
 from scorebook.plans import season as jobs
-from scorebook.queries import curation, season_runs
+from scorebook.queries import curation, derived_tables, season_runs
 from scorebook.runtime import session
-from scorebook.schemas import BALL_BY_BALL, DELIVERY_KEY, MATCH_INFO, PLAYER_MATCH
+from scorebook.schemas import BALL_BY_BALL, BALL_CORRECTIONS, DELIVERY_KEY, MATCH_INFO, PLAYER_MATCH
 from scorebook.sources.dataset import read_league
 from scorebook.sources.lake import PROCESSED
-from tests.builders import league_of
+from tests.builders import league_of, records, write_data_set
 from tests.compare import assert_rows
 from tests.test_work_done import metered
 
@@ -71,6 +71,16 @@ def one_open_file(configure):
     configure({OPEN_FILES: "0"})
 
 
+@pytest.fixture
+def early_spills(spark):
+    """Make a sort of over a hundred rows spill, as one of millions does."""
+    settings = spark.sparkContext._jsc.sc().env().conf()
+    threshold = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(threshold, "100")
+    yield
+    settings.remove(threshold)
+
+
 @pytest.mark.parametrize(("limit", "most_kept"), [("-1", 5000), ("4096", 600)])
 def test_a_sieve_loses_no_row_however_full_it_is(spark, configure, limit, most_kept):
     configure({session.BROADCAST_BYTES: limit})
@@ -226,6 +236,27 @@ def test_an_upsert_does_not_shuffle_untouched_rows(spark, lake, deliveries, smal
     assert work["shuffled"] < ROWS / 10
 
 
+@pytest.mark.parametrize(("open_files", "season_count"), [("0", 3), ("16", 18)])
+def test_a_merge_spills_nothing_when_seasons_outnumber_open_files(
+    spark, tmp_path, configure, early_spills, open_files, season_count
+):
+    names = "match_id innings_no over_id ball_id season runs_scored"
+    seasons = [None, *range(2009, 2008 + season_count)]
+    balls = [(n, 1, 1, 1, seasons[n % season_count], 1) for n in range(300 * season_count)]
+    strays = [(-n, 1, 1, 1, 1990 + n, 1) for n in (1, 2, 3)]
+    moved = [(n, 1, 1, 1, seasons[n - 1], 6) for n in range(season_count)]
+    messages = [*((*ball, False) for ball in moved), (*strays[0], True)]
+    tables = {
+        BALL_BY_BALL: records(names, *balls, *strays),
+        BALL_CORRECTIONS: records(f"{names} voided", *messages),
+    }
+    configure({OPEN_FILES: open_files, session.ROWS_PER_TASK: "100"})
+    with metered(spark) as work:
+        merged = derived_tables.merge_corrections(spark, write_data_set(tmp_path, tables))
+    assert_rows(merged.select(*names.split()), [*moved, *balls[season_count:], *strays[1:]])
+    assert work["spilled_bytes"] == 0
+
+
 def test_dependencies_do_not_shuffle_every_cell(spark, configure):
     configure({session.ROWS_PER_TASK: "5000"})
     names = [f"unique_{number}" for number in range(8)]

@@ -45,6 +45,7 @@ def metered(spark):
             totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             totals["written"] += task["Output Metrics"]["Records Written"]
             totals["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            totals["spilled_bytes"] += task["Disk Bytes Spilled"]
             totals["task_memory"] = max(totals["task_memory"], task["Peak Execution Memory"])
 
 
