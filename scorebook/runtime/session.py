@@ -19,6 +19,9 @@ BROADCAST_BYTES = "spark.scorebook.broadcastBytes"
 ROWS_PER_TASK = "spark.scorebook.rowsPerTask"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 # A task with fewer rows costs more to start than to run.
 _FEWEST_TASK_ROWS = 5000
 
@@ -30,18 +33,26 @@ _SESSION_DEFAULTS = {
     # Above 2,000 reducers Spark averages block sizes, which would hide skew from adaptive joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Seasons are few, so a task can keep one file open for each instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    _OPEN_FILES: "16",
     # The JVM never compiles longer methods, and typing a wide CSV row generates one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    _METHOD_LIMIT: "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_WRITE_SETTINGS = ("spark.sql.maxConcurrentOutputFileWriters", "spark.sql.codegen.hugeMethodLimit")
+# The value that a write is lent in place of the session's own, where None means unset.
+_WRITE_SETTINGS: dict[str, dict[str | None, str]] = {
+    # Both 1 and 0 keep one file open, but with 1 a task always sorts every row after its first.
+    _OPEN_FILES: {None: _SESSION_DEFAULTS[_OPEN_FILES], "1": "0"},
+    _METHOD_LIMIT: {None: _SESSION_DEFAULTS[_METHOD_LIMIT]},
+    # Only a planned write can see that a constant partition needs no sort.
+    "spark.sql.optimizer.plannedWrite.enabled": {"false": "true"},
+}
 
-# How many running writes rely on each setting that was lent to a session.
-_LENT: Counter[tuple[SparkSession, str]] = Counter()
+# How many running writes rely on the settings lent to a session, and the values to give back.
+_LENT: Counter[SparkSession] = Counter()
+_SET_ASIDE: dict[SparkSession, dict[str, str | None]] = {}
 _LENDING = threading.Lock()
 
 
@@ -59,31 +70,32 @@ def build_session(
 def unsorted_writes(spark: SparkSession) -> Iterator[None]:
     """Let partitioned writes in the block keep a file open per partition, in any session.
 
-    By default Spark first sorts all of a task's rows, even those of a single partition. Settings
-    that the caller has made stand; the others are unset again when the last such block ends.
+    By default Spark first sorts all of a task's rows. The caller's limit on open files stands, but
+    no setting is left to force a sort of one constant partition. The session gets its own values
+    back when the last such block ends.
     """
     with _LENDING:
-        lent = [
-            key for key in _WRITE_SETTINGS if _LENT[spark, key] or spark.conf.get(key, None) is None
-        ]
-        for key in lent:
-            spark.conf.set(key, _SESSION_DEFAULTS[key])
-            _LENT[spark, key] += 1
+        if not _LENT[spark]:
+            _SET_ASIDE[spark] = _lend_write_settings(spark)
+        _LENT[spark] += 1
     try:
         yield
     finally:
         with _LENDING:
-            for key in lent:
-                _LENT[spark, key] -= 1
-                if not _LENT[spark, key]:
-                    del _LENT[spark, key]
-                    spark.conf.unset(key)
+            _LENT[spark] -= 1
+            if not _LENT[spark]:
+                del _LENT[spark]
+                for key, own in _SET_ASIDE.pop(spark).items():
+                    if own is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, own)
 
 
 def unsorted_partitions(spark: SparkSession) -> int:
     """How many partitions one write can fill. Spark sorts once a task opens its last file."""
     with unsorted_writes(spark):
-        return max(1, int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) - 1)
+        return max(1, int(spark.conf.get(_OPEN_FILES)) - 1)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -126,3 +138,14 @@ def map_concurrently(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _lend_write_settings(spark: SparkSession) -> dict[str, str | None]:
+    """Change the settings that a write needs changed, and return the values that they had."""
+    set_aside = {}
+    for key, stand_ins in _WRITE_SETTINGS.items():
+        own = spark.conf.get(key, None)
+        if lent := stand_ins.get(own and own.strip().lower()):
+            spark.conf.set(key, lent)
+            set_aside[key] = own
+    return set_aside

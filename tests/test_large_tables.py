@@ -18,6 +18,7 @@ from tests.test_work_done import metered
 
 ROWS = 48_000
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+PLANNED_WRITES = "spark.sql.optimizer.plannedWrite.enabled"
 
 
 @pytest.fixture(scope="module")
@@ -169,6 +170,28 @@ def test_one_open_file_is_enough_to_reload_seasons_unsorted(spark, odd_data, one
     assert work["task_memory"] == 0
 
 
+@pytest.mark.parametrize(("open_files", "planned"), [("1", "true"), ("1", "False"), ("0", "false")])
+def test_reloads_stream_under_settings_that_sort_even_one_partition(
+    spark, odd_data, configure, open_files, planned
+):
+    configure({OPEN_FILES: open_files, PLANNED_WRITES: planned})
+    with metered(spark) as work:
+        reloaded = season_runs.reload_season(spark, odd_data)
+    kept = read_league(spark, odd_data).seasons([2008, 2009]).deliveries
+    assert_rows(reloaded.drop("runs"), kept.groupBy("season", "match_id").count())
+    assert work["task_memory"] == 0
+    assert (spark.conf.get(OPEN_FILES), spark.conf.get(PLANNED_WRITES)) == (open_files, planned)
+
+
+def test_a_limit_of_one_file_is_kept_and_comes_back_after_a_failed_write(spark, configure):
+    configure({OPEN_FILES: "1"})
+    with pytest.raises(OSError), session.unsorted_writes(spark):
+        assert session.unsorted_partitions(spark) == 1
+        assert spark.conf.get(OPEN_FILES) == "0"
+        raise OSError
+    assert spark.conf.get(OPEN_FILES) == "1"
+
+
 def test_one_open_file_is_enough_for_a_run_to_curate_unsorted(spark, lake, odd_data, one_open_file):
     def stop_at_reporting(stage, output):
         if stage == jobs.REPORTING:

@@ -46,7 +46,9 @@ def metered(spark):
             totals["written"] += task["Output Metrics"]["Records Written"]
             totals["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             totals["spilled_bytes"] += task["Disk Bytes Spilled"]
-            totals["task_memory"] = max(totals["task_memory"], task["Peak Execution Memory"])
+            # A sort that a file writer starts by itself shows only in the on-heap peak.
+            peaks = task["Peak Execution Memory"], task["Peak On Heap Execution Memory"]
+            totals["task_memory"] = max(totals["task_memory"], *peaks)
 
 
 def test_the_archive_is_scanned_once_and_its_landing_zone_removed(spark, lake, small_data):
