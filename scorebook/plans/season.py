@@ -159,7 +159,10 @@ def store_curated(
 def store_report(lake: Lake, league: League, report: Report, seasons: Sequence[int]) -> StoredTable:
     """Build one report from a league that holds just ``seasons``, and replace those seasons."""
     table = lake.table(PRESENTATION, report.spec)
-    table.replace_seasons(report.build(league), seasons)
+    if len(seasons) == 1:
+        table.replace_season(report.build(league), *seasons)
+    else:
+        table.replace_seasons(report.build(league), seasons)
     return table
 
 

@@ -203,6 +203,20 @@ def test_one_open_file_is_enough_for_a_run_to_curate_unsorted(spark, lake, odd_d
     assert work["task_memory"] == 0
 
 
+@pytest.mark.parametrize("open_files", ["0", "1"])
+def test_a_resumed_run_spills_no_table_or_report_with_one_open_file(
+    spark, tmp_path, configure, early_spills, open_files
+):
+    matches = [(n, 2008 + n % 2, "bat") for n in range(600)]
+    tables = {MATCH_INFO: records("match_id season_year toss_name", *matches)}
+    configure({OPEN_FILES: open_files})
+    with metered(spark) as work:
+        summary = season_runs.resume_season_run(spark, write_data_set(tmp_path, tables))
+    filled = [("match_info", jobs.CURATION, 1, 300), ("toss_impact", jobs.REPORTING, 2, 300)]
+    assert_rows(summary.where("row_count > 0"), filled)
+    assert work["spilled_bytes"] == 0
+
+
 def test_removing_copies_shuffles_only_hashes_of_single_rows(spark, deliveries):
     with metered(spark) as work:
         kept = dedup.distinct_rows(deliveries.union(deliveries.where("match_id = 3"))).toArrow()
