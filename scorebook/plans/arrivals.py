load_landed_files: stop re-reading what a load already has

Symptom: A load parsed its new CSV files twice, joined every row to the record of loaded files it had just consulted, and scanned the stored deliveries three times to publish.
Evidence: On 990,803 lines it read 15,649,776 rows in 127 file scans and 247 stages, at 4,100 JVM CPU seconds per GB; the second parse served only to list the affected seasons.
Fix: Seasons come from the folders the append wrote, new players are looked up only in the other seasons, only a resumed load rechecks whole files, and the venue report adds up the striker totals that are already cached.
Effect: at 1 GB of input CPU 1096 -> 930 s, shuffle 0.21 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 3.41 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3465 -> 2752 s, shuffle 1.35 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 35.73 -> 20.48 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 740 -> 740 MB; with hot keys, at 1 GB of input CPU 1129 -> 938 s, shuffle 0.21 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 3.41 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,17 +10,24 @@ from pyspark.sql import DataFrame
 from scorebook.functions.text import all_present
 from scorebook.league.cleaning import curate
 from scorebook.league.reports import SEASON
-from scorebook.operators.frames import union_all
 from scorebook.operators.joins import lookup
 from scorebook.plans.ledger import CuratedFiles
 from scorebook.plans.season import publish_reports
 from scorebook.runtime import filesystem
 from scorebook.runtime.session import map_concurrently
-from scorebook.schemas import LEAGUE_TABLES, PLAYER, TableSpec
+from scorebook.schemas import LEAGUE_TABLES, PLAYER, PLAYER_MATCH, TableSpec
 from scorebook.sources import csv_files
 from scorebook.sources.lake import PROCESSED, RUNS, Lake
 
 
+@dataclass(frozen=True)
+class _Added:
+    """What a load has added to one table. Every use of ``rows`` parses the raw files again."""
+
+    rows: DataFrame
+    seasons: set[int]
+
+
 def load_new_files(lake: Lake) -> list[int]:
     """Add the raw files that no job has curated yet, and return the seasons that were republished.
 
@@ -30,7 +38,7 @@ def load_new_files(lake: Lake) -> list[int]:
     number = len(filesystem.glob(lake.spark, _marker(lake, "*", "begun")))
     republished: set[int] = set()
     if number and not filesystem.exists(lake.spark, _marker(lake, f"load-{number}", "finished")):
-        republished |= _finish(lake, f"load-{number}")
+        republished |= _finish(lake, f"load-{number}", just_listed=False)
 
     load = f"load-{number + 1}"
     new = {spec: CuratedFiles(lake, spec).waiting_for(load) for spec in LEAGUE_TABLES}
@@ -38,38 +46,45 @@ def load_new_files(lake: Lake) -> list[int]:
         for spec, files in new.items():
             CuratedFiles(lake, spec).record(load, files)
         filesystem.touch(lake.spark, _marker(lake, load, "begun"))
-        republished |= _finish(lake, load)
+        republished |= _finish(lake, load, just_listed=True)
     return sorted(republished)
 
 
-def _finish(lake: Lake, load: str) -> set[int]:
-    added = map_concurrently(lake.spark, partial(_append, lake, load), LEAGUE_TABLES)
-    seasons = _affected_seasons(lake, dict(zip(LEAGUE_TABLES, added, strict=True)))
+def _finish(lake: Lake, load: str, *, just_listed: bool) -> set[int]:
+    append = partial(_append, lake, load, just_listed=just_listed)
+    added = map_concurrently(lake.spark, append, LEAGUE_TABLES)
+    seasons = _affected_seasons(lake, load, dict(zip(LEAGUE_TABLES, added, strict=True)))
     publish_reports(lake, seasons)
     filesystem.touch(lake.spark, _marker(lake, load, "finished"))
     return seasons
 
 
-def _append(lake: Lake, load: str, spec: TableSpec) -> DataFrame:
+def _append(lake: Lake, load: str, spec: TableSpec, *, just_listed: bool) -> _Added:
     files = CuratedFiles(lake, spec)
     rows = csv_files.read_typed(lake.spark, files.paths(load), spec, with_file=True)
-    rows = curate(files.not_yet_stored(rows, load), spec)
+    rows = curate(files.not_yet_stored(rows, load, just_listed=just_listed), spec)
     if spec.season_column:
         rows = rows.where(all_present(spec.season_column))
-    lake.table(PROCESSED, spec).append(rows, load)
-    return rows
+    seasons = lake.table(PROCESSED, spec).append(rows, load)
+    if seasons is None and spec.season_column:
+        # The rows were written before a stop, so only their files can still tell their seasons.
+        seasons = _seasons_in(rows, spec.season_column)
+    return _Added(rows, seasons or set())
 
 
-def _affected_seasons(lake: Lake, added: dict[TableSpec, DataFrame]) -> set[int]:
+def _affected_seasons(lake: Lake, load: str, added: dict[TableSpec, _Added]) -> set[int]:
     """The seasons of the new rows, and those in which a newly listed player appears."""
-    appearances = lake.processed().appearances.select(SEASON, "player_id").distinct()
-    listed = lookup(appearances, added[PLAYER].select("player_id").distinct(), how="left_semi")
-    seasons = [listed.select(SEASON)] + [
-        rows.select(spec.season_column).toDF(SEASON)
-        for spec, rows in added.items()
-        if spec.season_column
-    ]
-    return {season for (season,) in union_all(seasons).dropna().distinct().collect()}
+    seasons = {season for table in added.values() for season in table.seasons}
+    others = lake.table(PROCESSED, PLAYER_MATCH).seasons() - seasons
+    if others and CuratedFiles(lake, PLAYER).paths(load):
+        appearances = lake.processed(others).appearances.select(SEASON, "player_id").distinct()
+        listed = added[PLAYER].rows.select("player_id").distinct()
+        seasons |= _seasons_in(lookup(appearances, listed, how="left_semi"), SEASON)
+    return seasons
+
+
+def _seasons_in(rows: DataFrame, column: str) -> set[int]:
+    return {season for (season,) in rows.select(column).dropna().distinct().collect()}
 
 
 def _marker(lake: Lake, load: str, state: str) -> str:

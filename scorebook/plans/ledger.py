@@ -87,12 +87,16 @@ class CuratedFiles:
         landed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
         return [file for file in landed if self._name(file) not in taken]
 
-    def not_yet_stored(self, rows: DataFrame, load: str) -> DataFrame:
-        """Those of ``rows``, which have a ``file_path``, that no other load has stored."""
+    def not_yet_stored(self, rows: DataFrame, load: str, *, just_listed: bool = False) -> DataFrame:
+        """Those of ``rows``, which have a ``file_path``, that no other load has stored.
+
+        ``just_listed`` says that their files come straight from :meth:`waiting_for`, which has
+        already left out those that were taken whole.
+        """
         whole, by_season = self._other_entries(load)
         below = F.substring_index(FILE, f"/{RAW}/{self._export}", -1)
         rows = rows.withColumn(FILE, F.concat(F.lit(self._export), below))
-        if whole:
+        if whole and not just_listed:
             files = self.lake.spark.read.text(whole).toDF(FILE)
             rows = lookup(rows, files.distinct(), how="left_anti")
         if by_season:

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 
 from scorebook.functions.text import all_present
 from scorebook.league.cleaning import Cleaning
-from scorebook.league.reports import REPORTS, SEASON, Report, striker_totals
+from scorebook.league.reports import REPORTS, SEASON, VENUE_SCORES, Report, striker_totals
 from scorebook.operators.frames import stack_named
 from scorebook.plans.ledger import Attempt, CuratedFiles
 from scorebook.runtime import scratch
 from scorebook.runtime.session import map_concurrently
-from scorebook.schemas import LEAGUE_TABLES, TableSpec
+from scorebook.schemas import BALL_BY_BALL, LEAGUE_TABLES, TableSpec
 from scorebook.sources.lake import PRESENTATION, PROCESSED, Lake
 from scorebook.sources.stored import StoredTable
 from scorebook.tables import DEFAULT_SEASON, League, parse_season
@@ -81,11 +81,9 @@ def run_season(
 
     store = partial(store_curated, lake, source, season=season, cleaning=cleaning)
     run_stage(CURATION, {spec.name: partial(store, spec) for spec in LEAGUE_TABLES})
-    with _report_inputs(lake, [season]) as league:
-        run_stage(
-            REPORTING,
-            {one.name: partial(store_report, lake, league, one, [season]) for one in REPORTS},
-        )
+    with _report_inputs(lake, [season]) as inputs:
+        publish = partial(store_report, lake, seasons=[season])
+        run_stage(REPORTING, {one.name: partial(publish, inputs[one.name], one) for one in REPORTS})
     return attempt
 
 
@@ -131,8 +129,10 @@ def curate_history(
 def publish_reports(lake: Lake, seasons: Iterable[int | str]) -> None:
     """Processed to presentation, for all five reports and any number of seasons at once."""
     seasons = [parse_season(season) for season in seasons]
-    with _report_inputs(lake, seasons) as league:
-        map_concurrently(lake.spark, partial(store_report, lake, league, seasons=seasons), REPORTS)
+    with _report_inputs(lake, seasons) as inputs:
+        map_concurrently(
+            lake.spark, lambda one: store_report(lake, inputs[one.name], one, seasons), REPORTS
+        )
 
 
 def backfill(
@@ -204,11 +204,15 @@ def _check_layouts(lake: Lake, cleaning: Cleaning, replaced: Sequence[int]) -> N
 
 
 @contextmanager
-def _report_inputs(lake: Lake, seasons: Sequence[int]) -> Iterator[League]:
-    """The processed tables, with the totals that both batting reports start from cached.
+def _report_inputs(lake: Lake, seasons: Sequence[int]) -> Iterator[dict[str, League]]:
+    """The processed tables by report, with the totals that three reports start from cached.
 
     No cleaning step changes a column that a report reads, so the declared layouts serve.
     """
     league = League(lambda spec: lake.table(PROCESSED, spec).read(seasons))
-    with scratch.cached(striker_totals(league.deliveries)):
-        yield league
+    with scratch.cached(striker_totals(league.deliveries)) as totals:
+        inputs = {report.name: league for report in REPORTS}
+        # The venue report only adds up each match's runs, which the strikers' totals hold too.
+        runs = totals.selectExpr(f"{SEASON} AS season", "match_id", "runs AS runs_scored")
+        inputs[VENUE_SCORES.name] = league.with_table(BALL_BY_BALL, runs)
+        yield inputs

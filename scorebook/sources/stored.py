@@ -133,14 +133,20 @@ class StoredTable:
             partition = _NULL_PARTITION if season is None else season
             self._writer(nothing, "static").save(self._season_path(partition))
 
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add ``rows``, unless a load of this name has been added before."""
-        if not self._staging.has_published(load):
-            self.check_layout()
-            self.create()
-            with self._staging.change(ADDED, load) as staged:
-                rows = rows.selectExpr(*(f"`{name}`" for name in self.spec.names))
-                self._save(rows, staged)
+    def append(self, rows: DataFrame, load: str) -> set[int | None] | None:
+        """Add ``rows``, and return the seasons that they were written to.
+
+        If a load of this name has been added before, nothing is read and the result is None.
+        """
+        if self._staging.has_published(load):
+            return None
+        self.check_layout()
+        self.create()
+        with self._staging.change(ADDED, load) as staged:
+            rows = rows.selectExpr(*(f"`{name}`" for name in self.spec.names))
+            self._save(rows, staged)
+            written = dataclasses.replace(self, path=staged).seasons()
+        return written
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply keyed changes (see :mod:`operators.merge`), writing each touched season once.

@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 from scorebook.league.reports import TOP_SCORERS
 from scorebook.plans import arrivals
 from scorebook.plans import season as jobs
-from scorebook.schemas import BALL_BY_BALL, LEAGUE_TABLES, PLAYER, TEAM
+from scorebook.schemas import BALL_BY_BALL, LEAGUE_TABLES, MATCH_INFO, PLAYER, PLAYER_MATCH, TEAM
 from scorebook.sources.lake import PRESENTATION
 from scorebook.sources.stored import StoredTable
 from scorebook.streaming import feeds, ingest
 from tests.builders import write_csv
 from tests.compare import assert_rows
 from tests.golden_season import REPORTS_OF_2008, TABLES
+from tests.test_work_done import metered
 
 SIX_BY_ASH_IN_2009 = TABLES[BALL_BY_BALL][-1]
 
@@ -41,6 +42,11 @@ def lake(lake):
     return lake
 
 
+@pytest.fixture
+def without_reports(monkeypatch):
+    monkeypatch.setattr(arrivals, "publish_reports", lambda lake, seasons: None)
+
+
 def test_a_load_adds_new_files_once_and_republishes_only_their_seasons(lake, monkeypatch):
     assert arrivals.load_new_files(lake) == [2008, 2009]
     everything = set(Path(lake.root).rglob("*"))
@@ -80,3 +86,41 @@ def test_streamed_deliveries_reach_the_reports_once_between_season_loads(lake, m
     assert arrivals.load_new_files(lake) == []
     stored = lake.processed().deliveries.groupBy("season").count()
     assert_rows(stored, [(2008, 9), (2009, 3), (2010, 1)])
+
+
+def test_up_to_its_reports_a_load_reads_the_new_lines_once_and_nothing_else(lake, without_reports):
+    arrivals.load_new_files(lake)
+    land(lake, BALL_BY_BALL, "second", [SIX_BY_ASH_IN_2009] * 100)
+    with metered(lake.spark) as work:
+        assert arrivals.load_new_files(lake) == [2009]
+    assert work["read"] == 100
+
+
+def test_only_rows_that_are_stored_and_players_who_appear_affect_a_season(lake, without_reports):
+    arrivals.load_new_files(lake)
+    land(lake, MATCH_INFO, "second", [])
+    land(lake, BALL_BY_BALL, "second", [{"match_id": 10}, {"season": -1}, {"season": -1}])
+    land(lake, PLAYER_MATCH, "second", [{"player_match_sk": -1, "season_year": 2009}])
+    land(lake, PLAYER, "second", [{"player_name": "Bo"}, {"player_id": 99}])
+    assert arrivals.load_new_files(lake) == [-1]
+
+    land(lake, MATCH_INFO, "third", [{"season_year": 0}])
+    land(lake, PLAYER, "third", [{"player_id": 2}, {"player_id": 2}])
+    assert arrivals.load_new_files(lake) == [0, 2008]
+    stored = lake.processed().deliveries.groupBy("season").count()
+    assert_rows(stored, [(-1, 2), (2008, 9), (2009, 1)])
+
+
+def test_a_resumed_load_leaves_out_what_a_season_run_took_meanwhile(
+    lake, monkeypatch, without_reports
+):
+    def stop(table, rows, load):
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(StoredTable, "append", stop)
+        arrivals.load_new_files(lake)
+    jobs.curate_season(lake, 2008)
+    assert arrivals.load_new_files(lake) == [2009]
+    for spec in (TEAM, PLAYER, MATCH_INFO, BALL_BY_BALL):
+        assert lake.processed().table(spec).count() == len(TABLES[spec])

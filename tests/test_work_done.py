@@ -5,14 +5,18 @@ from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
-from scorebook.league import dimensions
+from scorebook.league import dimensions, reports
+from scorebook.plans import season as jobs
 from scorebook.queries import derived_tables
 from scorebook.runtime import filesystem, scratch
 from scorebook.schemas import BALL_BY_BALL, MATCH_INFO, PLAYER, PLAYER_MATCH
 from scorebook.sources import line_archive
 from scorebook.sources.dataset import read_league, read_lines
+from scorebook.sources.lake import PRESENTATION
 from scorebook.streaming import feeds, live_reports
 from tests.builders import league_of, records
+from tests.compare import assert_rows
+from tests.golden_season import TABLES
 from tests.test_streaming import Inbox
 
 
@@ -59,6 +63,27 @@ def test_the_archive_is_scanned_once_and_its_landing_zone_removed(spark, lake, s
     assert not filesystem.exists(spark, landing.raw_root)
 
 
+def test_the_venue_report_takes_no_scan_of_its_own_and_loses_no_run(spark, lake):
+    balls = [(1, 7, 4), (1, None, 2), (1, 8, None), (2, 7, None), (3, 7, 1), (None, 7, 6)] * 500
+    listings = [(1, "North"), (1, "North"), (2, "South"), (3, None), (None, "East")]
+    tables = {
+        **TABLES,
+        MATCH_INFO: records("season_year match_id venue_name", *((2008, *row) for row in listings)),
+        BALL_BY_BALL: records(
+            "season over_id bowler match_id striker runs_scored",
+            *((2008, 1, 9, *ball) for ball in balls),
+        ),
+    }
+    jobs.curate_history(lake, league_of(spark, tables))
+    with metered(spark) as work:
+        jobs.publish_reports(lake, [2008])
+    assert_rows(
+        lake.table(PRESENTATION, reports.VENUE_SCORES.spec).read(),
+        [("North", 6000.0, 6000, 2008), ("South", None, None, 2008), (None, 500.0, 500, 2008)],
+    )
+    assert work["read"] < 2.1 * len(balls)
+
+
 def test_a_merge_writes_the_touched_seasons_once(spark, medium_data):
     with metered(spark) as work:
         merged = derived_tables.merge_corrections(spark, medium_data)
