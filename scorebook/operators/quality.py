@@ -17,6 +17,7 @@ from scorebook.operators.frames import (
     literal_array,
     quoted,
     stack_named,
+    sums,
     union_all,
 )
 
@@ -24,6 +25,8 @@ from scorebook.operators.frames import (
 DUPLICATES_FOUND = "Duplicates Found"
 NO_DUPLICATES_FOUND = "No Duplicates Found"
 
+_COPIES = "_copies"
+
 
 def null_audit(tables: Tables, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Per column, the cells that are null or, in a text column, only a placeholder for null."""
@@ -58,25 +61,25 @@ def table_sizes(tables: Tables) -> DataFrame:
     return stack_named({name: sizes(rows) for name, rows in tables.items()})
 
 
-def duplicate_check(tables: Tables, keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def duplicate_check(
+    tables: Tables, keys: Mapping[str, Sequence[str]] | None = None, *, tallied: bool = False
+) -> DataFrame:
     """Per table, whether any whole row occurs twice (null equals null).
 
     Rows are compared in full, but only those that their hashes do not already tell apart.
     ``keys`` can name each table's natural key, which saves work and never changes the result.
+    ``tallied`` says that the tables hold distinct rows, each with the number of its ``_copies``.
     """
 
     def counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        names, rows = rows.columns, by_position(rows)
-        key = [column for column, name in zip(rows.columns, names, strict=True) if name in key]
-        alike, _ = set_apart_copies(rows, key)
-        repeats = alike.groupBy(*rows.columns).count().selectExpr("0L", "count - 1")
-        return (
-            rows.selectExpr("count(*) AS held", "0L AS repeats")
-            .union(repeats)
-            .selectExpr(
-                "coalesce(sum(held), 0) AS row_count",
-                "coalesce(sum(held - repeats), 0) AS distinct_rows",
-            )
+        if tallied:
+            amounts = rows.selectExpr(f"{_COPIES} AS held", f"{_COPIES} - 1 AS repeats")
+        else:
+            repeats = _tally_alike(rows, key).selectExpr("0L", f"{_COPIES} - 1")
+            amounts = rows.selectExpr("count(*) AS held", "0L AS repeats").union(repeats)
+        return amounts.selectExpr(
+            "coalesce(sum(held), 0) AS row_count",
+            "coalesce(sum(held - repeats), 0) AS distinct_rows",
         )
 
     is_clean = F.expr("row_count = distinct_rows")
@@ -86,10 +89,22 @@ def duplicate_check(tables: Tables, keys: Mapping[str, Sequence[str]] | None = N
     return checked.withColumn("verdict", verdict)
 
 
-def duplicate_key_check(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per table, whether any value of its ``keys`` columns occurs twice."""
-    key_columns = {name: rows.select(*map(quoted, keys[name])) for name, rows in tables.items()}
-    return duplicate_check(key_columns).withColumnRenamed("distinct_rows", "distinct_keys")
+def duplicate_key_check(
+    tables: Tables, keys: Mapping[str, Sequence[str]], *, tallied: bool = False
+) -> DataFrame:
+    """Per table, whether any value of its ``keys`` columns occurs twice.
+
+    ``tallied`` is as in :func:`duplicate_check`.
+    """
+
+    def key_columns(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        if tallied:
+            return rows.groupBy(*map(quoted, key)).agg(*sums(_COPIES))
+        return rows.select(*map(quoted, key))
+
+    narrowed = {name: key_columns(rows, keys[name]) for name, rows in tables.items()}
+    checked = duplicate_check(narrowed, tallied=tallied)
+    return checked.withColumnRenamed("distinct_rows", "distinct_keys")
 
 
 def quality_summary(
@@ -98,19 +113,40 @@ def quality_summary(
     """Per column, its null-like cells and distinct values, beside its table's duplicate checks.
 
     ``counts`` are the tables' :func:`cells.cell_counts`. An empty table has all counts 0.
+
+    A row can only repeat if its key does. So both checks start from one tally of the rows whose key
+    may repeat, and the repeats that they find are taken off the table's size as ``counts`` have it.
     """
     null_like = F.sum(F.when(is_null_like("cell_value"), F.col("frequency")))
     per_column = union_all([counts, schema_summary(tables).select(*COLUMN)]).groupBy(*COLUMN)
-    rows = duplicate_check(tables, keys).withColumnRenamed("verdict", "row_verdict")
-    by_key = duplicate_key_check(tables, keys).withColumnRenamed("verdict", "key_verdict")
+    alike = {
+        name: _tally_alike(rows, keys[name]).toDF(*rows.columns, _COPIES)
+        for name, rows in tables.items()
+    }
+    by_row = duplicate_check(alike, tallied=True).selectExpr(
+        "table_name", "row_count - distinct_rows AS row_repeats", "verdict AS row_verdict"
+    )
+    by_key = duplicate_key_check(alike, keys, tallied=True).selectExpr(
+        "table_name", "row_count - distinct_keys AS key_repeats", "verdict AS key_verdict"
+    )
     return (
         per_column.agg(
             F.coalesce(null_like, F.lit(0)).alias("null_like_count"),
             F.count("frequency").alias("domain_size"),
+            F.expr("coalesce(sum(frequency), 0) AS row_count"),
+        )
+        .join(by_row, "table_name")
+        .join(by_key, "table_name")
+        .selectExpr(
+            *COLUMN,
+            "null_like_count",
+            "domain_size",
+            "row_count",
+            "row_count - row_repeats AS distinct_rows",
+            "row_count - key_repeats AS distinct_keys",
+            "row_verdict",
+            "key_verdict",
         )
-        .join(rows, "table_name")
-        .join(by_key.drop("row_count"), "table_name")
-        .selectExpr("* EXCEPT (row_verdict, key_verdict)", "row_verdict", "key_verdict")
     )
 
 
@@ -184,6 +220,14 @@ def check_rules(rows: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn("broken_rules", F.concat(nothing, *broken))
 
 
+def _tally_alike(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct rows whose ``key`` may repeat, with columns by position, and their copies."""
+    names, rows = rows.columns, by_position(rows)
+    key = [column for column, name in zip(rows.columns, names, strict=True) if name in key]
+    alike, _ = set_apart_copies(rows, key)
+    return alike.groupBy(*rows.columns).agg(F.count("*").alias(_COPIES))
+
+
 def _per_column(tables: Tables, measure: Callable[[str, str], Column]) -> DataFrame:
     """One ``figure`` for each column, from a single aggregation of each table."""
 

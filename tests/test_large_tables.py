@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.league import audits, dimensions, repairs, result_checks
-from scorebook.operators import dedup, distributions, merge, quality
+from scorebook.operators import cells, dedup, distributions, merge, quality
 from scorebook.operators.sieve import sieve
 from scorebook.plans import season as jobs
 from scorebook.queries import curation, derived_tables, season_runs
-from scorebook.runtime import session
+from scorebook.runtime import scratch, session
 from scorebook.schemas import BALL_BY_BALL, BALL_CORRECTIONS, DELIVERY_KEY, MATCH_INFO, PLAYER_MATCH
 from scorebook.sources.dataset import read_league
 from scorebook.sources.lake import PROCESSED
@@ -121,6 +121,19 @@ def test_a_duplicate_check_shuffles_only_hashes_of_single_rows(spark, deliveries
     assert work["shuffled_bytes"] < 30 * ROWS
 
 
+def test_both_duplicate_checks_of_a_summary_share_two_scans(spark, deliveries):
+    copies = deliveries.where("match_id = 3")
+    rescored = deliveries.where("match_id = 4").withColumn("runs_scored", F.lit(6))
+    tables = {"balls": scratch.written_table(deliveries.union(copies).union(rescored), "balls")}
+    counts = scratch.written_table(cells.cell_counts(tables), "counts")
+    with metered(spark) as work:
+        summary = quality.quality_summary(tables, {"balls": DELIVERY_KEY}, counts).collect()
+    sizes = {(row.row_count, row.distinct_rows, row.distinct_keys) for row in summary}
+    assert sizes == {(ROWS + 480, ROWS + 240, ROWS)}
+    assert work["read"] - counts.count() < 2.1 * ROWS
+    assert work["shuffled"] < 1.1 * ROWS
+
+
 def test_the_wide_table_is_joined_in_tasks_of_bounded_size(league, small_broadcasts, configure):
     configure({session.ROWS_PER_TASK: "5000", session.SHUFFLE_PARTITIONS: "2"})
     fact = dimensions.delivery_fact(league).withColumn("task", F.spark_partition_id()).toArrow()

@@ -9,6 +9,7 @@ from scorebook.operators.profile_report import profile_report
 from scorebook.plans.inspection import store_profiles
 from scorebook.queries import profiles
 from scorebook.queries.profiles_sql import TABLE_OVERVIEW_SQL
+from scorebook.runtime.session import BROADCAST_BYTES
 from scorebook.sources.lake import QUALITY
 from tests.builders import data_files
 from tests.compare import assert_rows, fetch
@@ -75,6 +76,33 @@ def test_a_repeated_key_is_not_a_repeated_row(spark):
     assert_rows(by_key, [("t", 2, 1, "Duplicates Found")])
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "4096"])
+def test_a_summary_of_null_keys_repeats_and_an_empty_table(spark, configure, broadcast_bytes):
+    configure({BROADCAST_BYTES: broadcast_bytes})
+    # The first two keys differ, but hash alike.
+    clean = [(1, None, "x"), (None, 1, "x"), (None, None, None), (2, 2, "N/A")]
+    held = {
+        "empty": [],
+        "clean": clean,
+        "keys": [*clean, (None, None, "")],
+        "rows": [*clean, (None, None, ""), (None, None, None), (None, None, None)],
+    }
+    layout = "a int, b int, text string"
+    tables = {name: spark.createDataFrame(rows, layout) for name, rows in held.items()}
+    keys = dict.fromkeys(tables, ["b", "a"])
+    summary = quality.quality_summary(tables, keys, cells.cell_counts(tables))
+    found, none = quality.DUPLICATES_FOUND, quality.NO_DUPLICATES_FOUND
+    assert_rows(
+        summary.where("column_name = 'text'"),
+        [
+            ("empty", "text", 0, 0, 0, 0, 0, none, none),
+            ("clean", "text", 2, 3, 4, 4, 4, none, none),
+            ("keys", "text", 3, 4, 5, 5, 4, none, found),
+            ("rows", "text", 5, 4, 7, 5, 4, found, found),
+        ],
+    )
+
+
 def test_a_cut_domain_keeps_null_and_the_first_values_in_text_order(spark):
     numbers = spark.range(1200).selectExpr("nullif(id, 0) AS number")
     domain = profiling.column_domains(cells.cell_counts({"t": numbers}))
