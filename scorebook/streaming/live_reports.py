@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -172,17 +172,22 @@ def scoreboard(lake: Lake, deliveries: DataFrame) -> list[DataStreamWriter]:
     )
     last_over, last_ball = over_and_ball("latest")
 
-    def not_yet_counted(arrived: DataFrame, number: int) -> DataFrame:
-        first, last = arrived.selectExpr("min(match_id)", "max(match_id)").first()
+    def not_yet_counted(batch: DataFrame, number: int, space: scratch.Workspace) -> DataFrame:
+        met = Observation()
+        ends = F.min("match_id").alias("first"), F.max("match_id").alias("last")
+        arrived = space.table(batch.observe(met, *ends), "balls")
+        first, last = met.get["first"], met.get["last"]
         earlier = counted.read(before=number).where(F.col("match_id").between(first, last))
         match = F.xxhash64("match_id")
         of_these_matches, _ = sieve(earlier, arrived.select(match), match)
         distinct = distinct_rows(arrived, COUNTED_BALLS.key)
-        return distinct.join(of_these_matches, list(COUNTED_BALLS.key), "left_anti")
+        known = of_these_matches.select(*COUNTED_BALLS.key).alias("known")
+        # The distinct rows are a union, and Spark would repeat an anti join for each of its parts.
+        return distinct.join(known, list(COUNTED_BALLS.key), "left").where("known.match_id IS NULL")
 
     def add(batch: DataFrame, number: int) -> None:
         with scratch.workspace(lake.spark, "batch") as space:
-            counted.upsert(not_yet_counted(space.table(batch, "balls"), number), number)
+            counted.upsert(not_yet_counted(batch, number, space), number)
             gained = space.table(
                 counted.written_by(number)
                 .groupBy(*SCOREBOARD.key)

@@ -10,7 +10,7 @@ from scorebook.sources.dataset import read_corrections, read_league, read_lines
 from scorebook.sources.lake import PROCESSED, QUALITY
 from scorebook.streaming import feeds, ingest, live_reports
 from scorebook.streaming.live_table import LiveTable
-from tests.builders import league_of
+from tests.builders import frame, league_of, records
 from tests.compare import assert_matches_sql, assert_rows
 from tests.golden_season import REPORTS_OF_2008, TABLES
 
@@ -92,6 +92,27 @@ def test_the_scoreboard_remembers_rows_across_a_failure(spark, lake, league, tmp
     assert_rows(LiveTable.of(lake, live_reports.SCOREBOARD).read(), [(10, 1, 12, 0, 2, 7, 1)])
 
 
+def test_the_scoreboard_skips_null_keys_and_copies_but_not_other_versions(spark, lake, tmp_path):
+    lowest, highest = (-(2**63), 1, 1, 1, 4), (2**63 - 1, 1, 1, 1, None)
+    keyless = [(None, 1, 1, 1, 6), (5, None, 1, 1, 6), (5, 1, None, 1, 6), (5, 1, 1, None, 6)]
+    batches = [
+        keyless,
+        [lowest, highest, highest, (5, 1, 1, 1, 1)],
+        keyless,
+        [lowest, lowest, highest, (5, 1, 1, 1, 2), (5, 1, 1, 1, 2), *keyless],
+    ]
+    inbox = Inbox(tmp_path / "deliveries", frame(spark, BALL_BY_BALL, []))
+    writers = live_reports.scoreboard(lake, inbox.stream)
+    for batch in batches:
+        rows = records("match_id innings_no over_id ball_id runs_scored", *batch)
+        inbox.send(frame(spark, BALL_BY_BALL, rows))
+        feeds.catch_up(spark, writers, partitions=2)
+    assert_rows(
+        LiveTable.of(lake, live_reports.SCOREBOARD).read(),
+        [(lowest[0], 1, 4, 0, 1, 1, 1), (5, 1, 3, 0, 2, 1, 1), (highest[0], 1, 0, 0, 1, 1, 1)],
+    )
+
+
 def test_either_feed_of_the_venue_report_waits_for_the_other(spark, lake, league, tmp_path):
     deliveries = Inbox(tmp_path / "deliveries", league.deliveries)
     matches = Inbox(tmp_path / "matches", league.matches)

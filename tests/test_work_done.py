@@ -14,7 +14,8 @@ from scorebook.sources import line_archive
 from scorebook.sources.dataset import read_league, read_lines
 from scorebook.sources.lake import PRESENTATION
 from scorebook.streaming import feeds, live_reports
-from tests.builders import league_of, records
+from scorebook.streaming.live_table import LiveTable
+from tests.builders import frame, league_of, records
 from tests.compare import assert_rows
 from tests.golden_season import TABLES
 from tests.test_streaming import Inbox
@@ -47,6 +48,7 @@ def metered(spark):
         if task := event.get("Task Metrics"):
             totals["read"] += task["Input Metrics"]["Records Read"]
             totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            totals["fetched"] += task["Shuffle Read Metrics"]["Total Records Read"]
             totals["written"] += task["Output Metrics"]["Records Written"]
             totals["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             totals["spilled_bytes"] += task["Disk Bytes Spilled"]
@@ -120,3 +122,24 @@ def test_a_batch_of_one_match_does_not_shuffle_its_season(spark, lake, tmp_path)
     with metered(spark) as work:
         feeds.catch_up(spark, writers)
     assert 0 < work["shuffled"] < 100
+
+
+def test_a_scoreboard_batch_needs_no_scan_for_its_range_and_one_join(
+    spark, lake, tmp_path, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = [(n % 10, 1, over, n // 10) for over in (1, 2) for n in range(2000)]
+    balls = frame(spark, BALL_BY_BALL, records("match_id innings_no over_id ball_id", *keys))
+    inbox = Inbox(tmp_path / "deliveries", balls)
+    writers = live_reports.scoreboard(lake, inbox.stream)
+    inbox.send(balls.where("over_id = 1"))
+    feeds.catch_up(spark, writers, partitions=2)
+
+    inbox.send(balls.where("over_id = 2").union(balls.where("ball_id = 0")))
+    with metered(spark) as work:
+        feeds.catch_up(spark, writers)
+    scores = LiveTable.of(lake, live_reports.SCOREBOARD).read()
+    assert_rows(scores, [(match_id, 1, 0, 0, 400, 2, 199) for match_id in range(10)])
+    # Six passes over the batch, and one over the rows counted earlier.
+    assert work["read"] < 7.2 * 2000
+    assert work["fetched"] < 1.1 * work["shuffled"]
